@@ -1,7 +1,7 @@
 """Weighted k-means whose result does not depend on how the points are partitioned.
 
 MLlib's k-means seeds its centres by sampling partitions and may return fewer than k clusters.
-Here the seeds come from the heaviest points, sums are exact, and an emptied cluster is reseeded.
+Here the seeds come from a sample by hash, sums are exact, and an emptied cluster is reseeded.
 Each pass is one Spark aggregation that returns k rows.
 """
 
@@ -41,13 +41,12 @@ def k_means(
     It stops once at most ``tolerance`` of the weight lies nearer to another cluster's mean than
     to its own. ``points`` is read in every pass, so materialize it first.
     """
-    heaviest = points.orderBy(F.desc("weight"), *features).limit(_SEEDING_POINTS)
-    sample = np.array(heaviest.select("weight", *features).collect(), dtype=float)
+    sample, weights = _priority_sample(points, features)
     if not len(sample):
         origin = np.zeros((1, len(features)))
         return Clustering(features, origin, origin)
 
-    previous, centres = None, _seed_centres(sample[:, 1:], sample[:, 0], min(k, len(sample)))
+    previous, centres = None, _seed_centres(sample, weights, min(k, len(sample)))
     while True:
         clusters = _summarize(points, features, centres, centres if previous is None else previous)
         total, moved = (sum(cluster[name] for cluster in clusters) for name in ("weight", "moved"))
@@ -99,6 +98,16 @@ def _summarize(
     return sorted(clusters.collect())
 
 
+def _priority_sample(points: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A bounded sample with weights that stand for all points (Duffield, Lund and Thorup, 2007)."""
+    uniform = (F.pmod(F.xxhash64(*features), 2**30) + 1) / 2**30
+    ranked = points.select((F.col("weight") / uniform).alias("priority"), "weight", *features)
+    top = ranked.orderBy(F.desc("priority"), *features).limit(_SEEDING_POINTS).collect()
+    rows = np.array(top, dtype=float).reshape(-1, len(ranked.columns))
+    least_weight = rows[-1, 0] if len(rows) == _SEEDING_POINTS else 0
+    return rows[:, 2:], np.maximum(rows[:, 1], least_weight)
+
+
 def _seed_centres(sample: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
     """Spread k centres over the sample and settle them there, which saves most full passes."""
 

@@ -49,6 +49,9 @@ class RateModel:
             standardization=False,
             tol=1e-4,
         ).fit(self._hasher.transform(outcomes))
+        # The training summary holds the session, which Spark 4.1 cannot send to executors once it
+        # has served an Observation. Scoring does not need the summary.
+        self._model._java_obj.setSummary(cells.sparkSession._jvm.scala.Option.empty())
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the predicted chance as ``name``, strictly between 0 and 1."""

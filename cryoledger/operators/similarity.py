@@ -23,18 +23,33 @@ def near_matches(
     what would survive and are joined on that hash. Texts meet only if they have most of their
     characters in common, and a text of any length gives the same number of hashes.
     """
+    return _join_on_survivors(probes, targets, same, segments, least_growth=-MAX_EDITS).distinct()
+
+
+def near_pairs(texts: DataFrame, column: str, same: Sequence[str] = (), segments: int = 8) -> DataFrame:
+    """Like `near_matches` within one table, giving each pair of different texts once."""
+    probes, targets = (texts.withColumnRenamed(column, role) for role in ("probe", "target"))
+    # Only the longer text of a pair needs to look for the other, which saves a third of the hashes.
+    pairs = _join_on_survivors(probes, targets, same, segments, least_growth=0)
+    return pairs.where("probe > target OR length(probe) > length(target)").distinct()
+
+
+def _join_on_survivors(
+    probes: DataFrame, targets: DataFrame, same: Sequence[str], segments: int, least_growth: int
+) -> DataFrame:
     target_cuts = [(first, second, 0, 0) for first, second in combinations(range(segments), 2)]
     probe_cuts = [
         (first, second, shift, growth)
         for first, second, _, _ in target_cuts
         for shift, growth in _length_changes(adjacent=second == first + 1)
+        if growth >= least_growth
     ]
     probe_hashes = _hash_survivors(probes, "probe", same, segments, probe_cuts)
     target_hashes = _hash_survivors(targets, "target", same, segments, target_cuts)
     # Spark's size estimate ignores how many hashes a text gives, so it must not broadcast a side.
     candidates = probe_hashes.join(target_hashes.hint("merge"), ["survivor", *same])
-    edits = F.levenshtein("probe", "target", MAX_EDITS).alias("edits")
-    return candidates.select(*same, "probe", "target", edits).where("edits >= 0").distinct()
+    edits = F.expr(f"IF(probe = target, 0, levenshtein(probe, target, {MAX_EDITS})) AS edits")
+    return candidates.select(*same, "probe", "target", edits).where("edits >= 0")
 
 
 def _length_changes(adjacent: bool) -> list[tuple[int, int]]:

@@ -17,6 +17,7 @@ from cryoledger.operators.projection import with_costly_column
 from cryoledger.operators.validation import Checked, first_unreadable
 from cryoledger.protocol import CLINIC_SHEETS, CODE_BOOKS, DRAW_VOLUMES_ML, REGISTRIES
 
+ID_KEY_COLUMNS = ("pid", "mrn", "first_name", "last_name", "birth_date", "sex", "db")
 TRACKING_COLUMNS = (
     "pid",
     "mrn",
@@ -59,7 +60,7 @@ def in_known_registry() -> Column:
 def identity_key(registry_patients: DataFrame) -> DataFrame:
     """The patients of the four registries, with the registry's name as ``db``."""
     known = registry_patients.where(in_known_registry())
-    return known.withColumn("db", look_up("registry", REGISTRIES)).drop("registry")
+    return known.withColumn("db", look_up("registry", REGISTRIES)).select(*ID_KEY_COLUMNS)
 
 
 def clean_consent_log(

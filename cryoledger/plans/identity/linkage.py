@@ -18,12 +18,22 @@ from pyspark.sql import functions as F
 from cryoledger.functions.text import folded_name
 from cryoledger.operators.joins import balanced_join
 from cryoledger.operators.projection import stack
-from cryoledger.operators.similarity import near_matches
+from cryoledger.operators.similarity import near_pairs
 from cryoledger.plans.bank import Bank
 from cryoledger.plans.identity.clusters import aliases
 from cryoledger.workspace import materialize, materialize_measured
 
-_PROFILE = ["name", "birth_date", "sex"]
+# The values of a profile whose frequency in the registry matters.
+_TRAITS = {
+    "name": "{0}.name",
+    "first_name": "substring_index({0}.name, ' ', 1)",
+    "last_name": "substring_index({0}.name, ' ', -1)",
+    "birth_date": "{0}.birth_date",
+    "sex": "{0}.sex",
+}
+
+# A slip turns a birth date into one of five others: a day or a year off, or day and month swapped.
+_DATE_SLIPS = 5
 
 
 @dataclass(frozen=True)
@@ -34,108 +44,96 @@ class ErrorRates:
     duplicates: float = 0.05
     name_one_edit: float = 0.04
     name_two_edits: float = 0.01
-    # A birth date that is a day or a year off, or has day and month swapped.
     birth_date_slip: float = 0.01
     wrong_sex: float = 0.005
 
 
 def _people(id_key: DataFrame) -> DataFrame:
     """The distinct profiles of each person, who goes by the least pid of their cluster."""
-    entries = id_key.select(
-        "pid", folded_name("first_name", "last_name").alias("name"), "birth_date", "sex"
+    name = folded_name("first_name", "last_name").alias("name")
+    entries = id_key.dropna(subset=["pid", "first_name", "last_name"]).select(
+        "pid", F.struct(name, "birth_date", "sex").alias("profile")
     )
-    named = entries.where("pid IS NOT NULL AND name <> ''")
     return (
-        balanced_join(named, aliases(id_key), ["pid"], "left", few_on_right=True)
-        .select(F.coalesce("person_id", "pid").alias("pid"), F.struct(*_PROFILE).alias("profile"))
+        balanced_join(entries, aliases(id_key), ["pid"], "left", few_on_right=True)
+        .selectExpr("coalesce(person_id, pid) AS pid", "profile")
+        .where("profile.name <> ''")
         .distinct()
     )
 
 
-def _profiles(people: DataFrame) -> DataFrame:
-    """One row per profile, with its least pid and how many people share each of its values."""
-    profiles = (
-        people.groupBy("profile")
-        .agg(F.min("pid").alias("pid"), F.count("*").alias("people"))
-        .select("pid", "people", "profile.*")
-    )
-    counted = profiles
-    for field in _PROFILE:
-        bearers = profiles.groupBy(field).agg(F.sum("people").alias(f"same_{field}"))
-        counted = balanced_join(counted, bearers, [field], "left", few_on_right=True)
-    return counted.select("name", "birth_date", F.struct("*").alias("side"))
-
-
-def _candidate_pairs(people: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Pairs ``a`` and ``b`` that agree on name or birth date, and nearly agree on the other."""
-    dated = profiles.select("name", "birth_date").dropna().distinct()
-    misspelt = (
-        near_matches(
-            dated.withColumnRenamed("name", "probe"),
-            dated.withColumnRenamed("name", "target"),
-            same=["birth_date"],
-            segments=6,
-        )
-        .where("probe < target")
-        .selectExpr(
-            "struct(probe AS name, birth_date) AS a_key",
-            "struct(target AS name, birth_date) AS b_key",
-        )
-    )
-    misdated = (
-        profiles.select("name", "birth_date")
-        .distinct()
-        .selectExpr(
-            "struct(name, birth_date) AS a_key",
-            """explode(array_distinct(array(
-                birth_date,
-                NULL,
-                date_add(birth_date, 1),
-                add_months(birth_date, 12),
-                CASE WHEN day(birth_date) < month(birth_date)
-                     THEN make_date(year(birth_date), day(birth_date), month(birth_date)) END
-            ))) AS variant""",
-        )
-        .selectExpr("a_key", "struct(a_key.name, variant AS birth_date) AS b_key")
+def _candidate_pairs(people: DataFrame) -> DataFrame:
+    """Pairs whose profiles ``a`` and ``b`` agree on name or birth date, and nearly on the other."""
+    profiles = materialize(people.groupBy("profile").agg(F.min("pid").alias("pid")))
+    keys = profiles.select("profile.name", "profile.birth_date").distinct()
+    misspelt = near_pairs(keys.dropna(), "name", same=["birth_date"], segments=6).selectExpr(
+        "struct(probe AS name, birth_date) AS a_key", "struct(target AS name, birth_date) AS b_key"
     )
+    misdated = keys.selectExpr(
+        "struct(name, birth_date) AS a_key",
+        """explode(array_distinct(array(
+            birth_date,
+            NULL,
+            date_add(birth_date, 1),
+            add_months(birth_date, 12),
+            CASE WHEN day(birth_date) < month(birth_date)
+                 THEN make_date(year(birth_date), day(birth_date), month(birth_date)) END
+        ))) AS variant""",
+    ).selectExpr("a_key", "struct(a_key.name, variant AS birth_date) AS b_key")
 
     def side(letter: str) -> DataFrame:
-        return profiles.selectExpr(f"struct(name, birth_date) AS {letter}_key", f"side AS {letter}")
+        key = f"struct(profile.name, profile.birth_date) AS {letter}_key"
+        return profiles.selectExpr(key, f"pid AS {letter}_pid", f"profile AS {letter}")
 
     alike = stack([misspelt, misdated]).join(side("b"), "b_key").join(side("a"), "a_key")
-    shared = profiles.where("side.people > 1").selectExpr(
-        "struct(name, birth_date, side.sex) AS profile", "side AS a"
+    members = people.selectExpr("pid AS b_pid", "profile AS a", "profile AS b")
+    identical = balanced_join(members, side("a"), ["a"], few_on_right=True)
+    return (
+        stack([alike, identical])
+        .selectExpr("least(a_pid, b_pid) AS pid", "greatest(a_pid, b_pid) AS other_pid", "a", "b")
+        .where("pid < other_pid")
     )
-    identical = balanced_join(people, shared, ["profile"], few_on_right=True).select(
-        "a", F.col("a").withField("pid", F.col("pid")).alias("b")
+
+
+def _traits_of(*profiles: str) -> str:
+    """An expression that gives a ``(trait, value)`` row for each trait of each profile column."""
+    rows = [
+        f"'{trait}', xxhash64({value.format(profile)})"
+        for profile in profiles
+        for trait, value in _TRAITS.items()
+    ]
+    return f"stack({len(rows)}, {', '.join(rows)}) AS (trait, value)"
+
+
+def _with_bearers(pairs: DataFrame, people: DataFrame) -> DataFrame:
+    """Add a column per trait: how many people have the commoner of the pair's two values."""
+    bearers = people.selectExpr(_traits_of("profile")).groupBy("trait", "value").count()
+    asked = pairs.selectExpr("*", _traits_of("a", "b"))
+    return (
+        balanced_join(asked, bearers, ["trait", "value"], few_on_right=True)
+        .groupBy(pairs.columns)
+        .agg(*(F.expr(f"max(count) FILTER (WHERE trait = '{t}') AS {t}") for t in _TRAITS))
     )
-    return stack([alike.select("a", "b"), identical]).where("a.pid <> b.pid")
 
 
 def _weigh(pairs: DataFrame, population: int, rates: ErrorRates) -> DataFrame:
-    """Compare the two sides field by field, and add up the evidence in bits."""
-    compared = pairs.selectExpr(
-        "least(a.pid, b.pid) AS pid",
-        "greatest(a.pid, b.pid) AS other_pid",
+    """Compare the two profiles field by field, and add up the evidence in bits."""
+    name_rates = (rates.name_one_edit, rates.name_two_edits)
+    slip, wrong_sex = rates.birth_date_slip, rates.wrong_sex
+    # Strangers share a name by combining its parts by chance, or as often as third people bear it.
+    namesakes = f"greatest(first_name / {population} * last_name, name - 2)"
+    ratios = [
+        f"get(array{(1 - sum(name_rates), *name_rates)}, name_edits) / {namesakes}",
+        f"get(array({slip / _DATE_SLIPS}D, {1 - slip}D), int(same_birth_date)) / birth_date",
+        f"get(array({wrong_sex}D, {1 - wrong_sex}D), int(same_sex)) / sex",
+    ]
+    bits = " + ".join(f"coalesce(log2({ratio} * {population}), 0)" for ratio in ratios)
+    return pairs.selectExpr(
+        "*",
         "levenshtein(a.name, b.name, 2) AS name_edits",
         "a.birth_date = b.birth_date AS same_birth_date",
         "a.sex = b.sex AS same_sex",
-        *(f"greatest(a.same_{f}, b.same_{f}) / {population} AS {f}_share" for f in _PROFILE),
-    )
-    name_exact = 1 - rates.name_one_edit - rates.name_two_edits
-    name_rate = F.get(F.lit([name_exact, rates.name_one_edit, rates.name_two_edits]), "name_edits")
-    # A slip can lead to any of five other dates.
-    date_rate = F.when(F.col("same_birth_date"), 1 - rates.birth_date_slip).when(
-        ~F.col("same_birth_date"), rates.birth_date_slip / 5
-    )
-    sex_rate = F.when(F.col("same_sex"), 1 - rates.wrong_sex).when(
-        ~F.col("same_sex"), rates.wrong_sex
-    )
-    name_bits, date_bits, sex_bits = (
-        F.coalesce(F.log2(rate / F.col(f"{field}_share")), F.lit(0.0))
-        for field, rate in zip(_PROFILE, (name_rate, date_rate, sex_rate))
-    )
-    return compared.withColumn("match_weight", name_bits + date_bits + sex_bits)
+    ).withColumn("match_weight", F.expr(bits))
 
 
 def score_duplicates(id_key: DataFrame, rates: ErrorRates = ErrorRates()) -> DataFrame:
@@ -146,7 +144,7 @@ def score_duplicates(id_key: DataFrame, rates: ErrorRates = ErrorRates()) -> Dat
     """
     people, counted = materialize_measured(_people(id_key), F.count("*").alias("people"))
     population = max(counted["people"], 1)
-    pairs = _candidate_pairs(people, materialize(_profiles(people)))
+    pairs = _with_bearers(materialize(_candidate_pairs(people)), people)
     evidence = F.struct("match_weight", "name_edits", "same_birth_date", "same_sex")
     prior_odds = 2 * rates.duplicates / population
     return (
