@@ -1,17 +1,26 @@
 """Code books and synonym lists as literal maps, which need neither a join nor a shuffle."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cryoledger.functions import ColumnOrName
 
+_SPARK_TYPES = {str: "string", int: "int", float: "double"}
 
-def look_up(key: ColumnOrName, mapping: Mapping) -> Column:
+
+def literal(value: Mapping | Sequence, spark_type: str) -> Column:
+    """A map or array constant, sent to the JVM in one call instead of one per element."""
+    return F.from_json(F.lit(json.dumps(value)), spark_type)
+
+
+def look_up(key: ColumnOrName, mapping: Mapping[str, str | int | float]) -> Column:
     """The value of ``key`` in ``mapping``, or null if it has none."""
-    entries = [F.lit(part) for entry in mapping.items() for part in entry]
-    return F.try_element_at(F.create_map(*entries), key)
+    kinds = {type(value) for value in mapping.values()}
+    value_type = _SPARK_TYPES[float if float in kinds else next(iter(kinds), str)]
+    return F.try_element_at(literal(dict(mapping), f"map<string, {value_type}>"), key)
 
 
 def replace_synonyms(text: ColumnOrName, synonyms: Mapping[str, str]) -> Column:

@@ -14,8 +14,7 @@ _DECIMAL_NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 _TRUE = r"(?i)\A *(?:1|true) *\z"
 _FALSE = r"(?i)\A *(?:0|false) *\z"
 _ISO_DATE = r"\A *(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)? *\z"
-_US_DATE = r"\A *(\d\d?)/(\d\d?)/(?!0000)(\d{4})( \d\d?:\d\d)? *\z"
-_US_SHORT_DATE = r"\A *(\d\d?)/(\d\d?)/(\d\d) *\z"
+_US_DATE = r"\A *\d\d?/\d\d?/(?:(?!0000)\d{4}(?: \d\d?:\d\d)?|\d\d) *\z"
 _TIME_OF_DAY = r"\A(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
@@ -46,11 +45,15 @@ def timestamp(text: ColumnOrName) -> Column:
     ``M/d/yy`` (20yy). They are put in ISO order and cast once, because trying five formats in
     turn would cost an exception for every miss.
     """
-    iso_order = (
-        F.when(_matches(text, _ISO_DATE), F.trim(text))
-        .when(_matches(text, _US_DATE), F.regexp_replace(text, _US_DATE, "$3-$1-$2$4"))
-        .when(_matches(text, _US_SHORT_DATE), F.regexp_replace(text, _US_SHORT_DATE, "20$3-$1-$2"))
+    trimmed = F.trim(text)
+    year_and_time = F.substring_index(trimmed, "/", -1)
+    reordered = F.concat(
+        F.lpad(F.substring(year_and_time, 1, 4), 4, "20"),
+        F.lit("-"),
+        F.replace(F.substring_index(trimmed, "/", 2), F.lit("/"), F.lit("-")),
+        F.substr(year_and_time, F.lit(5)),
     )
+    iso_order = F.when(_matches(text, _ISO_DATE), trimmed).when(_matches(text, _US_DATE), reordered)
     return iso_order.try_cast("timestamp_ntz")
 
 

@@ -38,10 +38,19 @@ from cryoledger.plans.freezer.inventory import (
 from cryoledger.plans.freezer.lineage import specimen_lineage
 from cryoledger.plans.freezer.stocktaking import aliquot_ledger_sorted, freezer_audit_sample
 from cryoledger.plans.identity.clusters import patient_identity_clusters
-from cryoledger.plans.identity.conflicts import identity_conflicts, mrn_as_number
+from cryoledger.plans.identity.conflicts import (
+    identity_conflicts,
+    mrn_as_number,
+    name_disagreements,
+)
 from cryoledger.plans.identity.linkage import probabilistic_patient_linkage
 from cryoledger.plans.lookups.aliquots import aliquot_detail, aliquot_summary, request_pick_list
-from cryoledger.plans.lookups.resolve import resolve_by_mrn, resolve_by_name_pairs, resolve_by_names
+from cryoledger.plans.lookups.resolve import (
+    resolve_by_mrn,
+    resolve_by_name_pairs,
+    resolve_by_names,
+    unresolved_request_ids,
+)
 from cryoledger.plans.models.forecast import accrual_forecast
 from cryoledger.plans.models.propensity import consent_propensity
 from cryoledger.plans.models.segments import donor_segments
@@ -74,6 +83,7 @@ from cryoledger.plans.research.release import coded_specimen_release
 from cryoledger.plans.schedules.hindsight import schedule_volume_on_day
 from cryoledger.plans.schedules.prep import parse_schedule_names, schedule_prep
 from cryoledger.plans.schedules.suggestions import schedule_name_suggestions
+from cryoledger.plans.schedules.worklist import clinic_worklist
 from cryoledger.streaming.clinics import stream_accruals, stream_schedule_prep
 from cryoledger.streaming.donors import (
     stream_collection_episodes,
@@ -112,10 +122,12 @@ JOBS = {
         resolve_by_mrn,
         resolve_by_names,
         resolve_by_name_pairs,
+        unresolved_request_ids,
         schedule_volume_on_day,
         parse_schedule_names,
         schedule_prep,
         schedule_name_suggestions,
+        clinic_worklist,
         accruals_by_disease,
         accruals_by_clinic,
         accruals_recent,
@@ -132,6 +144,7 @@ JOBS = {
         patient_identity_clusters,
         mrn_as_number,
         identity_conflicts,
+        name_disagreements,
         probabilistic_patient_linkage,
         approx_cumulative_donors,
         donor_retention,

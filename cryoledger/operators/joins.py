@@ -7,21 +7,27 @@ hot key.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cryoledger.operators.projection import stack
-from cryoledger.operators.sizing import broadcast_limit, estimated_bytes, source_bytes
-from cryoledger.workspace import materialize_measured
+from cryoledger.operators.sizing import (
+    broadcast_limit,
+    estimated_bytes,
+    needs_shuffle,
+    shuffle_partitions,
+    source_bytes,
+)
+from cryoledger.workspace import materialize, materialize_measured
 
-ROWS_PER_PIECE = 20_000
+ROWS_PER_PIECE = 5_000
 
 # Bounds the broadcast list of keys to split. Any further key holds under a thousandth of the
 # rows, and is joined in one piece.
 MAX_SPLIT_KEYS = 1_000
 
 # Keys are counted on a sample in which one piece has about this many rows.
-_SAMPLED_ROWS_PER_PIECE = 200
+_SAMPLED_ROWS_PER_PIECE = 50
 
 
 def balanced_join(
@@ -35,19 +41,26 @@ def balanced_join(
     """Give the rows of ``left.join(right, keys, how)`` without leaving a hot key to one task.
 
     ``how`` is ``inner`` or ``left``. When a side passes Spark's size check for a broadcast, no
-    key is shuffled and the plain join is used. ``few_on_right`` promises that ``right`` has only
-    a few rows per key, which saves a pass over it.
+    key is shuffled and the plain join is used; beyond that size the join is salted.
+    ``few_on_right`` promises that ``right`` has only a few rows per key, which saves a pass.
     """
     limit = broadcast_limit(left.sparkSession)
-    if (
-        source_bytes(left) + source_bytes(right) <= limit
-        or estimated_bytes(right) <= limit
-        or (how == "inner" and estimated_bytes(left) <= limit)
-    ):
+    if source_bytes(left) + source_bytes(right) <= limit:
+        return left.join(right, list(keys), how)
+    right = _settled(right)
+    if estimated_bytes(right) <= limit:
+        return left.join(right, list(keys), how)
+    left = _settled(left)
+    if how == "inner" and estimated_bytes(left) <= limit:
         return left.join(right, list(keys), how)
     return salted_join(left, right, keys, how, few_on_right=few_on_right)
 
 
+def _settled(side: DataFrame) -> DataFrame:
+    """Store a derived side, so that its size is known and sampling it does not derive it again."""
+    return materialize(side) if needs_shuffle(side) else side
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -87,13 +100,13 @@ def salted_join(
 def _hot_key_grids(sides: dict[str, DataFrame], keys: list[str], rows_per_piece: int) -> DataFrame:
     """The keys worth splitting, as ``_key``, with the number of pieces for each side."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / rows_per_piece)
-    most_pieces = int(sides["left"].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_pieces = shuffle_partitions(sides["left"].sparkSession)
     sampled = stack(
         df.select(F.struct(*keys).alias("_key"), F.lit(side).alias("side")).sample(fraction, 0)
         for side, df in sides.items()
     )
 
-    def pieces(side: str):
+    def pieces(side: str) -> Column:
         needed = F.ceil(F.count_if(F.col("side") == side) / (fraction * rows_per_piece))
         return F.least(F.greatest(needed, F.lit(1)), F.lit(most_pieces)).alias(f"_{side}_pieces")
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cryoledger.functions import ColumnOrName
+from cryoledger.functions.codes import literal
 from cryoledger.operators.projection import stack
 from cryoledger.workspace import checkpoint, materialize
 
@@ -62,7 +63,7 @@ def number_all(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataF
     for range_no, run in sorted(runs.items()):
         shifts[range_no] = next_number - run.first_position
         next_number += run.run_rows
-    shift = F.get(F.from_json(F.lit(str(shifts)), "array<bigint>"), "_range")
+    shift = F.get(literal(shifts, "array<bigint>"), "_range")
     return ranged.select((F.col("_position") + shift).alias(name), *df.columns)
 
 

@@ -56,6 +56,7 @@ class RateModel:
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the predicted chance as ``name``, strictly between 0 and 1."""
         chance = F.get(vector_to_array(F.col("_probabilities")), 1)
-        bounded = F.greatest(F.lit(_LEAST_PROBABILITY), F.least(F.lit(1 - _LEAST_PROBABILITY), chance))
+        lowest, highest = F.lit(_LEAST_PROBABILITY), F.lit(1 - _LEAST_PROBABILITY)
+        bounded = F.greatest(lowest, F.least(highest, chance))
         scored = self._model.transform(self._hasher.transform(rows))
         return scored.select(*rows.columns, bounded.alias(name))

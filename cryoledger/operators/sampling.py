@@ -3,24 +3,25 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET_BITS = 16
+from cryoledger.operators.joins import balanced_join
+from cryoledger.workspace import materialize
 
+_BUCKET_BITS = 12
 
-def stratified_sample(members: DataFrame, stratum: str, one_in: int, seed: int) -> DataFrame:
-    """Pick exactly ``ceil(size / one_in)`` members of each stratum, adding ``stratum_size``.
 
-    ``members`` has distinct rows and no null stratum. Each member draws a ticket by hashing its
-    values with the seed, and the lowest tickets win, so row order and partitioning do not matter.
-    A histogram of the tickets tells which buckets hold winners. Only those are sorted, each on
-    its own, and no task sees a whole stratum.
+def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int) -> DataFrame:
+    """Pick exactly ``ceil(size / one_in)`` distinct rows of each stratum, adding ``stratum_size``.
+
+    Each row draws a ticket by hashing its values with the seed, and the lowest tickets win, so
+    order, repeats and partitioning do not matter. A histogram of the tickets tells which of 4,096
+    buckets hold winners. Only those are sorted, each on its own, so no task sees a whole stratum.
     """
-    ticket = F.xxhash64(F.lit(seed).cast("bigint"), *members.columns)
-    tickets = members.withColumns(
-        {"_ticket": ticket, "_bucket": F.shiftright(ticket, 64 - _BUCKET_BITS)}
-    )
+    ticket = F.xxhash64(F.lit(seed).cast("bigint"), *rows.columns)
+    bucket = F.shiftright(ticket, 64 - _BUCKET_BITS).alias("_bucket")
     whole_stratum = Window.partitionBy(stratum)
-    winning_buckets = (
-        tickets.groupBy(stratum, "_bucket")
+    winning_buckets = materialize(
+        rows.distinct()
+        .groupBy(stratum, bucket)
         .agg(F.count("*").alias("members"))
         .withColumns(
             {
@@ -36,10 +37,12 @@ def stratified_sample(members: DataFrame, stratum: str, one_in: int, seed: int)
         )
         .where("_places_left > 0")
     )
-    in_bucket = Window.partitionBy(stratum, "_bucket").orderBy("_ticket", *members.columns)
+    keys = [stratum, "_bucket"]
+    in_bucket = Window.partitionBy(keys).orderBy(ticket, *rows.columns)
     return (
-        tickets.join(winning_buckets, [stratum, "_bucket"])
+        balanced_join(rows.select("*", bucket), winning_buckets, keys, few_on_right=True)
+        .distinct()
         .withColumn("_place", F.row_number().over(in_bucket))
         .where("_place <= _places_left")
-        .select(*members.columns, "stratum_size")
+        .select(*rows.columns, "stratum_size")
     )

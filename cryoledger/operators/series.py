@@ -18,13 +18,17 @@ def cumulative_counts(
     A series is 0 before its first event.
     """
     counts = materialize(events.groupBy(*series, period).agg(F.count("*").alias("_events")))
-    axis = counts.agg(F.collect_set(period)).scalar()
-    points = counts.select(*series).distinct().select(*series, F.explode(axis).alias(period))
-    # The frame ends at a period, not at a row, so a point includes the count of its own period.
-    so_far = F.sum("_events").over(Window.partitionBy(*series).orderBy(period))
-    return (
-        points.unionByName(counts, allowMissingColumns=True)
-        .withColumn(name, F.coalesce(so_far, F.lit(0)))
-        .where("_events IS NULL")
-        .drop("_events")
+    axis = counts.agg(F.sort_array(F.collect_set(period))).scalar()
+    in_order = Window.partitionBy(*series).orderBy(period)
+    # Each count fills the axis up to its series' next one; the first also fills what lies before.
+    stretches = counts.withColumn("_place", F.array_position(axis, F.col(period))).select(
+        *series,
+        F.col(period).alias("_counted_on"),
+        F.sum("_events").over(in_order).alias("_total"),
+        F.when(F.row_number().over(in_order) == 1, 1).otherwise(F.col("_place")).alias("_start"),
+        F.lead("_place").over(in_order).alias("_end"),
+    )
+    length = F.coalesce(F.expr("_end - _start"), F.size(axis))
+    return stretches.withColumn(period, F.explode(F.slice(axis, "_start", length))).select(
+        *series, period, F.expr(f"IF({period} < _counted_on, 0, _total)").alias(name)
     )

@@ -1,12 +1,14 @@
 """An exact join on edit distance that does not compare all pairs."""
 
-import json
 from collections.abc import Sequence
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cryoledger.functions.codes import literal
+from cryoledger.operators.sizing import spread_for_growth
+
 MAX_EDITS = 2
 
 
@@ -26,7 +28,9 @@ def near_matches(
     return _join_on_survivors(probes, targets, same, segments, least_growth=-MAX_EDITS).distinct()
 
 
-def near_pairs(texts: DataFrame, column: str, same: Sequence[str] = (), segments: int = 8) -> DataFrame:
+def near_pairs(
+    texts: DataFrame, column: str, same: Sequence[str] = (), segments: int = 8
+) -> DataFrame:
     """Like `near_matches` within one table, giving each pair of different texts once."""
     probes, targets = (texts.withColumnRenamed(column, role) for role in ("probe", "target"))
     # Only the longer text of a pair needs to look for the other, which saves a third of the hashes.
@@ -63,9 +67,10 @@ def _hash_survivors(
     df: DataFrame, text: str, same: Sequence[str], segments: int, cuts: list[tuple[int, ...]]
 ) -> DataFrame:
     """One row per text and cut, hashing the text before, between and after the two pieces."""
-    all_cuts = F.from_json(F.lit(json.dumps(cuts)), "array<array<int>>")
+    all_cuts = literal(cuts, "array<array<int>>")
     return (
-        df.select(*same, text, F.length(text).alias("text_length"))
+        spread_for_growth(df, len(cuts))
+        .select(*same, text, F.length(text).alias("text_length"))
         .select("*", F.explode(all_cuts).alias("cut"))
         .selectExpr("*", "cut[2] AS shift", "cut[3] AS growth", "text_length - cut[3] AS size")
         .selectExpr(
@@ -79,7 +84,7 @@ def _hash_survivors(
             *same,
             text,
             f"""xxhash64(
-                size, cut[0], cut[1],
+                {", ".join([*same, "size"])}, cut[0], cut[1],
                 substr({text}, 1, first_start),
                 substr({text}, first_end + shift + 1, second_start - first_end),
                 substr({text}, second_end + growth + 1)

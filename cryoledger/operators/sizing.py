@@ -1,7 +1,12 @@
 """Size checks that read file statistics and never run a job."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+_BYTES_PER_TASK = 64 * 2**20
+_SHUFFLING_STEP = re.compile(r"\b(Aggregate|Join|Window)\b")
+
 
 def source_bytes(df: DataFrame) -> int:
     """The total size of the tables that ``df`` reads. A source of unknown size counts as huge."""
@@ -14,18 +19,36 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def needs_shuffle(df: DataFrame) -> bool:
+    """Whether computing ``df`` takes more than a scan."""
+    return bool(_SHUFFLING_STEP.search(df._jdf.queryExecution().optimizedPlan().toString()))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
-def spread_if_small(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal a table over all cores if it is too small for its scan to occupy them.
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_for_growth(df: DataFrame, growth: int) -> DataFrame:
+    """Repartition rows that are about to multiply; Spark would size tasks for them as they are."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    needed = max(source_bytes(df) * growth // _BYTES_PER_TASK, cores)
+    return df.repartition(min(needed, shuffle_partitions(spark)))
+
+
+def spread_if_small(table: DataFrame, bytes_per_task: int = 2**19) -> DataFrame:
+    """Deal a table over more cores if its scan has far fewer tasks than its size calls for.
 
     Meant for rows that are costly to process, such as whole files. A large table is left alone:
-    its scan already has enough tasks, and a shuffle would move all of it.
+    its scan already occupies every core, and a shuffle would move all of it.
     """
-    spark = df.sparkSession
-    if source_bytes(df) > spark._jconf.filesMaxPartitionBytes():
-        return df
-    return df.repartition(spark.sparkContext.defaultParallelism, *keys)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, source_bytes(table) // bytes_per_task)
+    if tasks < 2 or tasks < 2 * table.rdd.getNumPartitions():
+        return table
+    return table.repartition(tasks)

@@ -6,6 +6,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cryoledger.functions.specimens import is_available
+from cryoledger.operators.sizing import spread_if_small
 from cryoledger.operators.validation import Checked
 from cryoledger.plans.curation import rules
 from cryoledger.sources import site_folders
@@ -94,7 +95,7 @@ class Bank:
     def _write(self, release: Release, name: str, id_key: DataFrame | None) -> None:
         source = self.table(_SNAPSHOT_SOURCES[name])
         if name == "aliquots":
-            release.write(name, rules.aliquot_table(source, id_key))
+            release.write(name, rules.aliquot_table(spread_if_small(source), id_key))
         elif name == "tracking":
             entries, rejected = rules.clean_consent_log(source)
             release.write_checked(name, Checked(rules.tracking_table(entries, id_key), rejected))

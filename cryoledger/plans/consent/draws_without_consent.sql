@@ -7,7 +7,8 @@ entry_days AS (
 checked AS (
     SELECT *,
            (SELECT max(entry_day) FROM entry_days
-            WHERE entry_days.pid = draw.pid AND entry_day <= draw.collection_date::DATE) AS entry_day
+            WHERE entry_days.pid = draw.pid AND entry_day <= draw.collection_date::DATE)
+               AS entry_day
     FROM {{build_draws}} AS draw
     WHERE pid IS NOT NULL
 )

@@ -54,4 +54,5 @@ def draws_snapshot_diff(
     spark: SparkSession, data_dir: str, *, since: date | None = None, today: date = DEFAULT_TODAY
 ) -> DataFrame:
     """Show the draw records added or corrected since a day, by default the start of the year."""
-    return changes_since(Bank(spark, data_dir).table("blood_draws"), since or date(today.year, 1, 1))
+    blood_draws = Bank(spark, data_dir).table("blood_draws")
+    return changes_since(blood_draws, since or date(today.year, 1, 1))

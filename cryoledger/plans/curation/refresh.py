@@ -82,15 +82,11 @@ def snapshot_sizes(store: SnapshotStore) -> DataFrame:
     parts = [store.spark.range(1).select(F.explode(F.lit(list(SNAPSHOTS))).alias("snapshot_name"))]
     for name, pid in SNAPSHOTS.items():
         snapshot = store.read(name)
-        patient = f"string({pid})" if pid in snapshot.columns else "string(NULL)"
-        parts.append(
-            snapshot.selectExpr(f"'{name}' AS snapshot_name", f"{patient} AS patient", "1 AS weight")
-        )
-    return (
-        stack(parts)
-        .groupBy("snapshot_name")
-        .agg(F.count("weight").alias("row_count"), F.count_distinct("patient").alias("patient_count"))
-    )
+        patient = f"string({pid if pid in snapshot.columns else 'NULL'}) AS patient"
+        parts.append(snapshot.selectExpr(f"'{name}' AS snapshot_name", patient, "1 AS weight"))
+    row_count = F.count("weight").alias("row_count")
+    patient_count = F.count_distinct("patient").alias("patient_count")
+    return stack(parts).groupBy("snapshot_name").agg(row_count, patient_count)
 
 
 def refresh_all(

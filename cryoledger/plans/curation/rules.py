@@ -73,14 +73,19 @@ def clean_consent_log(
     An entry is rejected if one of its codes is not a whole number.
     """
     entries = consent_log.where(F.col("sheet").isin(*sheets)).where("pid IS NOT NULL")
-    codes = {column: (F.col(column), whole_number(column)) for column in code_books}
-    graded = entries.withColumn("rejected_column", first_unreadable(codes))
+    numbers = F.struct(*(whole_number(column).alias(column) for column in code_books))
+    codes = {column: (F.col(column), F.col(f"numbers.{column}")) for column in code_books}
+    graded = with_costly_column(entries, "numbers", numbers).withColumn(
+        "rejected_column", first_unreadable(codes)
+    )
     labels = {column: decode(number, code_books[column]) for column, (_, number) in codes.items()}
     return Checked(
         graded.where("rejected_column IS NULL")
         .withColumns({**labels, "clinic": F.replace("sheet", F.lit(" "))})
-        .drop("sheet", "rejected_column"),
-        graded.where("rejected_column IS NOT NULL").withColumn("reason", F.lit("bad_code")),
+        .drop("sheet", "numbers", "rejected_column"),
+        graded.where("rejected_column IS NOT NULL")
+        .drop("numbers")
+        .withColumn("reason", F.lit("bad_code")),
     )
 
 

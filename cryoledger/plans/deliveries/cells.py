@@ -40,7 +40,7 @@ def stacked_cells(files: DataFrame) -> DataFrame:
 
 def scan_csv_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every delivered CSV file by its own header, keeping the values as text."""
-    return csv_cells(spread_if_small(Bank(spark, data_dir).table("csv_files"), "file_id"))
+    return csv_cells(spread_if_small(Bank(spark, data_dir).table("csv_files")))
 
 
 def build_mets(spark: SparkSession, data_dir: str) -> DataFrame:

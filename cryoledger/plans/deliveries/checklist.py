@@ -34,14 +34,21 @@ def delivery_statuses(
     )
     sites = csv_files.select("site_id").union(workbook_files.select("site_id")).distinct()
     expected = sites.withColumn("file_name", F.explode(F.lit(_EXPECTED_FILES)))
-    return expected.join(stack([texts, books]), ["site_id", "file_name"], "left").selectExpr(
-        "site_id",
-        "file_name",
-        """CASE WHEN readable IS NULL THEN 'missing'
-                WHEN NOT readable THEN 'unreadable'
-                WHEN size(absent) > 0 THEN 'incomplete'
-                ELSE 'ok' END AS status""",
-        "nullif(array_join(absent, ','), '') AS lacking",
+    # Should a site have sent a name twice, the worse of the two files counts.
+    finding = "IF(readable IS NULL, NULL, struct(NOT readable AS unreadable, absent))"
+    return (
+        stack([expected, texts, books])
+        .groupBy("site_id", "file_name")
+        .agg(F.expr(f"max({finding}) AS found"))
+        .selectExpr(
+            "site_id",
+            "file_name",
+            """CASE WHEN found IS NULL THEN 'missing'
+                    WHEN found.unreadable THEN 'unreadable'
+                    WHEN size(found.absent) > 0 THEN 'incomplete'
+                    ELSE 'ok' END AS status""",
+            "nullif(array_join(found.absent, ','), '') AS lacking",
+        )
     )
 
 
@@ -49,5 +56,8 @@ def check_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a refresh, tell for each site which files, headers or sheets are missing."""
     bank = Bank(spark, data_dir)
     books = bank.table("workbook_files")
-    decoded = stack([ingest.decode_consent_books(books), ingest.decode_freezer_books(books)])
-    return delivery_statuses(bank.table("csv_files"), books, verdicts(decoded))
+    decoded = [
+        ingest.decode_consent_books(books),
+        ingest.decode_freezer_books(books, verdicts_only=True),
+    ]
+    return delivery_statuses(bank.table("csv_files"), books, verdicts(stack(decoded)))

@@ -41,8 +41,9 @@ def decode_consent_books(workbook_files: DataFrame) -> DataFrame:
     return decode_workbooks(books, CLINIC_SHEETS)
 
 
-def decode_freezer_books(workbook_files: DataFrame) -> DataFrame:
-    return decode_workbooks(workbook_files.where(F.col("file_name") == layouts.FREEZER_BOOK))
+def decode_freezer_books(workbook_files: DataFrame, verdicts_only: bool = False) -> DataFrame:
+    books = workbook_files.where(F.col("file_name") == layouts.FREEZER_BOOK)
+    return decode_workbooks(books, () if verdicts_only else None)
 
 
 def consent_log(consent_books: DataFrame) -> Checked:

@@ -73,7 +73,7 @@ REQUIRED_DRAW_HEADERS = ("PID", "VID", "SpID", "CollectionDate", "ProcType")
 
 def files_named(files: DataFrame, names: Iterable[str]) -> DataFrame:
     """The delivered files with one of these exact names, spread out for parsing."""
-    return spread_if_small(files.where(F.col("file_name").isin(*names)), "file_id")
+    return spread_if_small(files.where(F.col("file_name").isin(*names)))
 
 
 def file_letter() -> Column:

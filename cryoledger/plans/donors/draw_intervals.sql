@@ -4,6 +4,7 @@ WITH points AS (
     WHERE pid IS NOT NULL AND proc_type IS NOT NULL
 )
 SELECT pid, proc_type, count(*) AS time_points, min(drawn_on) AS first_day,
-       max(drawn_on) AS last_day, median(gap)::DOUBLE AS median_gap, max(gap)::INTEGER AS longest_gap
+       max(drawn_on) AS last_day, median(gap)::DOUBLE AS median_gap,
+       max(gap)::INTEGER AS longest_gap
 FROM points
 GROUP BY ALL

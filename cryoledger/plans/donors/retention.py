@@ -38,7 +38,9 @@ def retention_by_quarter(consent_entries: DataFrame, draws: DataFrame, today: da
     )
 
 
-def donor_retention(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:
+def donor_retention(
+    spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY
+) -> DataFrame:
     """Follow each enrolment quarter's patients: how many give blood in each later quarter."""
     bank = Bank(spark, data_dir)
     return retention_by_quarter(bank.consent_entries(), bank.draws(), today)

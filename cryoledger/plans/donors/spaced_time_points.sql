@@ -1,5 +1,6 @@
 WITH RECURSIVE draw_days AS (
-    SELECT DISTINCT pid, collection_date::DATE AS drawn_on FROM {{build_draws}} WHERE pid IS NOT NULL
+    SELECT DISTINCT pid, collection_date::DATE AS drawn_on
+    FROM {{build_draws}} WHERE pid IS NOT NULL
 ),
 chosen(pid, point_no, collection_day, days_since_previous) AS (
     SELECT pid, 1, min(drawn_on), NULL::INTEGER FROM draw_days GROUP BY pid

@@ -15,16 +15,14 @@ def summarize_draws(draws: DataFrame, today: date) -> DataFrame:
     The window has no end, so a draw dated in the future counts. A count of none is null, which
     leaves the cell blank on the printed schedule.
     """
-    window_start = today - timedelta(DONATION_WINDOW_DAYS)
+    is_recent = F.to_date("collection_date") >= today - timedelta(DONATION_WINDOW_DAYS)
     counts = [*PROCESSING_TYPES, "other_types"]
     return (
         draws.where("pid IS NOT NULL")
         .groupBy("pid")
         .agg(
             F.max("collection_date").alias("last_collection_date"),
-            F.sum(F.when(F.to_date("collection_date") >= window_start, F.col("volume_drawn"))).alias(
-                "volume_drawn_8wk"
-            ),
+            F.sum(F.when(is_recent, F.col("volume_drawn"))).alias("volume_drawn_8wk"),
             F.count("*").alias("draws"),
             *(F.expr(f"count_if(proc_type = '{t}') AS {c}") for c, t in PROCESSING_TYPES.items()),
         )

@@ -4,13 +4,13 @@ A record's cells stay together in one array until the end, so rejecting a whole
 file needs no shuffle.
 """
 
-import json
 from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cryoledger.functions.codes import literal
 from cryoledger.functions.parsing import PARSERS
 from cryoledger.operators.projection import stack, with_costly_column
 from cryoledger.plans.bank import Bank
@@ -35,7 +35,7 @@ _PROVENANCE = {"file_id": "_file_id", "record_no": "_record_no", "headers": "_he
 
 def export_files(csv_files: DataFrame, types: ExportTypes) -> DataFrame:
     """The export files, with the declared ``types`` of their headers and any ``header_faults``."""
-    schemas = F.from_json(F.lit(json.dumps(types)), "map<string, map<string, string>>")
+    schemas = literal(types, "map<string, map<string, string>>")
     files = files_named(csv_files, EXPORT_FILES).select(
         "site_id", "file_id", file_letter().alias("export_name"), "file_text"
     )
@@ -123,8 +123,8 @@ def faults(files: DataFrame) -> DataFrame:
 
 def _column_names(fields: Iterable[str]) -> dict[str, str]:
     """A column name per field. Spark ignores case, so names equal but for case get a suffix."""
-    taken, names = set(_PROVENANCE.values()), {}
-    for field in fields:
+    taken, names = set(_PROVENANCE.values()), dict.fromkeys(fields, "")
+    for field in sorted(names):
         name = field
         while name.lower() in taken:
             name += "_"
@@ -167,7 +167,9 @@ def long_form(table: DataFrame, export: str, field_types: dict[str, str | None])
     )
 
 
-def write_typed_exports(release: Release, csv_files: DataFrame, dictionary: DataFrame) -> ExportTypes:
+def write_typed_exports(
+    release: Release, csv_files: DataFrame, dictionary: DataFrame
+) -> ExportTypes:
     """Write ``export_p`` to ``export_s`` and ``export_rejects``; return the schemas used."""
     types = load_types(dictionary)
     files = export_files(csv_files, types)

@@ -8,7 +8,8 @@ FROM (
            CASE WHEN field_type = 'double'
                  AND regexp_full_match(cell, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                 THEN try_cast(cell AS DOUBLE) END AS double_value,
-           CASE WHEN field_type = 'boolean' AND lower(trim(cell, ' ')) IN ('1', '0', 'true', 'false')
+           CASE WHEN field_type = 'boolean'
+                 AND lower(trim(cell, ' ')) IN ('1', '0', 'true', 'false')
                 THEN lower(trim(cell, ' ')) IN ('1', 'true') END AS bool_value,
            CASE WHEN field_type = 'timestamp_ntz' THEN {{typed_timestamp cell}} END AS time_value,
            CASE WHEN field_type = 'string' THEN cell END AS text_value

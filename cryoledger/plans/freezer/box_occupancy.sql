@@ -6,7 +6,9 @@ longest_runs AS (
     GROUP BY box, run
     QUALIFY row_number() OVER (PARTITION BY box ORDER BY run_length DESC, run_start) = 1
 ),
-strays AS (SELECT box, count(*) AS tubes FROM {{available_aliquots}} WHERE slot IS NULL GROUP BY box)
+strays AS (
+    SELECT box, count(*) AS tubes FROM {{available_aliquots}} WHERE slot IS NULL GROUP BY box
+)
 SELECT box, (count(*) FILTER (taken))::INTEGER AS taken_slots,
        (count(*) FILTER (NOT taken))::INTEGER AS free_slots, coalesce(tubes, 0) AS unplaced,
        coalesce(run_length, 0) AS longest_free_run, run_start

@@ -29,7 +29,7 @@ def ledger(aliquots: DataFrame) -> DataFrame:
 def audit_sample(available: DataFrame, seed: int, one_in: int = 50) -> DataFrame:
     """One in ``one_in`` of the fully labelled tubes of each processing type, at least one."""
     tubes = available.select("processing_type", "box", "box_position", "pid", "specimen_id")
-    return stratified_sample(tubes.dropna().distinct(), "processing_type", one_in, seed)
+    return stratified_sample(tubes.dropna(), "processing_type", one_in, seed)
 
 
 def aliquot_ledger_sorted(

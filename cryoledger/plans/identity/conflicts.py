@@ -1,9 +1,10 @@
-"""Ambiguous ids, record numbers and names in the identity key."""
+"""Ambiguous or inconsistent ids, record numbers and names."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cryoledger.functions.parsing import whole_number
+from cryoledger.functions.text import folded_name
 from cryoledger.operators.joins import balanced_join
 from cryoledger.operators.projection import stack
 from cryoledger.plans.bank import Bank
@@ -49,6 +50,28 @@ def ambiguous_patients(id_key: DataFrame) -> DataFrame:
     )
 
 
+def disagreeing_names(consent_entries: DataFrame, id_key: DataFrame) -> DataFrame:
+    """The consent log's names that the registries, which name the patient, do not have for them.
+
+    ``registry_name`` is the patient's first registry name in alphabetical order. ``only_layout``
+    tells that case and white space alone set the logged name apart from one of the registries'.
+    """
+    name = ["first_name", "last_name"]
+    registered = id_key.select("pid", *name).dropna().distinct()
+    examples = registered.groupBy("pid").agg(F.min(F.concat_ws(" ", *name)).alias("registry_name"))
+    folded = registered.select("pid", folded_name(*name).alias("folded")).distinct()
+    return (
+        consent_entries.select("pid", *name)
+        .dropna()
+        .distinct()
+        .join(registered, ["pid", *name], "left_anti")
+        .withColumn("folded", folded_name(*name))
+        .join(folded.withColumn("alike", F.lit(True)), ["pid", "folded"], "left")
+        .transform(balanced_join, examples, ["pid"], few_on_right=True)
+        .selectExpr("pid", *name, "registry_name", "alike IS NOT NULL AS only_layout")
+    )
+
+
 def mrn_as_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert record numbers between text and number, and count the spellings of each."""
     return record_number_spellings(Bank(spark, data_dir).id_key())
@@ -57,3 +80,13 @@ def mrn_as_number(spark: SparkSession, data_dir: str) -> DataFrame:
 def identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the patients whose id, record number or name would mislead a lookup or a join."""
     return ambiguous_patients(Bank(spark, data_dir).id_key())
+
+
+def name_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the patients whom the consent log and the registries know by different names.
+
+    Schedules are matched against the log and requests against the registries, so either spelling
+    finds such a patient in only one of them.
+    """
+    bank = Bank(spark, data_dir)
+    return disagreeing_names(bank.consent_entries(), bank.id_key())

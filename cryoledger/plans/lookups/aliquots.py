@@ -8,7 +8,7 @@ from cryoledger.operators.joins import balanced_join
 from cryoledger.operators.numbering import number_within, pair_in_order
 from cryoledger.plans.bank import Bank
 from cryoledger.plans.lookups.resolve import requested_patients, unknown_kinds
-from cryoledger.workspace import run_together
+from cryoledger.workspace import materialize, run_together
 
 _SPECIMEN = [
     "pid",
@@ -39,7 +39,7 @@ def list_aliquots(patients: DataFrame, aliquots: DataFrame) -> DataFrame:
         order=["pid", F.asc_nulls_last("visit.collection_date")],
         name="sort_rank",
     )
-    listed = balanced_join(dated, ranked, ["pid", "visit"])
+    listed = balanced_join(dated, materialize(ranked), ["pid", "visit"])
     return listed.select("request_id", "sort_rank", *aliquots.columns)
 
 
@@ -73,38 +73,43 @@ def allocate_tubes(patients: DataFrame, available: DataFrame, processing_type: s
     return picks.select("request_id", *tubes.columns)
 
 
-def _open_requests(bank: Bank) -> tuple[DataFrame, DataFrame]:
+def _open_requests(bank: Bank, paired: bool) -> tuple[DataFrame, DataFrame]:
     """The requests' patients and the aliquot snapshot, after reporting ids of unknown kinds."""
     requests, id_key = bank.table("lookup_requests"), bank.snapshot("id_key")
     patients, aliquots, _ = run_together(
         bank.spark,
-        lambda: requested_patients(requests, id_key),
+        lambda: requested_patients(requests, id_key, paired),
         lambda: bank.snapshot("aliquots"),
         lambda: bank.store.report("unknown_id_kinds", unknown_kinds(requests)),
     )
     return patients, aliquots
 
 
-def aliquot_detail(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def aliquot_detail(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, paired: bool = False
+) -> DataFrame:
     """List all aliquots of the patients that each request names by id, record number or name.
 
+    A first and a last name match even from different lines of a request, unless ``paired``.
     Requests with ids of any other kind are listed in ``unknown_id_kinds``.
     """
-    return list_aliquots(*_open_requests(Bank(spark, data_dir, store_dir)))
+    return list_aliquots(*_open_requests(Bank(spark, data_dir, store_dir), paired))
 
 
-def aliquot_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def aliquot_summary(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, paired: bool = False
+) -> DataFrame:
     """Count the aliquots of each specimen for the patients that each request names.
 
     Requests with ids of an unknown kind are listed in ``unknown_id_kinds``.
     """
-    return count_aliquots(*_open_requests(Bank(spark, data_dir, store_dir)))
+    return count_aliquots(*_open_requests(Bank(spark, data_dir, store_dir), paired))
 
 
 def request_pick_list(
-    spark: SparkSession, data_dir: str, *, processing_type: str = "Plasma"
+    spark: SparkSession, data_dir: str, *, processing_type: str = "Plasma", paired: bool = False
 ) -> DataFrame:
     """Share out available tubes among the requests, oldest first and none twice."""
     bank = Bank(spark, data_dir)
-    patients = requested_patients(bank.table("lookup_requests"), bank.id_key())
+    patients = requested_patients(bank.table("lookup_requests"), bank.id_key(), paired)
     return allocate_tubes(patients, bank.available_aliquots(), processing_type)

@@ -1,7 +1,5 @@
 """From the ids, record numbers and names in a request to patient ids."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,24 +7,12 @@ from cryoledger.functions.text import lines, split_name
 from cryoledger.operators.joins import balanced_join
 from cryoledger.operators.projection import stack
 from cryoledger.plans.bank import Bank
-from cryoledger.sources.tables import SCHEMAS
 from cryoledger.workspace import materialize
 
 ID_KINDS = ("PID", "MRN", "Names")
 _NAME = ["first_name", "last_name"]
 
 
-def single_request(spark: SparkSession, id_kind: str, ids: Iterable | str) -> DataFrame:
-    """A request typed in by hand: a list of pids or record numbers, or pasted lines of names."""
-    if id_kind not in ID_KINDS:
-        raise ValueError(f"id_kind must be one of {ID_KINDS}, not {id_kind!r}.")
-    rows = [
-        (1, id_kind, int(value), None) if id_kind == "PID" else (1, id_kind, None, str(value))
-        for value in ([ids] if isinstance(ids, str) else ids)
-    ]
-    return spark.createDataFrame(rows, SCHEMAS["lookup_requests"])
-
-
 def unknown_kinds(requests: DataFrame) -> DataFrame:
     """The requests with ids of a kind that selects nobody, and how many such ids each has."""
     unknown = F.isnull("id_kind") | ~F.col("id_kind").isin(*ID_KINDS)
@@ -46,22 +32,38 @@ def _asked_names(requests: DataFrame) -> DataFrame:
     return asked.select("request_id", *split_name("line"))
 
 
+def _mixed_names(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """Names made of a request's first and last names, including all that are ``known``.
+
+    Each surname of a request is tried either with the request's first names or with the first
+    names known for that surname, whichever are fewer. Always doing the one would be quadratic for
+    a long request, and always doing the other for a common surname.
+    """
+    first_names = asked.select("request_id", "first_name").distinct()
+    surnames = asked.select("request_id", "last_name").distinct()
+    for options, key in [(known, "last_name"), (first_names, "request_id")]:
+        counts = options.groupBy(key).agg(F.count("*").alias(f"options_by_{key}"))
+        surnames = balanced_join(surnames, counts, [key], few_on_right=True)
+    surnames = materialize(
+        surnames.selectExpr(
+            "request_id", "last_name", "options_by_last_name > options_by_request_id AS is_common"
+        )
+    )
+    common = balanced_join(surnames.where("is_common"), first_names, ["request_id"])
+    rare = balanced_join(known, surnames.where("NOT is_common"), ["last_name"])
+    asked_for = rare.join(first_names, ["request_id", "first_name"], "left_semi")
+    return stack([common, asked_for]).drop("is_common")
+
+
 def match_names(requests: DataFrame, id_key: DataFrame, paired: bool = False) -> DataFrame:
     """One row per request and identity row whose first and last name both occur in it.
 
     Unless ``paired``, the two need not be on the same line: asking for Ann Lee and Bo De Vos also
-    finds Ann De Vos, who is somebody else. Only names that some patient bears are tried, never
-    all combinations of a request's lines.
+    finds Ann De Vos, who is somebody else.
     """
     asked = _asked_names(requests)
-    if paired:
-        names = asked.distinct()
-    else:
-        surnames = asked.select("request_id", "last_name").distinct()
-        same_surname = balanced_join(id_key.select(_NAME).distinct(), surnames, ["last_name"])
-        first_names = asked.select("request_id", "first_name").distinct()
-        names = same_surname.join(first_names, ["request_id", "first_name"], "left_semi")
-    matched = balanced_join(names, id_key.select(*_NAME, "pid"), _NAME)
+    names = asked.distinct() if paired else _mixed_names(asked, id_key.select(_NAME).distinct())
+    matched = balanced_join(id_key.select(*_NAME, "pid"), names, _NAME)
     return matched.select("request_id", *_NAME, "pid")
 
 
@@ -87,6 +89,38 @@ def requested_patients(requests: DataFrame, id_key: DataFrame, paired: bool = Fa
     return materialize(stack(df.select("request_id", "pid") for df in found).dropna().distinct())
 
 
+def unresolved_ids(requests: DataFrame, id_key: DataFrame) -> DataFrame:
+    """Each request's distinct pids, record numbers and non-blank name lines that no patient has."""
+    id_texts = F.expr(
+        "CASE id_kind WHEN 'PID' THEN array(string(pid)) WHEN 'MRN' THEN array(id_text) END"
+    )
+    asked = (
+        requests.where(F.col("id_kind").isin(*ID_KINDS))
+        .select("request_id", "id_kind", F.explode(F.coalesce(id_texts, lines("id_text"))))
+        .toDF("request_id", "id_kind", "id_text")
+        .where("id_text <> ''")
+        .distinct()
+    )
+    known = (
+        id_key.where("pid IS NOT NULL")
+        .selectExpr(
+            """stack(4,
+                'PID', string(pid),
+                'MRN', mrn,
+                'Names', first_name || ' ' || last_name,
+                'Names', IF(last_name = '', first_name, NULL)
+            ) AS (id_kind, id_text)""",
+            "first_name",
+        )
+        # A line is split at its first space, so a first name of two words can never be asked for.
+        .where("id_kind <> 'Names' OR NOT contains(first_name, ' ')")
+        .selectExpr("id_kind", "id_text", "true AS found")
+        .distinct()
+    )
+    checked = balanced_join(asked, known, ["id_kind", "id_text"], "left", few_on_right=True)
+    return checked.where("found IS NULL").select(asked.columns)
+
+
 def resolve_by_mrn(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Turn each request's medical record numbers into patient ids."""
     bank = Bank(spark, data_dir, store_dir)
@@ -103,3 +137,12 @@ def resolve_by_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the patients asked for by name from those found only by mixing two lines."""
     bank = Bank(spark, data_dir)
     return audit_name_matches(bank.table("lookup_requests"), bank.id_key())
+
+
+def unresolved_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ids and names in each request that the identity key does not know.
+
+    The lookups pass over them in silence, which a requester could mistake for an empty shelf.
+    """
+    bank = Bank(spark, data_dir)
+    return unresolved_ids(bank.table("lookup_requests"), bank.id_key())

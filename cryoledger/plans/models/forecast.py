@@ -25,7 +25,9 @@ def project_accruals(tracking: DataFrame, today: date, months: int = 6) -> DataF
         .select("cancer_type", month_no.alias("x"))
         .where("cancer_type IS NOT NULL AND x < 0")
         .groupBy("cancer_type")
-        .agg(F.expr("double(-min(x)) AS n"), F.count("*").alias("total"), F.sum("x").alias("sum_xy"))
+        .agg(
+            F.expr("double(-min(x)) AS n"), F.count("*").alias("total"), F.sum("x").alias("sum_xy")
+        )
         .selectExpr(
             "*",
             "-(n + 1) / 2 AS mean_x",

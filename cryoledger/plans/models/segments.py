@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cryoledger.functions.codes import literal
 from cryoledger.operators.clustering import k_means
 from cryoledger.plans.bank import Bank
 from cryoledger.protocol import PROCESSING_TYPES
@@ -23,9 +24,14 @@ def segment_donors(draws: DataFrame, segments: int = 4) -> DataFrame:
     )
     clustering = k_means(profiles, features, segments)
 
-    sizes = profiles.groupBy(clustering.cluster()).agg(F.sum("weight"), F.min("least_pid")).collect()
-    ranked = sorted(sizes, key=lambda segment: (-segment[1], segment[2]))
-    clusters, donor_counts = (F.lit([s[i] for s in ranked]).cast("array<bigint>") for i in (0, 1))
+    ranked = (
+        profiles.groupBy(clustering.cluster().alias("cluster"))
+        .agg(F.sum("weight").alias("donors"), F.min("least_pid").alias("least_pid"))
+        .orderBy(F.desc("donors"), "least_pid")
+        .take(segments)
+    )
+    clusters = literal([segment.cluster for segment in ranked], "array<int>")
+    donor_counts = literal([segment.donors for segment in ranked], "array<bigint>")
     return (
         donors.withColumn("cluster", clustering.cluster())
         .withColumn("segment_no", F.array_position(clusters, F.col("cluster")).cast("int"))

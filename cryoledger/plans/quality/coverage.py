@@ -24,7 +24,7 @@ def rows_per_patient(tables: Mapping[str, DataFrame]) -> DataFrame:
         table.selectExpr("pid", f"{number} AS source")
         for number, table in enumerate(tables.values())
     )
-    counts = [F.expr(f"count_if(source = {number}) AS {name}") for number, name in enumerate(tables)]
+    counts = [F.expr(f"count_if(source = {n}) AS {name}") for n, name in enumerate(tables)]
     return mentions.where("pid IS NOT NULL").groupBy("pid").agg(*counts)
 
 

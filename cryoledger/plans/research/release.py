@@ -9,25 +9,29 @@ from cryoledger.functions.pseudonyms import hmac_sha256
 from cryoledger.functions.specimens import usable_volume
 from cryoledger.plans.bank import Bank
 from cryoledger.plans.consent.history import consenting_patients
-from cryoledger.workspace import materialize, run_together
 
 SECRET_VARIABLE = "CRYOLEDGER_RELEASE_SECRET"
 
 
-def coded_stock(available: DataFrame, consent_entries: DataFrame, secret: str) -> DataFrame:
-    """The stock of consenting donors by study day and type, with both pid and ``donor_code``.
+def donor_codes(patients: DataFrame, secret: str) -> DataFrame:
+    """Each pid's ``donor_code``, which cannot be worked out or checked without the secret."""
+    code = hmac_sha256(patients.sparkSession, F.expr("string(pid)"), secret)
+    return patients.select(code.alias("donor_code"), "pid")
 
-    A donor's study days count from the first of their days in this table.
+
+def catalogue(available: DataFrame, codes: DataFrame) -> DataFrame:
+    """The coded donors' stock by type and by days since their first day in the catalogue.
+
+    The window leaves the rows grouped and sorted by code, so their order gives no pid away.
     """
-    first_day = F.min("day").over(Window.partitionBy("pid"))
+    first_day = F.min("day").over(Window.partitionBy("donor_code"))
     return (
         available.dropna(subset=["collection_date", "processing_type"])
         .groupBy("pid", F.to_date("collection_date").alias("day"), "processing_type")
         .agg(F.count("*").alias("available_count"), F.sum(usable_volume()).alias("volume_ml"))
-        .join(consenting_patients(consent_entries), "pid")
+        .join(codes, "pid")
         .select(
-            "pid",
-            hmac_sha256(available.sparkSession, F.expr("string(pid)"), secret).alias("donor_code"),
+            "donor_code",
             F.datediff("day", first_day).alias("study_day"),
             "processing_type",
             "available_count",
@@ -48,14 +52,9 @@ def coded_specimen_release(
     if not secret:
         raise ValueError(f"Pass a secret or set {SECRET_VARIABLE}.")
     bank = Bank(spark, data_dir, store_dir)
-    coded = materialize(coded_stock(bank.available_aliquots(), bank.consent_entries(), secret))
-    # Rows arrive grouped and ordered by pid, which the files must not give away.
-    catalogue = coded.drop("pid").repartition("donor_code").sortWithinPartitions("donor_code")
-    links = coded.where("study_day = 0").select("donor_code", "pid").distinct()
+    codes = donor_codes(consenting_patients(bank.consent_entries()), secret)
     with bank.store.release() as release:
-        stored, _ = run_together(
-            spark,
-            lambda: release.write("specimen_catalogue", catalogue),
-            lambda: release.write("donor_code_links", links),
-        )
+        stored = release.write("specimen_catalogue", catalogue(bank.available_aliquots(), codes))
+        listed = stored.where("study_day = 0")
+        release.write("donor_code_links", codes.join(listed, "donor_code", "left_semi"))
     return stored

@@ -6,19 +6,11 @@ from pyspark.sql import functions as F
 from cryoledger.operators.joins import balanced_join
 from cryoledger.operators.projection import stack
 from cryoledger.plans.bank import Bank
-from cryoledger.plans.schedules.prep import NAME, schedule_lines
+from cryoledger.plans.schedules.prep import scheduled_visits
 from cryoledger.protocol import DONATION_WINDOW_DAYS
 from cryoledger.workspace import materialize
 
 
-def scheduled_visits(schedules: DataFrame, consent_entries: DataFrame) -> DataFrame:
-    """The distinct ``(schedule_id, pid, clinic_date)`` of the dated schedules."""
-    names = schedule_lines(schedules.where("clinic_date IS NOT NULL"), "clinic_date")
-    patients = consent_entries.select(*NAME, "pid").distinct()
-    matched = balanced_join(names.drop("line_no").distinct(), patients, NAME)
-    return matched.select("schedule_id", "pid", "clinic_date").distinct()
-
-
 def volumes_on_days(visits: DataFrame, draws: DataFrame) -> DataFrame:
     """Per distinct ``(pid, clinic_date)``: the last draw before it and the eight-week volumes.
 
@@ -29,8 +21,8 @@ def volumes_on_days(visits: DataFrame, draws: DataFrame) -> DataFrame:
     draw_days = draws.where("pid IS NOT NULL").selectExpr(
         "pid",
         "collection_date",
-        # Decimals cancel exactly when a draw leaves the window.
-        "CAST(volume_drawn AS decimal(8, 3)) AS ml",
+        # Whole microlitres cancel exactly when a draw leaves the window.
+        "bigint(rint(volume_drawn * 1000)) AS ul",
         "int(volume_drawn IS NOT NULL) AS measured",
         "date_add(date(collection_date), 1) AS counts_from",
         f"date_add(date(collection_date), {DONATION_WINDOW_DAYS + 1}) AS expires",
@@ -39,13 +31,13 @@ def volumes_on_days(visits: DataFrame, draws: DataFrame) -> DataFrame:
     changes = draw_days.selectExpr(
         "pid",
         """stack(3,
-            counts_from, collection_date, ml, measured, NULL, NULL,
+            counts_from, collection_date, ul, measured, NULL, NULL,
             least(greatest(coalesce(entered_by, expires), counts_from), expires),
-                NULL, NULL, NULL, ml, measured,
-            expires, NULL, -ml, -measured, -ml, -measured
-        ) AS (clinic_date, collected, actual_ml, actual_draws, known_ml, known_draws)""",
+                NULL, NULL, NULL, ul, measured,
+            expires, NULL, -ul, -measured, -ul, -measured
+        ) AS (clinic_date, collected, actual_ul, actual_draws, known_ul, known_draws)""",
     )
-    amounts = ("actual_ml", "actual_draws", "known_ml", "known_draws")
+    amounts = ("actual_ul", "actual_draws", "known_ul", "known_draws")
     calendar = (
         stack([changes, visits.selectExpr("pid", "clinic_date", "true AS is_visit")])
         .groupBy("pid", "clinic_date")
@@ -64,8 +56,8 @@ def volumes_on_days(visits: DataFrame, draws: DataFrame) -> DataFrame:
             "pid",
             "clinic_date",
             "collected AS last_collection_date",
-            "IF(actual_draws > 0, double(actual_ml), NULL) AS actual_volume",
-            "IF(known_draws > 0, double(known_ml), NULL) AS known_volume",
+            "IF(actual_draws > 0, actual_ul / 1000, NULL) AS actual_volume",
+            "IF(known_draws > 0, known_ul / 1000, NULL) AS known_volume",
         )
     )
 

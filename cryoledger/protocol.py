@@ -54,6 +54,10 @@ DRAW_VOLUMES_ML = {
 # The eight weeks over which the blood given by a donor is added up.
 DONATION_WINDOW_DAYS = 56
 
+# The most that the clinic worklist lets a donor give in that time. Set it to what the study's
+# ethics approval allows.
+DONATION_LIMIT_ML = 50.0
+
 # How far back the enrolment tables of the weekly meeting look.
 RECENT_ACCRUAL_DAYS = 200
 

@@ -22,8 +22,9 @@ _FIELD_AND_COMMA = rf"({_QUOTED_PART}[^,]*+),"
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-    return F.when(F.startswith(field, F.lit('"')), inside).otherwise(field)
+    quote = F.lit('"')
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), quote)
+    return F.when(F.startswith(field, quote) & F.endswith(field, quote), inside).otherwise(field)
 
 
 def _split_fields(record: Column) -> Column:
@@ -40,15 +41,14 @@ def read_headers(files: DataFrame) -> DataFrame:
     """
     lines = F.array_remove(F.regexp_extract_all("file_text", F.lit(_RECORD)), "")
     origin = [name for name in files.columns if name != "file_text"]
-    return (
+    named = (
         files.select(*origin, lines.alias("lines"))
         .withColumn("written", _split_fields(F.get("lines", 0)))
         .selectExpr("*", "transform(written, (h, i) -> IF(h = '', 'Unnamed: ' || i, h)) AS named")
-        .selectExpr(
-            *origin,
-            "transform(named, (h, i) -> IF(array_position(named, h) = i + 1, h, NULL)) AS headers",
-            "slice(lines, 2, size(lines)) AS records",
-        )
+    )
+    headers = F.expr("transform(named, (h, i) -> IF(array_position(named, h) = i + 1, h, NULL))")
+    return with_costly_column(named, "headers", headers).selectExpr(
+        *origin, "headers", "slice(lines, 2, size(lines)) AS records"
     )
 
 

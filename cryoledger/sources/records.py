@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cryoledger.operators.projection import with_costly_column
 from cryoledger.operators.validation import Checked, first_unreadable
 
 
@@ -35,19 +36,23 @@ def conform(records: DataFrame, layout: Sequence[Field]) -> Checked:
 
     A rejected record keeps its text, and ``rejected_column`` names the offending header.
     """
+    # Parsers mention their text many times, so it is looked up once beforehand.
+    texts = F.struct(*(field_under(f.header).alias(f.name) for f in layout if f.parser))
     values, must_parse = {}, {}
     for field in layout:
-        text = field_under(field.header)
+        text = F.col(f"texts.{field.name}") if field.parser else field_under(field.header)
         values[field.name] = field.parser(text) if field.parser else text
         if field.parser and not field.lenient:
             must_parse[field.header] = (text, values[field.name])
 
-    graded = records.withColumn("rejected_column", first_unreadable(must_parse))
+    graded = with_costly_column(records, "texts", texts).withColumn(
+        "rejected_column", first_unreadable(must_parse)
+    )
     accepted = graded.where("rejected_column IS NULL").withColumns(values)
     rejected = graded.where("rejected_column IS NOT NULL")
     return Checked(
-        accepted.drop("headers", "fields", "rejected_column"),
-        rejected.withColumn("reason", F.lit("bad_value")),
+        accepted.drop("headers", "fields", "texts", "rejected_column"),
+        rejected.drop("texts").withColumn("reason", F.lit("bad_value")),
     )
 
 

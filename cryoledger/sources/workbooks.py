@@ -31,6 +31,7 @@ _DECODED = pa.schema(
 )
 _ROWS_PER_BLOCK = 1_000
 _BLOCKS_PER_BATCH = 50
+_LEAST_BYTES_PER_TASK = 2**18
 
 
 def decode_workbooks(files: DataFrame, sheets: Sequence[str] | None = None) -> DataFrame:
@@ -66,7 +67,7 @@ def decode_workbooks(files: DataFrame, sheets: Sequence[str] | None = None) -> D
             for origin, content in zip(batch.select(_ORIGIN).to_pylist(), batch["file_bytes"]):
                 yield from decode_file(origin, content.as_py())
 
-    contents = spread_if_small(files.select(*_ORIGIN, "file_bytes"), "file_id")
+    contents = spread_if_small(files.select(*_ORIGIN, "file_bytes"), _LEAST_BYTES_PER_TASK)
     return contents.mapInArrow(decode_partition, from_arrow_schema(_DECODED))
 
 

@@ -9,7 +9,9 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import lru_cache, partial
 from io import BytesIO
+from string import ascii_uppercase, digits
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
@@ -31,6 +33,7 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNO
 _DATE_PLACEHOLDER = re.compile("[ymdhs]", re.IGNORECASE)
 _ESCAPED_CHARACTER = re.compile("_x(00[01][0-9A-F]|005F)_")
 _LAST_COLUMN = 16_384
+_BYTES_PER_PIECE = 2**16
 _SECONDS_PER_DAY = 86_400
 
 Row = tuple[int, list[str | None], list[str | None]]
@@ -58,27 +61,44 @@ class Workbook:
         strings = self._parse(parts["sharedStrings"]) if "sharedStrings" in parts else []
         self._strings = [self._text(item) for item in strings]
         self._date_styles = self._find_date_styles(parts["styles"]) if "styles" in parts else ()
-        self._from_1904 = any(
+        from_1904 = any(
             setting.get("date1904") in ("1", "true") for setting in book.iterfind("{*}workbookPr")
         )
+        # The tubes of a specimen repeat its date and times, and every row repeats the columns.
+        self._moment = lru_cache(4096)(partial(_moment, from_1904=from_1904))
+        self._column_number = lru_cache(_LAST_COLUMN)(_column_number)
 
     def rows(self, sheet: str) -> Iterator[Row]:
         """The rows with any value, as their number and the kinds and texts of their columns."""
-        row_no, row_tag = 0, self._ns + "row"
-        for _, row in ElementTree.iterparse(self._archive.open(self.sheets[sheet])):
-            if row.tag != row_tag:
-                continue
-            row_no, column, cells = int(row.get("r", row_no + 1)), 0, {}
+        row_no = 0
+        for row in self._row_elements(self.sheets[sheet]):
+            kinds, texts, column, address = [], [], 0, None
             for cell in row.findall(self._ns + "c"):
                 address = cell.get("r")
-                column, row_no = _split_address(address) if address else (column + 1, row_no)
+                column = self._column_number(address.rstrip(digits)) if address else column + 1
                 kind, text = self._value(cell)
                 if text:
-                    cells[column] = kind, text
-            row.clear()
-            if cells:
-                kinds, texts = zip(*(cells.get(n + 1, (None, None)) for n in range(max(cells))))
-                yield row_no, list(kinds), list(texts)
+                    while len(texts) < column:
+                        kinds.append(None)
+                        texts.append(None)
+                    kinds[column - 1], texts[column - 1] = kind, text
+            row_no = int(address.lstrip(ascii_uppercase) if address else row.get("r", row_no + 1))
+            if texts:
+                yield row_no, kinds, texts
+
+    def _row_elements(self, part: str) -> Iterator[ElementTree.Element]:
+        """Parse a sheet piece by piece, letting go of each row once it has been handed out."""
+        builder = ElementTree.TreeBuilder()
+        document = builder.start("document", {})
+        parser = ElementTree.XMLParser(target=builder)
+        with self._archive.open(part) as xml:
+            while piece := xml.read(_BYTES_PER_PIECE):
+                parser.feed(piece)
+                for rows in document.findall(f"*/{self._ns}sheetData"):
+                    yield from rows[:-1]
+                    del rows[:-1]
+        parser.close()
+        yield from document.findall(f"*/{self._ns}sheetData/*")
 
     def _parse(self, part: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._archive.read(part))
@@ -107,9 +127,12 @@ class Workbook:
         }
 
     def _text(self, item: ElementTree.Element) -> str:
-        runs = [item, *item.findall(self._ns + "r")]
-        text = "".join(run.findtext(self._ns + "t", "") for run in runs)
-        return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
+        text = item.findtext(self._ns + "t", "")
+        for run in item.findall(self._ns + "r"):
+            text += run.findtext(self._ns + "t", "")
+        if "_x" in text:
+            return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
+        return text
 
     def _value(self, cell: ElementTree.Element) -> tuple[str | None, str | None]:
         stored_as, stored = cell.get("t", "n"), cell.findtext(self._ns + "v")
@@ -129,24 +152,24 @@ class Workbook:
             return self._moment(stored)
         return "number", stored
 
-    def _moment(self, stored: str) -> tuple[str, str]:
-        days = float(stored)
-        # The 1900 system counts a 29 February 1900 that never was, as its day 60.
-        day_zero = datetime(1899, 12, 31 if days < 60 else 30)
-        try:
-            elapsed = timedelta(seconds=(days * _SECONDS_PER_DAY + 0.5) // 1)
-            moment = (datetime(1904, 1, 1) if self._from_1904 else day_zero) + elapsed
-        except (OverflowError, ValueError):
-            # An id typed into a date column lies beyond the calendar, but the file is sound.
-            return "number", stored
-        return ("time", moment.time().isoformat()) if days < 1 else ("date", moment.isoformat(" "))
-
-
-def _split_address(address: str) -> tuple[int, int]:
-    """``AB12`` is column 28 of row 12."""
-    letters, column = address.rstrip("0123456789"), 0
+
+def _moment(stored: str, from_1904: bool) -> tuple[str, str]:
+    days = float(stored)
+    # The 1900 system counts a 29 February 1900 that never was, as its day 60.
+    day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 31 if days < 60 else 30)
+    try:
+        moment = day_zero + timedelta(0, (days * _SECONDS_PER_DAY + 0.5) // 1)
+    except (OverflowError, ValueError):
+        # An id typed into a date column lies beyond the calendar, but the file is sound.
+        return "number", stored
+    return ("time", moment.time().isoformat()) if days < 1 else ("date", moment.isoformat(" "))
+
+
+def _column_number(letters: str) -> int:
+    """``A`` is column 1 and ``AB`` is column 28."""
+    column = 0
     for letter in letters:
-        column = column * 26 + ord(letter) - ord("A") + 1
+        column = column * 26 + ascii_uppercase.index(letter) + 1
     if not 1 <= column <= _LAST_COLUMN:
-        raise ValueError(f"no sheet has a cell {address}")
-    return column, int(address[len(letters) :])
+        raise ValueError(f"no sheet has a column {letters!r}")
+    return column

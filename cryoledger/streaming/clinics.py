@@ -47,9 +47,10 @@ def head_counts(schedules: DataFrame, prepared: DataFrame) -> DataFrame:
 
     A line is cleared if it matches one patient, and all of its rows have both consents.
     """
+    both_consents = F.expr("consent_to_biorepository <=> 'Yes' AND consent_to_blood <=> 'Yes'")
     per_line = prepared.groupBy("schedule_id", "line_no").agg(
         F.expr("min(pid) = max(pid) AS one_patient"),
-        F.expr("bool_and(consent_to_biorepository <=> 'Yes' AND consent_to_blood <=> 'Yes') agreed"),
+        F.bool_and(both_consents).alias("agreed"),
         F.expr("bool_or(volume_drawn_8wk > 0) AS gave_blood"),
     )
     return (
@@ -83,7 +84,7 @@ def start_schedule_prep(
         rows = prepared.append(prepare_schedules(batch, cards), batch_id)
         counts.append(head_counts(batch, rows), batch_id)
 
-    query = start(schedules.writeStream.foreachBatch(prepare), f"{output_dir}/checkpoint", every)
+    query = start(schedules.writeStream.foreachBatch(prepare), output_dir, every)
     return RunningStream([query], counts.read)
 
 
@@ -100,4 +101,5 @@ def stream_schedule_prep(
     """Prepare each clinic schedule as it arrives, and report its head counts."""
     cards = patient_cards(*Bank(spark, data_dir, store_dir).snapshots("tracking", "draws"), today)
     arriving = stream_table(spark, data_dir, "schedules")
-    return start_schedule_prep(arriving, cards, output_folder(spark, store_dir, "schedules")).drain()
+    output_dir = output_folder(spark, store_dir, "schedules")
+    return start_schedule_prep(arriving, cards, output_dir).drain()

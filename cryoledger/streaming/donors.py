@@ -10,7 +10,7 @@ from cryoledger.plans.curation.rules import clean_draws
 from cryoledger.protocol import DONATION_WINDOW_DAYS
 from cryoledger.sources.tables import stream_table
 from cryoledger.streaming.folding import start_fold
-from cryoledger.streaming.runner import RunningStream, output_folder, start
+from cryoledger.streaming.runner import RunningStream, output_folder, start_aggregation
 from cryoledger.streaming.tables import KeyedTable
 
 
@@ -80,8 +80,7 @@ def start_eight_week_volume(
         .agg(F.count("*").alias("draws"), F.sum("volume_drawn").alias("volume_drawn"))
     )
     table = KeyedTable(weeks.sparkSession, f"{output_dir}/table", weeks.schema, ["pid", "monday"])
-    writer = weeks.writeStream.outputMode("update").foreachBatch(table.upsert)
-    query = start(writer, f"{output_dir}/checkpoint", every)
+    query = start_aggregation(weeks, table.upsert, output_dir, every)
     return RunningStream([query], lambda: _eight_week_windows(table.read()))
 
 

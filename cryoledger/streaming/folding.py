@@ -28,9 +28,14 @@ def start_fold(
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         arrived = summarize(batch)
-        if batch_id > 0:
-            arrived = merge(table.stored_rows(arrived, batch_id), arrived)
-        table.upsert(arrived, batch_id)
-
-    query = start(stream.writeStream.foreachBatch(fold), f"{output_dir}/checkpoint", every)
+        if batch_id == 0:
+            table.upsert(arrived, batch_id)
+            return
+        arrived.persist()
+        try:
+            table.upsert(merge(table.stored_rows(arrived, batch_id), arrived), batch_id)
+        finally:
+            arrived.unpersist()
+
+    query = start(stream.writeStream.foreachBatch(fold), output_dir, every)
     return RunningStream([query], table.read)

@@ -7,13 +7,20 @@ from cryoledger.plans.curation.corrections import current_records, precedence
 from cryoledger.plans.curation.rules import DRAW_COLUMNS, clean_draws
 from cryoledger.sources.tables import stream_table
 from cryoledger.streaming.folding import start_fold
-from cryoledger.streaming.runner import RunningStream, output_folder, start, start_appending
+from cryoledger.streaming.runner import (
+    RunningStream,
+    output_folder,
+    start_aggregation,
+    start_appending,
+)
 from cryoledger.streaming.tables import AppendTable
 
 _SAMPLE = ["pid", "collection_date", "proc_type"]
 
 
-def start_ingest(blood_draws: DataFrame, output_dir: str, every: str | None = None) -> RunningStream:
+def start_ingest(
+    blood_draws: DataFrame, output_dir: str, every: str | None = None
+) -> RunningStream:
     """Append cleaned draws to ``clean/table``, and misdated rows to ``rejects/table``."""
     accepted, rejected = clean_draws(blood_draws)
     draws = accepted.select(*DRAW_COLUMNS, "entered_at")
@@ -31,7 +38,9 @@ def _news(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
-def start_upsert(blood_draws: DataFrame, output_dir: str, every: str | None = None) -> RunningStream:
+def start_upsert(
+    blood_draws: DataFrame, output_dir: str, every: str | None = None
+) -> RunningStream:
     """Keep the winning record of each specimen. A stale or repeated record changes nothing."""
     return start_fold(blood_draws, output_dir, ["sp_id"], current_records, _news, every)
 
@@ -54,8 +63,8 @@ def start_unique_samples(
     )
     new_samples = sightings.where("is_new").drop("is_new")
     table = AppendTable(blood_draws.sparkSession, f"{output_dir}/table", new_samples.schema)
-    writer = new_samples.writeStream.outputMode("update").foreachBatch(table.append)
-    return RunningStream([start(writer, f"{output_dir}/checkpoint", every)], table.read)
+    query = start_aggregation(new_samples, table.append, output_dir, every)
+    return RunningStream([query], table.read)
 
 
 def stream_draws_ingest(

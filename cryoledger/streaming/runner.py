@@ -8,6 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cryoledger.workspace import new_folder
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class RunningStream:
@@ -27,17 +35,38 @@ class RunningStream:
         return self.read()
 
 
-def start(writer: DataStreamWriter, checkpoint_dir: str, every: str | None) -> StreamingQuery:
+def start(writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
     """Start a query that runs at intervals of ``every``, or else only until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
+    return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint")
+
+
+def start_aggregation(
+    totals: DataFrame, sink: Callable[[DataFrame, int], object], output_dir: str, every: str | None
+) -> StreamingQuery:
+    """Hand each batch's changed rows of a streaming aggregation to ``sink``.
+
+    Without a watermark the state only grows, so it is kept in RocksDB and not on the executors'
+    heap, unless the session has made a choice of its own.
+    """
+    conf = totals.sparkSession.conf
+    unset = {key: value for key, value in _STATE_SETTINGS.items() if conf.get(key, None) is None}
+    writer = totals.writeStream.outputMode("update").foreachBatch(sink)
+    # A query takes its own copy of the settings when it starts.
+    for key, value in unset.items():
+        conf.set(key, value)
+    try:
+        return start(writer, output_dir, every)
+    finally:
+        for key in unset:
+            conf.unset(key)
 
 
 def start_appending(rows: DataFrame, output_dir: str, every: str | None) -> RunningStream:
     """Append a stream to ``<output_dir>/table`` through Spark's exactly-once file sink."""
     table = f"{output_dir}/table"
     writer = rows.writeStream.format("parquet").option("path", table)
-    query = start(writer, f"{output_dir}/checkpoint", every)
+    query = start(writer, output_dir, every)
     return RunningStream([query], lambda: rows.sparkSession.read.schema(rows.schema).parquet(table))
 
 

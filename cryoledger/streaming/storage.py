@@ -2,12 +2,49 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cryoledger.operators.joins import balanced_join
+from cryoledger.operators.projection import stack
 from cryoledger.plans.curation.rules import clean_draws
 from cryoledger.sources.tables import stream_table
-from cryoledger.streaming.runner import RunningStream, output_folder, start_appending
+from cryoledger.streaming.runner import RunningStream, output_folder, start
+from cryoledger.streaming.tables import AppendTable
 
 # How far the freezer sheet's collection time may be from the draw record's.
-TOLERANCE_HOURS = 48
+TOLERANCE = "INTERVAL 48 HOURS"
+
+_PAIR_SCHEMA = "pid bigint, sp_id string, drawn_at timestamp_ntz, box string, box_position string"
+
+
+def _mentions(blood_draws: DataFrame, box_slots: DataFrame) -> DataFrame:
+    """Both streams as one, cut down to the rows and columns that can ever match."""
+    draws = clean_draws(blood_draws).accepted.selectExpr(
+        "true AS is_draw", "pid", "sp_id", "collection_date"
+    )
+    tubes = box_slots.selectExpr(
+        "false AS is_draw", "pid", "specimen_id AS sp_id", "collection_date", "box", "box_position"
+    )
+    return stack([draws, tubes]).dropna(subset=["pid", "sp_id", "collection_date"])
+
+
+def _pairs(with_draws: DataFrame, with_tubes: DataFrame) -> DataFrame:
+    draws = with_draws.where("is_draw").selectExpr("pid", "sp_id", "collection_date AS drawn_at")
+    return (
+        balanced_join(with_tubes.where("NOT is_draw"), draws, ["pid", "sp_id"])
+        .where(f"abs(drawn_at - collection_date) <= {TOLERANCE}")
+        .select("pid", "sp_id", "drawn_at", "box", "box_position")
+    )
+
+
+def _within_reach(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Filter by the batch's time span, so that Parquet statistics skip most of the history."""
+    span = arrived.selectExpr("string(min(collection_date))", "string(max(collection_date))")
+    first, last = span.first()
+    if first is None:
+        return earlier.where("false")
+    return earlier.where(
+        f"""collection_date BETWEEN TIMESTAMP_NTZ '{first}' - {TOLERANCE}
+                                AND TIMESTAMP_NTZ '{last}' + {TOLERANCE}"""
+    )
 
 
 def start_storage_match(
@@ -15,20 +52,25 @@ def start_storage_match(
 ) -> RunningStream:
     """Append every pair of a draw and a boxed tube of the same patient, specimen and time.
 
-    Either side may arrive first and any time later, so the join keeps both sides for good. Only
-    the columns that it needs go into its state, and only rows that can ever match.
+    Either side may arrive first and the other any time later, so both must be kept for good.
+    Spark's stream-stream join would keep them on the executors, and all copies of one specimen in
+    one task. Here they go to the Parquet table ``seen``, and a pair is made in the batch that
+    brings the later of its two rows.
     """
-    draws = clean_draws(blood_draws).accepted.selectExpr("pid", "sp_id", "collection_date drawn_at")
-    tubes = box_slots.selectExpr(
-        "pid", "specimen_id AS sp_id", "collection_date AS noted_at", "box", "box_position"
-    )
-    pairs = (
-        draws.dropna()
-        .join(tubes.dropna(subset=["pid", "sp_id", "noted_at"]), ["pid", "sp_id"])
-        .where(f"abs(drawn_at - noted_at) <= INTERVAL {TOLERANCE_HOURS} HOURS")
-        .drop("noted_at")
-    )
-    return start_appending(pairs, output_dir, every)
+    mentions = _mentions(blood_draws, box_slots)
+    seen = AppendTable(mentions.sparkSession, f"{output_dir}/seen", mentions.schema)
+    table = AppendTable(mentions.sparkSession, f"{output_dir}/table", _PAIR_SCHEMA)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        arrived = seen.append(batch, batch_id)
+        pairs = [_pairs(arrived, arrived)]
+        if batch_id > 0:
+            earlier = _within_reach(seen.read(batch_id), arrived)
+            pairs += [_pairs(arrived, earlier), _pairs(earlier, arrived)]
+        table.append(stack(pairs), batch_id)
+
+    query = start(mentions.writeStream.foreachBatch(match), output_dir, every)
+    return RunningStream([query], table.read)
 
 
 def stream_draw_storage_match(

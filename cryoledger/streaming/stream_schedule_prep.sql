@@ -1,8 +1,8 @@
 WITH lines AS (
     SELECT schedule_id, line_no, count(DISTINCT pid) AS patients,
            bool_or(consent_to_biorepository = 'NotFoundInCRT') AS stranger,
-           count(*) FILTER (consent_to_biorepository = 'Yes' AND consent_to_blood = 'Yes') = count(*)
-               AS agreed,
+           count(*) FILTER (consent_to_biorepository = 'Yes' AND consent_to_blood = 'Yes')
+               = count(*) AS agreed,
            max(volume_drawn_8wk) AS volume
     FROM {{schedule_prep}}
     GROUP BY schedule_id, line_no

@@ -24,29 +24,32 @@ _CHANGES, _WHOLE = "changes", "whole"
 
 
 class AppendTable:
-    """A table to which every batch adds rows."""
+    """A table to which every batch adds rows. An instance does not see other writers' batches."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
+        self._committed = self._folder.names_in(_COMMITTED)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add the rows of a batch, and return them as stored."""
         return self._read([self._commit(rows, batch_id, _CHANGES)])
 
-    def read(self) -> DataFrame:
-        return self._read(self._parts())
+    def read(self, before_batch: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a batch."""
+        return self._read(self._parts(before_batch))
 
     def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> str:
         part = f"{batch_id:012d}.{new_version()}.{kind}"
         rows.write.parquet(self._folder / part)
         self._folder.create(f"{_COMMITTED}/{part}")
+        self._committed.append(part)
         return part
 
     def _parts(self, before_batch: int | None = None) -> list[str]:
         """The latest committed attempt of each batch, oldest batch first."""
-        latest = {int(part.split(".")[0]): part for part in self._folder.names_in(_COMMITTED)}
+        latest = {int(part.split(".")[0]): part for part in self._committed}
         return [part for n, part in latest.items() if before_batch is None or n < before_batch]
 
     def _read(self, parts: Sequence[str]) -> DataFrame:
@@ -82,10 +85,10 @@ class KeyedTable(AppendTable):
 
     def stored_rows(self, wanted: DataFrame, batch_id: int) -> DataFrame:
         """The rows with the keys of ``wanted``, as they were before the batch."""
-        return self._on_keys(self._overlay(self._live_parts(batch_id)), wanted, "left_semi")
+        return self._on_keys(self.read(batch_id), wanted, "left_semi")
 
-    def read(self) -> DataFrame:
-        return self._overlay(self._live_parts())
+    def read(self, before_batch: int | None = None) -> DataFrame:
+        return self._overlay(self._live_parts(before_batch))
 
     def _live_parts(self, before_batch: int | None = None) -> list[str]:
         parts = self._parts(before_batch)
@@ -97,8 +100,8 @@ class KeyedTable(AppendTable):
         if len(parts) <= 1:
             return base
         changes = stack(
-            self._read([part]).select(*self._keys, F.struct("*").alias("row"), F.lit(i).alias("age"))
-            for i, part in enumerate(reversed(parts[1:]))
+            self._read([part]).selectExpr(*self._keys, "struct(*) AS row", f"{age} AS age")
+            for age, part in enumerate(reversed(parts[1:]))
         )
         latest = changes.groupBy(self._keys).agg(F.min_by("row", "age").alias("row"))
         return self._on_keys(base, changes, "left_anti").unionByName(latest.select("row.*"))

@@ -10,10 +10,11 @@ import random
 from datetime import date, datetime, timedelta
 
 from cryoledger.plans.deliveries.layouts import CSV_FILES
+from cryoledger.protocol import CLINIC_SHEETS
 from tests.support.tables import records
 
 HOT_PID = 1000
-FIRST_NAMES = ["Ann", "ann", "Bo", "Zoë", "Zoë", "", "Mary Jo", "Cy", "\U0001d4d0l"]
+FIRST_NAMES = ["Ann", "ann", "Bo", "Zoë", "Zoe\u0308", "", "Mary Jo", "Cy", "\U0001d4d0l"]
 LAST_NAMES = ["Lee", "Lee ", "De Vos", "De  Vos", "", "Ng", "O'Hara", "Lea", "Lee\r", "Ｚ"]
 TYPES = ["Plasma", "Plasma", "Serum", "Whole Blood (for DNA)", "PAX", "PAXgene", "PBMC", "PBMCs"]
 TYPES += ["PBMC/DNA", "RNA (Tempus or PAXgene)", "Urine", "plasma", "Plasma ", ""]
@@ -84,7 +85,7 @@ class _Maker(random.Random):
         return {"first_name": self.pick(FIRST_NAMES), "last_name": self.pick(LAST_NAMES)}
 
     def pasted(self):
-        gaps = [" "] * 8 + ["  ", "\t", " ", "", " x"]
+        gaps = [" "] * 8 + ["  ", "\t", "\u00a0", "", " x"]
         lines = (
             self.choice(FIRST_NAMES) + self.choice(gaps) + self.choice([*LAST_NAMES, "Nobody"])
             for _ in range(self.randint(0, 7))
@@ -112,7 +113,7 @@ class _Maker(random.Random):
     def consent(self) -> dict:
         return {
             "pid": self.pid(),
-            "sheet": self.choice(["Clinic A", "Clinic B", "Clinic C"] * 4 + ["Archive", "clinic a"]),
+            "sheet": self.choice([*CLINIC_SHEETS * 4, "Archive", "clinic a"]),
             "initial_visit": self.maybe(self.moment()),
             "cancer_type": self.code([0, 0, 0, 0, 1, 2, 3, 4, 5, -1]),
             "consent_to_biorepository": self.code([1, 1, 1, 1, 1, 1, 0, 2, 3, 9]),
@@ -193,7 +194,7 @@ class _Maker(random.Random):
         for _ in range(self.choice([0, 6, 12, 12])):
             record = [makers.get(header, text)() for header in headers]
             writer.writerow(self.choice([record] * 8 + [record[:-1], [*record, "more"], []]))
-        return self.choice(["", "", "﻿"]) + (file.getvalue() if self.random() < 0.95 else "")
+        return self.choice(["", "", "\ufeff"]) + (file.getvalue() if self.random() < 0.95 else "")
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:

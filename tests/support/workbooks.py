@@ -57,7 +57,8 @@ def make_workbook(
         if isinstance(value, datetime):
             return f's="1"><v>{(value - day_zero).total_seconds() / 86400!r}</v>'
         if isinstance(value, time):
-            return f's="2"><v>{(value.hour * 3600 + value.minute * 60 + value.second) / 86400!r}</v>'
+            seconds = value.hour * 3600 + value.minute * 60 + value.second
+            return f's="2"><v>{seconds / 86400!r}</v>'
         if not isinstance(value, str):
             return f"><v>{value}</v>"
         if inline_text:
@@ -76,8 +77,8 @@ def make_workbook(
     sheet_parts = [f"worksheets/sheet{len(sheets) - n}.xml" for n in range(len(sheets))]
     parts = {}
     for part, rows in zip(sheet_parts, sheets.values()):
-        body = "".join(row_xml(row_no, row) for row_no, row in enumerate(rows, start=1))
-        parts[f"xl/{part}"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{body}</sheetData></worksheet>'
+        xml = "".join(row_xml(row_no, row) for row_no, row in enumerate(rows, start=1))
+        parts[f"xl/{part}"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{xml}</sheetData></worksheet>'
     tabs = "".join(f'<sheet name={quoteattr(name)} r:id="r{n}"/>' for n, name in enumerate(sheets))
     strings = "".join(f"<si><t>{escape(text)}</t></si>" for text in shared)
     parts |= {

@@ -11,7 +11,7 @@ from tests.support.tables import bag, frame
 FIELDS = st.text(alphabet='aé ,"\n\r\\', max_size=4) | st.sampled_from(MISSING_VALUES)
 FILES = st.tuples(
     st.lists(st.lists(FIELDS, max_size=4), max_size=5),
-    st.sampled_from(["", "﻿"]),
+    st.sampled_from(["", "\ufeff"]),
     st.sampled_from([("\r\n", csv.QUOTE_MINIMAL), ("\n", csv.QUOTE_ALL)]),
     st.booleans(),
 )
@@ -35,7 +35,8 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark, drawn_files):
         for record_no, record in enumerate(body, start=1):
             for name in set(names):
                 cell = (record + [""] * len(names))[names.index(name)]
-                expected.append((file_id, record_no, name, None if cell in MISSING_VALUES else cell))
+                value = None if cell in MISSING_VALUES else cell
+                expected.append((file_id, record_no, name, value))
     assert bag(csv_cells(files(spark, *texts))) == bag(expected)
 
 

@@ -130,7 +130,7 @@ def test_linkage_finds_planted_duplicates_and_spares_namesakes(spark, tmp_path):
         lambda p: {"last_name": p["last_name"][1:]},
         lambda p: {"first_name": "x" + p["first_name"], "last_name": p["last_name"] + "é"},
         lambda p: {"birth_date": p["birth_date"] - timedelta(days=1)},
-        lambda p: {"birth_date": date(p["birth_date"].year, p["birth_date"].day, p["birth_date"].month)},
+        lambda p: {"birth_date": date.fromisoformat(p["birth_date"].strftime("%Y-%d-%m"))},
         lambda p: {"birth_date": None},
         lambda p: {"sex": None},
     ]

@@ -6,6 +6,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import product
 from math import ceil
 from pathlib import Path
 
@@ -42,7 +43,7 @@ def is_close(estimate: int, truth: int) -> bool:
 def test_name_suggestions_equal_a_comparison_of_all_pairs(spark, data_dir):
     def folded(first_name: str, last_name: str) -> str:
         lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), f"{first_name} {last_name}")
-        return re.sub("[ \t\r ]+", " ", lowered).strip(" ")
+        return re.sub("[ \t\r\u00a0]+", " ", lowered).strip(" ")
 
     tracked = defaultdict(set)
     for *name, pid in defined(data_dir, "build_tracking", "first_name, last_name, pid"):
@@ -81,7 +82,8 @@ def test_consolidation_empties_the_emptiest_boxes_into_free_slots(spark, data_di
     moves = box_consolidation_plan(spark, data_dir).collect()
     destinations = {move[2:] for move in moves}
     assert moves and len(destinations) == len(moves)
-    assert destinations <= {(box, slot) for box, slot, taken in slots if box in staying and not taken}
+    gaps = {(box, slot) for box, slot, taken in slots if box in staying and not taken}
+    assert destinations <= gaps
     assert bag(move[:2] for move in moves) == bag(
         (box, slot) for box, slot, taken in slots if taken and box not in staying
     )
@@ -158,7 +160,7 @@ def test_freeze_percentiles_have_the_right_rank(spark, estimated_dir):
     columns = "processing_type, list(delay ORDER BY delay)"
     delays = dict(defined(estimated_dir, "handling_delays", columns, "GROUP BY processing_type"))
     rows = approx_freeze_quantiles(spark, estimated_dir).collect()
-    assert bag(row[:2] for row in rows) == bag((kind, pct) for kind in delays for pct in PERCENTILES)
+    assert bag(row[:2] for row in rows) == bag(product(delays, PERCENTILES))
     for kind, pct, handlings, delay in rows:
         below, through = bisect_left(delays[kind], delay), bisect_right(delays[kind], delay)
         assert handlings == len(delays[kind]) and below < through

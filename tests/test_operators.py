@@ -68,7 +68,7 @@ def test_numbering_all_rows_keeps_them_in_order_and_splits_ties(spark, as_if_lar
 def test_validity_periods_with_many_readings_a_day(spark, as_if_large):
     rng = random.Random(2)
     readings = [
-        (key, datetime(2024, 1, 1) + timedelta(hours=hour), rng.choice("aaab" if key % 2 else "abc"))
+        (key, datetime(2024, 1, 1) + timedelta(hours=hour), rng.choice(["abc", "aaab"][key % 2]))
         for key in range(30)
         for hour in sorted(rng.sample(range(120), 1 + 2 * key))
     ]

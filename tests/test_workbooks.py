@@ -78,4 +78,5 @@ def test_every_row_of_a_long_sheet_has_its_header(spark, tmp_path):
     book = make_workbook({"Long": [["N"], *([n] for n in range(2, 2600))], "Bare": [[], [1]]})
     rows = sheet_records(decode_workbooks(bank_of(spark, tmp_path, book).table("workbook_files")))
     seen = rows.selectExpr("sheet", "row_no", "get(headers, 0)", "fields[0]")
-    assert bag(seen) == bag([("Bare", 2, None, "1"), *(("Long", n, "N", f"{n}") for n in range(2, 2600))])
+    long_rows = [("Long", n, "N", str(n)) for n in range(2, 2600)]
+    assert bag(seen) == bag([*long_rows, ("Bare", 2, None, "1")])

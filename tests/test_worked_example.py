@@ -7,22 +7,15 @@ from datetime import date, datetime
 
 import pytest
 
+from cryoledger.desk import Desk
 from cryoledger.plans.bank import Bank
-from cryoledger.plans.lookups.aliquots import count_aliquots, list_aliquots
-from cryoledger.plans.lookups.resolve import requested_patients, single_request
 from cryoledger.plans.reports.accruals import (
     accruals_by_clinic,
     accruals_by_disease,
     accruals_recent,
 )
 from cryoledger.plans.reports.samples import sample_curves, unique_sample_curves
-from cryoledger.plans.schedules.prep import (
-    pasted_schedule,
-    patient_cards,
-    prepare_schedules,
-    schedule_lines,
-)
-from tests.support.tables import bag, records, write_bank
+from tests.support.tables import records, write_bank
 
 TODAY = date(2020, 6, 1)
 JANUARY, MARCH = date(2020, 1, 31), date(2020, 3, 31)
@@ -72,9 +65,10 @@ def bank(spark, tmp_path_factory) -> Bank:
     return Bank(spark, data_dir)
 
 
-def patients_of(bank, id_kind, ids, paired=False):
-    request = single_request(bank.spark, id_kind, ids)
-    return requested_patients(request, bank.snapshot("id_key"), paired)
+@pytest.fixture(scope="module")
+def desk(bank) -> Desk:
+    bank.rebuild("id_key", "tracking", "aliquots", "draws")
+    return Desk(bank.spark, bank.store.folder.path)
 
 
 def test_snapshots_drop_rows_without_their_key(bank):
@@ -89,46 +83,44 @@ def test_snapshots_drop_rows_without_their_key(bank):
         ("Names", "Ann Lee\nBo De Vos", True, {1, 2}),
     ],
 )
-def test_resolving_patients(bank, id_kind, ids, paired, pids):
-    assert {row.pid for row in patients_of(bank, id_kind, ids, paired).collect()} == pids
+def test_resolving_patients(desk, id_kind, ids, paired, pids):
+    assert {row.pid for row in desk.patient_ids(ids, id_kind, paired).collect()} == pids
 
 
-def test_an_unknown_kind_of_id_is_an_error(spark):
+def test_an_unknown_kind_of_id_is_an_error(desk):
     with pytest.raises(ValueError, match="id_kind"):
-        single_request(spark, "DOB", ["1950-01-01"])
+        desk.aliquots(["1950-01-01"], "DOB")
 
 
-def test_aliquot_lookups(bank):
-    patients, aliquots = patients_of(bank, "PID", [1, 5]), bank.snapshot("aliquots")
-    listed = list_aliquots(patients, aliquots).select("sort_rank", "pid", "mrn")
-    assert bag(listed) == {(1, 1, "1001"): 3, (2, 5, None): 1}
-    counted = count_aliquots(patients, aliquots).select("pid", "aliquot_count", "available_count")
+def test_aliquot_lookups(desk):
+    listed = desk.aliquots([5, 1], "PID").collect()
+    assert [(row.pid, row.mrn) for row in listed] == [(1, "1001")] * 3 + [(5, None)]
+    counted = desk.aliquot_counts([5, 1], "PID").select("pid", "aliquot_count", "available_count")
     assert counted.collect() == [(1, 3, 2)]
 
 
-def test_pasted_lines_are_taken_literally(spark):
-    lines = schedule_lines(pasted_schedule(spark, "Cher\n Al\nA  B\n\nBo De Vos\r\n"))
-    assert [row[1:] for row in lines.orderBy("line_no").collect()] == [
-        (1, "Cher", ""),
-        (2, "", "Al"),
-        (3, "A", " B"),
-        (4, "", ""),
-        (5, "Bo", "De Vos\r"),
-        (6, "", ""),
+def test_pasted_lines_are_taken_literally(desk):
+    rows = desk.schedule("Cher\n Al\nA  B\n\nBo De Vos\r\n").collect()
+    assert {row.consent_to_biorepository for row in rows} == {"NotFoundInCRT"}
+    assert [row[:2] for row in rows] == [
+        ("Cher", ""),
+        ("", "Al"),
+        ("A", " B"),
+        ("", ""),
+        ("Bo", "De Vos\r"),
+        ("", ""),
     ]
 
 
-def test_schedule(bank):
-    schedule = pasted_schedule(bank.spark, "Ann Lee\nBo De Vos\nAnn De Vos\nZed Roe")
-    cards = patient_cards(*bank.snapshots("tracking", "draws"), TODAY)
-    rows = prepare_schedules(schedule, cards).orderBy("line_no").collect()
-    assert [row[4:11] for row in rows] == [
+def test_schedule(desk):
+    rows = desk.schedule("Ann Lee\nBo De Vos\nAnn De Vos\nZed Roe", TODAY).collect()
+    assert [row[2:9] for row in rows] == [
         (1, "1001", "Prostate", "Yes", "Yes", datetime(2020, 6, 10), 22.5),
         (2, "1002", "Prostate", "Yes", "No", datetime(2020, 2, 1), None),
         (3, "1003", "Renal", "Yes", "Yes", datetime(2020, 5, 1), None),
         (None, None, None, "NotFoundInCRT", None, None, None),
     ]
-    assert [row[11:] for row in rows] == [
+    assert [row[9:] for row in rows] == [
         (None, 3, None, 1, None),
         (None, None, None, None, 1),
         (None,) * 5,
