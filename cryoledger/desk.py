@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cryoledger.plans.lookups.aliquots import count_aliquots, list_aliquots
+from cryoledger.plans.lookups.aliquots import count_aliquots, list_aliquots, of_patients
 from cryoledger.plans.lookups.resolve import ID_KINDS, requested_patients
-from cryoledger.plans.schedules.prep import patient_cards, prepare_schedules
+from cryoledger.plans.schedules.prep import NAME, patient_cards, prepare_schedules, schedule_lines
 from cryoledger.sources.snapshots import SnapshotStore
 from cryoledger.sources.tables import SCHEMAS
 from cryoledger.workspace import materialize
@@ -43,7 +43,10 @@ class Desk:
     def schedule(self, names: str, today: date | None = None) -> DataFrame:
         """The pasted clinic list in its own order, with consents and the blood given so far."""
         pasted = self._spark.range(1).toDF("schedule_id").withColumn("names_raw", F.lit(names))
-        tracking, draws = self._store.read("tracking"), self._store.read("draws")
+        # Only the few patients on the list need their draws summed up.
+        listed = self._store.read("tracking").join(schedule_lines(pasted), NAME, "left_semi")
+        tracking = materialize(listed)
+        draws = of_patients(self._store.read("draws"), tracking)
         prepared = prepare_schedules(pasted, patient_cards(tracking, draws, today or date.today()))
         return prepared.orderBy("line_no").drop("schedule_id", "line_no")
 

@@ -20,6 +20,7 @@ from cryoledger.operators.sizing import (
 )
 from cryoledger.workspace import materialize, materialize_measured
 
+# A key with more rows than this is cut into pieces, up to one per shuffle partition.
 ROWS_PER_PIECE = 5_000
 
 # Bounds the broadcast list of keys to split. Any further key holds under a thousandth of the
@@ -68,7 +69,6 @@ def salted_join(
     how: str = "inner",
     *,
     few_on_right: bool = False,
-    rows_per_piece: int = ROWS_PER_PIECE,
 ) -> DataFrame:
     """Join by shuffle, cutting each hot key into a grid of left pieces by right pieces.
 
@@ -80,9 +80,7 @@ def salted_join(
     keys = list(keys)
     right = right.dropna(subset=keys)
     counted = {"left": left} if few_on_right else {"left": left, "right": right}
-    grids, found = materialize_measured(
-        _hot_key_grids(counted, keys, rows_per_piece), F.count("*").alias("keys")
-    )
+    grids, found = materialize_measured(_hot_key_grids(counted, keys), F.count("*").alias("keys"))
     if not found["keys"]:
         return left.join(right, keys, how)
 
@@ -97,9 +95,9 @@ def salted_join(
     )
 
 
-def _hot_key_grids(sides: dict[str, DataFrame], keys: list[str], rows_per_piece: int) -> DataFrame:
+def _hot_key_grids(sides: dict[str, DataFrame], keys: list[str]) -> DataFrame:
     """The keys worth splitting, as ``_key``, with the number of pieces for each side."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / rows_per_piece)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / ROWS_PER_PIECE)
     most_pieces = shuffle_partitions(sides["left"].sparkSession)
     sampled = stack(
         df.select(F.struct(*keys).alias("_key"), F.lit(side).alias("side")).sample(fraction, 0)
@@ -107,7 +105,7 @@ def _hot_key_grids(sides: dict[str, DataFrame], keys: list[str], rows_per_piece:
     )
 
     def pieces(side: str) -> Column:
-        needed = F.ceil(F.count_if(F.col("side") == side) / (fraction * rows_per_piece))
+        needed = F.ceil(F.count_if(F.col("side") == side) / (fraction * ROWS_PER_PIECE))
         return F.least(F.greatest(needed, F.lit(1)), F.lit(most_pieces)).alias(f"_{side}_pieces")
 
     return (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cryoledger.functions import ColumnOrName
 from cryoledger.functions.codes import literal
+from cryoledger.operators.joins import balanced_join
 from cryoledger.operators.projection import stack
 from cryoledger.workspace import checkpoint, materialize
 
@@ -45,9 +46,8 @@ def number_within(
     shifts = _runs(ranged, group).select(
         *group, "_range", (rows_so_far - F.expr("run_rows + first_position - 1")).alias("_shift")
     )
-    return ranged.join(shifts, [*group, "_range"]).select(
-        *df.columns, F.expr("_position + _shift").alias(name)
-    )
+    shifted = balanced_join(ranged, shifts, [*group, "_range"], few_on_right=True)
+    return shifted.select(*df.columns, F.expr("_position + _shift").alias(name))
 
 
 def number_all(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:

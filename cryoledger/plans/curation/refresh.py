@@ -14,7 +14,7 @@ from cryoledger.plans.deliveries.layouts import EXPORTS
 from cryoledger.plans.exports.conversion import write_typed_exports
 from cryoledger.sources.snapshots import Release, SnapshotStore
 from cryoledger.sources.workbooks import verdicts
-from cryoledger.workspace import materialize, run_together
+from cryoledger.workspace import materialize, new_folder, run_together
 
 # The snapshots of a refresh, with the column that holds the patient id.
 SNAPSHOTS = {
@@ -99,9 +99,8 @@ def refresh_all(
     and unusable rows in ``<snapshot>_rejects``; with ``strict``, any of these stops the run and
     the previous snapshots stay.
     """
-    bank = Bank(spark, data_dir, store_dir)
-    # Snapshots that the application built from the source tables are not ours to replace.
-    store = bank.store if store_dir else SnapshotStore(spark, bank.store.folder / "_deliveries")
+    bank = Bank(spark, data_dir)
+    store = SnapshotStore(spark, store_dir or new_folder(spark, "refresh"))
     with store.release(strict) as release:
         tables = ("csv_files", "workbook_files", "export_dictionary")
         write_snapshots(release, *map(bank.table, tables))

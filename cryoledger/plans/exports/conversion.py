@@ -104,8 +104,11 @@ def typed_field(header: str, field_type: str) -> Column:
 
 
 def faults(files: DataFrame) -> DataFrame:
-    """One row per header without a type (``record_no`` 0) and per cell that does not convert."""
-    origin = ("site_id", "file_id", "export_name")
+    """One row per header without a type (``record_no`` 0) and per cell that does not convert.
+
+    ``headers`` and ``fields`` hold the whole record as it was delivered.
+    """
+    origin = ("site_id", "file_id", "export_name", "headers")
     bad_headers = files.selectExpr(*origin, "0L AS record_no", "inline_outer(header_faults)")
     bad_cells = (
         _converted_records(files)
@@ -116,6 +119,7 @@ def faults(files: DataFrame) -> DataFrame:
             "get(headers, position) AS field_name",
             "'bad_value' AS reason",
             "get(fields, position) AS cell",
+            "fields",
         )
     )
     return stack([bad_headers, bad_cells]).where("field_name IS NOT NULL")
@@ -212,4 +216,4 @@ def delivered_export_files(bank: Bank) -> DataFrame:
 
 def export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every header and cell of the full exports that breaks its data dictionary."""
-    return faults(delivered_export_files(Bank(spark, data_dir)))
+    return faults(delivered_export_files(Bank(spark, data_dir))).drop("headers", "fields")

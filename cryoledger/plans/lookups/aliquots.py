@@ -21,7 +21,8 @@ _SPECIMEN = [
 ]
 
 
-def _of_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
+def of_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
+    """The rows whose pid occurs in ``patients``."""
     return balanced_join(rows, patients.select("pid").distinct(), ["pid"], few_on_right=True)
 
 
@@ -32,7 +33,7 @@ def list_aliquots(patients: DataFrame, aliquots: DataFrame) -> DataFrame:
     """
     # Wrapped in a struct, a null date equals a null date and so finds its rank.
     dated = aliquots.withColumn("visit", F.struct("collection_date"))
-    visits = _of_patients(dated.select("pid", "visit"), patients).distinct()
+    visits = of_patients(dated.select("pid", "visit"), patients).distinct()
     ranked = number_within(
         balanced_join(visits, patients, ["pid"]),
         group=["request_id"],
@@ -51,7 +52,7 @@ def count_aliquots(patients: DataFrame, aliquots: DataFrame) -> DataFrame:
     """
     identified = aliquots.select(*_SPECIMEN, is_available().alias("available")).dropna()
     specimens = (
-        _of_patients(identified, patients)
+        of_patients(identified, patients)
         .groupBy(_SPECIMEN)
         .agg(F.count("*").alias("aliquot_count"), F.count_if("available").alias("available_count"))
     )
@@ -64,7 +65,7 @@ def allocate_tubes(patients: DataFrame, available: DataFrame, processing_type: s
         "box_position IS NOT NULL"
     )
     tubes = (
-        _of_patients(placed.select("pid", "box", "box_position", "collection_date"), patients)
+        of_patients(placed.select("pid", "box", "box_position", "collection_date"), patients)
         .groupBy("pid", "box", "box_position")
         .agg(F.min("collection_date").alias("collection_date"))
     )

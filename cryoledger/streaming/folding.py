@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from cryoledger.streaming.runner import RunningStream, start
 from cryoledger.streaming.tables import KeyedTable
+from cryoledger.workspace import materialize
 
 
 def start_fold(
@@ -28,14 +29,10 @@ def start_fold(
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         arrived = summarize(batch)
-        if batch_id == 0:
-            table.upsert(arrived, batch_id)
-            return
-        arrived.persist()
-        try:
-            table.upsert(merge(table.stored_rows(arrived, batch_id), arrived), batch_id)
-        finally:
-            arrived.unpersist()
+        if batch_id > 0:
+            arrived = materialize(arrived)
+            arrived = merge(table.stored_rows(arrived, batch_id), arrived)
+        table.upsert(arrived, batch_id)
 
     query = start(stream.writeStream.foreachBatch(fold), output_dir, every)
     return RunningStream([query], table.read)

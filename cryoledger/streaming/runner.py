@@ -49,8 +49,12 @@ def start_aggregation(
     Without a watermark the state only grows, so it is kept in RocksDB and not on the executors'
     heap, unless the session has made a choice of its own.
     """
-    conf = totals.sparkSession.conf
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if conf.get(key, None) is None}
+    conf, context = totals.sparkSession.conf, totals.sparkSession.sparkContext
+    defaults = dict(_STATE_SETTINGS)
+    if context.master.startswith("local"):
+        # State partitions are never merged, and one machine has no use for 200 stores.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    unset = {key: value for key, value in defaults.items() if conf.get(key, None) is None}
     writer = totals.writeStream.outputMode("update").foreachBatch(sink)
     # A query takes its own copy of the settings when it starts.
     for key, value in unset.items():

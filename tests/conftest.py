@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            # The same plans run on several banks, so their generated code is worth keeping.
+            "spark.sql.codegen.cache.maxEntries": "10000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -41,8 +43,9 @@ def empty_bank(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Plan small tables like large ones: no broadcasts, and no merging of small partitions."""
+def as_if_large(spark, monkeypatch):
+    """Treat small tables like large ones: no broadcasts, no merged partitions, hot keys salted."""
+    monkeypatch.setattr("cryoledger.operators.joins.ROWS_PER_PIECE", 20)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

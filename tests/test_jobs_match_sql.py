@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from cryoledger.definitions import has_sql_definition, sql_definition
 from cryoledger.jobs import JOBS
@@ -10,22 +11,44 @@ from cryoledger.plans.research.release import SECRET_VARIABLE
 from tests.support.tables import assert_same_table, run_sql, session_settings
 
 DEFINED = [name for name in JOBS if has_sql_definition(name)]
-UNSCALABLE_STEP = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
+
+# A cross join, a row-by-row Python function, or a window over a single partition.
+UNSCALABLE_STEP = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|Window .*\n.*\n.*Exchange SinglePartition"
+)
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Every DataFrame that is written as Parquet during the test."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **kwargs):
+        frames.append(writer._df)
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return frames
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_tables(spark, data_root, name):
+def test_on_the_sample_tables(spark, data_root, written, name):
     data_dir = str(data_root / "sf0.01")
     result = JOBS[name](spark, data_dir)
     assert_same_table(result, run_sql(data_dir, sql_definition(name)))
-    assert not UNSCALABLE_STEP.search(result._jdf.queryExecution().executedPlan().toString())
+    for step in [*written, result.select("*")]:
+        assert not UNSCALABLE_STEP.search(step._jdf.queryExecution().executedPlan().toString())
 
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_odd_rows_in_an_unusual_session(spark, odd_bank, as_if_large, name):
     expected = run_sql(odd_bank, sql_definition(name))
     assert expected.num_rows > 0
-    unusual = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.ansi.enabled": "false"}
+    unusual = {
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.ansi.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+    }
     with session_settings(spark, unusual):
         assert_same_table(JOBS[name](spark, odd_bank), expected)
 

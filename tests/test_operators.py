@@ -33,7 +33,7 @@ def test_salted_join_gives_the_rows_of_a_plain_join(spark, as_if_large, how):
     right_keys = [1] * 2 + [2] * 200 + [3] * 45 + [None] * 50 + list(range(25, 60))
     left = frame(spark, "key int, a int", [(key, n % 7) for n, key in enumerate(left_keys)])
     right = frame(spark, "key int, b int", [(key, n % 2) for n, key in enumerate(right_keys)])
-    salted = salted_join(left, right, ["key"], how, rows_per_piece=20)
+    salted = salted_join(left, right, ["key"], how)
     assert salted.columns == ["key", "a", "b"]
     assert bag(salted) == bag(left.join(right, "key", how))
 
@@ -42,7 +42,7 @@ def test_salted_join_spreads_a_hot_key(spark, as_if_large):
     facts = spark.range(3000).selectExpr("IF(id < 2000, 0, id) AS key", "id")
     labels = spark.range(3000).selectExpr("id AS key", "-id AS label")
     assert largest_partition_share(facts.join(labels, "key")) > 0.66
-    salted = salted_join(facts, labels, ["key"], few_on_right=True, rows_per_piece=100)
+    salted = salted_join(facts, labels, ["key"], few_on_right=True)
     assert largest_partition_share(salted) < 0.4
 
 

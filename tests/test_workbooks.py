@@ -1,7 +1,12 @@
+import subprocess
+import sys
 from datetime import datetime, time
 
+from pyspark import cloudpickle
+
 from cryoledger.plans.bank import Bank
 from cryoledger.plans.deliveries.cells import scan_workbook_cells
+from cryoledger.sources import xlsx
 from cryoledger.sources.workbooks import decode_workbooks, sheet_records
 from tests.support.tables import bag, write_bank
 from tests.support.workbooks import Raw, make_workbook
@@ -80,3 +85,13 @@ def test_every_row_of_a_long_sheet_has_its_header(spark, tmp_path):
     seen = rows.selectExpr("sheet", "row_no", "get(headers, 0)", "fields[0]")
     long_rows = [("Long", n, "N", str(n)) for n in range(2, 2600)]
     assert bag(seen) == bag([*long_rows, ("Bare", 2, None, "1")])
+
+
+def test_the_reader_works_where_the_package_is_not_installed(tmp_path):
+    task = cloudpickle.dumps((xlsx.Workbook, make_workbook({"Only": [["x"]]})))
+    script = (
+        "import pickle, sys; sys.modules['cryoledger'] = None;"
+        "read, content = pickle.load(sys.stdin.buffer); print(*read(content).rows('Only'))"
+    )
+    output = subprocess.check_output([sys.executable, "-c", script], input=task, cwd=tmp_path)
+    assert output.decode().strip() == "(1, ['text'], ['x'])"
