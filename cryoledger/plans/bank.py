@@ -4,15 +4,17 @@ import hashlib
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cryoledger.functions.specimens import is_available
 from cryoledger.operators.sizing import spread_if_small
 from cryoledger.operators.validation import Checked
 from cryoledger.plans.curation import rules
+from cryoledger.plans.deliveries.loading import LOADERS
 from cryoledger.sources import site_folders
 from cryoledger.sources.filesystem import Folder
 from cryoledger.sources.snapshots import Release, SnapshotStore
-from cryoledger.sources.tables import read_table
+from cryoledger.sources.tables import SCHEMAS, read_table
 from cryoledger.workspace import application_folder, run_together
 
 _SNAPSHOT_SOURCES = {
@@ -21,6 +23,7 @@ _SNAPSHOT_SOURCES = {
     "aliquots": "box_slots",
     "draws": "blood_draws",
 }
+_DELIVERIES = ("csv_files.parquet", "workbook_files.parquet", site_folders.SITES)
 
 
 class Bank:
@@ -38,12 +41,21 @@ class Bank:
         self.data_dir = str(data_dir)
         self._store_dir = store_dir
 
-    def table(self, name: str) -> DataFrame:
-        """A source table. Deliveries may also lie in site folders, as loose files."""
-        if name in site_folders.READERS and self._data_folder.has(site_folders.SITES):
-            return site_folders.READERS[name](self.spark, self.data_dir)
+    def table(self, name: str, strict: bool = False) -> DataFrame:
+        """A source table. One that the folder lacks is taken from the sites' deliveries, if any."""
+        if not self._data_folder.has(f"{name}.parquet"):
+            if name in site_folders.READERS and self._data_folder.has(site_folders.SITES):
+                return site_folders.READERS[name](self.spark, self.data_dir)
+            if name in LOADERS and any(map(self._data_folder.has, _DELIVERIES)):
+                return self.ingest(name, strict).to(StructType.fromDDL(SCHEMAS[name]))
         return read_table(self.spark, self.data_dir, name)
 
+    def ingest(self, name: str, strict: bool = False) -> DataFrame:
+        """Load and publish the delivered files that correspond to the source table ``name``."""
+        loader = LOADERS[name]
+        with self.store.release(strict) as release:
+            return loader.write(release, self.table(loader.files))
+
     def id_key(self) -> DataFrame:
         return rules.identity_key(self.table("registry_patients"))
 
@@ -86,14 +98,15 @@ class Bank:
         with self.store.release(strict) as release:
             id_key = None
             if "id_key" in names:
-                id_key = release.write("id_key", self.id_key())
+                patients = self.table("registry_patients", strict)
+                id_key = release.write("id_key", rules.identity_key(patients))
             elif {"tracking", "aliquots"} & set(names):
                 id_key = self.snapshot("id_key")
             others = [name for name in names if name != "id_key"]
             run_together(self.spark, *(partial(self._write, release, n, id_key) for n in others))
 
     def _write(self, release: Release, name: str, id_key: DataFrame | None) -> None:
-        source = self.table(_SNAPSHOT_SOURCES[name])
+        source = self.table(_SNAPSHOT_SOURCES[name], release.strict)
         if name == "aliquots":
             release.write(name, rules.aliquot_table(spread_if_small(source), id_key))
         elif name == "tracking":
@@ -108,6 +121,7 @@ class Bank:
         return Folder(self.spark, self.data_dir)
 
     def _application_store_dir(self) -> str:
-        stamps = [self._data_folder.stamp(f"{t}.parquet") for t in _SNAPSHOT_SOURCES.values()]
+        sources = [f"{table}.parquet" for table in _SNAPSHOT_SOURCES.values()]
+        stamps = [self._data_folder.stamp(name) for name in (*sources, *_DELIVERIES)]
         state = hashlib.sha256(repr((self._data_folder.path, stamps)).encode()).hexdigest()
         return f"{application_folder(self.spark)}/store-{state[:16]}"

@@ -9,7 +9,7 @@ from cryoledger.operators.projection import stack
 from cryoledger.operators.validation import Checked
 from cryoledger.plans.bank import Bank
 from cryoledger.plans.curation import rules
-from cryoledger.plans.deliveries import checklist, ingest
+from cryoledger.plans.deliveries import checklist, loading
 from cryoledger.plans.deliveries.layouts import EXPORTS
 from cryoledger.plans.exports.conversion import write_typed_exports
 from cryoledger.sources.snapshots import Release, SnapshotStore
@@ -31,8 +31,8 @@ def write_snapshots(
     id_key, consent_books, freezer_books, _, _ = run_together(
         spark,
         partial(_write_id_key, release, csv_files),
-        lambda: materialize(ingest.decode_consent_books(workbook_files)),
-        lambda: materialize(ingest.decode_freezer_books(workbook_files)),
+        lambda: materialize(loading.decode_consent_books(workbook_files)),
+        lambda: materialize(loading.decode_freezer_books(workbook_files)),
         partial(_write_draws, release, csv_files),
         partial(write_typed_exports, release, csv_files, dictionary),
     )
@@ -46,26 +46,26 @@ def write_snapshots(
 
 
 def _write_id_key(release: Release, csv_files: DataFrame) -> DataFrame:
-    patients, rejected = ingest.registry_patients(csv_files)
+    patients, rejected = loading.registry_patients(csv_files)
     return release.write_checked("id_key", Checked(rules.identity_key(patients), rejected))
 
 
 def _write_draws(release: Release, csv_files: DataFrame) -> None:
-    records, unreadable = ingest.blood_draws(csv_files)
+    records, unreadable = loading.blood_draws(csv_files)
     draws, misdated = rules.clean_draws(records)
     rejected = stack([unreadable, misdated])
     release.write_checked("draws", Checked(draws.select(*rules.DRAW_COLUMNS), rejected))
 
 
 def _write_tracking(release: Release, consent_books: DataFrame, id_key: DataFrame) -> None:
-    rows, unreadable = ingest.consent_log(consent_books)
+    rows, unreadable = loading.consent_log(consent_books)
     entries, miscoded = rules.clean_consent_log(rows)
     rejected = stack([unreadable, miscoded])
     release.write_checked("tracking", Checked(rules.tracking_table(entries, id_key), rejected))
 
 
 def _write_aliquots(release: Release, freezer_books: DataFrame, id_key: DataFrame) -> None:
-    slots, rejected = ingest.box_slots(freezer_books)
+    slots, rejected = loading.box_slots(freezer_books)
     release.write_checked("aliquots", Checked(rules.aliquot_table(slots, id_key), rejected))
 
 

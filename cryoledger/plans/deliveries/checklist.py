@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cryoledger.operators.projection import stack
 from cryoledger.plans.bank import Bank
-from cryoledger.plans.deliveries import ingest, layouts
+from cryoledger.plans.deliveries import layouts, loading
 from cryoledger.sources.csv_files import read_headers
 from cryoledger.sources.workbooks import verdicts
 
@@ -57,7 +57,7 @@ def check_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     bank = Bank(spark, data_dir)
     books = bank.table("workbook_files")
     decoded = [
-        ingest.decode_consent_books(books),
-        ingest.decode_freezer_books(books, verdicts_only=True),
+        loading.decode_consent_books(books),
+        loading.decode_freezer_books(books, verdicts_only=True),
     ]
     return delivery_statuses(bank.table("csv_files"), books, verdicts(stack(decoded)))

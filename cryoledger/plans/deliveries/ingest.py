@@ -1,79 +1,18 @@
-"""Loading the sites' files into tables shaped like the bank's own source tables.
-
-Every loaded and every rejected row tells which site, file and record it came from.
-"""
+"""Jobs that load one kind of delivered file from all sites into a stored table."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cryoledger.operators.validation import Checked
 from cryoledger.plans.bank import Bank
 from cryoledger.plans.deliveries import layouts
-from cryoledger.protocol import CLINIC_SHEETS
-from cryoledger.sources.csv_files import read_records
-from cryoledger.sources.records import Field, conform, fields_outside
-from cryoledger.sources.workbooks import decode_workbooks, rejected_workbooks, sheet_records
-from cryoledger.workspace import materialize, run_together
-
-
-def _registry_records(csv_files: DataFrame, names: Sequence[str]) -> DataFrame:
-    files = layouts.files_named(csv_files, names)
-    return read_records(files.withColumn("registry", layouts.file_letter()))
-
-
-def registry_patients(csv_files: DataFrame) -> Checked:
-    """The identity files. Columns beyond the usual ones are kept in ``further_columns``."""
-    records = _registry_records(csv_files, layouts.ID_KEY_FILES)
-    further = fields_outside(layouts.ID_KEY_LAYOUT)
-    return conform(records.withColumn("further_columns", further), layouts.ID_KEY_LAYOUT)
-
-
-def blood_draws(csv_files: DataFrame) -> Checked:
-    """The draw files, with collection dates and types still as typed."""
-    return conform(_registry_records(csv_files, layouts.DRAW_FILES), layouts.DRAW_LAYOUT)
-
-
-def decode_consent_books(workbook_files: DataFrame) -> DataFrame:
-    books = workbook_files.where(F.col("file_name") == layouts.CONSENT_BOOK)
-    return decode_workbooks(books, CLINIC_SHEETS)
-
-
-def decode_freezer_books(workbook_files: DataFrame, verdicts_only: bool = False) -> DataFrame:
-    books = workbook_files.where(F.col("file_name") == layouts.FREEZER_BOOK)
-    return decode_workbooks(books, () if verdicts_only else None)
-
-
-def consent_log(consent_books: DataFrame) -> Checked:
-    """The clinic sheets of decoded consent workbooks, with their codes still as typed."""
-    return conform(sheet_records(consent_books), layouts.CONSENT_LAYOUT)
-
-
-def box_slots(freezer_books: DataFrame) -> Checked:
-    """All sheets of decoded freezer workbooks; the name of a sheet is that of its box."""
-    position = layouts.AVAILABILITY_POSITION
-    note = F.when(F.isnull(F.get("headers", position)), F.get("fields", position))
-    records = sheet_records(freezer_books).withColumnRenamed("sheet", "box")
-    return conform(records.withColumn("availability_note", note), layouts.FREEZER_LAYOUT)
+from cryoledger.sources.records import Field
 
 
 def _names(layout: Sequence[Field]) -> list[str]:
     return [field.name for field in layout]
 
 
-def _publish(
-    bank: Bank, name: str, loaded: Checked, strict: bool, books: DataFrame | None = None
-) -> DataFrame:
-    with bank.store.release(strict) as release:
-        steps = [partial(release.write_checked, name, loaded)]
-        if books is not None:
-            unusable = rejected_workbooks(books)
-            steps.append(partial(release.quarantine, f"{name}_rejected_files", unusable))
-        return run_together(bank.spark, *steps)[0]
-
-
 def ingest_id_key_files(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
@@ -81,8 +20,7 @@ def ingest_id_key_files(
 
     Records whose PID is not a whole number go to ``site_patients_rejects``.
     """
-    bank = Bank(spark, data_dir, store_dir)
-    stored = _publish(bank, "site_patients", registry_patients(bank.table("csv_files")), strict)
+    stored = Bank(spark, data_dir, store_dir).ingest("registry_patients", strict)
     return stored.select("site_id", "registry", *_names(layouts.ID_KEY_LAYOUT))
 
 
@@ -93,8 +31,7 @@ def ingest_draw_files(
 
     Records whose PID is not a whole number go to ``site_draws_rejects``.
     """
-    bank = Bank(spark, data_dir, store_dir)
-    stored = _publish(bank, "site_draws", blood_draws(bank.table("csv_files")), strict)
+    stored = Bank(spark, data_dir, store_dir).ingest("blood_draws", strict)
     return stored.select("site_id", "registry", *_names(layouts.DRAW_LAYOUT))
 
 
@@ -106,9 +43,7 @@ def ingest_tracking_workbooks(
     Workbooks that are unreadable or lack a clinic go to ``site_consents_rejected_files``, and
     rows with an unreadable PID or visit to ``site_consents_rejects``.
     """
-    bank = Bank(spark, data_dir, store_dir)
-    books = materialize(decode_consent_books(bank.table("workbook_files")))
-    stored = _publish(bank, "site_consents", consent_log(books), strict, books)
+    stored = Bank(spark, data_dir, store_dir).ingest("consent_log", strict)
     return stored.select("site_id", "sheet", "row_no", *_names(layouts.CONSENT_LAYOUT))
 
 
@@ -120,8 +55,6 @@ def ingest_aliquot_workbooks(
     Unreadable workbooks go to ``site_slots_rejected_files``, and rows with an unreadable PID,
     date or volume to ``site_slots_rejects``.
     """
-    bank = Bank(spark, data_dir, store_dir)
-    books = materialize(decode_freezer_books(bank.table("workbook_files")))
-    stored = _publish(bank, "site_slots", box_slots(books), strict, books)
+    stored = Bank(spark, data_dir, store_dir).ingest("box_slots", strict)
     columns = _names(layouts.FREEZER_LAYOUT)
     return stored.select("site_id", "box", "row_no", *columns, "availability_note")

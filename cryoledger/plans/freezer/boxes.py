@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cryoledger.functions.specimens import is_available, slot_number
+from cryoledger.operators.joins import balanced_join
 from cryoledger.operators.numbering import number_within
 from cryoledger.operators.projection import with_costly_column
 from cryoledger.plans.bank import Bank
@@ -54,13 +55,21 @@ def occupancy(box_slots: DataFrame) -> DataFrame:
 
 
 def contested_slots(available: DataFrame) -> DataFrame:
-    """The slots that are claimed for more than one pair of patient and specimen."""
-    return (
+    """The slots that are claimed for more than one pair of patient and specimen.
+
+    Nearly all slots are named once, so a plain count rules them out before claims are compared.
+    """
+    place = ["box", "slot"]
+    claims = (
         with_costly_column(available, "slot", slot_number())
         .where("slot IS NOT NULL")
-        .select("box", "slot", "pid", "specimen_id")
+        .select(*place, "pid", "specimen_id")
+    )
+    named_again = materialize(claims.groupBy(place).count().where("count > 1").select(place))
+    return (
+        balanced_join(claims, named_again, place, few_on_right=True)
         .distinct()
-        .groupBy("box", "slot")
+        .groupBy(place)
         .agg(F.count("*").alias("claims"), F.count_distinct("pid").alias("patients"))
         .where("claims > 1")
     )

@@ -1,5 +1,7 @@
 """Totals of what the freezer holds."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +16,12 @@ def stock_per_patient(available: DataFrame) -> DataFrame:
     """Tubes, specimens, boxes and volume for each patient and processing type as spelt."""
     return (
         available.where("processing_type IS NOT NULL")
-        .groupBy("pid", "processing_type", "specimen_id", "box")
-        .agg(F.count("*").alias("tubes"), F.sum(usable_volume()).alias("ml"))
         .groupBy("pid", "processing_type")
         .agg(
-            F.sum("tubes").alias("available_count"),
+            F.count("*").alias("available_count"),
             F.count_distinct("specimen_id").alias("specimens"),
             F.count_distinct("box").alias("boxes"),
-            F.sum("ml").alias("volume_ml"),
+            F.sum(usable_volume()).alias("volume_ml"),
         )
     )
 
@@ -29,26 +29,24 @@ def stock_per_patient(available: DataFrame) -> DataFrame:
 def stock_cube(filled_slots: DataFrame) -> DataFrame:
     """Totals for every subset of registry, type and year; ``totalled`` has a bit for each.
 
-    Tubes are summed per patient before the cube multiplies the rows by eight.
+    Before the rows are multiplied by eight, tubes are summed per block of 64 consecutive pids,
+    with a bit for each patient. Merging these bits counts distinct patients exactly.
     """
+    subsets = [subset for size in range(4) for subset in combinations(_DIMENSIONS, size)]
+    sums = [F.sum(name).alias(name) for name in ("aliquots", "available_count", "available_ml")]
     return (
-        filled_slots.withColumns(
-            {"collection_year": F.year("collection_date"), "available": is_available()}
-        )
-        .groupBy(*_DIMENSIONS, "pid")
-        .agg(
-            F.count("*").alias("tubes"),
-            F.count_if("available").alias("tubes_left"),
-            F.sum(F.when(F.col("available"), usable_volume())).alias("ml_left"),
-        )
-        .cube(*_DIMENSIONS)
+        filled_slots.withColumn("collection_year", F.year("collection_date"))
+        .groupBy(*_DIMENSIONS, F.shiftright("pid", 6).alias("block"))
         .agg(
-            F.grouping_id().cast("int").alias("totalled"),
-            F.sum("tubes").alias("aliquots"),
-            F.count_distinct("pid").alias("patients"),
-            F.sum("tubes_left").alias("available_count"),
-            F.sum("ml_left").alias("available_ml"),
+            F.expr("bit_or(shiftleft(1L, int(pid & 63))) AS pid_bits"),
+            F.count("*").alias("aliquots"),
+            F.count_if(is_available()).alias("available_count"),
+            F.sum(F.when(is_available(), usable_volume())).alias("available_ml"),
         )
+        .groupingSets([["block", *subset] for subset in subsets], "block", *_DIMENSIONS)
+        .agg(F.expr("int(grouping_id()) AS totalled"), F.bit_or("pid_bits").alias("pids"), *sums)
+        .groupBy("totalled", *_DIMENSIONS)
+        .agg(F.sum(F.bit_count("pids")).alias("patients"), *sums)
         .select("totalled", *_DIMENSIONS, "aliquots", "patients", "available_count", "available_ml")
     )
 

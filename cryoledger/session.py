@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and lookups repeat their plans, which hold more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
 

@@ -33,6 +33,11 @@ def _split_fields(record: Column) -> Column:
     return F.when(has_quotes, F.transform(with_quotes, _unquote)).otherwise(F.split(record, ","))
 
 
+def _null_if_missing(field: Column) -> Column:
+    too_long_to_be_missing = F.octet_length(field) > max(map(len, MISSING_VALUES))
+    return F.when(too_long_to_be_missing | ~field.isin(*MISSING_VALUES), field)
+
+
 def read_headers(files: DataFrame) -> DataFrame:
     """Replace ``file_text`` by the file's ``headers`` and the text of its other ``records``.
 
@@ -57,9 +62,7 @@ def split_records(headed_files: DataFrame) -> DataFrame:
     kept = [name for name in headed_files.columns if name != "records"]
     # For an inner explode Spark would infer a filter that splits every file a second time.
     numbered = headed_files.selectExpr(*kept, "posexplode_outer(records) AS (position, record)")
-    fields = F.transform(
-        _split_fields(F.col("record")), lambda text: F.when(~text.isin(*MISSING_VALUES), text)
-    )
+    fields = F.transform(_split_fields(F.col("record")), _null_if_missing)
     return with_costly_column(numbered.where("record IS NOT NULL"), "fields", fields).selectExpr(
         *kept, "position + 1L AS record_no", "fields"
     )

@@ -111,7 +111,7 @@ class Release:
         written = Observation()
         self.write(name, rejected.observe(written, F.count("*").alias("rows")))
         if rows := written.get["rows"]:
-            message = f"{rows} problems are listed in {self._path(name)}"
+            message = f"{name} lists {rows} problem(s): {self._path(name)}"
             if self.strict:
                 raise RejectedInputError(message)
             log.warning(message)

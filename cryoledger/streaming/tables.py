@@ -73,7 +73,8 @@ class KeyedTable(AppendTable):
         compact_every: int = 20,
     ):
         super().__init__(spark, path, schema)
-        self._keys = list(keys)
+        # Compared as one struct, keys match even if they hold nulls.
+        self._key = F.struct(*keys).alias("_key")
         self._compact_every = compact_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -85,7 +86,8 @@ class KeyedTable(AppendTable):
 
     def stored_rows(self, wanted: DataFrame, batch_id: int) -> DataFrame:
         """The rows with the keys of ``wanted``, as they were before the batch."""
-        return self._on_keys(self.read(batch_id), wanted, "left_semi")
+        versions = self._versions(self._live_parts(batch_id))
+        return _newest(versions.join(wanted.select(self._key), "_key", "left_semi"))
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         return self._overlay(self._live_parts(before_batch))
@@ -95,18 +97,22 @@ class KeyedTable(AppendTable):
         start = max((i for i, part in enumerate(parts) if part.endswith(_WHOLE)), default=0)
         return parts[start:]
 
+    def _versions(self, parts: Sequence[str]) -> DataFrame:
+        """The rows of all these parts, each with its ``_key`` and the ``_version`` of its part."""
+        tables = [self._read([part]) for part in parts] or [self._read([])]
+        numbered = (table.selectExpr("*", f"{n} AS _version") for n, table in enumerate(tables))
+        return stack(numbered).select("*", self._key)
+
     def _overlay(self, parts: Sequence[str]) -> DataFrame:
+        """Only the changes are aggregated; the large first part is just filtered by their keys."""
         base = self._read(parts[:1])
         if len(parts) <= 1:
             return base
-        changes = stack(
-            self._read([part]).selectExpr(*self._keys, "struct(*) AS row", f"{age} AS age")
-            for age, part in enumerate(reversed(parts[1:]))
-        )
-        latest = changes.groupBy(self._keys).agg(F.min_by("row", "age").alias("row"))
-        return self._on_keys(base, changes, "left_anti").unionByName(latest.select("row.*"))
-
-    def _on_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        """Filter ``rows`` by the keys of ``others``. Compared as structs, null keys match too."""
-        key = F.struct(*self._keys)
-        return rows.join(others.select(key.alias("_key")), key == F.col("_key"), how)
+        changes = self._versions(parts[1:])
+        unchanged = base.join(changes.select("_key"), self._key == F.col("_key"), "left_anti")
+        return unchanged.unionByName(_newest(changes))
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    row = F.struct(*versions.drop("_key", "_version").columns)
+    return versions.groupBy("_key").agg(F.max_by(row, "_version").alias("row")).select("row.*")

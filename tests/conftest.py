@@ -17,8 +17,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
-            # The same plans run on several banks, so their generated code is worth keeping.
-            "spark.sql.codegen.cache.maxEntries": "10000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

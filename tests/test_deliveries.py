@@ -8,10 +8,13 @@ import pytest
 from cryoledger.definitions import sql_definition
 from cryoledger.operators.validation import RejectedInputError
 from cryoledger.plans.curation import refresh
+from cryoledger.plans.curation.snapshots import build_tracking
 from cryoledger.plans.deliveries import ingest
 from cryoledger.plans.deliveries.checklist import check_deliveries
 from cryoledger.plans.deliveries.layouts import DRAW_FILES, EXPORT_FILES, ID_KEY_FILES, METS_FILES
 from cryoledger.plans.exports.conversion import build_typed_exports
+from cryoledger.plans.freezer.boxes import box_occupancy
+from cryoledger.plans.reports.weekly import weekly_report
 from cryoledger.sources.snapshots import SnapshotStore
 from tests.support.tables import assert_same_table, bag, run_sql, write_bank
 from tests.support.workbooks import make_workbook
@@ -153,6 +156,16 @@ def test_refresh_quarantines_what_it_cannot_use(spark, both_sites, store):
         assert store.read(name).count() == 1
 
 
+def test_a_bank_with_only_loose_files_can_run_its_reports(spark, both_sites, store):
+    assert sorted(weekly_report(spark, both_sites, store.folder.path).collect()) == [
+        (3, "Prostate", "PBMC", VISIT.date(), 1)
+    ]
+    assert store.read("site_draws_rejects").count() == store.read("draws_rejects").count() == 1
+    with pytest.raises(RejectedInputError, match="site_consents_rejected_files"):
+        build_tracking(spark, both_sites, store.folder.path, strict=True)
+    assert box_occupancy(spark, both_sites).count() == 2
+
+
 def test_a_refresh_that_stops_changes_nothing(spark, both_sites, store, tmp_path, monkeypatch):
     sound = deliver(tmp_path / "sound", SOUND_SITE)
     refresh.refresh_all(spark, sound, store.folder.path, strict=True)
