@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cryoledger.functions.codes import literal
 from cryoledger.operators.sizing import spread_if_small
 from cryoledger.plans.bank import Bank
 from cryoledger.plans.deliveries.layouts import METS_FILES, files_named
@@ -33,7 +34,7 @@ def stacked_cells(files: DataFrame) -> DataFrame:
         raise ValueError(f"The files have more than {MAX_STACKED_COLUMNS} different headers.")
     return (
         read_records(texts)
-        .withColumn("header", F.explode(F.lit(headers).cast("array<string>")))
+        .withColumn("header", F.explode(literal(headers, "array<string>")))
         .select("file_id", "record_no", "header", field_under(F.col("header")).alias("cell"))
     )
 

@@ -1,6 +1,6 @@
 """First looks at the typed exports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cryoledger.plans.bank import Bank
@@ -39,7 +39,7 @@ def roll_up_patients(records: DataFrame) -> DataFrame:
     The exports are already stacked, so one aggregation takes the place of three joins.
     """
 
-    def field(export: str, header: str, field_type: str):
+    def field(export: str, header: str, field_type: str) -> Column:
         return F.when(F.col("export_name") == export, typed_field(header, field_type)).alias(header)
 
     return (

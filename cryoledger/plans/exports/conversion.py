@@ -150,22 +150,25 @@ def typed_table(records: DataFrame, field_types: dict[str, str | None]) -> DataF
     )
 
 
+def _as_cell(column: str, field_type: str) -> str:
+    """SQL for a struct with ``column`` under the value column of its type, and null elsewhere."""
+    values = (
+        f"CAST({column if value_type == field_type else 'NULL'} AS {value_type}) AS {name}"
+        for value_type, name in VALUE_COLUMNS.items()
+    )
+    return f"struct({', '.join(values)})"
+
+
 def long_form(table: DataFrame, export: str, field_types: dict[str, str | None]) -> DataFrame:
     """A typed table as one row per record and field that its file had."""
     typed = _typed_only(field_types)
-    cells = [
-        "struct({})".format(
-            ", ".join(
-                f"CAST({f'field_{i}' if own_type == value_type else 'NULL'} AS {value_type}) {name}"
-                for value_type, name in VALUE_COLUMNS.items()
-            )
-        )
-        for i, own_type in enumerate(typed.values() or [None])
-    ]
+    # Field names may hold any character, so the columns go by position here.
+    columns = [f"field_{position}" for position in range(len(typed))]
+    cells = ", ".join(map(_as_cell, columns, typed.values())) or _as_cell("NULL", "string")
     return (
-        table.toDF(*_PROVENANCE, *(f"field_{i}" for i in range(len(typed))))
-        .selectExpr(*_PROVENANCE, f"posexplode(array({', '.join(cells)})) AS (position, cell)")
-        .withColumn("field_name", F.get(F.lit(list(typed)).cast("array<string>"), "position"))
+        table.toDF(*_PROVENANCE, *columns)
+        .selectExpr(*_PROVENANCE, f"posexplode(array({cells})) AS (position, cell)")
+        .withColumn("field_name", F.get(literal(list(typed), "array<string>"), "position"))
         .where("array_contains(headers, field_name)")
         .select(F.lit(export).alias("export_name"), "file_id", "record_no", "field_name", "cell.*")
     )

@@ -15,10 +15,7 @@ def aliases(id_key: DataFrame) -> DataFrame:
     Each pid is linked only to the least pid with the same number, which connects the same people
     as linking every pair would.
     """
-    numbers = (
-        id_key.select("pid", whole_number("mrn").alias("number"))
-        .where("pid IS NOT NULL AND number > 0")
-    )
+    numbers = id_key.select("pid", whole_number("mrn").alias("number")).dropna().where("number > 0")
     shared = (
         numbers.groupBy("number")
         .agg(F.min("pid").alias("least_pid"), F.max("pid").alias("greatest_pid"))

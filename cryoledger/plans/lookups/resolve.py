@@ -51,7 +51,7 @@ def _mixed_names(asked: DataFrame, known: DataFrame) -> DataFrame:
     )
     common = balanced_join(surnames.where("is_common"), first_names, ["request_id"])
     rare = balanced_join(known, surnames.where("NOT is_common"), ["last_name"])
-    asked_for = rare.join(first_names, ["request_id", "first_name"], "left_semi")
+    asked_for = balanced_join(rare, first_names, ["request_id", "first_name"], few_on_right=True)
     return stack([common, asked_for]).drop("is_common")
 
 

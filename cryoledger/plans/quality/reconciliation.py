@@ -68,11 +68,11 @@ def propose_synonyms(draws: DataFrame, box_slots: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("draw_rows"))
     )
     boxed_as = (
-        box_slots.select(F.col("specimen_id").alias("sp_id"), standard_type("processing_type"))
-        .toDF("sp_id", "boxed_as")
-        .groupBy("sp_id")
+        box_slots.withColumn("boxed_as", standard_type("processing_type"))
+        .groupBy(F.col("specimen_id").alias("sp_id"))
         .agg(*(F.expr(f"bool_or(boxed_as = '{t}') AS {c}") for c, t in PROCESSING_TYPES.items()))
     )
+    # The least of these has the most votes and, among equals, the first name.
     ballot = ", ".join(f"struct(-{c} AS rank, '{t}' AS type)" for c, t in PROCESSING_TYPES.items())
     return (
         unknown.join(boxed_as, "sp_id", "left")

@@ -9,7 +9,7 @@ from cryoledger.operators.projection import stack
 from cryoledger.plans.bank import Bank
 from cryoledger.plans.curation.rules import clean_consent_log, with_key_rows
 from cryoledger.plans.reports.accruals import accruals
-from cryoledger.plans.schedules.prep import patient_cards, prepare_schedules
+from cryoledger.plans.schedules.prep import NAME, patient_cards, prepare_schedules, schedule_lines
 from cryoledger.protocol import DEFAULT_TODAY
 from cryoledger.sources.tables import stream_table
 from cryoledger.streaming.folding import start_fold
@@ -18,6 +18,9 @@ from cryoledger.streaming.tables import AppendTable
 from cryoledger.workspace import materialize
 
 _MONTHLY = ["clinic", "cancer_type", "month_end"]
+_HEAD_COUNTS_SCHEMA = """
+    schedule_id bigint, line_count bigint, not_found bigint, ambiguous bigint, cleared bigint,
+    recently_drawn bigint"""
 
 
 def start_accruals(
@@ -75,10 +78,9 @@ def start_schedule_prep(
     """
     spark = schedules.sparkSession
     cards = materialize(cards)
-    nothing = spark.read.schema(schedules.schema).parquet()
-    no_rows = prepare_schedules(nothing, spark.read.schema(cards.schema).parquet())
-    prepared = AppendTable(spark, f"{output_dir}/prepared", no_rows.schema)
-    counts = AppendTable(spark, f"{output_dir}/counts", head_counts(nothing, no_rows).schema)
+    prepared_schema = schedule_lines(schedules).join(cards, NAME).schema
+    prepared = AppendTable(spark, f"{output_dir}/prepared", prepared_schema)
+    counts = AppendTable(spark, f"{output_dir}/counts", _HEAD_COUNTS_SCHEMA)
 
     def prepare(batch: DataFrame, batch_id: int) -> None:
         rows = prepared.append(prepare_schedules(batch, cards), batch_id)

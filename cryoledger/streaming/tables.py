@@ -23,8 +23,8 @@ _COMMITTED = "_committed"
 _CHANGES, _WHOLE = "changes", "whole"
 
 
-class AppendTable:
-    """A table to which every batch adds rows. An instance does not see other writers' batches."""
+class _BatchTable:
+    """The committed parts of a table. An instance does not see other writers' later batches."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self._spark = spark
@@ -32,14 +32,6 @@ class AppendTable:
         self._schema = schema
         self._committed = self._folder.names_in(_COMMITTED)
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add the rows of a batch, and return them as stored."""
-        return self._read([self._commit(rows, batch_id, _CHANGES)])
-
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch."""
-        return self._read(self._parts(before_batch))
-
     def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> str:
         part = f"{batch_id:012d}.{new_version()}.{kind}"
         rows.write.parquet(self._folder / part)
@@ -49,7 +41,7 @@ class AppendTable:
 
     def _parts(self, before_batch: int | None = None) -> list[str]:
         """The latest committed attempt of each batch, oldest batch first."""
-        latest = {int(part.split(".")[0]): part for part in self._committed}
+        latest = {_batch_of(part): part for part in self._committed}
         return [part for n, part in latest.items() if before_batch is None or n < before_batch]
 
     def _read(self, parts: Sequence[str]) -> DataFrame:
@@ -57,7 +49,19 @@ class AppendTable:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
 
-class KeyedTable(AppendTable):
+class AppendTable(_BatchTable):
+    """A table to which every batch adds rows."""
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add the rows of a batch, and return them as stored."""
+        return self._read([self._commit(rows, batch_id, _CHANGES)])
+
+    def read(self, before_batch: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a batch."""
+        return self._read(self._parts(before_batch))
+
+
+class KeyedTable(_BatchTable):
     """A table with one row per key, in which every batch replaces or adds some rows.
 
     A batch writes only the rows that it changes, and readers lay those over the last whole copy.
@@ -89,8 +93,14 @@ class KeyedTable(AppendTable):
         versions = self._versions(self._live_parts(batch_id))
         return _newest(versions.join(wanted.select(self._key), "_key", "left_semi"))
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        return self._overlay(self._live_parts(before_batch))
+    def read(self) -> DataFrame:
+        return self._overlay(self._live_parts())
+
+    def superseded(self) -> list[str]:
+        """The folders that neither readers nor a repeat of the last batch need any more."""
+        last_batch = max(map(_batch_of, self._committed), default=0)
+        oldest_needed = min(self._live_parts(last_batch), default="")
+        return [self._folder / part for part in self._committed if part < oldest_needed]
 
     def _live_parts(self, before_batch: int | None = None) -> list[str]:
         parts = self._parts(before_batch)
@@ -113,6 +123,10 @@ class KeyedTable(AppendTable):
         return unchanged.unionByName(_newest(changes))
 
 
+def _batch_of(part: str) -> int:
+    return int(part.split(".")[0])
+
+
 def _newest(versions: DataFrame) -> DataFrame:
     row = F.struct(*versions.drop("_key", "_version").columns)
     return versions.groupBy("_key").agg(F.max_by(row, "_version").alias("row")).select("row.*")

@@ -4,12 +4,13 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cryoledger.definitions import sql_definition
 from cryoledger.jobs import JOBS
 from cryoledger.sources.tables import SCHEMAS, stream_table
 from cryoledger.streaming.intake import start_ingest
-from cryoledger.streaming.tables import KeyedTable
+from cryoledger.streaming.tables import AppendTable, KeyedTable
 from tests.support.odd_bank import odd_tables
 from tests.support.tables import (
     assert_same_table,
@@ -59,6 +60,12 @@ def test_batches_order_and_restarts_do_not_change_the_result(spark, odd_bank, tm
             result = JOBS[name](spark, str(data_dir), str(store_dir))
         assert_same_table(result, run_sql(odd_bank, sql_definition(definition)))
 
+    if name == "stream_schedule_prep":
+        expected = run_sql(odd_bank, sql_definition("schedule_prep"))
+        schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+        prepared = AppendTable(spark, f"{store_dir}/streams/schedules/prepared", schema)
+        assert_same_table(prepared.read(), expected)
+
 
 def test_a_running_stream_picks_up_new_files_and_quarantines_bad_dates(spark, tmp_path):
     landing = tmp_path / "blood_draws.parquet"
@@ -89,3 +96,7 @@ def test_keyed_table_through_compactions_and_repeated_batches(spark, tmp_path):
         expected |= changes
         assert bag(table.read()) == bag(expected.items())
     assert len(list(tmp_path.glob("*.whole"))) >= 2
+
+    expired = {Path(folder).name for folder in table.superseded()}
+    still_read = [*table.read().inputFiles(), *table.stored_rows(batch, batch_id).inputFiles()]
+    assert expired and expired.isdisjoint(Path(file).parent.name for file in still_read)
