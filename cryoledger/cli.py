@@ -18,7 +18,7 @@ def _job_options() -> dict[str, tuple[str, dict]]:
     return {
         "store_dir": ("--store", {"metavar": "DIR", "help": "folder of the snapshot store"}),
         "today": ("--today", {**day, "default": date.today(), "help": "default: the current day"}),
-        "since": ("--since", {**day, "help": "default: the first day of the year"}),
+        "since": ("--since", {**day, "help": "first day of entry that counts as new"}),
         "strict": ("--strict", {"action": "store_true", "help": "stop on any rejected input"}),
         "paired": ("--paired", {"action": "store_true", "help": "match whole names only"}),
         "seed": ("--seed", {"type": int, "help": "another seed gives another sample"}),

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cryoledger.functions.codes import literal
+from cryoledger.operators.projection import with_costly_column
 from cryoledger.operators.sizing import spread_for_growth
 
 MAX_EDITS = 2
+_LONG_TEXT = 200
 
 
 def near_matches(
@@ -25,7 +27,7 @@ def near_matches(
     what would survive and are joined on that hash. Texts meet only if they have most of their
     characters in common, and a text of any length gives the same number of hashes.
     """
-    return _join_on_survivors(probes, targets, same, segments, least_growth=-MAX_EDITS).distinct()
+    return _join_on_survivors(probes, targets, same, segments, one_way=False)
 
 
 def near_pairs(
@@ -33,27 +35,31 @@ def near_pairs(
 ) -> DataFrame:
     """Like `near_matches` within one table, giving each pair of different texts once."""
     probes, targets = (texts.withColumnRenamed(column, role) for role in ("probe", "target"))
-    # Only the longer text of a pair needs to look for the other, which saves a third of the hashes.
-    pairs = _join_on_survivors(probes, targets, same, segments, least_growth=0)
-    return pairs.where("probe > target OR length(probe) > length(target)").distinct()
+    return _join_on_survivors(probes, targets, same, segments, one_way=True)
 
 
 def _join_on_survivors(
-    probes: DataFrame, targets: DataFrame, same: Sequence[str], segments: int, least_growth: int
+    probes: DataFrame, targets: DataFrame, same: Sequence[str], segments: int, one_way: bool
 ) -> DataFrame:
+    """With ``one_way``, only the longer or else greater text of a pair looks for the other."""
+    wanted = F.expr("probe > target OR length(probe) > length(target)" if one_way else "true")
     target_cuts = [(first, second, 0, 0) for first, second in combinations(range(segments), 2)]
     probe_cuts = [
         (first, second, shift, growth)
         for first, second, _, _ in target_cuts
         for shift, growth in _length_changes(adjacent=second == first + 1)
-        if growth >= least_growth
+        if growth >= 0 or not one_way
     ]
     probe_hashes = _hash_survivors(probes, "probe", same, segments, probe_cuts)
     target_hashes = _hash_survivors(targets, "target", same, segments, target_cuts)
     # Spark's size estimate ignores how many hashes a text gives, so it must not broadcast a side.
     candidates = probe_hashes.join(target_hashes.hint("merge"), ["survivor", *same])
-    edits = F.expr(f"IF(probe = target, 0, levenshtein(probe, target, {MAX_EDITS})) AS edits")
-    return candidates.select(*same, "probe", "target", edits).where("edits >= 0")
+    # A pair meets under many hashes. Short texts are compared at once, which keeps strangers out
+    # of the shuffle; long ones only after the repeats are gone.
+    edits = F.levenshtein("probe", "target", MAX_EDITS)
+    likely = candidates.where(wanted & ((F.length("probe") > _LONG_TEXT) | (edits >= 0)))
+    pairs = likely.select(*same, "probe", "target").distinct()
+    return with_costly_column(pairs, "edits", edits).where("edits >= 0")
 
 
 def _length_changes(adjacent: bool) -> list[tuple[int, int]]:

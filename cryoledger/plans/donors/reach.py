@@ -1,5 +1,7 @@
 """How many different patients the bank has reached, from summaries that can be extended."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,11 +36,17 @@ def donors_over_time(sketches: DataFrame) -> DataFrame:
 
 
 def approx_cumulative_donors(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, since: date | None = None
 ) -> DataFrame:
     """Estimate month by month how many patients have ever given each processing type.
 
-    The monthly summaries are published as ``donor_sketches``, for `extend_sketches` to add to.
+    The monthly summaries are published as ``donor_sketches``. With ``since``, they are extended by
+    the draws keyed in from that day on, or at an unknown time, and older draws are not read.
     """
     bank = Bank(spark, data_dir, store_dir)
-    return donors_over_time(bank.store.publish("donor_sketches", monthly_sketches(bank.draws())))
+    if since is None:
+        sketches = monthly_sketches(bank.draws())
+    else:
+        is_new = f"entered_at IS NULL OR entered_at >= TIMESTAMP_NTZ '{since.isoformat()}'"
+        sketches = extend_sketches(bank.store.read("donor_sketches"), bank.draws().where(is_new))
+    return donors_over_time(bank.store.publish("donor_sketches", sketches))

@@ -16,7 +16,7 @@ from cryoledger.operators.projection import stack, with_costly_column
 from cryoledger.plans.bank import Bank
 from cryoledger.plans.deliveries.layouts import EXPORT_FILES, file_letter, files_named
 from cryoledger.plans.exports.dictionary import ExportTypes, load_types
-from cryoledger.sources.csv_files import read_headers, split_records
+from cryoledger.sources.csv_files import read_pieces, split_records
 from cryoledger.sources.snapshots import Release
 from cryoledger.workspace import run_together
 
@@ -40,7 +40,7 @@ def export_files(csv_files: DataFrame, types: ExportTypes) -> DataFrame:
         "site_id", "file_id", file_letter().alias("export_name"), "file_text"
     )
     return (
-        read_headers(files)
+        read_pieces(files)
         .withColumn("declared", F.try_element_at(schemas, "export_name"))
         .selectExpr(
             "* EXCEPT (declared)",
@@ -109,7 +109,9 @@ def faults(files: DataFrame) -> DataFrame:
     ``headers`` and ``fields`` hold the whole record as it was delivered.
     """
     origin = ("site_id", "file_id", "export_name", "headers")
-    bad_headers = files.selectExpr(*origin, "0L AS record_no", "inline_outer(header_faults)")
+    bad_headers = files.where("records_before = 0").selectExpr(
+        *origin, "0L AS record_no", "inline_outer(header_faults)"
+    )
     bad_cells = (
         _converted_records(files)
         .selectExpr("*", "explode_outer(bad_positions) AS position")

@@ -2,18 +2,25 @@
 
 Spark's CSV source applies one schema by position to all the files of a scan, which silently
 swaps values when sites order their columns differently. These functions take a table with a
-``file_text`` column instead and split it with built-in expressions, without a shuffle. The other
-columns of that table are passed on to every record.
+``file_text`` column instead and split it with built-in expressions. The other columns of that
+table are passed on to every record.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cryoledger.operators.projection import with_costly_column
+from cryoledger.operators.sizing import shuffle_partitions, source_bytes
 
 # The ways in which the sites write a missing value.
 MISSING_VALUES = ("", "NA", "N/A", "NULL", "NaN", "nan", "#N/A")
 
+LARGE_FILE_BYTES = 16 * 2**20
+RECORDS_PER_PIECE = 20_000
+
+# CSV text compresses about this well. A table too small to hold a large file is not searched.
+_COMPRESSION = 8
+
 # All quantifiers are possessive, so matching never backtracks and needs no stack for long fields.
 _QUOTED_PART = r'(?:"(?:[^"]++|"")*+")?+'
 _FIELD_IN_FILE = _QUOTED_PART + r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -57,17 +64,36 @@ def read_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def split_records(headed_files: DataFrame) -> DataFrame:
-    """Turn the result of `read_headers` into records, with ``record_no`` counting from 1."""
-    kept = [name for name in headed_files.columns if name != "records"]
+def read_pieces(files: DataFrame) -> DataFrame:
+    """Like `read_headers`, with ``records_before`` each row's records in their file.
+
+    An ordinary file is one piece and stays where it is. A very large one is cut into many, which
+    are dealt out so that splitting and converting its fields is not left to one task.
+    """
+    is_large = F.octet_length("file_text") > LARGE_FILE_BYTES
+    if source_bytes(files) < LARGE_FILE_BYTES / _COMPRESSION or files.where(is_large).isEmpty():
+        return read_headers(files).withColumn("records_before", F.lit(0))
+    pieces = read_headers(files.where(is_large)).selectExpr(
+        "* EXCEPT (records)",
+        f"""inline(transform(sequence(0, size(records), {RECORDS_PER_PIECE}), start -> struct(
+            slice(records, start + 1, {RECORDS_PER_PIECE}) AS records, start AS records_before
+        )))""",
+    )
+    ordinary = read_headers(files.where(~is_large)).withColumn("records_before", F.lit(0))
+    return ordinary.unionByName(pieces.repartition(shuffle_partitions(files.sparkSession)))
+
+
+def split_records(pieces: DataFrame) -> DataFrame:
+    """Turn the result of `read_pieces` into records, with ``record_no`` counting from 1."""
+    kept = [name for name in pieces.columns if name not in ("records", "records_before")]
     # For an inner explode Spark would infer a filter that splits every file a second time.
-    numbered = headed_files.selectExpr(*kept, "posexplode_outer(records) AS (position, record)")
+    numbered = pieces.selectExpr("*", "posexplode_outer(records) AS (position, record)")
     fields = F.transform(_split_fields(F.col("record")), _null_if_missing)
     return with_costly_column(numbered.where("record IS NOT NULL"), "fields", fields).selectExpr(
-        *kept, "position + 1L AS record_no", "fields"
+        *kept, "records_before + position + 1L AS record_no", "fields"
     )
 
 
 def read_records(files: DataFrame) -> DataFrame:
     """One row per record after the header, with ``headers``, ``record_no`` and ``fields``."""
-    return split_records(read_headers(files))
+    return split_records(read_pieces(files))

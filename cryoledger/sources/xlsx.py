@@ -13,7 +13,7 @@ from functools import lru_cache, partial
 from io import BytesIO
 from string import ascii_uppercase, digits
 from xml.etree import ElementTree
-from zipfile import BadZipFile, ZipFile
+from zipfile import ZIP_DEFLATED, ZIP_STORED, BadZipFile, ZipFile
 
 # What a cut-off, encrypted, malformed or foreign file raises while it is unpacked.
 DAMAGE = (
@@ -44,6 +44,8 @@ class Workbook:
 
     def __init__(self, content: bytes):
         self._archive = ZipFile(BytesIO(content))
+        if {part.compress_type for part in self._archive.infolist()} - {ZIP_STORED, ZIP_DEFLATED}:
+            raise BadZipFile("a part is compressed in a way that workbooks do not use")
         main_part = dict(self._relations("").values())["officeDocument"]
         book = self._parse(main_part)
         self._ns = book.tag.removesuffix("workbook")

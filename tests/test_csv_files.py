@@ -1,12 +1,15 @@
 import csv
 import io
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cryoledger.definitions import sql_definition
+from cryoledger.jobs import JOBS
 from cryoledger.plans.deliveries.cells import csv_cells, stacked_cells
 from cryoledger.sources.csv_files import MISSING_VALUES
-from tests.support.tables import bag, frame
+from tests.support.tables import assert_same_table, bag, frame, run_sql
 
 FIELDS = st.text(alphabet='aé ,"\n\r\\', max_size=4) | st.sampled_from(MISSING_VALUES)
 FILES = st.tuples(
@@ -74,3 +77,10 @@ def test_stacking_matches_columns_by_name(spark):
         (1, "B"): "3",
         (1, "C"): None,
     }
+
+
+@pytest.mark.parametrize("name", ["scan_csv_cells", "export_rejects", "export_column_profile"])
+def test_cutting_large_files_into_pieces_changes_nothing(spark, odd_bank, monkeypatch, name):
+    monkeypatch.setattr("cryoledger.sources.csv_files.LARGE_FILE_BYTES", 150)
+    monkeypatch.setattr("cryoledger.sources.csv_files.RECORDS_PER_PIECE", 3)
+    assert_same_table(JOBS[name](spark, odd_bank), run_sql(odd_bank, sql_definition(name)))

@@ -5,7 +5,7 @@ import hmac
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import date, datetime
 from itertools import product
 from math import ceil
 from pathlib import Path
@@ -183,6 +183,18 @@ def test_cumulative_donors_are_close(spark, estimated_dir):
         assert is_close(row.cumulative_donors, len(ever[kind]))
 
 
+def test_later_months_need_only_the_later_draws(spark, tmp_path):
+    def bank_of(month: int, *pids: int) -> str:
+        draw = {"proc_type": "Serum", "collection_date": f"{month}/5/24"}
+        draws = [draw | {"pid": pid, "entered_at": datetime(2024, month, 5)} for pid in pids]
+        return write_bank(tmp_path / f"month_{month}", blood_draws=draws)
+
+    store_dir, since = str(tmp_path / "store"), date(2024, 2, 5)
+    reach.approx_cumulative_donors(spark, bank_of(1, 7, 8), store_dir)
+    extended = reach.approx_cumulative_donors(spark, bank_of(2, 8, 9), store_dir, since=since)
+    assert [row[2:] for row in sorted(extended.collect())] == [(2, 2), (2, 3)]
+
+
 def test_donor_sketches_stay_small_and_can_be_extended(spark):
     draws = spark.range(300_000).selectExpr(
         "id % 200000 AS pid",

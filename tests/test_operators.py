@@ -136,6 +136,15 @@ def test_near_matches_miss_no_pair(spark, segments):
     assert bag(found) == bag(pair for pair in distances if pair[2] <= 2)
 
 
+def test_near_matches_compare_long_texts_to_their_end(spark):
+    text = "".join(random.Random(0).choices("abcdef", k=20_000))
+    probes = [text + "x", "x" + text[:-1], text + "xyz"]
+    found = near_matches(
+        frame(spark, "probe string", zip(probes)), frame(spark, "target string", [(text,)])
+    )
+    assert bag(found) == bag([(probes[0], text, 1), (probes[1], text, 2)])
+
+
 def test_stratified_sample_is_exact_fair_and_repeatable(spark):
     sizes = {"one": 1, "fifty": 50, "just over": 51, "many": 20_000}
     members = frame(spark, "kind string, n int", ((k, n) for k in sizes for n in range(sizes[k])))

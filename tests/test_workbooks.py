@@ -62,11 +62,13 @@ def test_every_kind_of_cell_survives_a_round_trip(spark, tmp_path):
 def test_a_damaged_file_gives_no_cells_and_is_reported(spark, tmp_path):
     sheets = {"First": [["a"]], "Second": [["b"]]}
     sound = make_workbook(sheets)
+    compression_flag = sound.index(b"PK\x01\x02") + 10
     # These files are corrupted on purpose.
     damaged = [
         b"",
         b"locked by another user",
         sound[: len(sound) // 2],
+        sound[:compression_flag] + b"\x0c" + sound[compression_flag + 1 :],
         make_workbook(sheets, replaced_parts={"xl/worksheets/sheet1.xml": "<worksheet><shee"}),
         make_workbook(sheets, replaced_parts={"xl/worksheets/sheet1.xml": None}),
         make_workbook(sheets, replaced_parts={"xl/sharedStrings.xml": None}),
