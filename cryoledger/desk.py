@@ -13,6 +13,8 @@ from cryoledger.sources.snapshots import SnapshotStore
 from cryoledger.sources.tables import SCHEMAS
 from cryoledger.workspace import materialize
 
+_MOST_LISTED_PIDS = 500
+
 
 class Desk:
     """Lookups for ids that are typed or pasted in. Results come sorted for reading.
@@ -32,12 +34,14 @@ class Desk:
 
     def aliquots(self, ids: Iterable | str, id_kind: str, paired: bool = False) -> DataFrame:
         """All aliquots of these patients, by patient and collection date."""
-        listed = list_aliquots(self._patients(ids, id_kind, paired), self._store.read("aliquots"))
+        patients = self._patients(ids, id_kind, paired)
+        listed = list_aliquots(patients, self._stored_for("aliquots", patients))
         return listed.orderBy("sort_rank").drop("request_id", "sort_rank")
 
     def aliquot_counts(self, ids: Iterable | str, id_kind: str, paired: bool = False) -> DataFrame:
         """The number of all and of available aliquots for each specimen of these patients."""
-        counted = count_aliquots(self._patients(ids, id_kind, paired), self._store.read("aliquots"))
+        patients = self._patients(ids, id_kind, paired)
+        counted = count_aliquots(patients, self._stored_for("aliquots", patients))
         return counted.drop("request_id").orderBy("pid", "collection_date", "specimen_id")
 
     def schedule(self, names: str, today: date | None = None) -> DataFrame:
@@ -46,10 +50,17 @@ class Desk:
         # Only the few patients on the list need their draws summed up.
         listed = self._store.read("tracking").join(schedule_lines(pasted), NAME, "left_semi")
         tracking = materialize(listed)
-        draws = of_patients(self._store.read("draws"), tracking)
+        draws = self._stored_for("draws", tracking)
         prepared = prepare_schedules(pasted, patient_cards(tracking, draws, today or date.today()))
         return prepared.orderBy("line_no").drop("schedule_id", "line_no")
 
+    def _stored_for(self, name: str, patients: DataFrame) -> DataFrame:
+        """A snapshot's rows for these patients. A short list becomes a filter on the scan."""
+        pids = [row.pid for row in patients.select("pid").distinct().take(_MOST_LISTED_PIDS + 1)]
+        if len(pids) > _MOST_LISTED_PIDS:
+            return of_patients(self._store.read(name), patients)
+        return self._store.read(name).where(F.col("pid").isin(pids))
+
     def _patients(self, ids: Iterable | str, id_kind: str, paired: bool) -> DataFrame:
         if id_kind not in ID_KINDS:
             raise ValueError(f"id_kind must be one of {ID_KINDS}, not {id_kind!r}.")

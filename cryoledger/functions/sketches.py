@@ -25,4 +25,5 @@ def merged(sketch: ColumnOrName) -> Column:
 
 
 def estimate(sketch: ColumnOrName) -> Column:
+    """The number of distinct values that a sketch stands for."""
     return F.theta_sketch_estimate(sketch)

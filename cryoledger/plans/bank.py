@@ -57,6 +57,7 @@ class Bank:
             return loader.write(release, self.table(loader.files))
 
     def id_key(self) -> DataFrame:
+        """The identity key as the registries give it now."""
         return rules.identity_key(self.table("registry_patients"))
 
     def consent_entries(self) -> DataFrame:
@@ -64,6 +65,7 @@ class Bank:
         return rules.clean_consent_log(self.table("consent_log")).accepted
 
     def draws(self) -> DataFrame:
+        """The cleaned draws, still with their registry and time of entry."""
         return rules.clean_draws(self.table("blood_draws")).accepted
 
     def filled_slots(self) -> DataFrame:
@@ -79,6 +81,7 @@ class Bank:
         return SnapshotStore(self.spark, self._store_dir or self._application_store_dir())
 
     def snapshot(self, name: str) -> DataFrame:
+        """One of `snapshots`."""
         return self.snapshots(name)[0]
 
     def snapshots(self, *names: str) -> list[DataFrame]:

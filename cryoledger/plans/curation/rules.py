@@ -54,6 +54,7 @@ DRAW_COLUMNS = ("pid", "vid", "sp_id", "collection_date", "proc_type", "volume_d
 
 
 def in_known_registry() -> Column:
+    """Whether a patient row comes from one of the registries that a refresh reads."""
     return F.col("registry").isin(*REGISTRIES)
 
 

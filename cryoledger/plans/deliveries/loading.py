@@ -37,11 +37,13 @@ def blood_draws(csv_files: DataFrame) -> Checked:
 
 
 def decode_consent_books(workbook_files: DataFrame) -> DataFrame:
+    """Unpack the clinic sheets of the consent workbooks."""
     books = workbook_files.where(F.col("file_name") == layouts.CONSENT_BOOK)
     return decode_workbooks(books, CLINIC_SHEETS)
 
 
 def decode_freezer_books(workbook_files: DataFrame, verdicts_only: bool = False) -> DataFrame:
+    """Unpack every sheet of the freezer workbooks, or only find out whether that would work."""
     books = workbook_files.where(F.col("file_name") == layouts.FREEZER_BOOK)
     return decode_workbooks(books, () if verdicts_only else None)
 

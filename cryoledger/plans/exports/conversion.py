@@ -216,6 +216,7 @@ def build_typed_exports(
 
 
 def delivered_export_files(bank: Bank) -> DataFrame:
+    """The bank's `export_files`, under its current dictionaries."""
     return export_files(bank.table("csv_files"), load_types(bank.table("export_dictionary")))
 
 

@@ -1,11 +1,14 @@
 """Which tubes get used up."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cryoledger.functions.specimens import is_available, standard_type
 from cryoledger.operators.regression import RateModel
 from cryoledger.plans.bank import Bank
+from cryoledger.protocol import DEFAULT_TODAY
 from cryoledger.workspace import materialize
 
 # Tubes collected in March or September are kept out of the fit, to test it on.
@@ -15,8 +18,11 @@ HELD_OUT_MONTHS = (3, 9)
 # However many there are, they weigh as fewer than this many independent ones.
 _MOST_TRIALS_PER_CELL = 1_000
 
+# Ages count as at most this many years, so that a mistyped century cannot bend the trend.
+_OLDEST_YEARS = 30
+
 
-def score_usage(filled_slots: DataFrame) -> DataFrame:
+def score_usage(filled_slots: DataFrame, today: date) -> DataFrame:
     """Per registry, type and collection month: tubes, used tubes and the predicted chance of use.
 
     The log odds are a sum of effects for the registry, the type and its spelling, plus a trend in
@@ -32,10 +38,11 @@ def score_usage(filled_slots: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("aliquots"), F.count_if(~is_available()).alias("used_count"))
     )
+    age = F.datediff(F.lit(today), "month_end") / 365.25
     described = cells.withColumns(
         {
             "standard_type": standard_type("processing_type"),
-            "years": F.expr("datediff(month_end, DATE '2020-01-01') / 365.25D"),
+            "years": F.greatest(F.lit(0), F.least(age, F.lit(_OLDEST_YEARS))),
         }
     )
     learning = described.where("NOT held_out").selectExpr(
@@ -47,6 +54,8 @@ def score_usage(filled_slots: DataFrame) -> DataFrame:
     return model.score(described, "use_probability").select(*cells.columns, "use_probability")
 
 
-def aliquot_use_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def aliquot_use_model(
+    spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY
+) -> DataFrame:
     """Learn which kinds and ages of aliquot get used up, to plan collection and freezer space."""
-    return score_usage(Bank(spark, data_dir).filled_slots())
+    return score_usage(Bank(spark, data_dir).filled_slots(), today)

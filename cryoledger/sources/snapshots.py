@@ -50,6 +50,7 @@ class SnapshotStore:
         return self.folder / f"{name}/{self._required_version(name)}"
 
     def read(self, name: str) -> DataFrame:
+        """The newest published version of a table."""
         return self.read_version(name, self._required_version(name))
 
     def read_version(self, name: str, version: str) -> DataFrame:

@@ -41,7 +41,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a source table as a stream of the files that it has and those that arrive later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default, Spark would skip a file that arrives with a modification time over a week old.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

@@ -23,7 +23,7 @@ from cryoledger.plans.freezer.stocktaking import aliquot_ledger_sorted, freezer_
 from cryoledger.plans.research.release import SECRET_VARIABLE, coded_specimen_release
 from cryoledger.plans.schedules.suggestions import schedule_name_suggestions
 from tests.support.brute_force import edit_distance
-from tests.support.tables import bag, run_sql
+from tests.support.tables import bag, run_sql, write_bank
 
 
 @pytest.fixture(params=["odd", "sample"])

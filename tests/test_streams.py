@@ -1,5 +1,6 @@
 """Streams fed out of order, stopped, and made to repeat a batch, against their SQL definitions."""
 
+import os
 import random
 from pathlib import Path
 
@@ -67,13 +68,15 @@ def test_batches_order_and_restarts_do_not_change_the_result(spark, odd_bank, tm
         assert_same_table(prepared.read(), expected)
 
 
-def test_a_running_stream_picks_up_new_files_and_quarantines_bad_dates(spark, tmp_path):
+def test_a_running_stream_picks_up_an_old_file_and_quarantines_bad_dates(spark, tmp_path):
     landing = tmp_path / "blood_draws.parquet"
     write_rows(landing / "1.parquet", "blood_draws", [{"pid": 1, "collection_date": "1/2/20"}])
     arriving = stream_table(spark, str(tmp_path), "blood_draws")
     running = start_ingest(arriving, str(tmp_path / "out"), every="100 milliseconds")
     later = [{"pid": 2, "collection_date": "1/3/20"}, {"pid": 3, "collection_date": "soon"}]
     write_rows(tmp_path / "2.parquet", "blood_draws", later)
+    os.utime(tmp_path / "2.parquet", (0, 0))
+    running.queries[0].processAllAvailable()
     (tmp_path / "2.parquet").rename(landing / "2.parquet")
 
     assert sorted(row.pid for row in running.drain().collect()) == [1, 2]
