@@ -1,8 +1,9 @@
-"""Size checks that read file statistics and never run a job."""
+"""Size checks, and the choices of partitioning that rest on them."""
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _BYTES_PER_TASK = 64 * 2**20
 _SHUFFLING_STEP = re.compile(r"\b(Aggregate|Join|Window)\b")
@@ -52,3 +53,17 @@ def spread_if_small(table: DataFrame, bytes_per_task: int = 2**19) -> DataFrame:
     if tasks < 2 or tasks < 2 * table.rdd.getNumPartitions():
         return table
     return table.repartition(tasks)
+
+
+def set_aside_large(
+    files: DataFrame, content: str, limit: int, compression: int = 1
+) -> tuple[DataFrame, DataFrame | None]:
+    """The files with at most ``limit`` bytes of ``content``, and the others or None.
+
+    Finding out takes a scan, which is skipped if the table is too small to hold such a file at
+    the given ratio of ``compression``.
+    """
+    is_large = F.octet_length(content) > limit
+    if source_bytes(files) * compression <= limit or files.where(is_large).count() == 0:
+        return files, None
+    return files.where(~is_large), files.where(is_large)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cryoledger.operators.projection import with_costly_column
-from cryoledger.operators.sizing import shuffle_partitions, source_bytes
+from cryoledger.operators.sizing import set_aside_large, shuffle_partitions
 
 # The ways in which the sites write a missing value.
 MISSING_VALUES = ("", "NA", "N/A", "NULL", "NaN", "nan", "#N/A")
@@ -18,7 +18,7 @@ MISSING_VALUES = ("", "NA", "N/A", "NULL", "NaN", "nan", "#N/A")
 LARGE_FILE_BYTES = 16 * 2**20
 RECORDS_PER_PIECE = 20_000
 
-# CSV text compresses about this well. A table too small to hold a large file is not searched.
+# Parquet shrinks CSV text by up to about this ratio.
 _COMPRESSION = 8
 
 # All quantifiers are possessive, so matching never backtracks and needs no stack for long fields.
@@ -70,17 +70,17 @@ def read_pieces(files: DataFrame) -> DataFrame:
     An ordinary file is one piece and stays where it is. A very large one is cut into many, which
     are dealt out so that splitting and converting its fields is not left to one task.
     """
-    is_large = F.octet_length("file_text") > LARGE_FILE_BYTES
-    if source_bytes(files) < LARGE_FILE_BYTES / _COMPRESSION or files.where(is_large).isEmpty():
-        return read_headers(files).withColumn("records_before", F.lit(0))
-    pieces = read_headers(files.where(is_large)).selectExpr(
+    ordinary, large = set_aside_large(files, "file_text", LARGE_FILE_BYTES, _COMPRESSION)
+    whole = read_headers(ordinary).withColumn("records_before", F.lit(0))
+    if large is None:
+        return whole
+    pieces = read_headers(large).selectExpr(
         "* EXCEPT (records)",
         f"""inline(transform(sequence(0, size(records), {RECORDS_PER_PIECE}), start -> struct(
             slice(records, start + 1, {RECORDS_PER_PIECE}) AS records, start AS records_before
         )))""",
     )
-    ordinary = read_headers(files.where(~is_large)).withColumn("records_before", F.lit(0))
-    return ordinary.unionByName(pieces.repartition(shuffle_partitions(files.sparkSession)))
+    return whole.unionByName(pieces.repartition(shuffle_partitions(files.sparkSession)))
 
 
 def split_records(pieces: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading whole spreadsheet workbooks, in parallel across files and without a shuffle."""
+"""Reading whole spreadsheet workbooks, many at a time."""
 
 from collections.abc import Iterator, Sequence
 from itertools import islice
@@ -9,11 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cryoledger.operators.sizing import spread_if_small
+from cryoledger.operators.joins import balanced_join
+from cryoledger.operators.projection import stack
+from cryoledger.operators.sizing import set_aside_large, shuffle_partitions, spread_if_small
 from cryoledger.sources import xlsx
+from cryoledger.workspace import materialize
 
 cloudpickle.register_pickle_by_value(xlsx)
 
+LARGE_FILE_BYTES = 4 * 2**20
+
+# Every share of a large file gets a copy of it and reads its shared strings again.
+_MOST_SHARES = 32
+
 _ORIGIN = ("file_id", "site_id", "file_name")
 _TEXTS = pa.list_(pa.string())
 _ROW = pa.struct({"row_no": pa.int64(), "kinds": _TEXTS, "fields": _TEXTS})
@@ -40,21 +48,57 @@ def decode_workbooks(files: DataFrame, sheets: Sequence[str] | None = None) -> D
     It has one verdict row per file, with a null ``sheet``, and blocks of rows for the given
     ``sheets``, or for all of them. A file that is damaged anywhere or lacks one of ``sheets``
     gives only its verdict. Materialize the result if it is needed more than once.
+
+    An ordinary file is unpacked by the task that reads it. The sheets of a very large one are
+    shared out among several tasks.
     """
+    contents = files.select(*_ORIGIN, "file_bytes")
+    ordinary, large = set_aside_large(contents, "file_bytes", LARGE_FILE_BYTES)
+    whole = spread_if_small(ordinary, _LEAST_BYTES_PER_TASK)
+    decoded = _decode_shares(whole.selectExpr("*", "0 AS share", "1 AS shares"), sheets)
+    return decoded if large is None else stack([decoded, _decode_large(large, sheets)])
+
+
+def _decode_large(contents: DataFrame, sheets: Sequence[str] | None) -> DataFrame:
+    """Unpack each file in shares, and withdraw all of them if one turns out to be damaged."""
+    count = f"least(2L * octet_length(file_bytes) DIV {LARGE_FILE_BYTES}, {_MOST_SHARES})"
+    shares = contents.selectExpr("*", f"{count} AS shares").selectExpr(
+        "*", "explode(sequence(0, shares - 1)) AS share"
+    )
+    dealt = shares.repartition(shuffle_partitions(contents.sparkSession), "file_id", "share")
+    decoded = materialize(_decode_shares(dealt, sheets))
+    joint_verdicts = (
+        verdicts(decoded)
+        .groupBy(*_ORIGIN)
+        .agg(
+            F.max("error").alias("error"),
+            F.expr("IF(max(error) IS NULL, max(missing_sheets), NULL) AS missing_sheets"),
+        )
+    )
+    sound_files = joint_verdicts.where("error IS NULL").select("file_id")
+    blocks = decoded.where("sheet IS NOT NULL")
+    sound_blocks = balanced_join(blocks, sound_files, ["file_id"], few_on_right=True)
+    return stack([joint_verdicts, sound_blocks])
+
+
+def _decode_shares(shares: DataFrame, sheets: Sequence[str] | None) -> DataFrame:
+    """Unpack, from each row's file, every ``shares``-th sheet from number ``share`` on."""
 
-    def blocks(book: xlsx.Workbook, origin: dict) -> Iterator[dict]:
+    def blocks(origin: dict, file: dict) -> Iterator[dict]:
+        book = xlsx.Workbook(file["file_bytes"])
         missing = [sheet for sheet in sheets or () if sheet not in book.sheets]
         yield {**origin, "missing_sheets": missing}
-        for sheet in book.sheets:
+        for sheet in list(book.sheets)[file["share"] :: file["shares"]]:
             rows, headers = book.rows(sheet), []
             while block := list(islice(rows, _ROWS_PER_BLOCK)):
                 headers = next((texts for row_no, _, texts in block if row_no == 1), headers)
                 if not missing and (sheets is None or sheet in sheets):
                     yield {**origin, "sheet": sheet, "headers": headers, "rows": block}
 
-    def decode_file(origin: dict, content: bytes) -> list[pa.RecordBatch]:
+    def decode_file(file: dict) -> list[pa.RecordBatch]:
+        origin = {name: file[name] for name in _ORIGIN}
         try:
-            pending, batches = blocks(xlsx.Workbook(content), origin), []
+            pending, batches = blocks(origin, file), []
             while some := list(islice(pending, _BLOCKS_PER_BATCH)):
                 batches.append(pa.RecordBatch.from_pylist(some, _DECODED))
             return batches
@@ -64,11 +108,10 @@ def decode_workbooks(files: DataFrame, sheets: Sequence[str] | None = None) -> D
 
     def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for origin, content in zip(batch.select(_ORIGIN).to_pylist(), batch["file_bytes"]):
-                yield from decode_file(origin, content.as_py())
+            for file in batch.to_struct_array():
+                yield from decode_file(file.as_py())
 
-    contents = spread_if_small(files.select(*_ORIGIN, "file_bytes"), _LEAST_BYTES_PER_TASK)
-    return contents.mapInArrow(decode_partition, from_arrow_schema(_DECODED))
+    return shares.mapInArrow(decode_partition, from_arrow_schema(_DECODED))
 
 
 def verdicts(decoded: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ import subprocess
 import sys
 from datetime import datetime, time
 
+import pytest
 from pyspark import cloudpickle
 
 from cryoledger.plans.bank import Bank
@@ -41,6 +42,13 @@ CELLS = [
 ]
 
 
+@pytest.fixture(params=["whole", "in shares"])
+def either_way(request, monkeypatch):
+    """Unpack the files whole, and then as if they were very large."""
+    if request.param == "in shares":
+        monkeypatch.setattr("cryoledger.sources.workbooks.LARGE_FILE_BYTES", 500)
+
+
 def bank_of(spark, folder, *contents: bytes) -> Bank:
     rows = [
         {"file_id": n, "site_id": n, "file_name": "any.xlsx", "file_bytes": content}
@@ -49,7 +57,7 @@ def bank_of(spark, folder, *contents: bytes) -> Bank:
     return Bank(spark, write_bank(folder, workbook_files=rows))
 
 
-def test_every_kind_of_cell_survives_a_round_trip(spark, tmp_path):
+def test_every_kind_of_cell_survives_a_round_trip(spark, tmp_path, either_way):
     row = [None] * 20 + [written for written, _ in CELLS]
     sheets = {"Empty": [], "Codes & Tips": [[], [], row], "Last": [["x"]]}
     books = make_workbook(sheets), make_workbook(sheets, inline_text=True, from_1904=True)
@@ -59,7 +67,7 @@ def test_every_kind_of_cell_survives_a_round_trip(spark, tmp_path):
     assert bag(cells) == bag((file_id, *cell) for file_id in (0, 1) for cell in expected)
 
 
-def test_a_damaged_file_gives_no_cells_and_is_reported(spark, tmp_path):
+def test_a_damaged_file_gives_no_cells_and_is_reported(spark, tmp_path, either_way):
     sheets = {"First": [["a"]], "Second": [["b"]]}
     sound = make_workbook(sheets)
     compression_flag = sound.index(b"PK\x01\x02") + 10
