@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cryoledger.functions.codes import literal
+from cryoledger.operators.joins import balanced_join
 from cryoledger.operators.projection import with_costly_column
 from cryoledger.operators.sizing import spread_for_growth
+from cryoledger.workspace import materialize
 
 MAX_EDITS = 2
+CROWDED_GROUP = 200
 _LONG_TEXT = 200
 
 
@@ -30,12 +33,21 @@ def near_matches(
     return _join_on_survivors(probes, targets, same, segments, one_way=False)
 
 
-def near_pairs(
-    texts: DataFrame, column: str, same: Sequence[str] = (), segments: int = 8
-) -> DataFrame:
-    """Like `near_matches` within one table, giving each pair of different texts once."""
-    probes, targets = (texts.withColumnRenamed(column, role) for role in ("probe", "target"))
-    return _join_on_survivors(probes, targets, same, segments, one_way=True)
+def near_pairs(texts: DataFrame, column: str, same: Sequence[str]) -> DataFrame:
+    """Like `near_matches` within one table, giving each pair of different texts once.
+
+    Any number of segments finds all pairs. A small group gets three, which takes a tenth of the
+    hashes; only a crowded one needs eight to keep strangers apart.
+    """
+    crowded = texts.groupBy(*same).count().where(f"count > {CROWDED_GROUP}")
+    sized = materialize(balanced_join(texts, crowded, same, "left", few_on_right=True))
+
+    def pairs_among(condition: str, segments: int) -> DataFrame:
+        some = sized.where(condition)
+        probes, targets = (some.withColumnRenamed(column, role) for role in ("probe", "target"))
+        return _join_on_survivors(probes, targets, same, segments, one_way=True)
+
+    return pairs_among("count IS NULL", 3).union(pairs_among("count IS NOT NULL", 8))
 
 
 def _join_on_survivors(

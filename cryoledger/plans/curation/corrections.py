@@ -37,10 +37,12 @@ def changes_since(blood_draws: DataFrame, since: date) -> DataFrame:
     Both states come from one aggregation. A record without an entry time counts as old.
     """
     was_known = F.isnull("entered_at") | (F.to_date("entered_at") < since)
+    # Records that tie on these columns look alike here, so the further tie-breakers can go.
+    record = precedence().dropFields("vid", "registry")
     states = (
         blood_draws.where("sp_id IS NOT NULL")
         .groupBy("sp_id")
-        .agg(F.max(F.when(was_known, precedence())).alias("old"), F.max(precedence()).alias("new"))
+        .agg(F.max(F.when(was_known, record)).alias("old"), F.max(record).alias("new"))
     )
     unchanged = " AND ".join(f"old.{column} <=> new.{column}" for column in _WATCHED_COLUMNS)
     return states.where(f"old IS NULL OR NOT ({unchanged})").selectExpr(

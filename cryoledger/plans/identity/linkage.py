@@ -66,7 +66,7 @@ def _candidate_pairs(people: DataFrame) -> DataFrame:
     """Pairs whose profiles ``a`` and ``b`` agree on name or birth date, and nearly on the other."""
     profiles = materialize(people.groupBy("profile").agg(F.min("pid").alias("pid")))
     keys = profiles.select("profile.name", "profile.birth_date").distinct()
-    misspelt = near_pairs(keys.dropna(), "name", same=["birth_date"], segments=6).selectExpr(
+    misspelt = near_pairs(keys.dropna(), "name", same=["birth_date"]).selectExpr(
         "struct(probe AS name, birth_date) AS a_key", "struct(target AS name, birth_date) AS b_key"
     )
     misdated = keys.selectExpr(

@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from datetime import datetime, timedelta
-from itertools import groupby
+from itertools import combinations, groupby
 from math import ceil, sqrt
 
 import numpy as np
@@ -16,7 +16,7 @@ from cryoledger.operators.joins import salted_join
 from cryoledger.operators.numbering import number_all, number_within
 from cryoledger.operators.periods import validity_periods
 from cryoledger.operators.sampling import stratified_sample
-from cryoledger.operators.similarity import near_matches
+from cryoledger.operators.similarity import CROWDED_GROUP, near_matches, near_pairs
 from tests.support.brute_force import edit_distance
 from tests.support.tables import bag, frame
 
@@ -136,6 +136,17 @@ def test_near_matches_miss_no_pair(spark, segments):
     assert bag(found) == bag(pair for pair in distances if pair[2] <= 2)
 
 
+def test_near_pairs_in_small_and_crowded_groups(spark):
+    rng = random.Random(9)
+    pool = sorted({"".join(rng.choices("abé", k=rng.randint(1, 9))) for _ in range(2000)})
+    groups = {size: rng.sample(pool, size) for size in (1, 60, CROWDED_GROUP + 1)}
+    texts = frame(spark, "block int, text string", ((g, t) for g in groups for t in groups[g]))
+    found = near_pairs(texts, "text", same=["block"]).collect()
+    pairs = ((g, *sorted(pair)) for g in groups for pair in combinations(groups[g], 2))
+    expected = [(*pair, edits) for pair in pairs if (edits := edit_distance(*pair[1:])) <= 2]
+    assert bag((row[0], *sorted(row[1:3]), row.edits) for row in found) == bag(expected)
+
+
 def test_near_matches_compare_long_texts_to_their_end(spark):
     text = "".join(random.Random(0).choices("abcdef", k=20_000))
     probes = [text + "x", "x" + text[:-1], text + "xyz"]
