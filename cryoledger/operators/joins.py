@@ -9,7 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from cryoledger.functions.codes import literal
 from cryoledger.operators.projection import stack
 from cryoledger.operators.sizing import (
     broadcast_limit,
@@ -18,18 +20,17 @@ from cryoledger.operators.sizing import (
     shuffle_partitions,
     source_bytes,
 )
-from cryoledger.workspace import materialize, materialize_measured
+from cryoledger.workspace import materialize
 
-# A key with more rows than this is cut into pieces, up to one per shuffle partition.
-ROWS_PER_PIECE = 5_000
+# A key is cut into pieces of the size of an average shuffle partition, but none smaller than this.
+LEAST_ROWS_PER_PIECE = 5_000
 
-# Bounds the broadcast list of keys to split. Any further key holds under a thousandth of the
-# rows, and is joined in one piece.
-MAX_SPLIT_KEYS = 1_000
-
-# Keys are counted on a sample in which one piece has about this many rows.
+# Keys are counted on a sample in which the smallest piece has about this many rows.
 _SAMPLED_ROWS_PER_PIECE = 50
 
+_WIDE_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
+_GRID_LIST = "array<struct<_key: bigint, _left_pieces: bigint, _right_pieces: bigint>>"
+
 
 def balanced_join(
     left: DataFrame,
@@ -80,10 +81,11 @@ def salted_join(
     keys = list(keys)
     right = right.dropna(subset=keys)
     counted = {"left": left} if few_on_right else {"left": left, "right": right}
-    grids, found = materialize_measured(_hot_key_grids(counted, keys), F.count("*").alias("keys"))
-    if not found["keys"]:
+    hot_keys = _hot_key_grids(counted, keys)
+    if not hot_keys:
         return left.join(right, keys, how)
 
+    grids = left.sparkSession.range(0, 1, 1, 1).select(F.inline(literal(hot_keys, _GRID_LIST)))
     left_cells = _place_in_grid(left, grids, keys, own="left", other="right")
     right_cells = _place_in_grid(right, grids, keys, own="right", other="left")
     right_cells = right_cells.drop("_copied").withColumn("_matched", F.lit(True))
@@ -95,27 +97,29 @@ def salted_join(
     )
 
 
-def _hot_key_grids(sides: dict[str, DataFrame], keys: list[str]) -> DataFrame:
-    """The keys worth splitting, as ``_key``, with the number of pieces for each side."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / ROWS_PER_PIECE)
-    most_pieces = shuffle_partitions(sides["left"].sparkSession)
+def _hot_key_grids(sides: dict[str, DataFrame], keys: list[str]) -> list[dict[str, int]]:
+    """The hash of every key that overfills a partition, with the number of pieces for each side.
+
+    There cannot be more such keys than partitions, so the list needs no limit.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / LEAST_ROWS_PER_PIECE)
+    partitions = shuffle_partitions(sides["left"].sparkSession)
     sampled = stack(
-        df.select(F.struct(*keys).alias("_key"), F.lit(side).alias("side")).sample(fraction, 0)
+        df.select(F.xxhash64(*keys).alias("_key"), F.lit(side).alias("side")).sample(fraction, 0)
         for side, df in sides.items()
     )
+    counts = sampled.groupBy("_key").agg(
+        F.expr("count_if(side = 'left') AS left_rows"),
+        F.expr("count_if(side = 'right') AS right_rows"),
+    )
+    all_rows = counts.agg(F.expr("sum(left_rows + right_rows)")).scalar()
+    piece = F.greatest(all_rows / partitions, F.lit(fraction * LEAST_ROWS_PER_PIECE))
 
     def pieces(side: str) -> Column:
-        needed = F.ceil(F.count_if(F.col("side") == side) / (fraction * ROWS_PER_PIECE))
-        return F.least(F.greatest(needed, F.lit(1)), F.lit(most_pieces)).alias(f"_{side}_pieces")
-
-    return (
-        sampled.groupBy("_key")
-        .agg(pieces("left"), pieces("right"), F.count("*").alias("rows"))
-        .where("_left_pieces > 1 OR _right_pieces > 1")
-        .orderBy(F.desc("rows"))
-        .limit(MAX_SPLIT_KEYS)
-        .drop("rows")
-    )
+        return F.greatest(F.ceil(F.col(f"{side}_rows") / piece), F.lit(1)).alias(f"_{side}_pieces")
+
+    grids = counts.select("_key", pieces("left"), pieces("right"))
+    return [grid.asDict() for grid in grids.where("_left_pieces * _right_pieces > 1").collect()]
 
 
 def _place_in_grid(
@@ -123,12 +127,21 @@ def _place_in_grid(
 ) -> DataFrame:
     own_pieces = F.coalesce(f"_{own}_pieces", F.lit(1))
     other_pieces = F.coalesce(f"_{other}_pieces", F.lit(1))
-    # The partition number separates identical rows. Unlike a random salt, it is the same when a
-    # lost task is run again, so no row is doubled or lost.
-    salt = F.xxhash64(*df.columns, F.spark_partition_id())
-    return df.join(F.broadcast(grids), F.struct(*keys) == F.col("_key"), "left").select(
+    salt = _salt(df, keys)
+    return df.join(F.broadcast(grids), F.xxhash64(*keys) == F.col("_key"), "left").select(
         *df.columns,
         F.when(own_pieces > 1, F.pmod(salt, own_pieces)).otherwise(0).alias(f"_{own}_piece"),
         F.explode(F.sequence(F.lit(0), other_pieces - 1)).alias(f"_{other}_piece"),
         (other_pieces > 1).alias("_copied"),
     )
+
+
+def _salt(df: DataFrame, keys: list[str]) -> Column:
+    """A hash that tells the rows of one key apart, if possible without reading wide columns.
+
+    The partition number separates identical rows. Unlike a random salt, it is the same when a
+    lost task is run again, so no row is doubled or lost.
+    """
+    others = [field for field in df.schema if field.name not in keys]
+    narrow = [field for field in others if not isinstance(field.dataType, _WIDE_TYPES)]
+    return F.xxhash64(*(field.name for field in narrow or others), F.spark_partition_id())

@@ -43,7 +43,7 @@ def empty_bank(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Treat small tables like large ones: no broadcasts, no merged partitions, hot keys salted."""
-    monkeypatch.setattr("cryoledger.operators.joins.ROWS_PER_PIECE", 20)
+    monkeypatch.setattr("cryoledger.operators.joins.LEAST_ROWS_PER_PIECE", 20)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
