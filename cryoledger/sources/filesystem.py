@@ -14,6 +14,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same folder on every machine."""
+        return self._fs.makeQualified(self._to_path(self.path)).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._to_path(self / name))
 
