@@ -1,10 +1,15 @@
 """Keeping most rows of a wide table out of a join's shuffle."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cryoledger.operators.joins import balanced_join
+from cryoledger.operators.projection import stack
+from cryoledger.operators.sizing import broadcast_limit, estimated_bytes
+
 # The filter has at most this many 64-bit words, however many keys it is given. It lets through
 # one foreign key in 500 when it holds a million keys, and one in five when it holds ten million.
 FILTER_WORDS = 2**19
@@ -25,10 +30,11 @@ class KeyFilter:
             F.bit_or(self._bits).alias("_filter_bits")
         )
 
-    def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of ``df`` that may have one of the keys, and those that surely have none."""
+    def split(self, df: DataFrame, among: str = "true") -> tuple[DataFrame, DataFrame]:
+        """The rows that meet ``among`` and may have one of the keys, and all other rows."""
         marked = df.join(F.broadcast(self._words), self._word == F.col("_filter_word"), "left")
         passes = F.col("_filter_bits").bitwiseAND(self._bits).eqNullSafe(self._bits)
+        passes &= F.expr(among).eqNullSafe(True)
         return marked.where(passes).select(*df.columns), marked.where(~passes).select(*df.columns)
 
     def narrow(self, df: DataFrame) -> DataFrame:
@@ -36,6 +42,17 @@ class KeyFilter:
         return self.split(df)[0]
 
 
+def sparse_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join for a wide table of which few rows match; the others are never shuffled.
+
+    ``right`` is a stored table with few rows per key.
+    """
+    if estimated_bytes(right) <= broadcast_limit(left.sparkSession):
+        return left.join(right, list(keys), "left")
+    suspects, others = KeyFilter(right.select(*keys)).split(left)
+    return stack([balanced_join(suspects, right, keys, "left", few_on_right=True), others])
+
+
 def _bit(key_hash: Column, shift: int) -> Column:
     position = F.shiftright(key_hash, shift).bitwiseAND(63).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
