@@ -69,11 +69,13 @@ def _with_suffix_sums(histogram: DataFrame) -> DataFrame:
         F.zeroifnull(F.sum(F.sum("tokens")).over(later)).alias("later_tokens"),
     )
     from_here = Window.partitionBy("block").orderBy(F.desc("n_tokens"))
+    documents = F.sum("n_documents").over(from_here) + F.col("later_documents")
+    tokens = F.sum("tokens").over(from_here) + F.col("later_tokens")
     return rows.join(blocks, "block").select(
         "n_tokens",
         "n_documents",
-        (F.sum("n_documents").over(from_here) + F.col("later_documents")).alias("documents_at_least"),
-        (F.sum("tokens").over(from_here) + F.col("later_tokens")).alias("tokens_at_least"),
+        documents.alias("documents_at_least"),
+        tokens.alias("tokens_at_least"),
     )
 
 

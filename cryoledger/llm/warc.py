@@ -27,11 +27,9 @@ from cryoledger.llm.warc_format import (
     parse_record,
     split_into_members,
 )
-from cryoledger.operators.joins import balanced_join
-from cryoledger.operators.prefilter import KeyFilter
-from cryoledger.operators.projection import stack
+from cryoledger.operators.prefilter import sparse_left_join
 from cryoledger.sources.filesystem import Folder
-from cryoledger.workspace import materialize, materialize_measured, new_folder
+from cryoledger.workspace import materialize, new_folder
 
 COMPRESSION_LEVEL = 6
 BYTES_PER_SPLIT = 2**25
@@ -69,7 +67,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     captures = pages.selectExpr(
         "page_id", "url", "CAST(coalesce(html, '') AS binary) AS payload"
     ).withColumn("digest", F.unhex(F.sha2("payload", 256)))
-    repeated, found = materialize_measured(
+    repeated = materialize(
         captures.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")
         .agg(
@@ -77,15 +75,10 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
             F.count("*").alias("pages"),
         )
         .where("pages > 1")
-        .drop("pages"),
-        F.count("*").alias("payloads"),
+        .drop("pages")
     )
-    if not found["payloads"]:
-        return stack([captures, repeated.limit(0)])
-    suspects, unique = KeyFilter(repeated.select("digest")).split(captures)
-    matched = balanced_join(suspects, repeated, ["digest"], "left", few_on_right=True)
     original = F.expr("IF(page_id <=> original.page_id, NULL, original)")
-    return stack([unique, matched.withColumn("original", original)])
+    return sparse_left_join(captures, repeated, ["digest"]).withColumn("original", original)
 
 
 def write_archives(
