@@ -6,19 +6,30 @@ import logging
 import sys
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
 from cryoledger.jobs import JOBS
 from cryoledger.operators.validation import RejectedInputError
+from cryoledger.protocol import SiteProtocol
 from cryoledger.session import open_session
 
 
+def _read_protocol(path: str) -> SiteProtocol:
+    try:
+        return SiteProtocol.from_json(Path(path).read_text(encoding="utf-8"))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _job_options() -> dict[str, tuple[str, dict]]:
     """The flag for each parameter that a job may have. The release secret has none on purpose."""
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    file = {"type": _read_protocol, "metavar": "FILE"}
     return {
         "store_dir": ("--store", {"metavar": "DIR", "help": "folder of the snapshot store"}),
-        "today": ("--today", {**day, "default": date.today(), "help": "default: the current day"}),
+        "today": ("--today", {**day, "help": "default: the current day"}),
         "since": ("--since", {**day, "help": "first day of entry that counts as new"}),
+        "protocol": ("--protocol", {**file, "help": "default: protocol.json in the data folder"}),
         "strict": ("--strict", {"action": "store_true", "help": "stop on any rejected input"}),
         "paired": ("--paired", {"action": "store_true", "help": "match whole names only"}),
         "seed": ("--seed", {"type": int, "help": "another seed gives another sample"}),

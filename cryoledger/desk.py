@@ -35,31 +35,32 @@ class Desk:
     def aliquots(self, ids: Iterable | str, id_kind: str, paired: bool = False) -> DataFrame:
         """All aliquots of these patients, by patient and collection date."""
         patients = self._patients(ids, id_kind, paired)
-        listed = list_aliquots(patients, self._stored_for("aliquots", patients))
+        listed = list_aliquots(patients, self._rows_of(self._store.read("aliquots"), patients))
         return listed.orderBy("sort_rank").drop("request_id", "sort_rank")
 
     def aliquot_counts(self, ids: Iterable | str, id_kind: str, paired: bool = False) -> DataFrame:
         """The number of all and of available aliquots for each specimen of these patients."""
         patients = self._patients(ids, id_kind, paired)
-        counted = count_aliquots(patients, self._stored_for("aliquots", patients))
+        counted = count_aliquots(patients, self._rows_of(self._store.read("aliquots"), patients))
         return counted.drop("request_id").orderBy("pid", "collection_date", "specimen_id")
 
     def schedule(self, names: str, today: date | None = None) -> DataFrame:
         """The pasted clinic list in its own order, with consents and the blood given so far."""
         pasted = self._spark.range(1).toDF("schedule_id").withColumn("names_raw", F.lit(names))
         # Only the few patients on the list need their draws summed up.
-        listed = self._store.read("tracking").join(schedule_lines(pasted), NAME, "left_semi")
-        tracking = materialize(listed)
-        draws = self._stored_for("draws", tracking)
+        tracking, draws = self._store.read_together("tracking", "draws")
+        tracking = materialize(tracking.join(schedule_lines(pasted), NAME, "left_semi"))
+        draws = self._rows_of(draws, tracking)
         prepared = prepare_schedules(pasted, patient_cards(tracking, draws, today or date.today()))
         return prepared.orderBy("line_no").drop("schedule_id", "line_no")
 
-    def _stored_for(self, name: str, patients: DataFrame) -> DataFrame:
+    @staticmethod
+    def _rows_of(snapshot: DataFrame, patients: DataFrame) -> DataFrame:
         """A snapshot's rows for these patients. A short list becomes a filter on the scan."""
         pids = [row.pid for row in patients.select("pid").distinct().take(_MOST_LISTED_PIDS + 1)]
         if len(pids) > _MOST_LISTED_PIDS:
-            return of_patients(self._store.read(name), patients)
-        return self._store.read(name).where(F.col("pid").isin(pids))
+            return of_patients(snapshot, patients)
+        return snapshot.where(F.col("pid").isin(pids))
 
     def _patients(self, ids: Iterable | str, id_kind: str, paired: bool) -> DataFrame:
         if id_kind not in ID_KINDS:

@@ -42,6 +42,13 @@ class KeyFilter:
         return self.split(df)[0]
 
 
+def narrow_to(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``df`` with one of the stored ``keys``, and maybe others, without a shuffle."""
+    if estimated_bytes(keys) <= broadcast_limit(df.sparkSession):
+        return df.join(keys, keys.columns, "left_semi").select(*df.columns)
+    return KeyFilter(keys).narrow(df)
+
+
 def sparse_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join for a wide table of which few rows match; the others are never shuffled.
 

@@ -10,13 +10,16 @@ from cryoledger.functions.specimens import is_available
 from cryoledger.operators.sizing import spread_if_small
 from cryoledger.operators.validation import Checked
 from cryoledger.plans.curation import rules
-from cryoledger.plans.deliveries.loading import LOADERS
+from cryoledger.plans.deliveries.loading import loaders
+from cryoledger.protocol import SiteProtocol
 from cryoledger.sources import site_folders
 from cryoledger.sources.filesystem import Folder
 from cryoledger.sources.snapshots import Release, SnapshotStore
 from cryoledger.sources.tables import SCHEMAS, read_table
 from cryoledger.workspace import application_folder, run_together
 
+PROTOCOL_FILE = "protocol.json"
+
 _SNAPSHOT_SOURCES = {
     "id_key": "registry_patients",
     "tracking": "consent_log",
@@ -36,23 +39,37 @@ class Bank:
     folder and is tied to the current state of the source tables, so it is never out of date.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        store_dir: str | None = None,
+        protocol: SiteProtocol | None = None,
+    ):
         self.spark = spark
         self.data_dir = str(data_dir)
         self._store_dir = store_dir
+        self._protocol = protocol
+
+    @cached_property
+    def protocol(self) -> SiteProtocol:
+        """The caller's protocol, or else that in the data folder, or else the standard one."""
+        if self._protocol is None and self._data_folder.has(PROTOCOL_FILE):
+            return SiteProtocol.from_json(self._data_folder.read_text(PROTOCOL_FILE))
+        return self._protocol or SiteProtocol()
 
     def table(self, name: str, strict: bool = False) -> DataFrame:
         """A source table. One that the folder lacks is taken from the sites' deliveries, if any."""
         if not self._data_folder.has(f"{name}.parquet"):
             if name in site_folders.READERS and self._data_folder.has(site_folders.SITES):
                 return site_folders.READERS[name](self.spark, self.data_dir)
-            if name in LOADERS and any(map(self._data_folder.has, _DELIVERIES)):
+            if name in _SNAPSHOT_SOURCES.values() and any(map(self._data_folder.has, _DELIVERIES)):
                 return self.ingest(name, strict).to(StructType.fromDDL(SCHEMAS[name]))
         return read_table(self.spark, self.data_dir, name)
 
     def ingest(self, name: str, strict: bool = False) -> DataFrame:
         """Load and publish the delivered files that correspond to the source table ``name``."""
-        loader = LOADERS[name]
+        loader = loaders(self.protocol)[name]
         with self.store.release(strict) as release:
             return loader.write(release, self.table(loader.files))
 
@@ -62,7 +79,7 @@ class Bank:
 
     def consent_entries(self) -> DataFrame:
         """The tracking rows before record numbers are joined in and repeat some of them."""
-        return rules.clean_consent_log(self.table("consent_log")).accepted
+        return rules.clean_consent_log(self.table("consent_log"), self.protocol).accepted
 
     def draws(self) -> DataFrame:
         """The cleaned draws, still with their registry and time of entry."""
@@ -88,7 +105,7 @@ class Bank:
         """The stored snapshots. Any that the store does not have yet are built first."""
         if missing := [name for name in names if not self.store.has(name)]:
             self.rebuild(*missing)
-        return [self.store.read(name) for name in names]
+        return self.store.read_together(*names)
 
     def rebuild(self, *names: str, strict: bool = False) -> None:
         """Replace the named snapshots together, from the source tables.
@@ -113,7 +130,7 @@ class Bank:
         if name == "aliquots":
             release.write(name, rules.aliquot_table(spread_if_small(source), id_key))
         elif name == "tracking":
-            entries, rejected = rules.clean_consent_log(source)
+            entries, rejected = rules.clean_consent_log(source, self.protocol)
             release.write_checked(name, Checked(rules.tracking_table(entries, id_key), rejected))
         else:
             draws, rejected = rules.clean_draws(source)
@@ -126,5 +143,6 @@ class Bank:
     def _application_store_dir(self) -> str:
         sources = [f"{table}.parquet" for table in _SNAPSHOT_SOURCES.values()]
         stamps = [self._data_folder.stamp(name) for name in (*sources, *_DELIVERIES)]
-        state = hashlib.sha256(repr((self._data_folder.path, stamps)).encode()).hexdigest()
+        inputs = (self._data_folder.path, stamps, self.protocol)
+        state = hashlib.sha256(repr(inputs).encode()).hexdigest()
         return f"{application_folder(self.spark)}/store-{state[:16]}"

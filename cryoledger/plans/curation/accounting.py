@@ -8,7 +8,7 @@ from cryoledger.operators.projection import stack
 from cryoledger.operators.validation import first_unreadable
 from cryoledger.plans.bank import Bank
 from cryoledger.plans.curation import rules
-from cryoledger.protocol import CLINIC_SHEETS, CODE_BOOKS
+from cryoledger.protocol import CODE_BOOKS, SiteProtocol
 
 
 def account_for_rows(
@@ -16,6 +16,7 @@ def account_for_rows(
     consent_log: DataFrame,
     box_slots: DataFrame,
     blood_draws: DataFrame,
+    protocol: SiteProtocol = SiteProtocol(),
 ) -> DataFrame:
     """Count each table's rows by what a refresh does with them, and the rows that they become."""
     bad_code = first_unreadable({code: (F.col(code), whole_number(code)) for code in CODE_BOOKS})
@@ -29,7 +30,7 @@ def account_for_rows(
         _tally(
             "consent_log",
             consent_log,
-            F.when(~F.col("sheet").isin(*CLINIC_SHEETS), "not_read")
+            F.when(~F.col("sheet").isin(*protocol.clinic_sheets), "not_read")
             .when(no_pid, "no_pid")
             .when(F.isnotnull(bad_code), "bad_code"),
         ),
@@ -43,8 +44,9 @@ def account_for_rows(
         ),
     ]
     per_patient = stack(tallies).groupBy("source_table", "settled", "pid").count()
+    listed = rules.count_key_rows(rules.identity_key(registry_patients))
     return (
-        rules.with_key_rows(per_patient, rules.identity_key(registry_patients))
+        rules.with_key_rows(per_patient, listed)
         .selectExpr(
             "source_table",
             "count",
@@ -71,4 +73,4 @@ def source_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every source row: not read, dropped, rejected, kept or multiplied."""
     bank = Bank(spark, data_dir)
     tables = ("registry_patients", "consent_log", "box_slots", "blood_draws")
-    return account_for_rows(*map(bank.table, tables))
+    return account_for_rows(*map(bank.table, tables), bank.protocol)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cryoledger.plans.bank import Bank
-from cryoledger.protocol import DEFAULT_TODAY
 
 RECORD_COLUMNS = ("pid", "registry", "vid", "collection_date", "proc_type", "entered_at")
 _WATCHED_COLUMNS = ("pid", "collection_date", "proc_type")
@@ -53,8 +52,9 @@ def changes_since(blood_draws: DataFrame, since: date) -> DataFrame:
 
 
 def draws_snapshot_diff(
-    spark: SparkSession, data_dir: str, *, since: date | None = None, today: date = DEFAULT_TODAY
+    spark: SparkSession, data_dir: str, *, since: date | None = None, today: date | None = None
 ) -> DataFrame:
     """Show the draw records added or corrected since a day, by default the start of the year."""
+    today = today or date.today()
     blood_draws = Bank(spark, data_dir).table("blood_draws")
     return changes_since(blood_draws, since or date(today.year, 1, 1))

@@ -10,8 +10,9 @@ from cryoledger.operators.validation import Checked
 from cryoledger.plans.bank import Bank
 from cryoledger.plans.curation import rules
 from cryoledger.plans.deliveries import checklist, loading
-from cryoledger.plans.deliveries.layouts import EXPORTS
+from cryoledger.plans.deliveries.layouts import CSV_FILES, EXPORTS
 from cryoledger.plans.exports.conversion import write_typed_exports
+from cryoledger.protocol import SiteProtocol
 from cryoledger.sources.snapshots import Release, SnapshotStore
 from cryoledger.sources.workbooks import verdicts
 from cryoledger.workspace import materialize, new_folder, run_together
@@ -24,42 +25,62 @@ SNAPSHOTS = {
 
 
 def write_snapshots(
-    release: Release, csv_files: DataFrame, workbook_files: DataFrame, dictionary: DataFrame
+    release: Release,
+    csv_files: DataFrame,
+    workbook_files: DataFrame,
+    dictionary: DataFrame,
+    protocol: SiteProtocol,
 ) -> None:
-    """Write the eight snapshots, their quarantines and ``delivery_problems`` into ``release``."""
+    """Write the eight snapshots and the tables beside them, parsing every file just once."""
     spark = csv_files.sparkSession
-    id_key, consent_books, freezer_books, _, _ = run_together(
+    pieces, consent_books, freezer_books = run_together(
         spark,
-        partial(_write_id_key, release, csv_files),
-        lambda: materialize(loading.decode_consent_books(workbook_files)),
+        lambda: materialize(loading.parse_files(csv_files, CSV_FILES), "file_name"),
+        lambda: materialize(loading.decode_consent_books(workbook_files, protocol.clinic_sheets)),
         lambda: materialize(loading.decode_freezer_books(workbook_files)),
-        partial(_write_draws, release, csv_files),
-        partial(write_typed_exports, release, csv_files, dictionary),
     )
-    book_verdicts = verdicts(stack([consent_books, freezer_books]))
+
+    def write_identified() -> None:
+        id_key = _write_id_key(release, pieces)
+        run_together(
+            spark,
+            partial(_write_tracking, release, consent_books, id_key, protocol),
+            partial(_write_aliquots, release, freezer_books, id_key),
+        )
+
+    def write_delivery_problems() -> None:
+        headers = pieces.where("records_before = 0")
+        book_verdicts = verdicts(stack([consent_books, freezer_books]))
+        statuses = checklist.delivery_statuses(csv_files, workbook_files, headers, book_verdicts)
+        release.quarantine("delivery_problems", statuses.where("status <> 'ok'"))
+
     run_together(
         spark,
-        partial(_write_tracking, release, consent_books, id_key),
-        partial(_write_aliquots, release, freezer_books, id_key),
-        partial(_write_delivery_problems, release, csv_files, workbook_files, book_verdicts),
+        write_identified,
+        partial(_write_draws, release, pieces),
+        partial(write_typed_exports, release, pieces, dictionary),
+        lambda: release.write("id_key_extras", loading.identity_extras(pieces)),
+        write_delivery_problems,
     )
 
 
-def _write_id_key(release: Release, csv_files: DataFrame) -> DataFrame:
-    patients, rejected = loading.registry_patients(csv_files)
+def _write_id_key(release: Release, pieces: DataFrame) -> DataFrame:
+    patients, rejected = loading.registry_patients(pieces)
     return release.write_checked("id_key", Checked(rules.identity_key(patients), rejected))
 
 
-def _write_draws(release: Release, csv_files: DataFrame) -> None:
-    records, unreadable = loading.blood_draws(csv_files)
+def _write_draws(release: Release, pieces: DataFrame) -> None:
+    records, unreadable = loading.blood_draws(pieces)
     draws, misdated = rules.clean_draws(records)
     rejected = stack([unreadable, misdated])
     release.write_checked("draws", Checked(draws.select(*rules.DRAW_COLUMNS), rejected))
 
 
-def _write_tracking(release: Release, consent_books: DataFrame, id_key: DataFrame) -> None:
+def _write_tracking(
+    release: Release, consent_books: DataFrame, id_key: DataFrame, protocol: SiteProtocol
+) -> None:
     rows, unreadable = loading.consent_log(consent_books)
-    entries, miscoded = rules.clean_consent_log(rows)
+    entries, miscoded = rules.clean_consent_log(rows, protocol)
     rejected = stack([unreadable, miscoded])
     release.write_checked("tracking", Checked(rules.tracking_table(entries, id_key), rejected))
 
@@ -69,19 +90,11 @@ def _write_aliquots(release: Release, freezer_books: DataFrame, id_key: DataFram
     release.write_checked("aliquots", Checked(rules.aliquot_table(slots, id_key), rejected))
 
 
-def _write_delivery_problems(
-    release: Release, csv_files: DataFrame, workbook_files: DataFrame, book_verdicts: DataFrame
-) -> None:
-    statuses = checklist.delivery_statuses(csv_files, workbook_files, book_verdicts)
-    release.quarantine("delivery_problems", statuses.where("status <> 'ok'"))
-
-
 def snapshot_sizes(store: SnapshotStore) -> DataFrame:
     """The number of rows and of distinct patients in each published snapshot."""
     # One weightless row per name keeps an empty snapshot in the result.
     parts = [store.spark.range(1).select(F.explode(F.lit(list(SNAPSHOTS))).alias("snapshot_name"))]
-    for name, pid in SNAPSHOTS.items():
-        snapshot = store.read(name)
+    for (name, pid), snapshot in zip(SNAPSHOTS.items(), store.read_together(*SNAPSHOTS)):
         patient = f"string({pid if pid in snapshot.columns else 'NULL'}) AS patient"
         parts.append(snapshot.selectExpr(f"'{name}' AS snapshot_name", patient, "1 AS weight"))
     row_count = F.count("weight").alias("row_count")
@@ -90,18 +103,23 @@ def snapshot_sizes(store: SnapshotStore) -> DataFrame:
 
 
 def refresh_all(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    strict: bool = False,
+    protocol: SiteProtocol | None = None,
 ) -> DataFrame:
     """Rebuild all eight snapshots from the delivered files, and return their sizes.
 
     Readers switch to all the new snapshots at once, so a run that was stopped can simply be
     started again. Missing, unreadable and incomplete files are listed in ``delivery_problems``
     and unusable rows in ``<snapshot>_rejects``; with ``strict``, any of these stops the run and
-    the previous snapshots stay.
+    the previous snapshots stay. Further columns of the identity files go to ``id_key_extras``.
     """
-    bank = Bank(spark, data_dir)
+    bank = Bank(spark, data_dir, protocol=protocol)
     store = SnapshotStore(spark, store_dir or new_folder(spark, "refresh"))
     with store.release(strict) as release:
         tables = ("csv_files", "workbook_files", "export_dictionary")
-        write_snapshots(release, *map(bank.table, tables))
+        write_snapshots(release, *map(bank.table, tables), bank.protocol)
     return snapshot_sizes(store)

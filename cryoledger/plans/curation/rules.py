@@ -15,7 +15,7 @@ from cryoledger.functions.specimens import standard_type
 from cryoledger.operators.joins import balanced_join
 from cryoledger.operators.projection import with_costly_column
 from cryoledger.operators.validation import Checked, first_unreadable
-from cryoledger.protocol import CLINIC_SHEETS, CODE_BOOKS, DRAW_VOLUMES_ML, REGISTRIES
+from cryoledger.protocol import DRAW_VOLUMES_ML, REGISTRIES, SiteProtocol
 
 ID_KEY_COLUMNS = ("pid", "mrn", "first_name", "last_name", "birth_date", "sex", "db")
 TRACKING_COLUMNS = (
@@ -64,15 +64,12 @@ def identity_key(registry_patients: DataFrame) -> DataFrame:
     return known.withColumn("db", look_up("registry", REGISTRIES)).select(*ID_KEY_COLUMNS)
 
 
-def clean_consent_log(
-    consent_log: DataFrame,
-    sheets: Sequence[str] = CLINIC_SHEETS,
-    code_books: Mapping[str, Mapping[int, str]] = CODE_BOOKS,
-) -> Checked:
+def clean_consent_log(consent_log: DataFrame, protocol: SiteProtocol = SiteProtocol()) -> Checked:
     """Decode the clinics' entries that name a patient, adding ``clinic``.
 
     An entry is rejected if one of its codes is not a whole number.
     """
+    sheets, code_books = protocol.clinic_sheets, protocol.code_books
     entries = consent_log.where(F.col("sheet").isin(*sheets)).where("pid IS NOT NULL")
     numbers = F.struct(*(whole_number(column).alias(column) for column in code_books))
     codes = {column: (F.col(column), F.col(f"numbers.{column}")) for column in code_books}
@@ -110,9 +107,13 @@ def aliquot_table(box_slots: DataFrame, id_key: DataFrame) -> DataFrame:
     return _with_identity(filled, id_key, ["mrn", "first_name", "last_name"], ALIQUOT_COLUMNS)
 
 
-def with_key_rows(rows: DataFrame, id_key: DataFrame) -> DataFrame:
-    """Add ``key_rows``, how often the identity key lists the pid. Pass a few rows per pid."""
-    listed = id_key.where("pid IS NOT NULL").groupBy("pid").agg(F.count("*").alias("key_rows"))
+def count_key_rows(id_key: DataFrame) -> DataFrame:
+    """Each pid with ``key_rows``, how often the identity key lists it."""
+    return id_key.where("pid IS NOT NULL").groupBy("pid").agg(F.count("*").alias("key_rows"))
+
+
+def with_key_rows(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add ``key_rows`` from the result of `count_key_rows`. Pass a few rows per pid."""
     return rows.join(listed, "pid", "left").fillna(0, "key_rows")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cryoledger.plans.bank import Bank
+from cryoledger.protocol import SiteProtocol
 
 
 def _rebuilt(bank: Bank, name: str, strict: bool = False) -> DataFrame:
@@ -19,13 +20,18 @@ def build_id_key(spark: SparkSession, data_dir: str, store_dir: str | None = Non
 
 
 def build_tracking(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    strict: bool = False,
+    protocol: SiteProtocol | None = None,
 ) -> DataFrame:
     """Consolidate the clinics' consent sheets into the decoded tracking snapshot.
 
     Entries with an unreadable code go to ``tracking_rejects``, or stop the job if ``strict``.
     """
-    return _rebuilt(Bank(spark, data_dir, store_dir), "tracking", strict)
+    return _rebuilt(Bank(spark, data_dir, store_dir, protocol), "tracking", strict)
 
 
 def build_aliquots(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

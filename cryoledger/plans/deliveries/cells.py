@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cryoledger.functions.codes import literal
+from cryoledger.operators.joins import balanced_join
 from cryoledger.operators.sizing import spread_if_small
 from cryoledger.plans.bank import Bank
 from cryoledger.plans.deliveries.layouts import METS_FILES, files_named
 from cryoledger.sources.csv_files import read_headers, read_records
 from cryoledger.sources.records import field_under
 from cryoledger.sources.workbooks import decode_workbooks, rejected_workbooks, sheet_cells
-from cryoledger.workspace import materialize
+from cryoledger.workspace import materialize, materialize_measured
 
-# As many columns as a spreadsheet can have. More than that means that files lack a header line.
-MAX_STACKED_COLUMNS = 16_384
+# Records meet the stacked headers in blocks of about this many.
+HEADERS_PER_BLOCK = 1_000
 
 
 def csv_cells(files: DataFrame) -> DataFrame:
@@ -29,12 +29,15 @@ def stacked_cells(files: DataFrame) -> DataFrame:
     """One row per record and header of any of the files, null where the record has no value."""
     texts = files.select("file_id", "file_text")
     found = read_headers(texts).select(F.explode_outer("headers")).dropna().distinct()
-    headers = sorted(header for (header,) in found.limit(MAX_STACKED_COLUMNS + 1).collect())
-    if len(headers) > MAX_STACKED_COLUMNS:
-        raise ValueError(f"The files have more than {MAX_STACKED_COLUMNS} different headers.")
+    headers, counted = materialize_measured(found.toDF("header"), F.count("*").alias("headers"))
+    count = counted["headers"] // HEADERS_PER_BLOCK + 1
+    blocks = headers.groupBy(F.expr(f"pmod(hash(header), {count}) AS block")).agg(
+        F.collect_list("header").alias("stacked")
+    )
+    records = read_records(texts).selectExpr("*", f"explode(sequence(0, {count - 1})) AS block")
     return (
-        read_records(texts)
-        .withColumn("header", F.explode(literal(headers, "array<string>")))
+        balanced_join(records, blocks, ["block"], few_on_right=True)
+        .withColumn("header", F.explode("stacked"))
         .select("file_id", "record_no", "header", field_under(F.col("header")).alias("cell"))
     )
 

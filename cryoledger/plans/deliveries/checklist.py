@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cryoledger.operators.projection import stack
 from cryoledger.plans.bank import Bank
 from cryoledger.plans.deliveries import layouts, loading
+from cryoledger.protocol import SiteProtocol
 from cryoledger.sources.csv_files import read_headers
 from cryoledger.sources.workbooks import verdicts
 
@@ -13,17 +14,18 @@ _EXPECTED_FILES = [*layouts.CSV_FILES, layouts.CONSENT_BOOK, layouts.FREEZER_BOO
 
 
 def delivery_statuses(
-    csv_files: DataFrame, workbook_files: DataFrame, book_verdicts: DataFrame
+    csv_files: DataFrame, workbook_files: DataFrame, headers: DataFrame, book_verdicts: DataFrame
 ) -> DataFrame:
     """One row per site and expected file: ``missing``, ``unreadable``, ``incomplete`` or ``ok``.
 
-    For an incomplete file, ``lacking`` lists the absent headers or sheets.
+    ``headers`` has those of each expected CSV file. For an incomplete file, ``lacking`` lists the
+    absent headers or sheets.
     """
     name = F.col("file_name")
     required_headers = F.when(
         name.isin(*layouts.ID_KEY_FILES), F.lit(list(layouts.REQUIRED_ID_KEY_HEADERS))
     ).when(name.isin(*layouts.DRAW_FILES), F.lit(list(layouts.REQUIRED_DRAW_HEADERS)))
-    texts = read_headers(layouts.files_named(csv_files, layouts.CSV_FILES)).select(
+    texts = headers.select(
         "site_id",
         "file_name",
         F.isnotnull("headers").alias("readable"),
@@ -52,12 +54,15 @@ def delivery_statuses(
     )
 
 
-def check_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_deliveries(
+    spark: SparkSession, data_dir: str, *, protocol: SiteProtocol | None = None
+) -> DataFrame:
     """Before a refresh, tell for each site which files, headers or sheets are missing."""
-    bank = Bank(spark, data_dir)
-    books = bank.table("workbook_files")
+    bank = Bank(spark, data_dir, protocol=protocol)
+    texts, books = bank.table("csv_files"), bank.table("workbook_files")
+    headers = read_headers(texts.where(F.col("file_name").isin(*layouts.CSV_FILES)))
     decoded = [
-        loading.decode_consent_books(books),
+        loading.decode_consent_books(books, bank.protocol.clinic_sheets),
         loading.decode_freezer_books(books, verdicts_only=True),
     ]
-    return delivery_statuses(bank.table("csv_files"), books, verdicts(stack(decoded)))
+    return delivery_statuses(texts, books, headers, verdicts(stack(decoded)))

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cryoledger.plans.bank import Bank
-from cryoledger.plans.deliveries import layouts
+from cryoledger.plans.deliveries import layouts, loading
+from cryoledger.protocol import SiteProtocol
 from cryoledger.sources.records import Field
 
 
@@ -24,6 +25,18 @@ def ingest_id_key_files(
     return stored.select("site_id", "registry", *_names(layouts.ID_KEY_LAYOUT))
 
 
+def identity_extra_columns(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Publish what the identity files hold besides ids and names, as delivered, a row per cell.
+
+    The table is ``id_key_extras``. A full refresh replaces it too.
+    """
+    bank = Bank(spark, data_dir, store_dir)
+    pieces = loading.parse_files(bank.table("csv_files"), layouts.ID_KEY_FILES)
+    return bank.store.publish("id_key_extras", loading.identity_extras(pieces))
+
+
 def ingest_draw_files(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
@@ -36,14 +49,19 @@ def ingest_draw_files(
 
 
 def ingest_tracking_workbooks(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    strict: bool = False,
+    protocol: SiteProtocol | None = None,
 ) -> DataFrame:
     """Load the clinic sheets of the sites' consent workbooks into ``site_consents``.
 
     Workbooks that are unreadable or lack a clinic go to ``site_consents_rejected_files``, and
     rows with an unreadable PID or visit to ``site_consents_rejects``.
     """
-    stored = Bank(spark, data_dir, store_dir).ingest("consent_log", strict)
+    stored = Bank(spark, data_dir, store_dir, protocol).ingest("consent_log", strict)
     return stored.select("site_id", "sheet", "row_no", *_names(layouts.CONSENT_LAYOUT))
 
 

@@ -5,41 +5,56 @@ Every loaded and every rejected row tells which site, file and record it came fr
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cryoledger.operators.validation import Checked
 from cryoledger.plans.deliveries import layouts
-from cryoledger.protocol import CLINIC_SHEETS
-from cryoledger.sources.csv_files import read_records
+from cryoledger.protocol import SiteProtocol
+from cryoledger.sources.csv_files import list_records, read_pieces
 from cryoledger.sources.records import conform, fields_outside
 from cryoledger.sources.snapshots import Release
 from cryoledger.sources.workbooks import decode_workbooks, rejected_workbooks, sheet_records
 from cryoledger.workspace import materialize, run_together
 
 
-def _registry_records(csv_files: DataFrame, names: Sequence[str]) -> DataFrame:
-    files = layouts.files_named(csv_files, names)
-    return read_records(files.withColumn("registry", layouts.file_letter()))
+def parse_files(csv_files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The parsed pieces of the CSV files with these names."""
+    return read_pieces(layouts.files_named(csv_files, names))
 
 
-def registry_patients(csv_files: DataFrame) -> Checked:
-    """The identity files. Columns beyond the usual ones are kept in ``further_columns``."""
-    records = _registry_records(csv_files, layouts.ID_KEY_FILES)
-    further = fields_outside(layouts.ID_KEY_LAYOUT)
+def _registry_records(pieces: DataFrame, names: Sequence[str]) -> DataFrame:
+    own = pieces.where(F.col("file_name").isin(*names))
+    return list_records(own.withColumn("registry", layouts.file_letter()))
+
+
+def registry_patients(pieces: DataFrame) -> Checked:
+    """The parsed identity files. Columns beyond the usual ones are kept in ``further_columns``."""
+    records = _registry_records(pieces, layouts.ID_KEY_FILES)
+    further = fields_outside([field.header for field in layouts.ID_KEY_LAYOUT])
     return conform(records.withColumn("further_columns", further), layouts.ID_KEY_LAYOUT)
 
 
-def blood_draws(csv_files: DataFrame) -> Checked:
-    """The draw files, with collection dates and types still as typed."""
-    return conform(_registry_records(csv_files, layouts.DRAW_FILES), layouts.DRAW_LAYOUT)
+def identity_extras(pieces: DataFrame) -> DataFrame:
+    """A row per accepted identity record and header of its file, other than the required ones."""
+    records = _registry_records(pieces, layouts.ID_KEY_FILES)
+    extras = records.withColumn("extras", fields_outside(layouts.REQUIRED_ID_KEY_HEADERS))
+    return conform(extras, layouts.ID_KEY_LAYOUT).accepted.selectExpr(
+        "site_id", "registry", "pid", "file_id", "record_no", "explode(extras) AS (header, cell)"
+    )
+
+
+def blood_draws(pieces: DataFrame) -> Checked:
+    """The parsed draw files, with collection dates and types still as typed."""
+    return conform(_registry_records(pieces, layouts.DRAW_FILES), layouts.DRAW_LAYOUT)
 
 
-def decode_consent_books(workbook_files: DataFrame) -> DataFrame:
-    """Unpack the clinic sheets of the consent workbooks."""
+def decode_consent_books(workbook_files: DataFrame, sheets: Sequence[str] | None) -> DataFrame:
+    """Unpack the given sheets of the consent workbooks, or all of them."""
     books = workbook_files.where(F.col("file_name") == layouts.CONSENT_BOOK)
-    return decode_workbooks(books, CLINIC_SHEETS)
+    return decode_workbooks(books, sheets)
 
 
 def decode_freezer_books(workbook_files: DataFrame, verdicts_only: bool = False) -> DataFrame:
@@ -67,26 +82,27 @@ class Loader:
 
     name: str
     files: str
+    decode: Callable[[DataFrame], DataFrame]
     read: Callable[[DataFrame], Checked]
-    decode: Callable[[DataFrame], DataFrame] | None = None
 
     def write(self, release: Release, files: DataFrame) -> DataFrame:
-        """Write the table and its quarantines, and return the table as stored."""
-        if self.decode is None:
-            return release.write_checked(self.name, self.read(files))
-        books = materialize(self.decode(files))
-        stored, _ = run_together(
-            files.sparkSession,
-            lambda: release.write_checked(self.name, self.read(books)),
-            lambda: release.quarantine(f"{self.name}_rejected_files", rejected_workbooks(books)),
-        )
-        return stored
-
-
-# The loader that can stand in for each source table.
-LOADERS = {
-    "registry_patients": Loader("site_patients", "csv_files", registry_patients),
-    "blood_draws": Loader("site_draws", "csv_files", blood_draws),
-    "consent_log": Loader("site_consents", "workbook_files", consent_log, decode_consent_books),
-    "box_slots": Loader("site_slots", "workbook_files", box_slots, decode_freezer_books),
-}
+        """Decode the files once, write the table and its quarantines, and return it as stored."""
+        decoded = materialize(self.decode(files))
+        steps = [partial(release.write_checked, self.name, self.read(decoded))]
+        if self.files == "workbook_files":
+            rejected = rejected_workbooks(decoded)
+            steps.append(partial(release.quarantine, f"{self.name}_rejected_files", rejected))
+        return run_together(files.sparkSession, *steps)[0]
+
+
+def loaders(protocol: SiteProtocol) -> dict[str, Loader]:
+    """The loader that can stand in for each source table."""
+    identities = partial(parse_files, names=layouts.ID_KEY_FILES)
+    draws = partial(parse_files, names=layouts.DRAW_FILES)
+    clinics = partial(decode_consent_books, sheets=protocol.clinic_sheets)
+    return {
+        "registry_patients": Loader("site_patients", "csv_files", identities, registry_patients),
+        "blood_draws": Loader("site_draws", "csv_files", draws, blood_draws),
+        "consent_log": Loader("site_consents", "workbook_files", clinics, consent_log),
+        "box_slots": Loader("site_slots", "workbook_files", decode_freezer_books, box_slots),
+    }

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cryoledger.plans.bank import Bank
 from cryoledger.plans.reports.accruals import accruals
-from cryoledger.protocol import DEFAULT_TODAY
 
 
 def retention_by_quarter(consent_entries: DataFrame, draws: DataFrame, today: date) -> DataFrame:
@@ -39,8 +38,9 @@ def retention_by_quarter(consent_entries: DataFrame, draws: DataFrame, today: da
 
 
 def donor_retention(
-    spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY
+    spark: SparkSession, data_dir: str, *, today: date | None = None
 ) -> DataFrame:
     """Follow each enrolment quarter's patients: how many give blood in each later quarter."""
+    today = today or date.today()
     bank = Bank(spark, data_dir)
     return retention_by_quarter(bank.consent_entries(), bank.draws(), today)

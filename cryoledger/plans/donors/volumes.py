@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cryoledger.plans.bank import Bank
-from cryoledger.protocol import DEFAULT_TODAY, DONATION_WINDOW_DAYS, PROCESSING_TYPES
+from cryoledger.protocol import DONATION_WINDOW_DAYS, PROCESSING_TYPES
 
 
 def summarize_draws(draws: DataFrame, today: date) -> DataFrame:
@@ -61,9 +61,10 @@ def rolling_volumes(draws: DataFrame) -> DataFrame:
 
 
 def patient_draw_summary(
-    spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY
+    spark: SparkSession, data_dir: str, *, today: date | None = None
 ) -> DataFrame:
     """Cross-tabulate every patient's draws by type, with last draw and eight-week volume."""
+    today = today or date.today()
     return summarize_draws(Bank(spark, data_dir).draws(), today)
 
 

@@ -14,11 +14,12 @@ from cryoledger.functions.codes import literal
 from cryoledger.functions.parsing import PARSERS
 from cryoledger.operators.projection import stack, with_costly_column
 from cryoledger.plans.bank import Bank
-from cryoledger.plans.deliveries.layouts import EXPORT_FILES, file_letter, files_named
+from cryoledger.plans.deliveries.layouts import EXPORT_FILES, file_letter
+from cryoledger.plans.deliveries.loading import parse_files
 from cryoledger.plans.exports.dictionary import ExportTypes, load_types
-from cryoledger.sources.csv_files import read_pieces, split_records
+from cryoledger.sources.csv_files import list_records
 from cryoledger.sources.snapshots import Release
-from cryoledger.workspace import run_together
+from cryoledger.workspace import materialize, run_together
 
 # In the long form, the column that holds a value of each type.
 VALUE_COLUMNS = {
@@ -33,14 +34,12 @@ VALUE_COLUMNS = {
 _PROVENANCE = {"file_id": "_file_id", "record_no": "_record_no", "headers": "_headers"}
 
 
-def export_files(csv_files: DataFrame, types: ExportTypes) -> DataFrame:
-    """The export files, with the declared ``types`` of their headers and any ``header_faults``."""
+def export_files(pieces: DataFrame, types: ExportTypes) -> DataFrame:
+    """The parsed export files, with their headers' declared ``types`` and ``header_faults``."""
     schemas = literal(types, "map<string, map<string, string>>")
-    files = files_named(csv_files, EXPORT_FILES).select(
-        "site_id", "file_id", file_letter().alias("export_name"), "file_text"
-    )
     return (
-        read_pieces(files)
+        pieces.where(F.col("file_name").isin(*EXPORT_FILES))
+        .withColumn("export_name", file_letter())
         .withColumn("declared", F.try_element_at(schemas, "export_name"))
         .selectExpr(
             "* EXCEPT (declared)",
@@ -67,7 +66,7 @@ def _convert(field_type: Column, text: Column) -> Column:
 
 def _converted_records(files: DataFrame) -> DataFrame:
     """Records with their typed ``cells`` and the ``bad_positions`` that did not convert."""
-    records = split_records(files.drop("header_faults"))
+    records = list_records(files.drop("header_faults"))
     no_value = " AND ".join(f"cell.{name} IS NULL" for name in VALUE_COLUMNS.values())
     return with_costly_column(records, "cells", F.zip_with("types", "fields", _convert)).selectExpr(
         "*",
@@ -176,12 +175,13 @@ def long_form(table: DataFrame, export: str, field_types: dict[str, str | None])
     )
 
 
-def write_typed_exports(
-    release: Release, csv_files: DataFrame, dictionary: DataFrame
-) -> ExportTypes:
-    """Write ``export_p`` to ``export_s`` and ``export_rejects``; return the schemas used."""
+def write_typed_exports(release: Release, pieces: DataFrame, dictionary: DataFrame) -> ExportTypes:
+    """Write ``export_p`` to ``export_s`` and ``export_rejects``; return the schemas used.
+
+    ``pieces`` holds the parsed files, stored by name so that each export reads only its own.
+    """
     types = load_types(dictionary)
-    files = export_files(csv_files, types)
+    files = export_files(pieces, types)
     records = kept_records(files)
 
     def write(export: str) -> None:
@@ -189,7 +189,7 @@ def write_typed_exports(
         release.write(f"export_{export}", typed_table(own_records, types[export]))
 
     run_together(
-        csv_files.sparkSession,
+        pieces.sparkSession,
         lambda: release.quarantine("export_rejects", faults(files)),
         *(partial(write, export) for export in types),
     )
@@ -205,19 +205,19 @@ def build_typed_exports(
     faults go to ``export_rejects``, or stop the job if ``strict``.
     """
     bank = Bank(spark, data_dir, store_dir)
+    pieces = materialize(parse_files(bank.table("csv_files"), EXPORT_FILES), "file_name")
     with bank.store.release(strict) as release:
-        types = write_typed_exports(
-            release, bank.table("csv_files"), bank.table("export_dictionary")
-        )
+        types = write_typed_exports(release, pieces, bank.table("export_dictionary"))
     return stack(
-        long_form(bank.store.read(f"export_{export}"), export, field_types)
+        long_form(bank.store.read_version(f"export_{export}", release.version), export, field_types)
         for export, field_types in types.items()
     )
 
 
 def delivered_export_files(bank: Bank) -> DataFrame:
     """The bank's `export_files`, under its current dictionaries."""
-    return export_files(bank.table("csv_files"), load_types(bank.table("export_dictionary")))
+    pieces = parse_files(bank.table("csv_files"), EXPORT_FILES)
+    return export_files(pieces, load_types(bank.table("export_dictionary")))
 
 
 def export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,6 @@ FIELD_TYPES = {
     "category": "string",
 }
 
-# Every field becomes a column, so the dictionaries must be small enough to hold in memory.
-MAX_FIELDS = 10_000
-
 # Per export, the Spark type of each field in dictionary order; None for an unknown type name.
 ExportTypes = dict[str, dict[str, str | None]]
 
@@ -42,13 +39,10 @@ def declared_fields(dictionary: DataFrame) -> DataFrame:
 
 
 def load_types(dictionary: DataFrame) -> ExportTypes:
-    """Fetch the schemas of the four exports."""
+    """Fetch the schemas of the four exports: one entry per column, however many rows they have."""
     fields = declared_fields(dictionary.where(F.col("export_name").isin(*EXPORTS)))
-    declared = fields.orderBy("first_line").limit(MAX_FIELDS + 1).collect()
-    if len(declared) > MAX_FIELDS:
-        raise ValueError(f"The data dictionaries declare more than {MAX_FIELDS} fields.")
     types: ExportTypes = {export: {} for export in EXPORTS}
-    for field in declared:
+    for field in sorted(fields.collect(), key=lambda field: field.first_line):
         types[field.export_name][field.field_name] = field.field_type
     return types
 

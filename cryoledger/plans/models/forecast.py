@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cryoledger.plans.bank import Bank
 from cryoledger.plans.curation.rules import tracking_table
 from cryoledger.plans.reports.accruals import accruals
-from cryoledger.protocol import DEFAULT_TODAY
 
 
 def project_accruals(tracking: DataFrame, today: date, months: int = 6) -> DataFrame:
@@ -48,8 +47,9 @@ def project_accruals(tracking: DataFrame, today: date, months: int = 6) -> DataF
 
 
 def accrual_forecast(
-    spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY
+    spark: SparkSession, data_dir: str, *, today: date | None = None
 ) -> DataFrame:
     """Project each cancer type's enrolment over the next six months from its monthly trend."""
+    today = today or date.today()
     bank = Bank(spark, data_dir)
     return project_accruals(tracking_table(bank.consent_entries(), bank.id_key()), today)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cryoledger.operators.regression import RateModel
 from cryoledger.plans.bank import Bank
 from cryoledger.plans.consent.rates import CIRCUMSTANCES
-from cryoledger.protocol import DEFAULT_TODAY
 
 
 def score_approaches(consent_entries: DataFrame, today: date) -> DataFrame:
@@ -34,7 +33,8 @@ def score_approaches(consent_entries: DataFrame, today: date) -> DataFrame:
 
 
 def consent_propensity(
-    spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY
+    spark: SparkSession, data_dir: str, *, today: date | None = None
 ) -> DataFrame:
     """Learn the chance of consent from the clinic, oncologist, staff member and cancer type."""
+    today = today or date.today()
     return score_approaches(Bank(spark, data_dir).consent_entries(), today)

@@ -1,5 +1,6 @@
 """Which tubes get used up."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,21 +9,29 @@ from pyspark.sql import functions as F
 from cryoledger.functions.specimens import is_available, standard_type
 from cryoledger.operators.regression import RateModel
 from cryoledger.plans.bank import Bank
-from cryoledger.protocol import DEFAULT_TODAY
 from cryoledger.workspace import materialize
 
 # Tubes collected in March or September are kept out of the fit, to test it on.
 HELD_OUT_MONTHS = (3, 9)
 
-# Tubes of one kind and month tend to be shipped together, so they are not independent trials.
-# However many there are, they weigh as fewer than this many independent ones.
-_MOST_TRIALS_PER_CELL = 1_000
 
-# Ages count as at most this many years, so that a mistyped century cannot bend the trend.
-_OLDEST_YEARS = 30
+@dataclass(frozen=True)
+class UsageAssumptions:
+    """What the fit assumes about the tubes. Every tube is counted and scored whatever these are.
 
+    Tubes of one kind and month tend to be shipped together. With a ``correlation`` between their
+    fates, ``n`` of them weigh as ``n / (1 + (n - 1) * correlation)`` independent trials; 0 makes
+    each tube a trial. Ages beyond ``oldest_years`` count as that age, so that a mistyped century
+    cannot bend the trend; None takes every age as it is.
+    """
+
+    correlation: float = 0.001
+    oldest_years: float | None = 30
 
-def score_usage(filled_slots: DataFrame, today: date) -> DataFrame:
+
+def score_usage(
+    filled_slots: DataFrame, today: date, assumptions: UsageAssumptions = UsageAssumptions()
+) -> DataFrame:
     """Per registry, type and collection month: tubes, used tubes and the predicted chance of use.
 
     The log odds are a sum of effects for the registry, the type and its spelling, plus a trend in
@@ -42,12 +51,12 @@ def score_usage(filled_slots: DataFrame, today: date) -> DataFrame:
     described = cells.withColumns(
         {
             "standard_type": standard_type("processing_type"),
-            "years": F.greatest(F.lit(0), F.least(age, F.lit(_OLDEST_YEARS))),
+            "years": F.greatest(F.lit(0), F.least(age, F.lit(assumptions.oldest_years))),
         }
     )
     learning = described.where("NOT held_out").selectExpr(
         "*",
-        f"aliquots / (1 + aliquots / {_MOST_TRIALS_PER_CELL}) AS trials",
+        f"aliquots / (1 + (aliquots - 1) * {assumptions.correlation}D) AS trials",
         "trials * (used_count / aliquots) AS successes",
     )
     model = RateModel(learning, ["disease_db", "processing_type", "standard_type", "years"])
@@ -55,7 +64,12 @@ def score_usage(filled_slots: DataFrame, today: date) -> DataFrame:
 
 
 def aliquot_use_model(
-    spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: date | None = None,
+    assumptions: UsageAssumptions = UsageAssumptions(),
 ) -> DataFrame:
     """Learn which kinds and ages of aliquot get used up, to plan collection and freezer space."""
-    return score_usage(Bank(spark, data_dir).filled_slots(), today)
+    today = today or date.today()
+    return score_usage(Bank(spark, data_dir).filled_slots(), today, assumptions)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cryoledger.operators.projection import stack
 from cryoledger.operators.series import cumulative_counts
 from cryoledger.plans.bank import Bank
-from cryoledger.protocol import DEFAULT_TODAY, RECENT_ACCRUAL_DAYS
+from cryoledger.protocol import RECENT_ACCRUAL_DAYS
 from cryoledger.workspace import run_together
 
 # The tracking column behind each breakdown of the enrolment.
@@ -56,13 +56,14 @@ def accruals_by_clinic(
 
 
 def accruals_recent(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, today: date = DEFAULT_TODAY
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, today: date | None = None
 ) -> DataFrame:
     """Give the cumulative enrolment of the last 200 days, by disease and by clinic.
 
     The two meeting tables, with a column per month, are published as
     ``recent_accruals_by_disease`` and ``recent_accruals_by_clinic``.
     """
+    today = today or date.today()
     bank = Bank(spark, data_dir, store_dir)
     tracking = bank.snapshot("tracking")
     with bank.store.release() as release:

@@ -10,7 +10,7 @@ from cryoledger.operators.projection import stack
 from cryoledger.plans.bank import Bank
 from cryoledger.plans.reports.accruals import BREAKDOWNS, cumulative_accruals
 from cryoledger.plans.reports.samples import curves, samples
-from cryoledger.protocol import DISEASES
+from cryoledger.protocol import DISEASES, SiteProtocol
 from cryoledger.workspace import run_together
 
 SECTIONS = {name: number for number, name in enumerate([*BREAKDOWNS, *DISEASES], start=1)}
@@ -36,13 +36,18 @@ def report_sections(draws: DataFrame, tracking: DataFrame) -> DataFrame:
 
 
 def weekly_report(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    strict: bool = False,
+    protocol: SiteProtocol | None = None,
 ) -> DataFrame:
     """Refresh draws and tracking, then publish the six sections of the weekly meeting.
 
     The stored identity key is used as it is. ``weekly_report`` has one folder per section.
     """
-    bank = Bank(spark, data_dir, store_dir)
+    bank = Bank(spark, data_dir, store_dir, protocol)
     bank.rebuild("draws", "tracking", strict=strict)
     sections = report_sections(*bank.snapshots("draws", "tracking"))
     stored = bank.store.publish("weekly_report", sections, ["section_no", "section_name"])

@@ -9,7 +9,7 @@ from cryoledger.functions.text import lines, split_name
 from cryoledger.operators.joins import balanced_join
 from cryoledger.plans.bank import Bank
 from cryoledger.plans.donors.volumes import summarize_draws
-from cryoledger.protocol import DEFAULT_TODAY, NOT_TRACKED
+from cryoledger.protocol import NOT_TRACKED
 
 NAME = ["first_name", "last_name"]
 
@@ -53,12 +53,13 @@ def parse_schedule_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedule_prep(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, today: date = DEFAULT_TODAY
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, today: date | None = None
 ) -> DataFrame:
     """Give every scheduled name its ids, consents, last draw, recent volume and draw counts.
 
     Namesakes and patients who were asked more than once give several rows for one line.
     """
+    today = today or date.today()
     bank = Bank(spark, data_dir, store_dir)
     cards = patient_cards(*bank.snapshots("tracking", "draws"), today)
     return prepare_schedules(bank.table("schedules"), cards)

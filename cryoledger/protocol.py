@@ -1,10 +1,8 @@
 """The study protocol: labels, code books, processing types and look-back periods."""
 
-from datetime import date
-
-# The day that jobs treat as today unless the caller names one. The command line always passes
-# the current day.
-DEFAULT_TODAY = date(2024, 7, 1)
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 # The disease registries, by the letter that marks their exports.
 REGISTRIES = {"p": "Prostate", "r": "Renal", "b": "Bladder", "t": "Testicular"}
@@ -65,3 +63,31 @@ RECENT_ACCRUAL_DAYS = 200
 GONE_MARK = "Not Available"
 
 SLOTS_PER_BOX = 81
+
+
+@dataclass(frozen=True)
+class SiteProtocol:
+    """A bank's own clinic sheets, and the ``labels`` that replace standard code books whole."""
+
+    clinic_sheets: Sequence[str] = CLINIC_SHEETS
+    labels: Mapping[str, Mapping[int, str]] = field(default_factory=dict)
+
+    def __post_init__(self):
+        if unknown := self.labels.keys() - CODE_BOOKS.keys():
+            raise ValueError(f"The consent log has no coded columns {sorted(unknown)}.")
+        if isinstance(self.clinic_sheets, str) or not self.clinic_sheets:
+            raise ValueError("clinic_sheets must be a list of one or more sheet names.")
+
+    @property
+    def code_books(self) -> dict[str, Mapping[int, str]]:
+        return {**CODE_BOOKS, **self.labels}
+
+    @classmethod
+    def from_json(cls, text: str) -> "SiteProtocol":
+        """Read ``{"clinic_sheets": [...], "labels": {"medical_oncologist": {"1": "Ash"}}}``."""
+        given = json.loads(text)
+        labels = {
+            column: {int(code): label for code, label in book.items()}
+            for column, book in given.pop("labels", {}).items()
+        }
+        return cls(**given, labels=labels)

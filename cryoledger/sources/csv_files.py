@@ -25,6 +25,7 @@ _COMPRESSION = 8
 _QUOTED_PART = r'(?:"(?:[^"]++|"")*+")?+'
 _FIELD_IN_FILE = _QUOTED_PART + r"(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?:\A\uFEFF)?+({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)(?:\r?\n|\z)"
+_FIRST_RECORD = rf"\A\uFEFF?+(?:\r?\n)*+{_RECORD}"
 _FIELD_AND_COMMA = rf"({_QUOTED_PART}[^,]*+),"
 
 
@@ -45,55 +46,63 @@ def _null_if_missing(field: Column) -> Column:
     return F.when(too_long_to_be_missing | ~field.isin(*MISSING_VALUES), field)
 
 
+def _with_headers(files: DataFrame, first_record: Column) -> DataFrame:
+    named = files.withColumn("written", _split_fields(first_record)).selectExpr(
+        "*", "transform(written, (h, i) -> IF(h = '', 'Unnamed: ' || i, h)) AS named"
+    )
+    headers = F.expr("transform(named, (h, i) -> IF(array_position(named, h) = i + 1, h, NULL))")
+    return with_costly_column(named, "headers", headers).drop("written", "named")
+
+
 def read_headers(files: DataFrame) -> DataFrame:
-    """Replace ``file_text`` by the file's ``headers`` and the text of its other ``records``.
+    """Replace ``file_text`` by the file's ``headers``, without splitting the rest of it.
 
     An empty header is named ``Unnamed: <position>``. A header that repeats an earlier one is null,
     so that the positions stay right. ``headers`` itself is null for a file without any record.
     """
+    first_record = F.regexp_extract("file_text", _FIRST_RECORD, 1)
+    started = with_costly_column(files, "first", first_record).drop("file_text")
+    return _with_headers(started, F.expr("nullif(first, '')")).drop("first")
+
+
+def _cut_into_pieces(files: DataFrame) -> DataFrame:
     lines = F.array_remove(F.regexp_extract_all("file_text", F.lit(_RECORD)), "")
-    origin = [name for name in files.columns if name != "file_text"]
-    named = (
-        files.select(*origin, lines.alias("lines"))
-        .withColumn("written", _split_fields(F.get("lines", 0)))
-        .selectExpr("*", "transform(written, (h, i) -> IF(h = '', 'Unnamed: ' || i, h)) AS named")
-    )
-    headers = F.expr("transform(named, (h, i) -> IF(array_position(named, h) = i + 1, h, NULL))")
-    return with_costly_column(named, "headers", headers).selectExpr(
-        *origin, "headers", "slice(lines, 2, size(lines)) AS records"
+    split = files.withColumn("lines", lines).drop("file_text")
+    starts = f"sequence(0, greatest(size(lines) - 2, 0), {RECORDS_PER_PIECE})"
+    return _with_headers(split, F.get("lines", 0)).selectExpr(
+        "* EXCEPT (lines)",
+        f"""inline(transform({starts}, start -> struct(
+            slice(lines, start + 2, {RECORDS_PER_PIECE}) AS records, start AS records_before
+        )))""",
     )
 
 
 def read_pieces(files: DataFrame) -> DataFrame:
-    """Like `read_headers`, with ``records_before`` each row's records in their file.
+    """Parse each file into one or more rows of ``headers``, ``records_before`` and ``records``.
 
-    An ordinary file is one piece and stays where it is. A very large one is cut into many, which
-    are dealt out so that splitting and converting its fields is not left to one task.
+    A record is an array of fields. The pieces of an ordinary file stay where they are. Those of a
+    very large one are dealt out, so that splitting and converting its fields is not left to one
+    task. Store the result if it is needed more than once.
     """
     ordinary, large = set_aside_large(files, "file_text", LARGE_FILE_BYTES, _COMPRESSION)
-    whole = read_headers(ordinary).withColumn("records_before", F.lit(0))
-    if large is None:
-        return whole
-    pieces = read_headers(large).selectExpr(
-        "* EXCEPT (records)",
-        f"""inline(transform(sequence(0, size(records), {RECORDS_PER_PIECE}), start -> struct(
-            slice(records, start + 1, {RECORDS_PER_PIECE}) AS records, start AS records_before
-        )))""",
-    )
-    return whole.unionByName(pieces.repartition(shuffle_partitions(files.sparkSession)))
+    pieces = _cut_into_pieces(ordinary)
+    if large is not None:
+        dealt = _cut_into_pieces(large).repartition(shuffle_partitions(files.sparkSession))
+        pieces = pieces.unionByName(dealt)
+    fields = F.transform("records", lambda line: F.transform(_split_fields(line), _null_if_missing))
+    return pieces.withColumn("records", fields)
 
 
-def split_records(pieces: DataFrame) -> DataFrame:
+def list_records(pieces: DataFrame) -> DataFrame:
     """Turn the result of `read_pieces` into records, with ``record_no`` counting from 1."""
     kept = [name for name in pieces.columns if name not in ("records", "records_before")]
     # For an inner explode Spark would infer a filter that splits every file a second time.
-    numbered = pieces.selectExpr("*", "posexplode_outer(records) AS (position, record)")
-    fields = F.transform(_split_fields(F.col("record")), _null_if_missing)
-    return with_costly_column(numbered.where("record IS NOT NULL"), "fields", fields).selectExpr(
+    numbered = pieces.selectExpr("*", "posexplode_outer(records) AS (position, fields)")
+    return numbered.where("position IS NOT NULL").selectExpr(
         *kept, "records_before + position + 1L AS record_no", "fields"
     )
 
 
 def read_records(files: DataFrame) -> DataFrame:
     """One row per record after the header, with ``headers``, ``record_no`` and ``fields``."""
-    return split_records(read_pieces(files))
+    return list_records(read_pieces(files))

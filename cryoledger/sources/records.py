@@ -56,8 +56,7 @@ def conform(records: DataFrame, layout: Sequence[Field]) -> Checked:
     )
 
 
-def fields_outside(layout: Sequence[Field]) -> Column:
-    """A record's values under the headers that ``layout`` does not use, as a map."""
-    known = F.lit([field.header for field in layout])
-    others = F.array_except(F.array_compact("headers"), known)
+def fields_outside(headers: Sequence[str]) -> Column:
+    """A record's values under any but these headers, as a map."""
+    others = F.array_except(F.array_compact("headers"), F.lit(list(headers)))
     return F.map_from_arrays(others, F.transform(others, field_under))

@@ -53,6 +53,11 @@ class SnapshotStore:
         """The newest published version of a table."""
         return self.read_version(name, self._required_version(name))
 
+    def read_together(self, *names: str) -> list[DataFrame]:
+        """Several tables as they were at one moment, even if a release is published meanwhile."""
+        published = set(self.folder.names_in(_PUBLISHED))
+        return [self.read_version(name, self._required_version(name, published)) for name in names]
+
     def read_version(self, name: str, version: str) -> DataFrame:
         """Read with the stored schema, which also covers a partitioned table without rows."""
         stored = self.folder.read_text(f"{name}/{version}/{_SCHEMA_FILE}")
@@ -82,12 +87,14 @@ class SnapshotStore:
         with self.release() as release:
             release.quarantine(name, problems)
 
-    def _current_version(self, name: str) -> str | None:
-        newest_first = reversed(self.folder.names_in(name))
-        return next((v for v in newest_first if self.folder.has(f"{_PUBLISHED}/{v}")), None)
+    def _current_version(self, name: str, published: set[str] | None = None) -> str | None:
+        versions = self.folder.names_in(name)
+        if published is not None:
+            return max(published.intersection(versions), default=None)
+        return next((v for v in reversed(versions) if self.folder.has(f"{_PUBLISHED}/{v}")), None)
 
-    def _required_version(self, name: str) -> str:
-        version = self._current_version(name)
+    def _required_version(self, name: str, published: set[str] | None = None) -> str:
+        version = self._current_version(name, published)
         if version is None:
             raise FileNotFoundError(f"No table {name!r} is published in {self.folder.path}.")
         return version

@@ -31,6 +31,7 @@ _DECODED = pa.schema(
         "site_id": pa.int64(),
         "file_name": pa.string(),
         "error": pa.string(),
+        "sheets": _TEXTS,
         "missing_sheets": _TEXTS,
         "sheet": pa.string(),
         "headers": _TEXTS,
@@ -72,6 +73,7 @@ def _decode_large(contents: DataFrame, sheets: Sequence[str] | None) -> DataFram
         .groupBy(*_ORIGIN)
         .agg(
             F.max("error").alias("error"),
+            F.max("sheets").alias("sheets"),
             F.expr("IF(max(error) IS NULL, max(missing_sheets), NULL) AS missing_sheets"),
         )
     )
@@ -87,7 +89,7 @@ def _decode_shares(shares: DataFrame, sheets: Sequence[str] | None) -> DataFrame
     def blocks(origin: dict, file: dict) -> Iterator[dict]:
         book = xlsx.Workbook(file["file_bytes"])
         missing = [sheet for sheet in sheets or () if sheet not in book.sheets]
-        yield {**origin, "missing_sheets": missing}
+        yield {**origin, "sheets": list(book.sheets), "missing_sheets": missing}
         for sheet in list(book.sheets)[file["share"] :: file["shares"]]:
             rows, headers = book.rows(sheet), []
             while block := list(islice(rows, _ROWS_PER_BLOCK)):
@@ -119,6 +121,11 @@ def verdicts(decoded: DataFrame) -> DataFrame:
     return decoded.where("sheet IS NULL").select(*_ORIGIN, "error", "missing_sheets")
 
 
+def sheet_names(decoded: DataFrame) -> DataFrame:
+    """One row per readable file, with the names of all its ``sheets``, even empty ones."""
+    return decoded.where("sheet IS NULL AND error IS NULL").select(*_ORIGIN, "sheets")
+
+
 def rejected_workbooks(decoded: DataFrame) -> DataFrame:
     """The files that gave no rows, with the ``reason`` ``unreadable`` or ``missing_sheet``."""
     return (

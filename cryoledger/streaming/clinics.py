@@ -5,44 +5,59 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cryoledger.operators.prefilter import narrow_to
 from cryoledger.operators.projection import stack
+from cryoledger.operators.skipping import key_bucket, pages_with, write_sorted
 from cryoledger.plans.bank import Bank
-from cryoledger.plans.curation.rules import clean_consent_log, with_key_rows
+from cryoledger.plans.curation.rules import clean_consent_log, count_key_rows, with_key_rows
 from cryoledger.plans.reports.accruals import accruals
 from cryoledger.plans.schedules.prep import NAME, patient_cards, prepare_schedules, schedule_lines
-from cryoledger.protocol import DEFAULT_TODAY
+from cryoledger.protocol import SiteProtocol
 from cryoledger.sources.tables import stream_table
 from cryoledger.streaming.folding import start_fold
 from cryoledger.streaming.runner import RunningStream, output_folder, start
 from cryoledger.streaming.tables import AppendTable
-from cryoledger.workspace import materialize
+from cryoledger.workspace import materialize, new_folder
 
 _MONTHLY = ["clinic", "cancer_type", "month_end"]
+_ACCRUALS_SCHEMA = "clinic string, cancer_type string, month_end date, accruals bigint"
 _HEAD_COUNTS_SCHEMA = """
     schedule_id bigint, line_count bigint, not_found bigint, ambiguous bigint, cleared bigint,
     recently_drawn bigint"""
 
 
 def start_accruals(
-    consent_log: DataFrame, id_key: DataFrame, output_dir: str, every: str | None = None
+    consent_log: DataFrame,
+    id_key: DataFrame,
+    output_dir: str,
+    every: str | None = None,
+    protocol: SiteProtocol = SiteProtocol(),
 ) -> RunningStream:
     """Keep the accruals of each clinic, cancer type and month.
 
     As in the tracking snapshot, an entry counts once per identity row of its patient. Entries are
-    counted per patient first and then multiplied, so the join never fans out.
+    counted per patient first and then multiplied, so the join never fans out. The identity rows are
+    counted once, when the stream starts.
     """
+    spark, listed_path = id_key.sparkSession, new_folder(id_key.sparkSession, "key-rows")
+    counted = count_key_rows(id_key).withColumn("bucket", key_bucket("pid"))
+    write_sorted(counted, "bucket", listed_path)
+    listed = spark.read.schema(counted.schema).parquet(listed_path)
     total = F.expr("sum(accruals) AS accruals")
 
     def summarize(entries: DataFrame) -> DataFrame:
-        per_patient = with_key_rows(entries.groupBy("pid", *_MONTHLY).count(), id_key)
+        arrived = materialize(entries.groupBy("pid", *_MONTHLY).count())
+        pages = pages_with(listed, "bucket", arrived.withColumn("bucket", key_bucket("pid")))
+        per_patient = with_key_rows(arrived, narrow_to(pages, arrived.select("pid")))
         weighted = per_patient.selectExpr(*_MONTHLY, "count * greatest(key_rows, 1) AS accruals")
         return weighted.groupBy(_MONTHLY).agg(total)
 
     def merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return stored.unionByName(arrived).groupBy(_MONTHLY).agg(total)
 
-    enrolments = accruals(clean_consent_log(consent_log).accepted).select("pid", *_MONTHLY)
-    return start_fold(enrolments, output_dir, _MONTHLY, summarize, merge, every)
+    enrolments = accruals(clean_consent_log(consent_log, protocol).accepted)
+    monthly = enrolments.select("pid", *_MONTHLY)
+    return start_fold(monthly, output_dir, _MONTHLY, summarize, merge, every, _ACCRUALS_SCHEMA)
 
 
 def head_counts(schedules: DataFrame, prepared: DataFrame) -> DataFrame:
@@ -93,14 +108,15 @@ def start_schedule_prep(
 def stream_accruals(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep monthly enrolment by clinic and cancer type current as consent entries arrive."""
     arriving = stream_table(spark, data_dir, "consent_log")
-    id_key = Bank(spark, data_dir).id_key()
-    return start_accruals(arriving, id_key, output_folder(spark, store_dir, "accruals")).drain()
+    bank, output_dir = Bank(spark, data_dir), output_folder(spark, store_dir, "accruals")
+    return start_accruals(arriving, bank.id_key(), output_dir, protocol=bank.protocol).drain()
 
 
 def stream_schedule_prep(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, today: date = DEFAULT_TODAY
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, today: date | None = None
 ) -> DataFrame:
     """Prepare each clinic schedule as it arrives, and report its head counts."""
+    today = today or date.today()
     cards = patient_cards(*Bank(spark, data_dir, store_dir).snapshots("tracking", "draws"), today)
     arriving = stream_table(spark, data_dir, "schedules")
     output_dir = output_folder(spark, store_dir, "schedules")

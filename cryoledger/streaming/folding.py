@@ -16,16 +16,17 @@ def start_fold(
     summarize: Callable[[DataFrame], DataFrame],
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     every: str | None = None,
+    schema: str | None = None,
 ) -> RunningStream:
     """Keep a keyed table equal to ``summarize`` of all the rows that have arrived.
 
     ``summarize`` turns rows into one summary per key. ``merge`` takes the stored summaries of the
     keys that a batch touches and the batch's own, and gives the rows to store. Nothing is held in
-    executor memory between batches, and a batch is aggregated before it meets the table.
+    executor memory between batches, and a batch is aggregated before it meets the table. Pass the
+    summaries' ``schema`` if ``summarize`` runs actions and so cannot be applied to the stream.
     """
     spark = stream.sparkSession
-    schema = summarize(stream).schema
-    table = KeyedTable(spark, f"{output_dir}/table", schema, keys)
+    table = KeyedTable(spark, f"{output_dir}/table", schema or summarize(stream).schema, keys)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         arrived = summarize(batch)

@@ -9,6 +9,9 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from cryoledger.operators.projection import stack
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,18 +38,25 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into a Parquet table and read that back.
 
     This cuts the lineage, and later joins are planned from the table's true size rather than
-    from an estimate.
+    from an estimate. A filter on the column ``partition_by`` reads only its own rows.
     """
     spark = df.sparkSession
     path = new_folder(spark, "step")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_together(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize several tables in one job, in which they share their scans and shuffles."""
+    tagged = [table.withColumn("_table", F.lit(number)) for number, table in enumerate(tables)]
+    stored = materialize(stack(tagged), partition_by="_table")
+    return [stored.where(f"_table = {n}").select(table.columns) for n, table in enumerate(tables)]
+
+
 def materialize_measured(df: DataFrame, *metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``df`` and evaluate the named aggregates ``metrics`` in the same pass."""
     observation = Observation()

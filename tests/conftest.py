@@ -2,10 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from cryoledger.session import open_session
+from cryoledger.workspace import session_settings
 from tests.support.odd_bank import odd_tables
-from tests.support.tables import session_settings, write_bank
+from tests.support.tables import write_bank
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +16,7 @@ def spark(tmp_path_factory):
     session = open_session(
         "local[*]",
         {
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
@@ -50,3 +53,16 @@ def as_if_large(spark, monkeypatch):
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Every DataFrame that is written as Parquet during the test."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **kwargs):
+        frames.append(writer._df)
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return frames

@@ -9,7 +9,7 @@ from cryoledger.definitions import sql_definition
 from cryoledger.jobs import JOBS
 from cryoledger.plans.deliveries.cells import csv_cells, stacked_cells
 from cryoledger.sources.csv_files import MISSING_VALUES
-from tests.support.tables import assert_same_table, bag, frame, run_sql
+from tests.support.tables import assert_same_table, bag, frame, records, run_sql, write_bank
 
 FIELDS = st.text(alphabet='aé ,"\n\r\\', max_size=4) | st.sampled_from(MISSING_VALUES)
 FILES = st.tuples(
@@ -84,3 +84,26 @@ def test_cutting_large_files_into_pieces_changes_nothing(spark, odd_bank, monkey
     monkeypatch.setattr("cryoledger.sources.csv_files.LARGE_FILE_BYTES", 150)
     monkeypatch.setattr("cryoledger.sources.csv_files.RECORDS_PER_PIECE", 3)
     assert_same_table(JOBS[name](spark, odd_bank), run_sql(odd_bank, sql_definition(name)))
+
+
+def test_stacking_takes_any_number_of_headers(spark):
+    texts = [f"PID,H{n}\n" for n in range(20_000)]
+    stacked = stacked_cells(files(spark, texts[0] + "1,x\n", *texts[1:-1], texts[-1] + "2,y\n"))
+    rows = stacked.collect()
+    assert len({row[:3] for row in rows}) == len(rows) == 2 * 20_001
+    assert sorted(row[2:] for row in rows if row.cell) == [
+        ("H0", "x"),
+        ("H19999", "y"),
+        ("PID", "1"),
+        ("PID", "2"),
+    ]
+
+
+def test_a_dictionary_may_declare_any_number_of_fields(spark, tmp_path):
+    fields = ((n, "p", f"F{n}", "int") for n in range(12_000))
+    data_dir = write_bank(
+        tmp_path,
+        export_dictionary=records("line_no export_name field_name dtype", *fields),
+        csv_files=records("file_id file_name file_text", (1, "export_p.csv", "F11999\nx")),
+    )
+    assert JOBS["export_rejects"](spark, data_dir).first().reason == "bad_value"

@@ -1,10 +1,12 @@
 """Checking, loading and refreshing from two sites' files, all made up for the test."""
 
+import json
 from datetime import date, datetime, time
 from pathlib import Path
 
 import pytest
 
+from cryoledger.cli import main
 from cryoledger.definitions import sql_definition
 from cryoledger.operators.validation import RejectedInputError
 from cryoledger.plans.curation import refresh
@@ -12,9 +14,11 @@ from cryoledger.plans.curation.snapshots import build_tracking
 from cryoledger.plans.deliveries import ingest
 from cryoledger.plans.deliveries.checklist import check_deliveries
 from cryoledger.plans.deliveries.layouts import DRAW_FILES, EXPORT_FILES, ID_KEY_FILES, METS_FILES
+from cryoledger.plans.deliveries.protocol_fit import check_site_protocol
 from cryoledger.plans.exports.conversion import build_typed_exports
 from cryoledger.plans.freezer.boxes import box_occupancy
 from cryoledger.plans.reports.weekly import weekly_report
+from cryoledger.protocol import SiteProtocol
 from cryoledger.sources.snapshots import SnapshotStore
 from tests.support.tables import assert_same_table, bag, run_sql, write_bank
 from tests.support.workbooks import make_workbook
@@ -152,6 +156,9 @@ def test_refresh_quarantines_what_it_cannot_use(spark, both_sites, store):
         [(2, 1, "bad_value"), (2, 2, "bad_date")]
     )
     assert store.read("delivery_problems").count() == 4
+    assert bag(store.read("id_key_extras").select("registry", "header", "cell")) == bag(
+        [("p", "Ward", "5b"), ("p", "BirthDate", "3/1/1950 9:00"), ("r", "BirthDate", "unknown")]
+    )
     for name in ("id_key_rejects", "aliquots_rejects", "export_rejects"):
         assert store.read(name).count() == 1
 
@@ -199,3 +206,45 @@ def test_refresh_applies_the_usual_rules_to_the_loaded_files(spark, data_root, s
         expected = run_sql(loaded, sql_definition(f"build_{name}"))
         assert_same_table(store.read(name), expected)
         assert reported[name] == (expected.num_rows, len(expected["pid"].drop_null().unique()))
+
+
+OWN_PROTOCOL = {"clinic_sheets": ["North Wing"], "labels": {"medical_oncologist": {7: "Ash"}}}
+OWN_BOOK = make_workbook(
+    {
+        "North Wing": [["PID", "MedicalOncologist"], [1, "07"], [2, 1], [3, "?"], [None, 7]],
+        "Old": [["PID", "MedicalOncologist"], [4, 7]],
+        "Blank": [],
+    }
+)
+
+
+def test_a_bank_uses_its_own_sheets_and_staff(spark, tmp_path, store):
+    data_dir = deliver(tmp_path / "in", SOUND_SITE | {"tracking.xlsx": OWN_BOOK})
+    (tmp_path / "own.json").write_text(json.dumps(OWN_PROTOCOL))
+    options = ["--data", data_dir, "--store", store.folder.path]
+    assert main(["refresh_all", *options, "--protocol", str(tmp_path / "own.json")]) == 0
+    tracking = store.read("tracking")
+    assert set(tracking.select("pid", "clinic", "medical_oncologist").collect()) == {
+        (1, "NorthWing", "Ash"),
+        (2, "NorthWing", "1"),
+    }
+    (tmp_path / "in" / "protocol.json").write_text(json.dumps(OWN_PROTOCOL))
+    assert bag(build_tracking(spark, data_dir)) == bag(tracking)
+
+
+def test_a_protocol_is_checked_against_the_workbooks(spark, tmp_path, store):
+    data_dir = deliver(tmp_path, {"tracking.xlsx": OWN_BOOK}, {"tracking.xlsx": b"no workbook"})
+    protocol = SiteProtocol(["North Wing", "South Wing"], OWN_PROTOCOL["labels"])
+    found = check_site_protocol(spark, data_dir, store.folder.path, protocol=protocol)
+    assert bag(found.drop("site_id", "file_id")) == bag(
+        [
+            ("North Wing", None, None, "listed", None, 3),
+            ("South Wing", None, None, "missing", None, 0),
+            ("Old", None, None, "unlisted", None, 1),
+            ("Blank", None, None, "unlisted", None, 0),
+            ("North Wing", "MedicalOncologist", "7", "decoded", "Ash", 1),
+            ("North Wing", "MedicalOncologist", "1", "unknown_code", None, 1),
+            ("North Wing", "MedicalOncologist", "?", "bad_code", None, 1),
+        ]
+    )
+    assert store.read("unreadable_consent_books").first().site_id == 2

@@ -3,12 +3,13 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
 
 from cryoledger.definitions import has_sql_definition, sql_definition
 from cryoledger.jobs import JOBS
 from cryoledger.plans.research.release import SECRET_VARIABLE
-from tests.support.tables import assert_same_table, run_sql, session_settings
+from cryoledger.workspace import session_settings
+from tests.support.jobs import run_job
+from tests.support.tables import assert_same_table, run_sql
 
 DEFINED = [name for name in JOBS if has_sql_definition(name)]
 
@@ -18,23 +19,10 @@ UNSCALABLE_STEP = re.compile(
 )
 
 
-@pytest.fixture
-def written(monkeypatch) -> list[DataFrame]:
-    """Every DataFrame that is written as Parquet during the test."""
-    frames, write = [], DataFrameWriter.parquet
-
-    def record(writer, *args, **kwargs):
-        frames.append(writer._df)
-        write(writer, *args, **kwargs)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    return frames
-
-
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_the_sample_tables(spark, data_root, written, name):
     data_dir = str(data_root / "sf0.01")
-    result = JOBS[name](spark, data_dir)
+    result = run_job(name, spark, data_dir)
     assert_same_table(result, run_sql(data_dir, sql_definition(name)))
     for step in [*written, result.select("*")]:
         assert not UNSCALABLE_STEP.search(step._jdf.queryExecution().executedPlan().toString())
@@ -50,13 +38,13 @@ def test_on_odd_rows_in_an_unusual_session(spark, odd_bank, as_if_large, name):
         "spark.sql.shuffle.partitions": "3",
     }
     with session_settings(spark, unusual):
-        assert_same_table(JOBS[name](spark, odd_bank), expected)
+        assert_same_table(run_job(name, spark, odd_bank), expected)
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_on_an_empty_bank(spark, empty_bank, monkeypatch, name):
     monkeypatch.setenv(SECRET_VARIABLE, "made up for this test")
-    rows = JOBS[name](spark, empty_bank).collect()
+    rows = run_job(name, spark, empty_bank).collect()
     if name == "refresh_all":
         assert [row[1:] for row in rows] == [(0, 0)] * 8
     else:

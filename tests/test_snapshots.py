@@ -39,6 +39,21 @@ def test_a_reader_of_the_previous_version_can_finish(spark, store):
     assert store.superseded("numbers") == [old_location]
 
 
+def test_tables_read_together_are_of_one_moment(spark, store, monkeypatch):
+    def publish(rows):
+        with SnapshotStore(spark, store.folder.path).release() as release:
+            release.write("first", spark.range(rows))
+            release.write("second", spark.range(rows))
+
+    def read_during_a_refresh(name, version):
+        publish(2)
+        return SnapshotStore.read_version(store, name, version)
+
+    publish(1)
+    monkeypatch.setattr(store, "read_version", read_during_a_refresh)
+    assert [table.count() for table in store.read_together("first", "second")] == [1, 1]
+
+
 def test_an_unfinished_release_is_invisible(spark, store):
     with pytest.raises(KeyboardInterrupt), store.release() as release:
         release.write("numbers", spark.range(2))
