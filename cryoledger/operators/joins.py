@@ -16,9 +16,9 @@ from cryoledger.operators.projection import stack
 from cryoledger.operators.sizing import (
     broadcast_limit,
     estimated_bytes,
+    fit_broadcast,
     needs_shuffle,
     shuffle_partitions,
-    source_bytes,
 )
 from cryoledger.workspace import materialize
 
@@ -39,23 +39,29 @@ def balanced_join(
     how: str = "inner",
     *,
     few_on_right: bool = False,
+    left_like: DataFrame | None = None,
+    right_like: DataFrame | None = None,
 ) -> DataFrame:
     """Give the rows of ``left.join(right, keys, how)`` without leaving a hot key to one task.
 
     ``how`` is ``inner`` or ``left``. When a side passes Spark's size check for a broadcast, no
     key is shuffled and the plain join is used; beyond that size the join is salted.
     ``few_on_right`` promises that ``right`` has only a few rows per key, which saves a pass.
+
+    A derived side is stored before it is sampled for hot keys. To spare that, name a table that is
+    cheap to read and has the same hot keys as ``left_like`` or ``right_like``.
     """
     limit = broadcast_limit(left.sparkSession)
-    if source_bytes(left) + source_bytes(right) <= limit:
+    if fit_broadcast(left, right):
         return left.join(right, list(keys), how)
-    right = _settled(right)
+    right = _settled(right) if right_like is None else right
     if estimated_bytes(right) <= limit:
         return left.join(right, list(keys), how)
-    left = _settled(left)
+    left = _settled(left) if left_like is None else left
     if how == "inner" and estimated_bytes(left) <= limit:
         return left.join(right, list(keys), how)
-    return salted_join(left, right, keys, how, few_on_right=few_on_right)
+    hints = {"few_on_right": few_on_right, "left_like": left_like, "right_like": right_like}
+    return salted_join(left, right, keys, how, **hints)
 
 
 def _settled(side: DataFrame) -> DataFrame:
@@ -70,6 +76,8 @@ def salted_join(
     how: str = "inner",
     *,
     few_on_right: bool = False,
+    left_like: DataFrame | None = None,
+    right_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join by shuffle, cutting each hot key into a grid of left pieces by right pieces.
 
@@ -78,10 +86,14 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
+    if how == "left" and right_like is not None:
+        raise ValueError("A left join must count the keys of its right side itself.")
     keys = list(keys)
     right = right.dropna(subset=keys)
-    counted = {"left": left} if few_on_right else {"left": left, "right": right}
-    hot_keys = _hot_key_grids(counted, keys)
+    counted = {"left": left if left_like is None else left_like}
+    if not few_on_right:
+        counted["right"] = right if right_like is None else right_like.dropna(subset=keys)
+    hot_keys = _hot_key_grids(counted, keys, shuffle_partitions(left.sparkSession))
     if not hot_keys:
         return left.join(right, keys, how)
 
@@ -97,13 +109,12 @@ def salted_join(
     )
 
 
-def _hot_key_grids(sides: dict[str, DataFrame], keys: list[str]) -> list[dict[str, int]]:
+def _hot_key_grids(sides: dict[str, DataFrame], keys: list[str], partitions: int) -> list[dict]:
     """The hash of every key that overfills a partition, with the number of pieces for each side.
 
     There cannot be more such keys than partitions, so the list needs no limit.
     """
     fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / LEAST_ROWS_PER_PIECE)
-    partitions = shuffle_partitions(sides["left"].sparkSession)
     sampled = stack(
         df.select(F.xxhash64(*keys).alias("_key"), F.lit(side).alias("side")).sample(fraction, 0)
         for side, df in sides.items()

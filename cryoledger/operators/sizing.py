@@ -30,6 +30,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
+def fit_broadcast(*tables: DataFrame) -> bool:
+    """Whether everything that these tables read is, taken together, small enough to broadcast."""
+    return sum(map(source_bytes, tables)) <= broadcast_limit(tables[0].sparkSession)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cryoledger.functions.specimens import is_available
 from cryoledger.operators.joins import balanced_join
 from cryoledger.operators.numbering import number_within, pair_in_order
+from cryoledger.operators.prefilter import narrow_to
 from cryoledger.plans.bank import Bank
 from cryoledger.plans.lookups.resolve import requested_patients, unknown_kinds
 from cryoledger.workspace import materialize, run_together
@@ -21,26 +22,32 @@ _SPECIMEN = [
 ]
 
 
+def _near_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
+    return narrow_to(rows, patients.select("pid"))
+
+
 def of_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
     """The rows whose pid occurs in ``patients``."""
-    return balanced_join(rows, patients.select("pid").distinct(), ["pid"], few_on_right=True)
+    near, pids = _near_patients(rows, patients), patients.select("pid").distinct()
+    return balanced_join(near, pids, ["pid"], few_on_right=True, left_like=near)
 
 
 def list_aliquots(patients: DataFrame, aliquots: DataFrame) -> DataFrame:
     """Every aliquot of each request's patients, with a ``sort_rank`` by patient and date.
 
-    Only the distinct visits are ranked; the wide aliquot rows are joined to their rank afterwards.
+    Other patients' rows are dropped in the scan. Only the distinct visits are ranked, and the wide
+    rows are joined to their rank afterwards.
     """
     # Wrapped in a struct, a null date equals a null date and so finds its rank.
-    dated = aliquots.withColumn("visit", F.struct("collection_date"))
-    visits = of_patients(dated.select("pid", "visit"), patients).distinct()
+    dated = _near_patients(aliquots, patients).withColumn("visit", F.struct("collection_date"))
+    visits = dated.select("pid", "visit").distinct()
     ranked = number_within(
-        balanced_join(visits, patients, ["pid"]),
+        balanced_join(visits, patients, ["pid"], left_like=dated),
         group=["request_id"],
         order=["pid", F.asc_nulls_last("visit.collection_date")],
         name="sort_rank",
     )
-    listed = balanced_join(dated, materialize(ranked), ["pid", "visit"])
+    listed = balanced_join(dated, materialize(ranked), ["pid", "visit"], left_like=dated)
     return listed.select("request_id", "sort_rank", *aliquots.columns)
 
 
@@ -50,9 +57,10 @@ def count_aliquots(patients: DataFrame, aliquots: DataFrame) -> DataFrame:
     Specimens are counted once, before they are matched to the requests that want them. One with
     a null in any of its identifying columns is left out.
     """
-    identified = aliquots.select(*_SPECIMEN, is_available().alias("available")).dropna()
     specimens = (
-        of_patients(identified, patients)
+        _near_patients(aliquots, patients)
+        .select(*_SPECIMEN, is_available().alias("available"))
+        .dropna()
         .groupBy(_SPECIMEN)
         .agg(F.count("*").alias("aliquot_count"), F.count_if("available").alias("available_count"))
     )
@@ -65,7 +73,7 @@ def allocate_tubes(patients: DataFrame, available: DataFrame, processing_type: s
         "box_position IS NOT NULL"
     )
     tubes = (
-        of_patients(placed.select("pid", "box", "box_position", "collection_date"), patients)
+        _near_patients(placed, patients)
         .groupBy("pid", "box", "box_position")
         .agg(F.min("collection_date").alias("collection_date"))
     )

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from cryoledger.functions.text import lines, split_name
 from cryoledger.operators.joins import balanced_join
 from cryoledger.operators.projection import stack
+from cryoledger.operators.sizing import fit_broadcast
 from cryoledger.plans.bank import Bank
-from cryoledger.workspace import materialize
+from cryoledger.workspace import materialize, materialize_together
 
 ID_KINDS = ("PID", "MRN", "Names")
 _NAME = ["first_name", "last_name"]
@@ -21,8 +22,9 @@ def unknown_kinds(requests: DataFrame) -> DataFrame:
 
 def match_record_numbers(requests: DataFrame, id_key: DataFrame) -> DataFrame:
     """One row per request and identity row whose record number it names, as exact text."""
-    asked = requests.where("id_kind = 'MRN'").selectExpr("request_id", "id_text AS mrn").distinct()
-    matched = balanced_join(id_key.select("mrn", "pid"), asked, ["mrn"])
+    asked = requests.where("id_kind = 'MRN'").selectExpr("request_id", "id_text AS mrn")
+    patients = id_key.select("mrn", "pid")
+    matched = balanced_join(patients, asked.distinct(), ["mrn"], right_like=asked)
     return matched.select("request_id", "mrn", "pid")
 
 
@@ -40,19 +42,25 @@ def _mixed_names(asked: DataFrame, known: DataFrame) -> DataFrame:
     a long request, and always doing the other for a common surname.
     """
     first_names = asked.select("request_id", "first_name").distinct()
-    surnames = asked.select("request_id", "last_name").distinct()
-    for options, key in [(known, "last_name"), (first_names, "request_id")]:
-        counts = options.groupBy(key).agg(F.count("*").alias(f"options_by_{key}"))
-        surnames = balanced_join(surnames, counts, [key], few_on_right=True)
+    tables = [
+        known,
+        first_names,
+        asked.select("request_id", "last_name").distinct(),
+        known.groupBy("last_name").agg(F.count("*").alias("known_options")),
+        first_names.groupBy("request_id").agg(F.count("*").alias("asked_options")),
+    ]
+    if not fit_broadcast(asked, known):
+        tables = materialize_together(*tables)
+    known, first_names, surnames, by_surname, by_request = tables
+    weighed = surnames
+    for counts, key in [(by_surname, "last_name"), (by_request, "request_id")]:
+        weighed = balanced_join(weighed, counts, [key], few_on_right=True, left_like=surnames)
     surnames = materialize(
-        surnames.selectExpr(
-            "request_id", "last_name", "options_by_last_name > options_by_request_id AS is_common"
-        )
+        weighed.selectExpr("request_id", "last_name", "known_options > asked_options AS is_common")
     )
     common = balanced_join(surnames.where("is_common"), first_names, ["request_id"])
     rare = balanced_join(known, surnames.where("NOT is_common"), ["last_name"])
-    asked_for = balanced_join(rare, first_names, ["request_id", "first_name"], few_on_right=True)
-    return stack([common, asked_for]).drop("is_common")
+    return stack([common, rare.join(first_names, ["request_id", "first_name"])]).drop("is_common")
 
 
 def match_names(requests: DataFrame, id_key: DataFrame, paired: bool = False) -> DataFrame:
@@ -69,10 +77,12 @@ def match_names(requests: DataFrame, id_key: DataFrame, paired: bool = False) ->
 
 def audit_name_matches(requests: DataFrame, id_key: DataFrame) -> DataFrame:
     """The patients that `match_names` finds, and how many lines really name each of them."""
-    patients = id_key.select(*_NAME, "pid").dropna().distinct()
-    line_counts = _asked_names(requests).groupBy("request_id", *_NAME).count()
+    patients = materialize(id_key.select(*_NAME, "pid").dropna().distinct())
+    asked = _asked_names(requests)
+    line_counts = asked.groupBy("request_id", *_NAME).count()
+    named = balanced_join(line_counts, patients, _NAME, left_like=asked)
     return (
-        stack([match_names(requests, patients), balanced_join(line_counts, patients, _NAME)])
+        stack([match_names(requests, patients), named])
         .groupBy("request_id", "pid")
         .agg(F.expr("coalesce(sum(count), 0) AS matching_lines"))
         .selectExpr("request_id", "pid", "matching_lines > 0 AS asked_for", "matching_lines")
@@ -89,8 +99,11 @@ def requested_patients(requests: DataFrame, id_key: DataFrame, paired: bool = Fa
     return materialize(stack(df.select("request_id", "pid") for df in found).dropna().distinct())
 
 
-def unresolved_ids(requests: DataFrame, id_key: DataFrame) -> DataFrame:
-    """Each request's distinct pids, record numbers and non-blank name lines that no patient has."""
+def unresolved_ids(requests: DataFrame, id_key: DataFrame, filled_slots: DataFrame) -> DataFrame:
+    """Each request's distinct pids, record numbers and non-blank name lines that no patient has.
+
+    A pid needs no identity row to select its tubes, so one that has any is not listed.
+    """
     id_texts = F.expr(
         "CASE id_kind WHEN 'PID' THEN array(string(pid)) WHEN 'MRN' THEN array(id_text) END"
     )
@@ -115,6 +128,7 @@ def unresolved_ids(requests: DataFrame, id_key: DataFrame) -> DataFrame:
         # A line is split at its first space, so a first name of two words can never be asked for.
         .where("id_kind <> 'Names' OR NOT contains(first_name, ' ')")
         .selectExpr("id_kind", "id_text", "true AS found")
+        .union(filled_slots.selectExpr("'PID'", "string(pid)", "true"))
         .distinct()
     )
     checked = balanced_join(asked, known, ["id_kind", "id_text"], "left", few_on_right=True)
@@ -140,9 +154,9 @@ def resolve_by_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unresolved_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids and names in each request that the identity key does not know.
+    """List the ids and names in each request that neither the registries nor the freezer know.
 
     The lookups pass over them in silence, which a requester could mistake for an empty shelf.
     """
     bank = Bank(spark, data_dir)
-    return unresolved_ids(bank.table("lookup_requests"), bank.id_key())
+    return unresolved_ids(bank.table("lookup_requests"), bank.id_key(), bank.filled_slots())

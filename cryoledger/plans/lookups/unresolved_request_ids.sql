@@ -4,7 +4,7 @@ lines AS (
     FROM lookup_requests WHERE id_kind = 'Names'
 )
 SELECT request_id, id_kind, pid::VARCHAR AS id_text
-FROM lookup_requests ANTI JOIN patients USING (pid)
+FROM lookup_requests ANTI JOIN patients USING (pid) ANTI JOIN box_slots USING (pid)
 WHERE id_kind = 'PID' AND pid IS NOT NULL
 UNION
 SELECT request_id, id_kind, id_text
