@@ -1,62 +1,100 @@
-"""What staff should do about each patient who is due at a clinic."""
+"""What staff should do about each person who is due at a clinic."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cryoledger.functions.text import folded_name
 from cryoledger.operators.joins import balanced_join
+from cryoledger.operators.projection import stack
 from cryoledger.plans.bank import Bank
 from cryoledger.plans.donors.volumes import summarize_draws
-from cryoledger.plans.schedules.prep import scheduled_visits
-from cryoledger.protocol import DEFAULT_TODAY, DONATION_LIMIT_ML, PROCESSING_TYPES
+from cryoledger.plans.schedules.prep import NAME, schedule_lines
+from cryoledger.protocol import DONATION_LIMIT_ML, PROCESSING_TYPES
+from cryoledger.workspace import materialize
 
+_AGREED, _OPEN, _REFUSED = range(3)
+_STRICTNESS = f"""CASE
+    WHEN consent_to_biorepository IN ('No', 'No_SeeComment') OR consent_to_blood = 'No'
+        THEN {_REFUSED}
+    WHEN consent_to_biorepository = 'Yes' AND consent_to_blood = 'Yes' THEN {_AGREED}
+    ELSE {_OPEN} END"""
 
-def next_actions(
-    consent_entries: DataFrame, draws: DataFrame, today: date, limit_ml: float = DONATION_LIMIT_ML
-) -> DataFrame:
-    """Per tracked patient: an ``action``, the ``allowance_ml`` left and the types never given.
 
-    The latest dated entry holds; among entries of one moment, the least favourable. The action is
-    ``ask`` while a consent is open, ``leave`` after a refusal, ``rest`` once the eight-week limit
-    is used up, and otherwise ``draw``.
-    """
-    latest = consent_entries.groupBy("pid").agg(
-        F.expr(
-            """min(struct(
-                TIMESTAMP_NTZ '2000-01-01' - initial_visit,
-                consent_to_biorepository AS storage,
-                consent_to_blood AS blood
-            )) FILTER (WHERE initial_visit IS NOT NULL) AS consent"""
-        )
+def _with_patients(lines: DataFrame, consent_entries: DataFrame) -> DataFrame:
+    """Each line with every ``pid`` logged under its name, and whether that is ``ambiguous``."""
+    names = consent_entries.groupBy(NAME).agg(F.expr("min(pid) < max(pid) AS ambiguous"))
+    marked = balanced_join(lines, names, NAME, "left", few_on_right=True)
+    bearers = consent_entries.select(*NAME, "pid").distinct()
+    return balanced_join(marked, bearers, NAME, "left", left_like=lines)
+
+
+def _consent_on_day(due: DataFrame, consent_entries: DataFrame) -> DataFrame:
+    """Per ``pid`` and ``clinic_date``, the strictest entry of the latest day up to that one."""
+    entries = consent_entries.selectExpr(
+        "pid", "date(initial_visit) AS day", f"{_STRICTNESS} AS strictness"
     )
-    never_given = ", ".join(f"IF({c} IS NULL, '{t}', NULL)" for c, t in PROCESSING_TYPES.items())
+    so_far = Window.partitionBy("pid").orderBy("day")
     return (
-        latest.join(summarize_draws(draws, today), "pid", "left")
-        .selectExpr("*", f"greatest({limit_ml:f}D - nvl(volume_drawn_8wk, 0), 0) AS allowance_ml")
+        stack([entries, due.selectExpr("pid", "clinic_date AS day", "true AS due")])
+        .dropna(subset=["pid", "day"])
+        .groupBy("pid", "day")
+        .agg(F.max("strictness").alias("strictness"), F.bool_or("due").alias("due"))
+        .withColumn("in_force", F.last("strictness", ignorenulls=True).over(so_far))
+        .where("due")
+        .selectExpr("pid", "day AS clinic_date", f"coalesce(in_force, {_OPEN}) AS in_force")
+    )
+
+
+def next_actions(
+    schedules: DataFrame,
+    consent_entries: DataFrame,
+    draws: DataFrame,
+    today: date,
+    limit_ml: float = DONATION_LIMIT_ML,
+) -> DataFrame:
+    """Per non-blank line and patient of its name: an ``action``, the volume left, types lacking."""
+    lines = schedule_lines(schedules, "clinic_date").where(folded_name(*NAME) != "")
+    due = materialize(_with_patients(lines, consent_entries))
+    never_given = ", ".join(f"IF({c} IS NULL, '{t}', NULL)" for c, t in PROCESSING_TYPES.items())
+    advice = (
+        _consent_on_day(due, consent_entries)
+        .join(summarize_draws(draws, today), "pid", "left")
         .selectExpr(
             "pid",
-            """CASE WHEN consent.storage IN ('No', 'No_SeeComment') OR consent.blood = 'No'
-                    THEN 'leave'
-                    WHEN NOT (consent.storage <=> 'Yes' AND consent.blood <=> 'Yes') THEN 'ask'
-                    WHEN allowance_ml = 0 THEN 'rest'
-                    ELSE 'draw' END AS action""",
-            "allowance_ml",
+            "clinic_date",
+            "in_force",
+            f"greatest({limit_ml:f}D - nvl(volume_drawn_8wk, 0), 0) AS allowance_ml",
             f"nullif(concat_ws(',', {never_given}), '') AS missing_types",
         )
     )
+    return balanced_join(due, advice, ["pid", "clinic_date"], "left", few_on_right=True).selectExpr(
+        *lines.columns,
+        "pid",
+        "coalesce(ambiguous, false) AS ambiguous",
+        f"""CASE WHEN pid IS NULL THEN 'identify'
+                 WHEN in_force = {_REFUSED} THEN 'leave'
+                 WHEN in_force = {_AGREED} THEN IF(allowance_ml = 0, 'rest', 'draw')
+                 ELSE 'ask' END AS action""",
+        "allowance_ml",
+        "missing_types",
+    )
 
 
-def clinic_worklist(
-    spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY
-) -> DataFrame:
-    """Tell for each patient on an upcoming schedule whether to draw, rest, ask or leave them.
+def clinic_worklist(spark: SparkSession, data_dir: str, *, today: date | None = None) -> DataFrame:
+    """Tell for each person on an upcoming schedule whether to draw, rest, ask, leave or identify.
+
+    The consent in force is that of the latest day with entries up to the clinic's, and of these
+    the strictest; undated and later entries do not count. The action is ``leave`` after a refusal,
+    ``ask`` while a consent is open or none is in force, ``rest`` once the eight-week limit is used
+    up, and otherwise ``draw``. A name that the consent log lacks gets ``identify``: it is misspelt,
+    or the person was never asked. An ``ambiguous`` line has a row for each namesake, so find out
+    who has come before acting on any.
 
     The allowance is as of today, so it can only have grown by the day of the clinic.
     """
+    today = today or date.today()
     bank = Bank(spark, data_dir)
-    entries = bank.consent_entries()
-    visits = scheduled_visits(bank.table("schedules").where(F.col("clinic_date") >= today), entries)
-    actions = next_actions(entries, bank.draws(), today)
-    listed = balanced_join(visits, actions, ["pid"], few_on_right=True)
-    return listed.select("schedule_id", "clinic_date", *actions.columns)
+    upcoming = bank.table("schedules").where(F.col("clinic_date") >= today)
+    return next_actions(upcoming, bank.consent_entries(), bank.draws(), today)
