@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cryoledger.functions.codes import literal
+from cryoledger.functions.edits import LONG_TEXT, MAX_EDITS, common_prefix, few_edits
 from cryoledger.operators.joins import balanced_join
-from cryoledger.operators.projection import with_costly_column
+from cryoledger.operators.projection import stack, with_costly_column
 from cryoledger.operators.sizing import spread_for_growth
-from cryoledger.workspace import materialize
+from cryoledger.workspace import materialize, materialize_measured
 
-MAX_EDITS = 2
 CROWDED_GROUP = 200
-_LONG_TEXT = 200
 
 
 def near_matches(
@@ -29,6 +28,9 @@ def near_matches(
     outside some two pieces survives in the probe, shifted by at most two places. Both sides hash
     what would survive and are joined on that hash. Texts meet only if they have most of their
     characters in common, and a text of any length gives the same number of hashes.
+
+    Many texts may agree outside the same two pieces, like numbered placeholder names. Such a crowd
+    is not joined but searched again in the same way, on just the text in which it differs.
     """
     return _join_on_survivors(probes, targets, same, segments, one_way=False)
 
@@ -62,16 +64,63 @@ def _join_on_survivors(
         for shift, growth in _length_changes(adjacent=second == first + 1)
         if growth >= 0 or not one_way
     ]
-    probe_hashes = _hash_survivors(probes, "probe", same, segments, probe_cuts)
-    target_hashes = _hash_survivors(targets, "target", same, segments, target_cuts)
-    # Spark's size estimate ignores how many hashes a text gives, so it must not broadcast a side.
-    candidates = probe_hashes.join(target_hashes.hint("merge"), ["survivor", *same])
+    probes = probes.selectExpr(*same, "probe AS text", "0L AS scope", "probe AS rest")
+    targets = targets.selectExpr(*same, "target AS text", "0L AS scope", "target AS rest")
+    meetings = []
+    while True:
+        probe_hashes = _hash_survivors(probes, same, segments, probe_cuts)
+        target_hashes = _hash_survivors(targets, same, segments, target_cuts)
+        sizes = target_hashes.where(f"size > {MAX_EDITS}").groupBy("survivor").count()
+        crowded, found = materialize_measured(
+            sizes.where(f"count > {CROWDED_GROUP}").drop("count"), F.count("*").alias("hashes")
+        )
+        if not found["hashes"]:
+            meetings.append(_meet(probe_hashes, target_hashes, same))
+            break
+        sides = (probe_hashes, target_hashes)
+        meetings.append(_meet(*(df.join(crowded, "survivor", "left_anti") for df in sides), same))
+        probes, targets = _differing(*(df.join(crowded, "survivor") for df in sides), same)
+
     # A pair meets under many hashes. Short texts are compared at once, which keeps strangers out
     # of the shuffle; long ones only after the repeats are gone.
-    edits = F.levenshtein("probe", "target", MAX_EDITS)
-    likely = candidates.where(wanted & ((F.length("probe") > _LONG_TEXT) | (edits >= 0)))
-    pairs = likely.select(*same, "probe", "target").distinct()
-    return with_costly_column(pairs, "edits", edits).where("edits >= 0")
+    near = F.expr(f"length(probe) > {LONG_TEXT} OR levenshtein(probe, target, {MAX_EDITS}) >= 0")
+    pairs = stack(meetings).where(wanted & near).distinct()
+    return with_costly_column(pairs, "edits", few_edits("probe", "target")).where("edits >= 0")
+
+
+def _meet(probe_hashes: DataFrame, target_hashes: DataFrame, same: Sequence[str]) -> DataFrame:
+    probes = probe_hashes.selectExpr("survivor", *same, "text AS probe")
+    targets = target_hashes.selectExpr("survivor", *same, "text AS target")
+    # Spark's size estimate ignores how many hashes a text gives, so it must not broadcast a side.
+    return probes.join(targets.hint("merge"), ["survivor", *same]).drop("survivor")
+
+
+def _differing(
+    probe_hashes: DataFrame, target_hashes: DataFrame, same: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The texts under crowded hashes, each with only the ``rest`` in which its crowd differs.
+
+    Texts that differ in one piece crowd under several hashes. These get one ``scope``, named after
+    their members, so that the crowd is searched once.
+    """
+    members = materialize(
+        stack([probe_hashes.withColumn("is_probe", F.lit(True)), target_hashes]).drop("size")
+    )
+    shared_end = common_prefix("min(reverse(pieces))", "max(reverse(pieces))")
+    crowds = members.groupBy("survivor").agg(
+        F.expr("xxhash64(min(text), max(text)) AS scope"),
+        F.expr(f"{common_prefix('min(pieces)', 'max(pieces)')} AS shared_start"),
+        F.expr(f"{shared_end} AS shared_end"),
+        F.expr("min(length(pieces)) AS shortest"),
+    )
+    length = "length(pieces) - least(shared_start + shared_end, shortest)"
+    rest = f"substr(pieces, shared_start + 1, {length}) AS rest"
+    narrowed = materialize(
+        balanced_join(members, crowds, ["survivor"], few_on_right=True)
+        .selectExpr(*same, "text", "is_probe", "scope", rest)
+        .distinct()
+    )
+    return narrowed.where("is_probe"), narrowed.where("is_probe IS NULL")
 
 
 def _length_changes(adjacent: bool) -> list[tuple[int, int]]:
@@ -82,13 +131,13 @@ def _length_changes(adjacent: bool) -> list[tuple[int, int]]:
 
 
 def _hash_survivors(
-    df: DataFrame, text: str, same: Sequence[str], segments: int, cuts: list[tuple[int, ...]]
+    df: DataFrame, same: Sequence[str], segments: int, cuts: list[tuple[int, ...]]
 ) -> DataFrame:
-    """One row per text and cut, hashing the text before, between and after the two pieces."""
+    """One row per text and cut, hashing the ``rest`` before, between and after two ``pieces``."""
     all_cuts = literal(cuts, "array<array<int>>")
     return (
         spread_for_growth(df, len(cuts))
-        .select(*same, text, F.length(text).alias("text_length"))
+        .select(*same, "text", "scope", "rest", F.length("rest").alias("text_length"))
         .select("*", F.explode(all_cuts).alias("cut"))
         .selectExpr("*", "cut[2] AS shift", "cut[3] AS growth", "text_length - cut[3] AS size")
         .selectExpr(
@@ -100,12 +149,16 @@ def _hash_survivors(
         )
         .selectExpr(
             *same,
-            text,
+            "text",
+            "size",
             f"""xxhash64(
-                {", ".join([*same, "size"])}, cut[0], cut[1],
-                substr({text}, 1, first_start),
-                substr({text}, first_end + shift + 1, second_start - first_end),
-                substr({text}, second_end + growth + 1)
+                {", ".join([*same, "scope", "size"])}, cut[0], cut[1],
+                substr(rest, 1, first_start),
+                substr(rest, first_end + shift + 1, second_start - first_end),
+                substr(rest, second_end + growth + 1)
             ) AS survivor""",
+            """substr(rest, first_start + 1, first_end + shift - first_start)
+            || substr(rest, second_start + shift + 1, second_end + growth - second_start - shift)
+            AS pieces""",
         )
     )

@@ -15,10 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cryoledger.functions.edits import few_edits
 from cryoledger.functions.text import folded_name
 from cryoledger.operators.joins import balanced_join
 from cryoledger.operators.projection import stack
-from cryoledger.operators.similarity import near_pairs
+from cryoledger.operators.similarity import near_matches, near_pairs
 from cryoledger.plans.bank import Bank
 from cryoledger.plans.identity.clusters import aliases
 from cryoledger.workspace import materialize, materialize_measured
@@ -62,30 +63,49 @@ def _people(id_key: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_pairs(people: DataFrame) -> DataFrame:
-    """Pairs whose profiles ``a`` and ``b`` agree on name or birth date, and nearly on the other."""
-    profiles = materialize(people.groupBy("profile").agg(F.min("pid").alias("pid")))
-    keys = profiles.select("profile.name", "profile.birth_date").distinct()
-    misspelt = near_pairs(keys.dropna(), "name", same=["birth_date"]).selectExpr(
-        "struct(probe AS name, birth_date) AS a_key", "struct(target AS name, birth_date) AS b_key"
-    )
-    misdated = keys.selectExpr(
-        "struct(name, birth_date) AS a_key",
-        """explode(array_distinct(array(
+def _near_keys(keys: DataFrame) -> DataFrame:
+    """Pairs of ``(name, birth_date)``, as ``a_key`` and ``b_key``, that may be one person's.
+
+    The names are at most two edits apart, and the dates are equal, a slip apart or missing.
+    """
+    filed = keys.dropna().selectExpr(
+        "name",
+        "birth_date",
+        """explode(array_distinct(array_compact(array(
             birth_date,
-            NULL,
             date_add(birth_date, 1),
             add_months(birth_date, 12),
             CASE WHEN day(birth_date) < month(birth_date)
                  THEN make_date(year(birth_date), day(birth_date), month(birth_date)) END
-        ))) AS variant""",
-    ).selectExpr("a_key", "struct(a_key.name, variant AS birth_date) AS b_key")
+        )))) AS variant""",
+    )
+    spellings = materialize(filed.select("variant", "name").distinct())
+    misspelt = near_pairs(spellings, "name", same=["variant"]).selectExpr(
+        "variant", "stack(2, probe, target, target, probe) AS (name, other)"
+    )
+    dated = stack([misspelt.join(filed, ["variant", "name"]), filed]).selectExpr(
+        "struct(name, birth_date) AS a_key",
+        "struct(coalesce(other, name) AS name, variant AS birth_date) AS b_key",
+    )
+    undated_names = keys.where("birth_date IS NULL").selectExpr("name AS probe")
+    bearers = keys.selectExpr("name AS target", "struct(name, birth_date) AS b_key")
+    near_names = near_matches(undated_names, bearers.select("target").distinct())
+    undated = balanced_join(bearers, near_names, ["target"]).selectExpr(
+        "struct(probe AS name, date(NULL) AS birth_date) AS a_key", "b_key"
+    )
+    return stack([dated, undated])
+
+
+def _candidate_pairs(people: DataFrame) -> DataFrame:
+    """Pairs whose profiles ``a`` and ``b`` nearly agree on both name and birth date."""
+    profiles = materialize(people.groupBy("profile").agg(F.min("pid").alias("pid")))
+    keys = materialize(profiles.select("profile.name", "profile.birth_date").distinct())
 
     def side(letter: str) -> DataFrame:
         key = f"struct(profile.name, profile.birth_date) AS {letter}_key"
         return profiles.selectExpr(key, f"pid AS {letter}_pid", f"profile AS {letter}")
 
-    alike = stack([misspelt, misdated]).join(side("b"), "b_key").join(side("a"), "a_key")
+    alike = _near_keys(keys).join(side("b"), "b_key").join(side("a"), "a_key")
     members = people.selectExpr("pid AS b_pid", "profile AS a", "profile AS b")
     identical = balanced_join(members, side("a"), ["a"], few_on_right=True)
     return (
@@ -128,11 +148,11 @@ def _weigh(pairs: DataFrame, population: int, rates: ErrorRates) -> DataFrame:
         f"get(array({wrong_sex}D, {1 - wrong_sex}D), int(same_sex)) / sex",
     ]
     bits = " + ".join(f"coalesce(log2({ratio} * {population}), 0)" for ratio in ratios)
-    return pairs.selectExpr(
+    return pairs.select(
         "*",
-        "levenshtein(a.name, b.name, 2) AS name_edits",
-        "a.birth_date = b.birth_date AS same_birth_date",
-        "a.sex = b.sex AS same_sex",
+        few_edits("a.name", "b.name").alias("name_edits"),
+        F.expr("a.birth_date = b.birth_date AS same_birth_date"),
+        F.expr("a.sex = b.sex AS same_sex"),
     ).withColumn("match_weight", F.expr(bits))
 
 
@@ -141,6 +161,9 @@ def score_duplicates(id_key: DataFrame, rates: ErrorRates = ErrorRates()) -> Dat
 
     A missing birth date or sex counts neither for nor against a pair. A person with several
     profiles is judged by the one that fits best.
+
+    People with the same profile have their least pid as ``lookalike_group``. Any two of a group
+    match as well as its listed pairs do, and a pair with that pid holds for the whole group.
     """
     people, counted = materialize_measured(_people(id_key), F.count("*").alias("people"))
     population = max(counted["people"], 1)
@@ -150,7 +173,7 @@ def score_duplicates(id_key: DataFrame, rates: ErrorRates = ErrorRates()) -> Dat
     return (
         _weigh(pairs, population, rates)
         .groupBy("pid", "other_pid")
-        .agg(F.max(evidence).alias("best"))
+        .agg(F.max(evidence).alias("best"), F.expr("bool_or(a = b) AS look_alike"))
         .selectExpr(
             "pid",
             "other_pid",
@@ -159,6 +182,7 @@ def score_duplicates(id_key: DataFrame, rates: ErrorRates = ErrorRates()) -> Dat
             "best.same_sex",
             "best.match_weight",
             f"1 / (1 + pow(2, -best.match_weight) / {prior_odds}D) AS match_probability",
+            "IF(look_alike, pid, NULL) AS lookalike_group",
         )
     )
 

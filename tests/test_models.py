@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from cryoledger.definitions import sql_definition
 from cryoledger.plans.bank import Bank
 from cryoledger.plans.identity.linkage import probabilistic_patient_linkage, score_duplicates
-from cryoledger.plans.models.propensity import consent_propensity
 from cryoledger.plans.models.segments import donor_segments, segment_donors
-from cryoledger.plans.models.usage import aliquot_use_model
+from cryoledger.plans.models.usage import UsageAssumptions
+from tests.support.jobs import run_job
 from tests.support.tables import assert_same_table, bag, records, run_sql, write_bank
 
 
@@ -35,7 +35,7 @@ def beats_group_rates(cells: list[tuple]) -> bool:
 
 
 def test_consent_propensity_beats_the_rate_of_the_staff_member(spark, data_root):
-    rows = consent_propensity(spark, str(data_root / "sf0.1")).collect()
+    rows = run_job("consent_propensity", spark, str(data_root / "sf0.1")).collect()
     cells = [(r.consented_by, r.held_out, 1, r.consented, r.probability) for r in rows]
     assert beats_group_rates(cells)
     assert len({(*row[2:6], row.probability) for row in rows}) == len({row[2:6] for row in rows})
@@ -50,19 +50,20 @@ def test_consent_propensity_scores_every_odd_approach(spark, odd_bank):
             FROM ({sql_definition("build_tracking")})
             WHERE initial_visit IS NOT NULL AND consent_to_biorepository IS NOT NULL""",
     )
-    scored = consent_propensity(spark, odd_bank).where("probability > 0 AND probability < 1")
+    scored = run_job("consent_propensity", spark, odd_bank)
+    scored = scored.where("probability > 0 AND probability < 1")
     assert_same_table(scored.drop("probability"), expected)
 
 
 def test_held_out_answers_do_not_reach_the_model(spark, tmp_path):
     entry = {"sheet": "Clinic A", "initial_visit": datetime(2023, 7, 1), "consented_by": "staff_1"}
     entries = [entry | {"pid": pid, "consent_to_biorepository": "1"} for pid in range(50)]
-    rows = consent_propensity(spark, write_bank(tmp_path, consent_log=entries)).collect()
+    rows = run_job("consent_propensity", spark, write_bank(tmp_path, consent_log=entries)).collect()
     assert [row.probability for row in rows] == pytest.approx([0.5] * 50)
 
 
 def test_use_model_beats_the_rate_of_the_processing_type(spark, data_root):
-    rows = aliquot_use_model(spark, str(data_root / "sf0.1")).collect()
+    rows = run_job("aliquot_use_model", spark, str(data_root / "sf0.1")).collect()
     assert beats_group_rates([(row.processing_type, *row[3:]) for row in rows])
 
 
@@ -77,7 +78,8 @@ def test_use_model_scores_every_odd_cell(spark, odd_bank):
              AND collection_date IS NOT NULL
            GROUP BY ALL""",
     )
-    scored = aliquot_use_model(spark, odd_bank).where("use_probability > 0 AND use_probability < 1")
+    scored = run_job("aliquot_use_model", spark, odd_bank)
+    scored = scored.where("use_probability > 0 AND use_probability < 1")
     assert_same_table(scored.drop("use_probability"), expected)
 
 
@@ -168,3 +170,41 @@ def test_linkage_recovers_links_whose_record_numbers_are_hidden(spark, data_root
         partners[pair.other_pid] |= set(pair[:2])
     found = [bool(partners[pid] & partners[person]) for pid, person, _ in known if pid != person]
     assert sum(found) >= 0.9 * len(found) > 0
+
+
+def test_linkage_scores_a_misspelt_name_with_a_missing_or_slipped_birth_date(spark, tmp_path):
+    # These people are made up for the test.
+    patients = records(
+        "pid registry first_name last_name birth_date",
+        (1, "p", "Zed", "Quixley", None),
+        (2, "p", "Zed", "Quixly", None),
+        (3, "p", "Zed", "Quixleyy", date(1940, 5, 5)),
+        (4, "p", "Bob", "Marlowe", date(1950, 3, 2)),
+        (5, "p", "Bob", "Marlow", date(1950, 3, 1)),
+        (6, "p", "Bob", "Marlo", date(1950, 2, 3)),
+        (7, "p", "Bob", "Marlow", date(1970, 9, 9)),
+        *((pid, "p", "Ann", "Lee", date(1960, 1, 1)) for pid in (10, 11, 12, 13)),
+    )
+    pairs = probabilistic_patient_linkage(spark, write_bank(tmp_path, registry_patients=patients))
+    columns = ("pid", "other_pid", "name_edits", "same_birth_date", "lookalike_group")
+    assert bag(pairs.select(*columns)) == bag(
+        [(1, 2, 1, None, None), (1, 3, 1, None, None), (2, 3, 2, None, None)]
+        + [(4, 5, 1, False, None), (4, 6, 2, False, None)]
+        + [(10, pid, 0, True, 10) for pid in (11, 12, 13)]
+    )
+
+
+def test_the_use_model_can_take_every_tube_and_age_as_it_is(spark, tmp_path):
+    slots = records(
+        "pid box disease_db processing_type collection_date availability_note",
+        *[(1, "A", "Renal", "Serum", datetime(1950, 1, 1), "Not Available")] * 50,
+        *[(1, "A", "Renal", "Serum", datetime(1980, 1, 1), None)] * 50,
+    )
+    data_dir = write_bank(tmp_path, box_slots=slots)
+
+    def chances(assumptions):
+        scored = run_job("aliquot_use_model", spark, data_dir, assumptions=assumptions)
+        return [row.use_probability for row in scored.orderBy("month_end").collect()]
+
+    assert chances(UsageAssumptions()) == pytest.approx([0.5, 0.5], abs=0.01)
+    assert chances(UsageAssumptions(0, None)) == pytest.approx([1, 0], abs=0.1)

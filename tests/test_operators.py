@@ -5,19 +5,25 @@ from collections import Counter
 from datetime import datetime, timedelta
 from itertools import combinations, groupby
 from math import ceil, sqrt
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cryoledger.functions.edits import few_edits
+from cryoledger.operators import joins, similarity
 from cryoledger.operators.clustering import k_means
 from cryoledger.operators.graph import connected_components, trace_to_roots
 from cryoledger.operators.joins import salted_join
 from cryoledger.operators.numbering import number_all, number_within
 from cryoledger.operators.periods import validity_periods
+from cryoledger.operators.prefilter import KeyFilter, sparse_left_join
 from cryoledger.operators.sampling import stratified_sample
 from cryoledger.operators.similarity import CROWDED_GROUP, near_matches, near_pairs
+from cryoledger.workspace import materialize
 from tests.support.brute_force import edit_distance
+from tests.support.plans import rows_through
 from tests.support.tables import bag, frame
 
 
@@ -46,6 +52,29 @@ def test_salted_join_spreads_a_hot_key(spark, as_if_large):
     assert largest_partition_share(salted) < 0.4
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark, as_if_large):
+    facts = spark.range(150_000).selectExpr("id % 1500 AS key")
+    assert joins._hot_key_grids({"left": facts}, ["key"], partitions=1000) == []
+    grids = joins._hot_key_grids({"left": facts}, ["key"], partitions=6000)
+    assert Counter(grid["_left_pieces"] for grid in grids) == {4: 1500}
+
+
+@pytest.mark.parametrize("words, most_passing", [(1, 20_000), (2**19, 1_010)])
+def test_a_key_filter_misses_no_key_even_when_full(spark, words, most_passing):
+    rows = spark.range(20_000).selectExpr("nullif(id, 20) AS key", "id")
+    passing, others = KeyFilter(rows.where("id % 20 = 0").select("key"), words).split(rows)
+    assert 1000 == passing.where("id % 20 = 0").count() <= passing.count() <= most_passing
+    assert bag(passing.union(others)) == bag(rows)
+
+
+def test_a_sparse_left_join_shuffles_only_rows_that_may_match(spark, as_if_large):
+    left = spark.range(50_000).selectExpr("nullif(id, 7) AS key", "id")
+    right = materialize(left.where("id < 50").selectExpr("key", "-id AS label"))
+    joined = sparse_left_join(left, right, ["key"])
+    assert 0 < rows_through(joined, "Exchange", "shuffleRecordsWritten") < 500
+    assert bag(joined) == bag(left.join(right, "key", "left"))
+
+
 def test_numbering_splits_a_large_group(spark, as_if_large):
     rng = random.Random(1)
     rows = [(rng.choice("aaaaaabcd"), value) for value in rng.sample(range(10_000), 2000)]
@@ -115,8 +144,9 @@ def test_tracing_deep_chains_and_loops(spark):
     assert bag(found) == bag((node, parent, *traced(node)) for node, parent in parents.items())
 
 
-@pytest.mark.parametrize("segments", [3, 6, 8])
-def test_near_matches_miss_no_pair(spark, segments):
+@pytest.mark.parametrize("segments, prefix", [(3, ""), (6, ""), (8, ""), (8, "no name yet " * 4)])
+def test_near_matches_miss_no_pair(spark, monkeypatch, segments, prefix):
+    monkeypatch.setattr("cryoledger.operators.similarity.CROWDED_GROUP", 3)
     rng, alphabet = random.Random(segments), "abé \U0001f9ea"
 
     def edited(text: str) -> str:
@@ -128,11 +158,11 @@ def test_near_matches_miss_no_pair(spark, segments):
     targets = sorted({"".join(rng.choices(alphabet, k=rng.randint(0, 22))) for _ in range(120)})
     probes = {edited(target) for target in targets * 4}
     found = near_matches(
-        frame(spark, "probe string", zip(probes)),
-        frame(spark, "target string", zip(targets)),
+        frame(spark, "probe string", zip(prefix + probe for probe in probes)),
+        frame(spark, "target string", zip(prefix + target for target in targets)),
         segments=segments,
     )
-    distances = ((p, t, edit_distance(p, t)) for p in probes for t in targets)
+    distances = ((prefix + p, prefix + t, edit_distance(p, t)) for p in probes for t in targets)
     assert bag(found) == bag(pair for pair in distances if pair[2] <= 2)
 
 
@@ -148,14 +178,43 @@ def test_near_pairs_in_small_and_crowded_groups(spark):
 
 
 def test_near_matches_compare_long_texts_to_their_end(spark):
-    text = "".join(random.Random(0).choices("abcdef", k=20_000))
-    probes = [text + "x", "x" + text[:-1], text + "xyz"]
+    text = "".join(random.Random(0).choices("abcdef", k=340_000))
+    probes = [text + "x", "x" + text[:-1], text + "xyz", f"x{text[:9000]}y{text[9000:]}z"]
     found = near_matches(
         frame(spark, "probe string", zip(probes)), frame(spark, "target string", [(text,)])
     )
     assert bag(found) == bag([(probes[0], text, 1), (probes[1], text, 2)])
 
 
+def test_edits_in_long_texts_are_counted_exactly(spark):
+    rng, filler = random.Random(3), "é".join(map(str, range(80)))
+
+    def short():
+        return "".join(rng.choices("ab", k=rng.randint(0, 3)))
+
+    parts = [(short(), short(), short(), short()) for _ in range(300)]
+    pairs = [(filler + a + filler + b, filler + c + filler + d) for a, b, c, d in parts]
+    distances = [edit_distance(a, c) + edit_distance(b, d) for a, b, c, d in parts]
+    found = frame(spark, "x string, y string", pairs).select("*", few_edits("x", "y"))
+    assert bag(found) == bag((*pair, n if n <= 2 else -1) for pair, n in zip(pairs, distances))
+
+
+def test_names_with_a_long_shared_prefix_do_not_all_meet(spark, monkeypatch):
+    rng, met, meet = random.Random(7), [], similarity._meet
+
+    def counting(*sides):
+        met.append(meet(*sides).count())
+        return meet(*sides)
+
+    monkeypatch.setattr(similarity, "_meet", counting)
+    tails = ["".join(rng.choices(ascii_lowercase, k=8)) for _ in range(4000)]
+    names = [f"unidentified trauma patient {tail}" for tail in tails]
+    probes = frame(spark, "probe string", zip([*names[:2000], names[-1] + "x"]))
+    found = near_matches(probes, frame(spark, "target string", zip(names[2000:]))).collect()
+    assert (names[-1] + "x", names[-1], 1) in found
+    assert sum(met) < 10_000
+
+
 def test_stratified_sample_is_exact_fair_and_repeatable(spark):
     sizes = {"one": 1, "fifty": 50, "just over": 51, "many": 20_000}
     members = frame(spark, "kind string, n int", ((k, n) for k in sizes for n in range(sizes[k])))
