@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cryoledger.plans.curation.corrections import current_records, precedence
+from cryoledger.plans.curation.corrections import current_records
 from cryoledger.plans.curation.rules import DRAW_COLUMNS, clean_draws
 from cryoledger.sources.tables import stream_table
-from cryoledger.streaming.folding import start_fold
 from cryoledger.streaming.runner import (
     RunningStream,
     output_folder,
     start_aggregation,
     start_appending,
 )
-from cryoledger.streaming.tables import AppendTable
+from cryoledger.streaming.tables import AppendTable, KeyedTable
 
 _SAMPLE = ["pid", "collection_date", "proc_type"]
 
@@ -29,20 +28,16 @@ def start_ingest(
     return RunningStream([*clean.queries, *rejects.queries], clean.read)
 
 
-def _news(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The arrived records of new specimens, and those that beat their specimen's stored record."""
-    return (
-        arrived.join(stored.select("sp_id", precedence().alias("stored")), "sp_id", "left")
-        .where(F.isnull("stored") | (precedence() > F.col("stored")))
-        .drop("stored")
-    )
-
-
 def start_upsert(
     blood_draws: DataFrame, output_dir: str, every: str | None = None
 ) -> RunningStream:
-    """Keep the winning record of each specimen. A stale or repeated record changes nothing."""
-    return start_fold(blood_draws, output_dir, ["sp_id"], current_records, _news, every)
+    """Keep the winning record of each specimen. A stale or repeated record changes nothing.
+
+    The winners so far are in the state store, so a batch never reads the table.
+    """
+    winners = current_records(blood_draws)
+    table = KeyedTable(winners.sparkSession, f"{output_dir}/table", winners.schema, ["sp_id"])
+    return RunningStream([start_aggregation(winners, table.upsert, output_dir, every)], table.read)
 
 
 def start_unique_samples(

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cryoledger.operators.joins import balanced_join
+from cryoledger.operators.prefilter import narrow_to
 from cryoledger.operators.projection import stack
+from cryoledger.operators.skipping import pages_with
 from cryoledger.plans.curation.rules import clean_draws
 from cryoledger.sources.tables import stream_table
 from cryoledger.streaming.runner import RunningStream, output_folder, start
 from cryoledger.streaming.tables import AppendTable
+from cryoledger.workspace import materialize
 
 # How far the freezer sheet's collection time may be from the draw record's.
-TOLERANCE = "INTERVAL 48 HOURS"
+TOLERANCE_DAYS = 2
 
 _PAIR_SCHEMA = "pid bigint, sp_id string, drawn_at timestamp_ntz, box string, box_position string"
 
@@ -23,28 +26,24 @@ def _mentions(blood_draws: DataFrame, box_slots: DataFrame) -> DataFrame:
     tubes = box_slots.selectExpr(
         "false AS is_draw", "pid", "specimen_id AS sp_id", "collection_date", "box", "box_position"
     )
-    return stack([draws, tubes]).dropna(subset=["pid", "sp_id", "collection_date"])
+    mentions = stack([draws, tubes]).dropna(subset=["pid", "sp_id", "collection_date"])
+    return mentions.selectExpr("*", "unix_date(date(collection_date)) AS day")
 
 
 def _pairs(with_draws: DataFrame, with_tubes: DataFrame) -> DataFrame:
     draws = with_draws.where("is_draw").selectExpr("pid", "sp_id", "collection_date AS drawn_at")
     return (
         balanced_join(with_tubes.where("NOT is_draw"), draws, ["pid", "sp_id"])
-        .where(f"abs(drawn_at - collection_date) <= {TOLERANCE}")
+        .where(f"abs(drawn_at - collection_date) <= INTERVAL {24 * TOLERANCE_DAYS} HOURS")
         .select("pid", "sp_id", "drawn_at", "box", "box_position")
     )
 
 
-def _within_reach(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Filter by the batch's time span, so that Parquet statistics skip most of the history."""
-    span = arrived.selectExpr("string(min(collection_date))", "string(max(collection_date))")
-    first, last = span.first()
-    if first is None:
-        return earlier.where("false")
-    return earlier.where(
-        f"""collection_date BETWEEN TIMESTAMP_NTZ '{first}' - {TOLERANCE}
-                                AND TIMESTAMP_NTZ '{last}' + {TOLERANCE}"""
-    )
+def within_reach(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The history that the batch may match. Only pages near one of the batch's days are read."""
+    near_days = f"explode(sequence(day - {TOLERANCE_DAYS}, day + {TOLERANCE_DAYS})) AS day"
+    pages = pages_with(earlier, "day", arrived.select("day").distinct().selectExpr(near_days))
+    return narrow_to(pages, arrived.select("pid", "sp_id"))
 
 
 def start_storage_match(
@@ -58,14 +57,14 @@ def start_storage_match(
     brings the later of its two rows.
     """
     mentions = _mentions(blood_draws, box_slots)
-    seen = AppendTable(mentions.sparkSession, f"{output_dir}/seen", mentions.schema)
+    seen = AppendTable(mentions.sparkSession, f"{output_dir}/seen", mentions.schema, "day")
     table = AppendTable(mentions.sparkSession, f"{output_dir}/table", _PAIR_SCHEMA)
 
     def match(batch: DataFrame, batch_id: int) -> None:
         arrived = seen.append(batch, batch_id)
         pairs = [_pairs(arrived, arrived)]
         if batch_id > 0:
-            earlier = _within_reach(seen.read(batch_id), arrived)
+            earlier = materialize(within_reach(seen.read(batch_id), arrived))
             pairs += [_pairs(arrived, earlier), _pairs(earlier, arrived)]
         table.append(stack(pairs), batch_id)
 

@@ -15,26 +15,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cryoledger.operators.prefilter import narrow_to
 from cryoledger.operators.projection import stack
+from cryoledger.operators.skipping import key_bucket, pages_with, write_sorted
 from cryoledger.sources.filesystem import Folder
 from cryoledger.sources.snapshots import new_version
 
 _COMMITTED = "_committed"
-_CHANGES, _WHOLE = "changes", "whole"
+
+# A part holds the changes of its own batch, or of all batches since the one that it names.
+_CHANGES, _SINCE = "changes", "since-"
 
 
 class _BatchTable:
     """The committed parts of a table. An instance does not see other writers' later batches."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, sort_by: str | None = None
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
+        self._sort_by = sort_by
         self._committed = self._folder.names_in(_COMMITTED)
 
     def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> str:
         part = f"{batch_id:012d}.{new_version()}.{kind}"
-        rows.write.parquet(self._folder / part)
+        if self._sort_by:
+            write_sorted(rows, self._sort_by, self._folder / part)
+        else:
+            rows.write.parquet(self._folder / part)
         self._folder.create(f"{_COMMITTED}/{part}")
         self._committed.append(part)
         return part
@@ -64,8 +74,9 @@ class AppendTable(_BatchTable):
 class KeyedTable(_BatchTable):
     """A table with one row per key, in which every batch replaces or adds some rows.
 
-    A batch writes only the rows that it changes, and readers lay those over the last whole copy.
-    Every ``compact_every`` batches a new whole copy is written, which keeps reading cheap.
+    A batch writes only the rows that it changes, and readers lay those over the earlier parts.
+    Once there are more than ``compact_every`` parts, the newest are merged. A large old part is
+    rewritten only when the changes since have grown to half its size.
     """
 
     def __init__(
@@ -76,36 +87,52 @@ class KeyedTable(_BatchTable):
         keys: Sequence[str],
         compact_every: int = 20,
     ):
-        super().__init__(spark, path, schema)
+        columns = schema if isinstance(schema, str) else schema.toDDL()
+        super().__init__(spark, path, f"{columns}, _bucket int", sort_by="_bucket")
+        self._bucket = key_bucket(*keys).alias("_bucket")
         # Compared as one struct, keys match even if they hold nulls.
         self._key = F.struct(*keys).alias("_key")
         self._compact_every = compact_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows``, at most one per key, in place of any stored rows with their keys."""
-        changes = self._commit(rows, batch_id, _CHANGES)
+        changes = self._commit(rows.select("*", self._bucket), batch_id, _CHANGES)
         parts = [*self._live_parts(batch_id), changes]
         if len(parts) > self._compact_every:
-            self._commit(self._overlay(parts), batch_id, _WHOLE)
+            self._merge_newest(parts, batch_id)
+
+    def _merge_newest(self, parts: Sequence[str], batch_id: int) -> None:
+        sizes = [self._folder.stamp(part)[0] for part in parts]
+        outgrown = (n for n, size in enumerate(sizes) if size <= 2 * sum(sizes[n + 1 :]))
+        merged = parts[next(outgrown, len(parts) - 2) :]
+        rows = self._overlay(merged).repartitionByRange("_bucket")
+        self._commit(rows, batch_id, f"{_SINCE}{_first_batch_of(merged[0])}")
 
     def stored_rows(self, wanted: DataFrame, batch_id: int) -> DataFrame:
-        """The rows with the keys of ``wanted``, as they were before the batch."""
+        """The rows with the keys of ``wanted``, as they were before the batch.
+
+        For a few keys, only their pages are read. Many keys take a scan, but no shuffle of it.
+        """
         versions = self._versions(self._live_parts(batch_id))
-        return _newest(versions.join(wanted.select(self._key), "_key", "left_semi"))
+        pages = pages_with(versions, "_bucket", wanted.select(self._bucket))
+        near = narrow_to(pages, wanted.select(self._key))
+        return _newest(near.join(wanted.select(self._key), "_key", "left_semi")).drop("_bucket")
 
     def read(self) -> DataFrame:
-        return self._overlay(self._live_parts())
+        return self._overlay(self._live_parts()).drop("_bucket")
 
     def superseded(self) -> list[str]:
         """The folders that neither readers nor a repeat of the last batch need any more."""
         last_batch = max(map(_batch_of, self._committed), default=0)
-        oldest_needed = min(self._live_parts(last_batch), default="")
-        return [self._folder / part for part in self._committed if part < oldest_needed]
+        needed = {*self._live_parts(last_batch), *self._live_parts()}
+        return [self._folder / part for part in self._committed if part not in needed]
 
     def _live_parts(self, before_batch: int | None = None) -> list[str]:
-        parts = self._parts(before_batch)
-        start = max((i for i, part in enumerate(parts) if part.endswith(_WHOLE)), default=0)
-        return parts[start:]
+        live: list[str] = []
+        for part in reversed(self._parts(before_batch)):
+            if not live or _batch_of(part) < _first_batch_of(live[-1]):
+                live.append(part)
+        return live[::-1]
 
     def _versions(self, parts: Sequence[str]) -> DataFrame:
         """The rows of all these parts, each with its ``_key`` and the ``_version`` of its part."""
@@ -127,6 +154,11 @@ def _batch_of(part: str) -> int:
     return int(part.split(".")[0])
 
 
+def _first_batch_of(part: str) -> int:
+    kind = part.split(".")[-1]
+    return int(kind.removeprefix(_SINCE)) if kind.startswith(_SINCE) else _batch_of(part)
+
+
 def _newest(versions: DataFrame) -> DataFrame:
     row = F.struct(*versions.drop("_key", "_version").columns)
     return versions.groupBy("_key").agg(F.max_by(row, "_version").alias("row")).select("row.*")

@@ -8,19 +8,15 @@ import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cryoledger.definitions import sql_definition
-from cryoledger.jobs import JOBS
 from cryoledger.sources.tables import SCHEMAS, stream_table
 from cryoledger.streaming.intake import start_ingest
+from cryoledger.streaming.storage import within_reach
 from cryoledger.streaming.tables import AppendTable, KeyedTable
+from cryoledger.workspace import materialize, session_settings
+from tests.support.jobs import run_job
 from tests.support.odd_bank import odd_tables
-from tests.support.tables import (
-    assert_same_table,
-    bag,
-    frame,
-    run_sql,
-    session_settings,
-    write_rows,
-)
+from tests.support.plans import rows_through
+from tests.support.tables import assert_same_table, bag, frame, run_sql, write_rows
 
 # Per job: the tables that it reads as streams, and the definition of its result.
 STREAMS = {
@@ -58,7 +54,7 @@ def test_batches_order_and_restarts_do_not_change_the_result(spark, odd_bank, tm
                 write_rows(file, table, tables[table][arrival::3])
             if arrival == 2:
                 forget_last_commits(store_dir)
-            result = JOBS[name](spark, str(data_dir), str(store_dir))
+            result = run_job(name, spark, str(data_dir), str(store_dir))
         assert_same_table(result, run_sql(odd_bank, sql_definition(definition)))
 
     if name == "stream_schedule_prep":
@@ -98,8 +94,32 @@ def test_keyed_table_through_compactions_and_repeated_batches(spark, tmp_path):
             table.upsert(batch, batch_id)
         expected |= changes
         assert bag(table.read()) == bag(expected.items())
-    assert len(list(tmp_path.glob("*.whole"))) >= 2
+    assert len(list(tmp_path.glob("*.since-*"))) >= 2
 
     expired = {Path(folder).name for folder in table.superseded()}
     still_read = [*table.read().inputFiles(), *table.stored_rows(batch, batch_id).inputFiles()]
     assert expired and expired.isdisjoint(Path(file).parent.name for file in still_read)
+
+
+def test_small_batches_neither_scan_nor_rewrite_a_large_table(spark, tmp_path):
+    history = spark.range(0, 500_000, 1, 2).selectExpr("id AS key", "0 AS value")
+    table = KeyedTable(spark, str(tmp_path), history.schema, ["key"], compact_every=2)
+    table.upsert(history, 0)
+    first_files = set(table.read().inputFiles())
+    for batch_id in (1, 2, 3):
+        batch = materialize(history.where(f"key < {batch_id}").selectExpr("key", "1 AS value"))
+        stored = table.stored_rows(batch, batch_id)
+        assert 0 < rows_through(stored, "Scan parquet") < 25_000
+        assert stored.count() == batch_id
+        table.upsert(batch, batch_id)
+    assert first_files < set(table.read().inputFiles())
+    assert dict(table.read().groupBy("value").count().collect()) == {0: 499_997, 1: 3}
+
+
+def test_one_late_row_does_not_make_the_storage_match_read_the_years_between(spark, tmp_path):
+    columns = ("id AS pid", "string(id) AS sp_id", "int(id % 2000) AS day")
+    history = spark.range(0, 500_000, 1, 2).selectExpr(*columns)
+    seen = AppendTable(spark, str(tmp_path), history.schema, "day")
+    near = within_reach(seen.append(history, 0), materialize(history.where("pid IN (5, 1990)")))
+    assert 0 < rows_through(near, "Scan parquet") < 25_000
+    assert sorted(row.pid for row in near.collect()) == [5, 1990]
