@@ -15,16 +15,19 @@ from cryoledger.plans.curation.snapshots import (
 from cryoledger.plans.deliveries.cells import build_mets, scan_csv_cells, scan_workbook_cells
 from cryoledger.plans.deliveries.checklist import check_deliveries
 from cryoledger.plans.deliveries.ingest import (
+    identity_extra_columns,
     ingest_aliquot_workbooks,
     ingest_draw_files,
     ingest_id_key_files,
     ingest_tracking_workbooks,
 )
+from cryoledger.plans.deliveries.protocol_fit import check_site_protocol
 from cryoledger.plans.donors.reach import approx_cumulative_donors
 from cryoledger.plans.donors.retention import donor_retention
 from cryoledger.plans.donors.time_points import draw_intervals, spaced_time_points
 from cryoledger.plans.donors.volumes import patient_draw_summary, rolling_eight_week_volume
 from cryoledger.plans.exports.analysis import export_column_profile, export_patient_rollup
+from cryoledger.plans.exports.annotation import annotate_specimens
 from cryoledger.plans.exports.conversion import build_typed_exports, export_rejects
 from cryoledger.plans.exports.dictionary import export_schemas
 from cryoledger.plans.freezer.boxes import box_consolidation_plan, box_occupancy, slot_collisions
@@ -44,6 +47,7 @@ from cryoledger.plans.identity.conflicts import (
     name_disagreements,
 )
 from cryoledger.plans.identity.linkage import probabilistic_patient_linkage
+from cryoledger.plans.identity.merging import merge_duplicate_patients
 from cryoledger.plans.lookups.aliquots import aliquot_detail, aliquot_summary, request_pick_list
 from cryoledger.plans.lookups.resolve import (
     resolve_by_mrn,
@@ -80,6 +84,7 @@ from cryoledger.plans.research.cohorts import (
     samples_around_metastasis,
 )
 from cryoledger.plans.research.release import coded_specimen_release
+from cryoledger.plans.research.survival import time_to_metastasis
 from cryoledger.plans.schedules.hindsight import schedule_volume_on_day
 from cryoledger.plans.schedules.prep import parse_schedule_names, schedule_prep
 from cryoledger.plans.schedules.suggestions import schedule_name_suggestions
@@ -107,12 +112,15 @@ JOBS = {
         build_mets,
         scan_workbook_cells,
         check_deliveries,
+        check_site_protocol,
         ingest_id_key_files,
+        identity_extra_columns,
         ingest_draw_files,
         ingest_tracking_workbooks,
         ingest_aliquot_workbooks,
         export_column_profile,
         export_patient_rollup,
+        annotate_specimens,
         build_typed_exports,
         export_rejects,
         export_schemas,
@@ -142,6 +150,7 @@ JOBS = {
         consent_history,
         consent_rates,
         patient_identity_clusters,
+        merge_duplicate_patients,
         mrn_as_number,
         identity_conflicts,
         name_disagreements,
@@ -167,6 +176,7 @@ JOBS = {
         cohort_feasibility,
         matched_controls,
         samples_around_metastasis,
+        time_to_metastasis,
         coded_specimen_release,
         pid_coverage_audit,
         reconcile_draws_aliquots,
