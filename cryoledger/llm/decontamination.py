@@ -61,18 +61,27 @@ def plain_words(text: str) -> list[bytes]:
     return raw.split()
 
 
-def weighted_similarity(item: Sequence[bytes], passage: Sequence[bytes], width: int) -> float:
-    """The weighted Jaccard similarity of shingles, each weighing its count times its length."""
-    ours, theirs = (
-        Counter(zip(*(words[shift:] for shift in range(min(width, len(item))))))
-        for words in (item, passage)
-    )
-
-    def weight(shingles: Counter) -> int:
-        return sum(count * sum(map(len, shingle)) for shingle, count in shingles.items())
+def window_similarities(
+    item: Sequence[bytes], words: Sequence[bytes], starts: range, width: int
+) -> Iterator[float]:
+    """The weighted Jaccard similarity of the item and the equally long window at each start.
 
-    shared = weight(ours & theirs)
-    return shared and shared / weight(ours | theirs)
+    A shingle weighs its count times its length. A window may reach past either end of ``words``.
+    """
+    width = min(width, len(item))
+    span = len(item) - width + 1
+    lacking = Counter(tuple(item[at : at + width]) for at in range(span))
+    shared, both = 0, sum(count * sum(map(len, shingle)) for shingle, count in lacking.items())
+    for at in range(starts.start, starts.stop + span - 1):
+        for place, change in ((at, 1), (at - span, -1)):
+            if max(starts.start, 0) <= place <= len(words) - width:
+                shingle = tuple(words[place : place + width])
+                weight, before = sum(map(len, shingle)), lacking[shingle]
+                lacking[shingle] = before - change
+                shared += weight * (max(before, 0) - max(before - change, 0))
+                both += weight * change
+        if at - span + 1 in starts:
+            yield shared / (both - shared)
 
 
 def _stride(size: int) -> int:
@@ -112,15 +121,22 @@ class _Finder:
     def passages(self, docs: list[list[bytes]]) -> dict[tuple[int, int], tuple[float, int]]:
         """For each (document, item) that match: the best similarity and its first start."""
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for doc, item, start in sorted(set(self._candidates(docs))):
-            so_far, words = best.get((doc, item), (0,))[0], self._items[item]
-            if so_far < 1:
-                passage = docs[doc][max(start, 0) : start + len(words)]
-                similarity = weighted_similarity(words, passage, self._matching.shingle_words)
-                if similarity > so_far and similarity >= self._matching.similarity:
-                    best[doc, item] = similarity, max(start, 0)
+        width, least = self._matching.shingle_words, self._matching.similarity
+        for doc, item, starts in self._candidate_ranges(docs):
+            similarities = list(window_similarities(self._items[item], docs[doc], starts, width))
+            if (top := max(similarities)) >= least and top > best.get((doc, item), (0,))[0]:
+                best[doc, item] = top, max(starts[similarities.index(top)], 0)
         return best
 
+    def _candidate_ranges(self, docs: list[list[bytes]]) -> list[tuple[int, int, range]]:
+        """Overlapping candidates as one range of starts, so that no word is compared twice."""
+        merged: list[tuple[int, int, range]] = []
+        for doc, item, start in sorted(set(self._candidates(docs))):
+            same_pair = merged and merged[-1][:2] == (doc, item)
+            overlaps = same_pair and start < merged[-1][2].stop + len(self._items[item])
+            merged.append((doc, item, range(merged.pop()[2][0] if overlaps else start, start + 1)))
+        return merged
+
     def _candidates(self, docs: list[list[bytes]]) -> Iterator[tuple[int, int, int]]:
         """Document, item and the word at which the item would start, for every near window."""
         words = list(chain.from_iterable(docs))
