@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
 
@@ -34,14 +34,16 @@ def _job_options() -> dict[str, tuple[str, dict]]:
         "paired": ("--paired", {"action": "store_true", "help": "match whole names only"}),
         "seed": ("--seed", {"type": int, "help": "another seed gives another sample"}),
         "processing_type": ("--processing-type", {"metavar": "TYPE", "help": "default: Plasma"}),
+        "output_dir": ("--files", {"metavar": "DIR", "help": "new folder for the job's own files"}),
+        "vocabulary_path": ("--vocabulary", {"metavar": "FILE", "help": "a tokenizer's JSON file"}),
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A subcommand per job, described by its docstring and with a flag per parameter."""
     parser = argparse.ArgumentParser(prog="cryoledger", description="Run a biobank job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -58,10 +60,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run one job. Its result is written to ``--output``, or else its first rows are shown."""
-    options = vars(build_parser().parse_args(argv))
-    job, data_dir, output = JOBS[options.pop("job")], options.pop("data"), options.pop("output", "")
+    options = vars(build_parser(jobs).parse_args(argv))
+    job, data_dir, output = jobs[options.pop("job")], options.pop("data"), options.pop("output", "")
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         result = job(open_session(), data_dir, **options)
