@@ -1,5 +1,6 @@
 """Connected components that grow as links are found."""
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cryoledger.operators.graph import connected_components
+from cryoledger.operators.joins import balanced_join
 from cryoledger.workspace import materialize, materialize_measured
 
 # Up to this many links are merged in one pass by one task, and more by star contraction.
@@ -14,21 +16,27 @@ LINKS_PER_TASK = 500_000
 
 
 def merge_components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Each linked ``node`` with its component's least node, ``root``, which itself gets no row.
+    """Each linked ``node``, the least node of its ``component``, and their number, ``kin``.
 
     ``links`` has the columns ``a`` and ``b``, and ``known`` is an earlier result to build on.
     """
-    edges = links if known is None else links.union(known)
+    edges = links if known is None else links.union(known.select("node", "component"))
     edges, found = materialize_measured(edges, F.count("*").alias("links"))
-    if found["links"] > LINKS_PER_TASK:
-        return connected_components(edges)
-    return materialize(edges.coalesce(1).mapInArrow(_union_find, "node bigint, root bigint"))
+    if found["links"] <= LINKS_PER_TASK:
+        schema = "node bigint, component bigint, kin bigint"
+        return materialize(edges.coalesce(1).mapInArrow(_union_find, schema))
+    rooted = connected_components(edges)
+    members = rooted.union(rooted.selectExpr("root AS node", "root")).toDF("node", "component")
+    counts = rooted.groupBy(F.col("root").alias("component")).agg(F.expr("count(*) + 1 AS kin"))
+    counted = balanced_join(members.distinct(), counts, ["component"], few_on_right=True)
+    return materialize(counted.select("node", "component", "kin"))
 
 
-def with_component(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Set ``component`` to the root of each ``node``, or to the node itself if it has none."""
-    labelled = nodes.join(roots, "node", "left")
-    return labelled.withColumn("component", F.coalesce("root", "node")).drop("root")
+def with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Add ``component`` and ``kin``; a ``node`` without links is a component of its own."""
+    return nodes.join(components, "node", "left").withColumns(
+        {"component": F.coalesce("component", "node"), "kin": F.coalesce("kin", F.lit(1))}
+    )
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,5 +53,7 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             low, high = sorted(map(root_of, ends))
             if low != high:
                 parents[high] = low
-    if nodes := list(parents):
-        yield pa.record_batch({"node": nodes, "root": [root_of(node) for node in nodes]})
+    if nodes := list({*parents, *parents.values()}):
+        roots = [root_of(node) for node in nodes]
+        kin = list(map(Counter(roots).get, roots))
+        yield pa.record_batch({"node": nodes, "component": roots, "kin": kin})

@@ -6,8 +6,9 @@ link, so they are never listed: a pair is looked at only while its ends are not
 1. Equal texts become one node, and the segments of every node are indexed.
 2. Most nodes have enough segments to themselves to prove that they have no partner. The others
    are each compared with their likeliest partner, which connects most groups.
-3. Those nodes are indexed again, with one-deletion neighbourhoods. Each looks up its cheapest
-   lists that reach into other components: first a few members of each, and at last all of them.
+3. Nodes that still share most of their tokens with other components are indexed again, with
+   one-deletion neighbourhoods. Each looks up its cheapest lists that reach into other components:
+   first a few members of each, and at last all of them.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,15 +24,14 @@ from pyspark.sql.types import StructType
 from cryoledger.llm import pigeonhole
 from cryoledger.llm.batches import portions
 from cryoledger.llm.components import merge_components, with_component
-from cryoledger.llm.segments import BAND, Likeness
+from cryoledger.llm.segments import BAND, NEIGHBOURHOOD, Likeness
 from cryoledger.llm.tables import pack, read_corpus_table, unpack
-from cryoledger.operators.joins import balanced_join
 from cryoledger.operators.prefilter import KeyFilter
 from cryoledger.workspace import materialize, materialize_measured, session_settings
 
 NEAR_COPIES = Likeness(shingle_words=5, percent=80)
 
-# Lists are first read to this depth, then each time so many times deeper, until they are read
+# Long lists are first read to this depth, then each time so many times deeper, and in the end
 # whole. Before that last pass, a node tries only a few of its candidates.
 FIRST_DEPTH, DEPTH_GROWTH, EARLY_TRIES = 8, 512, 4
 
@@ -57,8 +57,7 @@ def similar_components(docs: DataFrame, likeness: Likeness = NEAR_COPIES) -> Dat
     id is never the least. Other columns are ignored, and an empty table stays empty.
     """
     classes = _classify(docs, likeness)
-    rows = balanced_join(classes.rows, classes.texts, ["digest"], "left", few_on_right=True)
-    return rows.selectExpr(
+    return classes.rows.join(classes.texts, "digest", "left").selectExpr(
         "doc_id",
         "coalesce(n_shingles, 0) AS n_shingles",
         "coalesce(component_id, doc_id) AS component_id",
@@ -77,13 +76,19 @@ def drop_near_copies(docs: DataFrame, likeness: Likeness = NEAR_COPIES) -> DataF
     return unpack(others.unionByName(firsts.join(followers, "digest", "left_anti")))
 
 
+def _has_words() -> Column:
+    return F.col("text").rlike(r"[^\x20\x09-\x0D]")
+
+
 def _digest() -> Column:
-    has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")
-    return F.when(has_words, F.unhex(F.sha2("text", 256)))
+    return F.when(_has_words(), F.unhex(F.sha2("text", 256)))
 
 
 def _first_of_each(docs: DataFrame, digests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Packed rows: the first of each text that may be among ``digests``, and all other rows."""
+    """Packed rows: the first of each text that may be among ``digests``, and all other rows.
+
+    Copies are combined before the shuffle, so a very frequent text does not swamp a task.
+    """
     rows = pack(docs, digest=_digest())
     suspects, others = KeyFilter(digests).split(rows, among="digest IS NOT NULL")
     first = F.expr("min_by(row, (row.doc_id IS NULL, row.doc_id)) AS row")
@@ -93,72 +98,91 @@ def _first_of_each(docs: DataFrame, digests: DataFrame) -> tuple[DataFrame, Data
 def _classify(docs: DataFrame, likeness: Likeness) -> _Classes:
     docs = docs.select("doc_id", "text")
 
-    def index(text: bytes) -> tuple[int, list[dict]]:
+    def index(text: bytes) -> tuple[int, list[dict], bool]:
         tokens = likeness.tokens(text)
-        return len(tokens), likeness.bands(tokens, deletions=False)
+        bands = list(likeness.whole_segments(tokens))
+        return len(tokens), bands, any(band["spare"] < 0 for band in bands)
 
     with session_settings(docs.sparkSession, _FREE_SHUFFLES):
         rows = materialize(docs.select("doc_id", _digest().alias("digest")))
         copies = rows.where("digest IS NOT NULL").groupBy("digest").count()
-        repeated = materialize(copies.where("count > 1").select("digest"))
+        repeated = copies.where("count > 1").select("digest")
         firsts, others = _first_of_each(docs, repeated)
-        distinct = others.unionByName(firsts).select("row.*", "digest").where("digest IS NOT NULL")
-        sets = _derive(distinct, index, n_shingles=pa.int64(), bands=pa.list_(BAND))
+        distinct = others.unionByName(firsts).select("row.*", "digest").where(_has_words())
+        columns = {"n_shingles": pa.int64(), "bands": pa.list_(BAND), "too_sparse": pa.bool_()}
+        sets = _derive(distinct, index, **columns)
         sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
-        nodes = materialize(with_component(sets.drop("bands"), _connect(docs, sets, likeness)))
-        leaders = nodes.groupBy("component").agg(
-            F.expr("min(doc_id) AS component_id"),
-            F.expr("min_by(node, (doc_id IS NULL, doc_id, digest)) AS leader"),
+
+        texts = _suspects(docs, sets)
+        linked = _connect(texts, likeness).join(texts.drop("text"), "node")
+        firsts = linked.groupBy("component").agg(
+            F.expr("min(doc_id) AS least_id"),
+            F.expr("min_by(node, (doc_id IS NULL, doc_id, digest)) AS first"),
         )
-        texts = balanced_join(nodes, leaders, ["component"], few_on_right=True).selectExpr(
-            "digest", "n_shingles", "component_id", "node = leader AS leads"
+        named = materialize(linked.join(materialize(firsts), "component"))
+        classes = sets.join(named.select("node", "least_id", "first"), "node", "left").selectExpr(
+            "digest",
+            "n_shingles",
+            "coalesce(least_id, doc_id) AS component_id",
+            "coalesce(node = first, true) AS leads",
         )
-        return _Classes(rows, repeated, materialize(texts))
-
-
-def _connect(docs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``(node, root)`` rows of the components of ``sets``."""
-    screened = materialize(pigeonhole.screen(sets).join(sets.drop("bands"), "node"))
-    texts = materialize(
-        KeyFilter(screened.select("doc_id"))
-        .narrow(docs)
-        .select(_digest().alias("digest"), "text")
-        .dropDuplicates(["digest"])
-        .join(screened, "digest")
-        .select("node", "text")
+        return _Classes(rows, repeated, classes)
+
+
+def _suspects(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The nodes that whole segments cannot clear, each with its ``leader`` and its ``text``."""
+    screened = materialize(
+        sets.join(pigeonhole.screen(sets).withColumn("shares", F.lit(True)), "node", "left")
+        .where("shares OR too_sparse")
+        .select("node", "doc_id", "digest", "leader")
     )
-    likeliest = screened.where("leader IS NOT NULL").selectExpr("node AS a", "leader AS b")
-    roots = merge_components(_verified(likeliest, texts, likeness))
+    near = KeyFilter(screened.select("doc_id")).narrow(docs)
+    texts = near.select(_digest().alias("digest"), "text").dropDuplicates(["digest"])
+    return materialize(texts.join(screened, "digest"))
 
-    def neighbourhoods(text: bytes) -> tuple[list[dict]]:
-        return (likeness.bands(likeness.tokens(text), deletions=True),)
+
+def _connect(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The components of the suspects, as ``merge_components`` gives them."""
 
     def tokens(text: bytes) -> tuple[np.ndarray]:
         return (likeness.tokens(text).view(np.int64),)
 
-    labelled = with_component(texts, roots)
-    indexed = _derive(labelled, neighbourhoods, bands=pa.list_(BAND))
-    entries = materialize(pigeonhole.shared_entries(indexed))
-    probes, found = materialize_measured(
-        pigeonhole.choose_probes(entries), F.expr("coalesce(max(length), 0) AS longest")
+    likeliest = texts.where("leader IS NOT NULL").selectExpr("node AS a", "leader AS b")
+    components = merge_components(_verified(likeliest, texts, likeness))
+    labelled = with_component(texts, components).select("node", "component", "text")
+    tokenised = _derive(labelled, tokens, tokens=pa.list_(pa.int64()))
+    unsettled, found = materialize_measured(
+        pigeonhole.describe(tokenised, likeness.percent).join(labelled, "node"),
+        F.count("*").alias("nodes"),
     )
-    if not found["longest"]:
-        return roots
+    return _search(unsettled, components, likeness) if found["nodes"] else components
+
+
+def _search(unsettled: DataFrame, components: DataFrame, likeness: Likeness) -> DataFrame:
+    """Add every link between components, by the one-deletion neighbourhoods of these nodes."""
+
+    def neighbourhoods(text: bytes) -> tuple[list[dict]]:
+        return (list(likeness.neighbourhoods(likeness.tokens(text))),)
+
+    def candidates(members: DataFrame) -> DataFrame:
+        traits = with_component(unsettled.drop("text", "component"), components)
+        return pigeonhole.candidates(probes, members, materialize(traits), likeness.percent)
 
-    unsettled = materialize(labelled.join(probes.select("node").distinct(), "node"))
-    tokenised = _derive(unsettled, tokens, tokens=pa.list_(pa.int64()))
-    traits = materialize(pigeonhole.describe(tokenised, likeness.percent))
+    texts = unsettled.select("node", "component", "text")
+    indexed = _derive(texts, neighbourhoods, bands=pa.list_(NEIGHBOURHOOD))
+    entries = materialize(pigeonhole.shared_entries(indexed))
+    probes, lists = materialize_measured(
+        pigeonhole.choose_probes(entries), F.expr("coalesce(avg(length), 0) AS length")
+    )
     members, depth = pigeonhole.list_members(entries), FIRST_DEPTH
-    while depth < found["longest"]:
-        front = members.where(F.col("position") < depth)
-        pairs = pigeonhole.candidates(probes, front, traits, roots, likeness.percent)
+    while EARLY_TRIES * depth < lists["length"]:
+        pairs = candidates(members.where(F.col("position") < depth))
         tries = pairs.groupBy("a", F.pmod(F.xxhash64("b"), F.lit(EARLY_TRIES)))
         closest = tries.agg(F.min_by("b", "distance").alias("b")).select("a", "b")
-        roots = merge_components(_verified(closest, unsettled, likeness), roots)
+        components = merge_components(_verified(closest, texts, likeness), components)
         depth *= DEPTH_GROWTH
-    pairs = pigeonhole.candidates(probes, members, traits, roots, likeness.percent)
-    remaining = pairs.select("a", "b").distinct()
-    return merge_components(_verified(remaining, unsettled, likeness), roots)
+    remaining = candidates(members).select("a", "b").distinct()
+    return merge_components(_verified(remaining, texts, likeness), components)
 
 
 def _derive(texts: DataFrame, compute: Callable[[bytes], tuple], **types: pa.DataType) -> DataFrame:

@@ -3,48 +3,30 @@
 A set is a ``node``. Looking up a list costs its length, and each set spends its steps (see
 ``segments``) on its cheapest lists. Thus it avoids the segments that a common passage fills. A
 set that gets by on lists without foreign members is proven to have no partner left.
+
+A list is never gathered in one place. It is counted by an aggregate, which is stored before it is
+joined, so that Spark's adaptive execution can split the partition of a long list.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cryoledger.llm.components import with_component
-from cryoledger.operators.joins import balanced_join
-from cryoledger.operators.prefilter import KeyFilter
+from cryoledger.operators.prefilter import narrow_to
 from cryoledger.workspace import materialize
 
 _SKETCH = [f"sketch_{word}" for word in range(8)]
-
-
-def _entries(sets: DataFrame, *carried: str) -> DataFrame:
-    """One row per signature in the ``bands`` of each set."""
-    bands = sets.select("node", *carried, F.posexplode("bands").alias("band", "content"))
-    return (
-        bands.selectExpr("*", "content.spare", "size(content.deleted_from) AS first_whole")
-        .selectExpr("*", "posexplode(arrays_zip(content.signatures, content.deleted_from))")
-        .selectExpr(
-            "node",
-            *carried,
-            "band",
-            "spare",
-            "coalesce(col.deleted_from, pos - first_whole) AS segment",
-            "col.deleted_from IS NOT NULL AS deleted",
-            "col.signatures AS signature",
-        )
-    )
+_MEMBERS_PER_SHELF = 1024
 
 
 def _join_lists(entries: DataFrame, lists: DataFrame, key: str) -> DataFrame:
-    """Join the few entries that are on ``lists``. Spark splits a long list, as these are stored."""
+    """Join the entries that are on ``lists``; most of the others never enter the shuffle."""
     lists = materialize(lists)
-    return KeyFilter(lists.select(key)).narrow(entries).join(lists, key)
+    return narrow_to(entries, lists.select(key)).join(lists, key)
 
 
-def _allocate(lookups: DataFrame, price: Column) -> DataFrame:
+def _allocate(lookups: DataFrame, price: Column, *ties: Column) -> DataFrame:
     """Let each set give up its ``spare`` dearest steps, and keep the lookups that cost anything."""
-    dearest_first = Window.partitionBy("node", "band").orderBy(
-        F.desc("price"), F.desc("step"), "segment"
-    )
+    dearest_first = Window.partitionBy("node", "band").orderBy(F.desc("price"), *ties)
     return (
         lookups.repartition("node")
         .withColumn("price", price)
@@ -54,25 +36,65 @@ def _allocate(lookups: DataFrame, price: Column) -> DataFrame:
 
 
 def screen(sets: DataFrame) -> DataFrame:
-    """Each ``node`` that may have a partner, by whole segments, and its likeliest one, ``leader``.
+    """Each ``node`` that must look up a shared whole segment, with its likeliest partner.
 
-    That is the node that heads most of its lists; it is null if the node heads them all itself.
+    That ``leader`` heads most of its lists; it is null if the node heads them all itself.
     """
-    entries = _entries(sets)
+    entries = sets.selectExpr("node", "posexplode_outer(bands) AS (band, content)").selectExpr(
+        "node", "band", "content.spare", "explode(content.signatures) AS signature"
+    )
     lists = entries.groupBy("signature").agg(
         (F.count("*") - 1).alias("cost"), F.min("node").alias("leader")
     )
     lookups = _join_lists(entries, lists.where("cost > 0"), "signature")
-    probes = _allocate(lookups.withColumn("step", F.lit(1)), F.col("cost"))
+    probes = _allocate(lookups, F.col("cost"), F.col("signature"))
     votes = probes.groupBy("node", F.nullif("leader", "node").alias("leader")).count()
     return votes.groupBy("node").agg(
         F.expr("max_by(leader, IF(leader IS NULL, 0, count)) AS leader")
     )
 
 
+def describe(sets: DataFrame, percent: int) -> DataFrame:
+    """What rules pairs out without their texts, from the ``tokens`` of each set.
+
+    Tokens that no other ``component`` has are ``private``, and differ in every pair. They limit
+    the size of the ``largest_partner``, and a set with too many is left out. The other tokens each
+    flip a bit of a sketch, so two sketches differ in no more bits than the sets do in tokens.
+    """
+    tokens = sets.selectExpr("*", "bigint(size(tokens)) AS size").selectExpr(
+        "node", "component", "size", "explode(tokens) AS token"
+    )
+    spread = tokens.groupBy("token").agg(F.expr("min(component) < max(component) AS mixed"))
+    shared = _join_lists(tokens, spread.where("mixed").drop("mixed"), "token")
+    word, bit = f"pmod(token >> 6, {len(_SKETCH)})", "shiftleft(1L, int(token & 63))"
+    sketch = (f"bit_xor(IF({word} = {n}, {bit}, 0)) AS {name}" for n, name in enumerate(_SKETCH))
+    return (
+        shared.groupBy("node", "size")
+        .agg(
+            F.expr("size - count(*) AS private"),
+            F.expr(f"count(*) * {100 + percent} DIV {percent} - size AS largest_partner"),
+            *map(F.expr, sketch),
+        )
+        .where(f"100 * largest_partner >= {percent} * size")
+    )
+
+
 def shared_entries(sets: DataFrame) -> DataFrame:
-    """The entries, whole or with a deletion, on lists that span more than one ``component``."""
-    entries = _entries(sets, "component")
+    """The segments, whole or with a deletion, on lists that span more than one ``component``."""
+    entries = (
+        sets.selectExpr("node", "component", "posexplode_outer(bands) AS (band, content)")
+        .selectExpr("*", "content.spare", "size(content.deleted_from) AS first_whole")
+        .selectExpr("*", "posexplode(arrays_zip(content.signatures, content.deleted_from))")
+        .selectExpr(
+            "node",
+            "component",
+            "band",
+            "spare",
+            "coalesce(col.deleted_from, pos - first_whole) AS segment",
+            "col.deleted_from IS NOT NULL AS deleted",
+            "col.signatures AS signature",
+        )
+    )
     lists = entries.groupBy("signature").agg(
         F.expr("count_if(NOT deleted) AS wholes"),
         F.expr("count_if(deleted) AS deletions"),
@@ -98,8 +120,9 @@ def choose_probes(entries: DataFrame) -> DataFrame:
         "IF(among_deletions, deletions, wholes) AS length",
         "length - int(step = 1) AS cost",
     )
-    so_far = Window.partitionBy("node", "band", "segment").orderBy("step")
-    return _allocate(lookups, F.sum("cost").over(so_far)).select("node", "list", "length")
+    price = F.sum("cost").over(Window.partitionBy("node", "band", "segment").orderBy("step"))
+    probes = _allocate(lookups, price, F.desc("step"), F.col("segment"))
+    return probes.select("node", "list", "length")
 
 
 def list_members(entries: DataFrame) -> DataFrame:
@@ -111,54 +134,27 @@ def list_members(entries: DataFrame) -> DataFrame:
     )
 
 
-def describe(sets: DataFrame, percent: int) -> DataFrame:
-    """What rules pairs out without their texts, from the ``tokens`` of each set.
-
-    Tokens that no other component has are ``private``, and differ in every pair. They limit the
-    size of the ``largest_partner``, and a set with too many is left out. The other tokens each
-    flip a bit of a sketch, so two sketches differ in no more bits than the sets do in tokens.
-    """
-    tokens = sets.selectExpr("*", "size(tokens) AS size").selectExpr(
-        "node", "component", "bigint(size) AS size", "explode(tokens) AS token"
-    )
-    spread = tokens.groupBy("token").agg(F.expr("min(component) < max(component) AS mixed"))
-    shared = _join_lists(tokens, spread.where("mixed").drop("mixed"), "token")
-    word, bit = f"pmod(token >> 6, {len(_SKETCH)})", "shiftleft(1L, int(token & 63))"
-    sketch = (f"bit_xor(IF({word} = {n}, {bit}, 0)) AS {name}" for n, name in enumerate(_SKETCH))
-    return (
-        shared.groupBy("node", "size")
-        .agg(
-            F.expr("size - count(*) AS private"),
-            F.expr(f"count(*) * {100 + percent} DIV {percent} - size AS largest_partner"),
-            *map(F.expr, sketch),
-        )
-        .where(f"100 * largest_partner >= {percent} * size")
-    )
-
-
-def candidates(
-    probes: DataFrame, members: DataFrame, traits: DataFrame, roots: DataFrame, percent: int
-) -> DataFrame:
+def candidates(probes: DataFrame, members: DataFrame, traits: DataFrame, percent: int) -> DataFrame:
     """Nodes ``a`` and ``b`` of different components that may link, and their least ``distance``.
 
-    Either end of a link would find it, so only the one in the smaller component looks. Lists are
-    shelved by set size, and a probe skips every shelf that has no larger component or the wrong
-    size. The members of a large group of near copies therefore never meet each other.
+    ``traits`` is the result of ``describe`` with each node's ``component`` and ``kin``. Either end
+    of a link would find it, so only the one in the smaller component looks. Lists are cut into
+    shelves of equally large sets, and a probe skips every shelf that has no larger component or
+    the wrong size. The members of a large group of near copies therefore never meet each other.
     """
-    labelled = materialize(with_component(traits, roots))
-    counts = labelled.groupBy("component").agg(F.count("*").alias("kin"))
-    ranked = materialize(balanced_join(labelled, counts, ["component"], few_on_right=True))
-    listed = members.select("node", "list").join(ranked, "node")
-    listed = listed.select("list", *(F.col(name).alias(f"b_{name}") for name in ranked.columns))
-    shelves = listed.groupBy("list", "b_size").agg(
+    others = traits.toDF(*(f"b_{name}" for name in traits.columns))
+    shelf = f"position DIV {_MEMBERS_PER_SHELF} AS shelf"
+    listed = members.selectExpr("node AS b_node", "list", shelf).join(others, "b_node")
+    shelves = listed.groupBy("list", "shelf", "b_size").agg(
         F.expr("max((b_kin AS kin, b_component AS component)) AS top"),
         F.expr("max(b_largest_partner) AS reach"),
     )
-    visits = balanced_join(probes.select("node", "list").join(ranked, "node"), shelves, ["list"])
-    visits = visits.where("(kin, component) < top AND b_size <= largest_partner AND size <= reach")
     differing = " + ".join(f"bit_count({name} ^ b_{name})" for name in _SKETCH)
     return (
-        balanced_join(visits.drop("top", "reach"), listed, ["list", "b_size"])
+        probes.join(traits, "node")
+        .join(materialize(shelves), "list")
+        .where("(kin, component) < top AND b_size <= largest_partner AND size <= reach")
+        .join(listed, ["list", "shelf", "b_size"])
         .withColumn("distance", F.expr(f"private + b_private + {differing}"))
         .where("kin < b_kin OR kin = b_kin AND component < b_component")
         .where(f"distance * {100 + percent} <= (size + b_size) * {100 - percent}")

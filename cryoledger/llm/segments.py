@@ -9,6 +9,7 @@ one deletion. See Deng et al., "An Efficient Partition Based Method for Exact Se
 
 import math
 from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,11 +21,12 @@ from cryoledger.llm.hashing import scramble, word_hashes
 _BAND_TOPS = sorted({math.floor(1.6**power) for power in range(48)})
 _WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-# One band of a set. The signatures of the deletions come first, and ``deleted_from`` has their
-# segments; those of the whole segments follow in order. ``spare`` steps are not needed.
-BAND = pa.struct(
-    {"spare": pa.int32(), "signatures": pa.list_(pa.int64()), "deleted_from": pa.list_(pa.int32())}
-)
+# A set in one band: its signatures, and how many steps it has more than it needs.
+BAND = pa.struct({"spare": pa.int32(), "signatures": pa.list_(pa.int64())})
+
+# Here the signatures of the deletions come first, and ``deleted_from`` has their segments. Those
+# of the whole segments follow in order.
+NEIGHBOURHOOD = pa.struct([*BAND, ("deleted_from", pa.list_(pa.int32()))])
 
 
 @dataclass(frozen=True)
@@ -62,24 +64,35 @@ class Likeness:
         ordered = np.sort(scramble(shingles))
         return ordered[np.append(True, ordered[1:] != ordered[:-1])]
 
-    def bands(self, tokens: np.ndarray, deletions: bool) -> list[dict]:
-        """A ``BAND`` for the set's own size, and for each band that may hold a smaller partner."""
+    def whole_segments(self, tokens: np.ndarray) -> Iterator[dict]:
+        """Each ``BAND`` of a set, at one step a segment. Empty segments are too common to index."""
+        for needed, homes, wholes in self._bands(tokens):
+            filled = wholes[np.bincount(homes, minlength=len(wholes)) > 0]
+            yield {"spare": len(filled) - needed, "signatures": filled.view(np.int64)}
+
+    def neighbourhoods(self, tokens: np.ndarray) -> Iterator[dict]:
+        """Each ``NEIGHBOURHOOD`` of a set, at two steps a segment."""
+        for needed, homes, wholes in self._bands(tokens):
+            yield {
+                "spare": 2 * len(wholes) - needed,
+                "signatures": np.concatenate([wholes[homes] - tokens, wholes]).view(np.int64),
+                "deleted_from": homes,
+            }
+
+    def _bands(self, tokens: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The steps needed, each token's segment and each segment's signature, band by band.
+
+        A set is in its own band, and in every band that may hold a smaller partner.
+        """
         smallest_partner = -(-len(tokens) * self.percent // 100)
         first, last = (bisect_left(_BAND_TOPS, size) for size in (smallest_partner, len(tokens)))
-        return [self._band(tokens, top, deletions) for top in _BAND_TOPS[first : last + 1]]
-
-    def _band(self, tokens: np.ndarray, top: int, deletions: bool) -> dict:
-        # A quarter more segments than any set of the band needs leaves all of them a choice.
-        segments = self._steps_needed(top, top) * 5 // 4 + 1
-        homes = (tokens % np.uint64(segments)).astype(np.int32)
-        wholes = scramble(np.arange(top << 32, (top << 32) + segments, dtype=np.uint64))
-        np.add.at(wholes, homes, tokens)
-        signatures = np.concatenate([wholes[homes] - tokens, wholes]) if deletions else wholes
-        return {
-            "spare": segments * (2 if deletions else 1) - self._steps_needed(len(tokens), top),
-            "signatures": signatures.view(np.int64),
-            "deleted_from": homes if deletions else homes[:0],
-        }
+        for top in _BAND_TOPS[first : last + 1]:
+            # A quarter more segments than any set of the band needs leaves all of them a choice.
+            segments = self._steps_needed(top, top) * 5 // 4 + 1
+            homes = (tokens % np.uint64(segments)).astype(np.int32)
+            wholes = scramble(np.arange(top << 32, (top << 32) + segments, dtype=np.uint64))
+            np.add.at(wholes, homes, tokens)
+            yield self._steps_needed(len(tokens), top), homes, wholes
 
     def _steps_needed(self, size: int, top: int) -> int:
         """One more than the tokens in which a set can differ from a partner met in this band."""
