@@ -30,18 +30,17 @@ class Desk:
 
     def patient_ids(self, ids: Iterable | str, id_kind: str, paired: bool = False) -> DataFrame:
         """The distinct pids that the ids stand for."""
-        return self._patients(ids, id_kind, paired).select("pid").orderBy("pid")
+        request, id_key = self._request(ids, id_kind), self._store.read("id_key")
+        return requested_patients(request, id_key, paired).select("pid").orderBy("pid")
 
     def aliquots(self, ids: Iterable | str, id_kind: str, paired: bool = False) -> DataFrame:
         """All aliquots of these patients, by patient and collection date."""
-        patients = self._patients(ids, id_kind, paired)
-        listed = list_aliquots(patients, self._rows_of(self._store.read("aliquots"), patients))
+        listed = list_aliquots(*self._patients_and_aliquots(ids, id_kind, paired))
         return listed.orderBy("sort_rank").drop("request_id", "sort_rank")
 
     def aliquot_counts(self, ids: Iterable | str, id_kind: str, paired: bool = False) -> DataFrame:
         """The number of all and of available aliquots for each specimen of these patients."""
-        patients = self._patients(ids, id_kind, paired)
-        counted = count_aliquots(patients, self._rows_of(self._store.read("aliquots"), patients))
+        counted = count_aliquots(*self._patients_and_aliquots(ids, id_kind, paired))
         return counted.drop("request_id").orderBy("pid", "collection_date", "specimen_id")
 
     def schedule(self, names: str, today: date | None = None) -> DataFrame:
@@ -62,7 +61,15 @@ class Desk:
             return of_patients(snapshot, patients)
         return snapshot.where(F.col("pid").isin(pids))
 
-    def _patients(self, ids: Iterable | str, id_kind: str, paired: bool) -> DataFrame:
+    def _patients_and_aliquots(
+        self, ids: Iterable | str, id_kind: str, paired: bool
+    ) -> tuple[DataFrame, DataFrame]:
+        request = self._request(ids, id_kind)
+        id_key, aliquots = self._store.read_together("id_key", "aliquots")
+        patients = requested_patients(request, id_key, paired)
+        return patients, self._rows_of(aliquots, patients)
+
+    def _request(self, ids: Iterable | str, id_kind: str) -> DataFrame:
         if id_kind not in ID_KINDS:
             raise ValueError(f"id_kind must be one of {ID_KINDS}, not {id_kind!r}.")
         rows = [
@@ -70,5 +77,4 @@ class Desk:
             for value in ([ids] if isinstance(ids, str) else ids)
         ]
         # Once stored, the request has a known size and can be broadcast.
-        request = materialize(self._spark.createDataFrame(rows, SCHEMAS["lookup_requests"]))
-        return requested_patients(request, self._store.read("id_key"), paired)
+        return materialize(self._spark.createDataFrame(rows, SCHEMAS["lookup_requests"]))

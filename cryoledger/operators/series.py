@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cryoledger.workspace import materialize
+from cryoledger.workspace import materialize_measured
 
 
 def cumulative_counts(
@@ -17,11 +17,16 @@ def cumulative_counts(
     so the axis and each window hold at most one entry per calendar day, whatever the data size.
     A series is 0 before its first event.
     """
-    counts = materialize(events.groupBy(*series, period).agg(F.count("*").alias("_events")))
-    axis = counts.agg(F.sort_array(F.collect_set(period))).scalar()
+    counts, seen = materialize_measured(
+        events.groupBy(*series, period).agg(F.count("*").alias("_events")),
+        F.to_json(F.sort_array(F.collect_set(F.unix_date(period)))).alias("days"),
+    )
+    axis = F.from_json(F.lit(seen["days"]), "array<int>")
+    places = events.sparkSession.range(0, 1, 1, 1).select(F.posexplode(axis))
+    places = places.selectExpr("pos + 1 AS _place", f"date_from_unix_date(col) AS {period}")
     in_order = Window.partitionBy(*series).orderBy(period)
     # Each count fills the axis up to its series' next one; the first also fills what lies before.
-    stretches = counts.withColumn("_place", F.array_position(axis, F.col(period))).select(
+    stretches = counts.join(F.broadcast(places), period).select(
         *series,
         F.col(period).alias("_counted_on"),
         F.sum("_events").over(in_order).alias("_total"),
@@ -29,6 +34,7 @@ def cumulative_counts(
         F.lead("_place").over(in_order).alias("_end"),
     )
     length = F.coalesce(F.expr("_end - _start"), F.size(axis))
-    return stretches.withColumn(period, F.explode(F.slice(axis, "_start", length))).select(
+    filled = stretches.withColumn("_day", F.explode(F.slice(axis, "_start", length)))
+    return filled.withColumn(period, F.date_from_unix_date("_day")).select(
         *series, period, F.expr(f"IF({period} < _counted_on, 0, _total)").alias(name)
     )

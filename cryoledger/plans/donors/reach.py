@@ -41,7 +41,8 @@ def approx_cumulative_donors(
     """Estimate month by month how many patients have ever given each processing type.
 
     The monthly summaries are published as ``donor_sketches``. With ``since``, they are extended by
-    the draws keyed in from that day on, or at an unknown time, and older draws are not read.
+    the draws keyed in from that day on, or at an unknown time. Older draws are passed over in the
+    scan, without being parsed or sketched.
     """
     bank = Bank(spark, data_dir, store_dir)
     if since is None:

@@ -69,7 +69,7 @@ def _decode_large(contents: DataFrame, sheets: Sequence[str] | None) -> DataFram
     dealt = shares.repartition(shuffle_partitions(contents.sparkSession), "file_id", "share")
     decoded = materialize(_decode_shares(dealt, sheets))
     joint_verdicts = (
-        verdicts(decoded)
+        decoded.where("sheet IS NULL")
         .groupBy(*_ORIGIN)
         .agg(
             F.max("error").alias("error"),

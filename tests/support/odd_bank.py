@@ -42,6 +42,8 @@ DICTIONARY = records(
     ("v", None, "int"),
     ("s", "Tubes", "int64"),
     ("s", "it's `odd`", "str"),
+    *[("v", "VID", "str"), ("s", "VID", "str"), ("s", "SpID", "str"), ("d", "Stage", "str")],
+    ("p", "BirthDate", "datetime64[ns]"),
     ("x", "Elsewhere", "int"),
 )
 
@@ -169,17 +171,23 @@ class _Maker(random.Random):
         def number():
             return self.pick(["1.5", " -2e3", ".5", "7.", "+0", "-0.0"] * 4 + ["inf", "1,5", "1d"])
 
+        def visit():
+            return self.pick(["V1", "V1", "V1", "v1"])
+
         cells = {
             "id_key": {"MRN": self.mrn, "FirstName": text, "LastName": text, "Sex": text, "": text}
             | {"BirthDate": self.typed_date},
             "draws": {"VID": text, "SpID": text, "ProcType": lambda: self.pick(TYPES)}
             | {"CollectionDate": self.typed_date, "EnteredAt": self.typed_date},
-            "mets": {"BodySite": text, f"Extra {file_name[-5]}": text, "": text, "NA": text},
+            "mets": {"BodySite": text, f"Extra {file_name[-5]}": text, "": text, "NA": text}
+            | {"FoundOn": self.typed_date},
             "export_p": {"Smoker": lambda: self.pick(["1", "0", "TRUE", " false", "tRue", "2"])}
-            | {"Post.Code": text, "pid": text, "file_id": number},
-            "export_d": {"DxDate": self.typed_date, "Grade": lambda: self.code(range(4))},
-            "export_v": {"VisitDate": self.typed_date, "Marker": number},
-            "export_s": {"Tubes": lambda: self.code(range(9)), "it's `odd`": text},
+            | {"Post.Code": text, "pid": text, "file_id": number, "BirthDate": self.typed_date},
+            "export_d": {"DxDate": self.typed_date, "Grade": lambda: self.code(range(4))}
+            | {"Stage": text},
+            "export_v": {"VisitDate": self.typed_date, "Marker": number, "VID": visit},
+            "export_s": {"Tubes": lambda: self.code(range(9)), "it's `odd`": text}
+            | {"VID": visit, "SpID": text},
         }
         makers = {"PID": lambda: self.code(range(12))}
         makers |= cells.get(file_name[:-4]) or cells[file_name[:-6]]
