@@ -100,21 +100,24 @@ def expand_replies(
     example with all turns. With ``keep_unanswered``, a conversation that does not end in a reply
     gets such an example too, with nothing to train on, so that no turn is lost.
 
-    Turns are ordered by ``turn``, nulls last, and ties by their formatted text; a repeated row is
-    one more turn. A null text or role is empty, and rows without ``conv_id`` form one conversation.
-    Other columns are ignored, and an empty table gives no examples.
+    Turns are ordered by ``turn``, nulls last, and ties by role and text; a repeated row is one more
+    turn. A null text or role is empty, and rows without ``conv_id`` form one conversation. Other
+    columns are ignored, and an empty table gives no examples.
 
     By the nature of the result, a conversation must fit in one row. Its examples grow with the
     square of its length, so those of a long one are made by many tasks.
     """
     transcripts = _transcripts(turns, template, keep_unanswered)
     characters = F.size("examples").cast("bigint") * F.length("transcript")
-    transcripts = transcripts.withColumn("shares", F.ceil(characters / CHARACTERS_PER_TASK))
+    partitions = shuffle_partitions(turns.sparkSession)
+    # Each share takes a copy of the transcript, and a few per task are enough to even out the work.
+    shares = F.least(F.ceil(characters / CHARACTERS_PER_TASK), F.lit(8 * partitions))
+    transcripts = transcripts.withColumn("shares", shares)
     shared_out = (
         transcripts.where("shares > 1")
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
         .withColumn("examples", F.expr("filter(examples, (example, n) -> n % shares = share)"))
-        .repartition(shuffle_partitions(turns.sparkSession), "conv_id", "share")
+        .repartition(partitions, "conv_id", "share")
     )
     return (
         stack([transcripts.where("shares <= 1"), shared_out])
@@ -126,13 +129,13 @@ def expand_replies(
 
 def _transcripts(turns: DataFrame, template: ChatTemplate, keep_unanswered: bool) -> DataFrame:
     """Each conversation formatted once, with the positions at which its examples end."""
-    rendered = turns.select(
-        "conv_id",
-        "turn",
-        F.col("role").eqNullSafe("assistant").alias("is_reply"),
-        template.render(whole_text("role"), whole_text()).alias("piece"),
+    rendered = (
+        turns.select("conv_id", "turn", "role", "text")
+        .withColumns({"role": whole_text("role"), "text": whole_text()})
+        .repartition("conv_id")
+        .withColumn("piece", template.render(F.col("role"), F.col("text")))
     )
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "piece")
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = rendered.withColumns(
         {
@@ -141,7 +144,7 @@ def _transcripts(turns: DataFrame, template: ChatTemplate, keep_unanswered: bool
             "is_whole": F.lead(F.lit(False), 1, True).over(in_order),
         }
     )
-    is_reply, end = F.col("is_reply"), F.col("end")
+    is_reply, end = F.col("role") == "assistant", F.col("end")
     opening, closing = map(len, template.assistant)
     example = F.struct(
         "n_turns",
