@@ -10,19 +10,26 @@ from cryoledger.operators.joins import balanced_join
 from cryoledger.operators.projection import stack
 from cryoledger.operators.sizing import broadcast_limit, estimated_bytes
 
-# The filter has at most this many 64-bit words, however many keys it is given. It lets through
-# one foreign key in 500 when it holds a million keys, and one in five when it holds ten million.
+# A filter of this many 64-bit words lets through one foreign key in 500 when it holds a million
+# keys, and one in five when it holds ten million.
 FILTER_WORDS = 2**19
 
+_BROADCAST_BYTES_PER_WORD = 40
+
 
 class KeyFilter:
     """A Bloom filter over the rows of ``keys``, which is broadcast as a table of bounded size.
 
+    However many keys it is given, it has at most ``words`` rows: by default ``FILTER_WORDS``, or as
+    many as fit the session's broadcast limit if that is more.
+
     It never misses a key, and null counts as a value. A full filter lets every row pass, so the
     join that follows costs what it would have cost anyway and gives the same result.
     """
 
-    def __init__(self, keys: DataFrame, words: int = FILTER_WORDS):
+    def __init__(self, keys: DataFrame, words: int | None = None):
+        fitting = broadcast_limit(keys.sparkSession) // _BROADCAST_BYTES_PER_WORD
+        words = words or max(FILTER_WORDS, fitting)
         key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in keys.schema))
         self._word = F.pmod(F.shiftright(key_hash, 18), F.lit(words))
         self._bits = reduce(Column.bitwiseOR, (_bit(key_hash, shift) for shift in (0, 6, 12)))
