@@ -41,7 +41,7 @@ def _job_options() -> dict[str, tuple[str, dict]]:
 
 def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A subcommand per job, described by its docstring and with a flag per parameter."""
-    parser = argparse.ArgumentParser(prog="cryoledger", description="Run a biobank job on Spark.")
+    parser = argparse.ArgumentParser(prog="cryoledger", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         about = inspect.getdoc(job)

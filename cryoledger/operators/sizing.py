@@ -61,14 +61,13 @@ def spread_if_small(table: DataFrame, bytes_per_task: int = 2**19) -> DataFrame:
 
 
 def set_aside_large(
-    files: DataFrame, content: str, limit: int, compression: int = 1
+    files: DataFrame, content: str, limit: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """The files with at most ``limit`` bytes of ``content``, and the others or None.
 
-    Finding out takes a scan, which is skipped if the table is too small to hold such a file at
-    the given ratio of ``compression``.
+    Finding out takes a scan, which is skipped if the table is too small to hold such a file.
     """
     is_large = F.octet_length(content) > limit
-    if source_bytes(files) * compression <= limit or files.where(is_large).count() == 0:
+    if source_bytes(files) <= limit or files.where(is_large).count() == 0:
         return files, None
     return files.where(~is_large), files.where(is_large)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cryoledger.operators.projection import with_costly_column
-from cryoledger.operators.sizing import set_aside_large, shuffle_partitions
+from cryoledger.operators.sizing import shuffle_partitions, source_bytes
 
 # The ways in which the sites write a missing value.
 MISSING_VALUES = ("", "NA", "N/A", "NULL", "NaN", "nan", "#N/A")
@@ -84,11 +84,12 @@ def read_pieces(files: DataFrame) -> DataFrame:
     very large one are dealt out, so that splitting and converting its fields is not left to one
     task. Store the result if it is needed more than once.
     """
-    ordinary, large = set_aside_large(files, "file_text", LARGE_FILE_BYTES, _COMPRESSION)
-    pieces = _cut_into_pieces(ordinary)
-    if large is not None:
-        dealt = _cut_into_pieces(large).repartition(shuffle_partitions(files.sparkSession))
-        pieces = pieces.unionByName(dealt)
+    if source_bytes(files) * _COMPRESSION <= LARGE_FILE_BYTES:
+        pieces = _cut_into_pieces(files)
+    else:
+        is_large = F.octet_length("file_text") > LARGE_FILE_BYTES
+        ordinary, large = (_cut_into_pieces(files.where(kind)) for kind in (~is_large, is_large))
+        pieces = ordinary.unionByName(large.repartition(shuffle_partitions(files.sparkSession)))
     fields = F.transform("records", lambda line: F.transform(_split_fields(line), _null_if_missing))
     return pieces.withColumn("records", fields)
 

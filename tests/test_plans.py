@@ -43,3 +43,9 @@ def test_the_ledger_does_not_read_comments(spark, odd_bank, as_if_large, monkeyp
 def test_delivered_text_is_scanned_once(spark, odd_bank, as_if_large, written, name):
     result = run_job(name, spark, odd_bank)
     assert scans_of("file_text", *written, result) == 1
+
+
+def test_very_large_files_take_one_more_scan(spark, odd_bank, written, monkeypatch):
+    monkeypatch.setattr("cryoledger.sources.csv_files.LARGE_FILE_BYTES", 150)
+    result = run_job("build_typed_exports", spark, odd_bank)
+    assert scans_of("file_text", *written, result) == 2
