@@ -3,12 +3,11 @@
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,20 +18,13 @@ STANDARD_VOCABULARY = "byte_bpe_50k.json"
 _BYTES_PER_PORTION = 2**22
 _WORDS_PER_CALL, _WORDS_PER_STRING = 10_000, 100
 
-# A task remembers the ids of at most this many words of at most this many bytes.
+# An encoder remembers the ids of at most this many words of at most this many bytes.
 _REMEMBERED_WORDS, _REMEMBERED_LENGTH = 1_000_000, 40
 
 # The bytes with which a white space character can begin in UTF-8.
 _MAY_BE_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
-def share_vocabulary(spark: SparkSession, path: str | None) -> Broadcast:
-    """Send the executors a vocabulary file, by default the standard one in ``TOKENIZER_DIR``."""
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], STANDARD_VOCABULARY)
-    with open(path, encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(file.read())
-
-
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
@@ -69,7 +61,7 @@ class Encoder:
     def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, first_words = _cut_into_words(texts)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         packed_ids = list(map(self._known.get, distinct))
         unknown = [at for at, packed in enumerate(packed_ids) if packed is None]
         for first in range(0, len(unknown), _WORDS_PER_CALL):
@@ -95,6 +87,26 @@ class Encoder:
         return [packed[start:end] for start, end in zip([0, *ends], ends)]
 
 
+def share_encoder(
+    spark: SparkSession, path: str | None, special_as_text: bool
+) -> Callable[[], Encoder]:
+    """Send the executors a vocabulary file, by default the standard one in ``TOKENIZER_DIR``.
+
+    Tasks call the result for their encoder. It is kept with the worker's copy of the broadcast,
+    so later tasks of the job find the words that earlier ones have encoded.
+    """
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], STANDARD_VOCABULARY)
+    with open(path, encoding="utf-8") as file:
+        shared = spark.sparkContext.broadcast({"vocabulary": file.read()})
+
+    def worker_encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["vocabulary"], special_as_text)
+        return shared.value["encoder"]
+
+    return worker_encoder
+
+
 def _encodes_words_alone(settings: dict) -> bool:
     """Whether this is plain byte-level BPE, in which a token has one character per byte."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cryoledger.llm.encoding import Encoder, share_vocabulary
+from cryoledger.llm.encoding import share_encoder
 from cryoledger.llm.tables import read_corpus_table, whole_text
 from cryoledger.operators.sizing import spread_if_small
 from cryoledger.workspace import materialize_measured
@@ -32,13 +32,11 @@ def length_histogram(
     Whole texts are encoded, and no special token is added. A null or empty text has length 0, and
     repeated rows count each time. Only ``text`` is read. An empty table gives no rows.
     """
-    vocabulary = share_vocabulary(docs.sparkSession, vocabulary_path)
+    encoder = share_encoder(docs.sparkSession, vocabulary_path, special_as_text)
 
     def count_lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(vocabulary.value, special_as_text)
-            for _, _, lengths in encoder.encode(batch["text"]):
+            for _, _, lengths in encoder().encode(batch["text"]):
                 counted = np.unique(lengths, return_counts=True)
                 yield pa.record_batch(list(counted), ["n_tokens", "n_documents"])
 
@@ -59,7 +57,10 @@ def length_histogram(
 
 
 def _with_suffix_sums(histogram: DataFrame) -> DataFrame:
-    """Sum within blocks of lengths, then add the totals of the later blocks."""
+    """Sum within blocks of lengths, then add the totals of the later blocks.
+
+    A text has under ``2**31`` bytes, which bounds the blocks that the second window sees.
+    """
     rows = histogram.selectExpr(
         "*", "n_documents * n_tokens AS tokens", f"n_tokens DIV {_LENGTHS_PER_BLOCK} AS block"
     )

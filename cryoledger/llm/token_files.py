@@ -19,14 +19,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cryoledger.llm.encoding import Encoder, share_vocabulary
+from cryoledger.llm.encoding import Encoder, share_encoder
 from cryoledger.llm.storage import TaskFolder, claim_folder, one_task_each
 from cryoledger.llm.tables import read_corpus_table, whole_text
 from cryoledger.operators.sizing import shuffle_partitions, source_bytes
 from cryoledger.sources.filesystem import Folder
 from cryoledger.workspace import new_folder
 
-_SOURCE_BYTES_PER_PART = 2**27
 _IDS_PER_BATCH = 2**21
 _WRITTEN = "part bigint, id_type string, n_documents bigint, n_tokens bigint"
 
@@ -51,6 +50,15 @@ def _part_name(part: int) -> str:
     return f"part-{part:06d}"
 
 
+def _default_parts(docs: DataFrame) -> int:
+    """A part per split of the input files, or per shuffle partition if there are none."""
+    spark = docs.sparkSession
+    if not docs.inputFiles():
+        return shuffle_partitions(spark)
+    splits = source_bytes(docs) // spark._jconf.filesMaxPartitionBytes() + 1
+    return max(splits, spark.sparkContext.defaultParallelism)
+
+
 def _write_part(
     folder: TaskFolder, part: int, batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int
 ) -> dict:
@@ -89,15 +97,13 @@ def write_token_files(
     a special token inside a text is encoded like any other text.
     """
     spark = docs.sparkSession
-    uri, vocabulary = claim_folder(spark, folder), share_vocabulary(spark, vocabulary_path)
-    by_size = min(source_bytes(docs) // _SOURCE_BYTES_PER_PART, 16 * shuffle_partitions(spark))
-    parts = parts or max(by_size, spark.sparkContext.defaultParallelism)
+    uri = claim_folder(spark, folder)
+    encoder = share_encoder(spark, vocabulary_path, special_as_text)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
             part = TaskContext.get().partitionId()
-            encoder = Encoder(vocabulary.value, special_as_text)
-            written = _write_part(TaskFolder(uri), part, chain([first], batches), encoder, end_id)
+            written = _write_part(TaskFolder(uri), part, chain([first], batches), encoder(), end_id)
             yield pa.RecordBatch.from_pylist([written])
 
     # As the last key, the input partition lets a long run of repeated rows span several parts.
@@ -105,7 +111,7 @@ def write_token_files(
     written = (
         docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         .withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
-        .repartitionByRange(parts, *order)
+        .repartitionByRange(parts or _default_parts(docs), *order)
         .sortWithinPartitions(*order)
         .select("doc_id", "text")
         .mapInArrow(write_partition, _WRITTEN)
