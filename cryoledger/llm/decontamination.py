@@ -14,7 +14,6 @@ import string
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cryoledger.llm.batches import portions, ranges
+from cryoledger.llm.hashing import hash_words
 from cryoledger.llm.simhash import LONGEST_WINDOW, HammingIndex, WindowVotes
 from cryoledger.llm.tables import pack, read_corpus_table, unpack, whole_text
 from cryoledger.operators.prefilter import sparse_left_join
@@ -34,7 +34,7 @@ from cryoledger.workspace import materialize
 KEYS_PER_BLOCK, WORDS_PER_BLOCK = 2**24, 2**20
 
 _WINDOW_SIZES = {min(base << power, LONGEST_WINDOW) for base in (1, 3) for power in range(13)}
-_BYTES_PER_PORTION, _WORDS_AT_ONCE = 2**19, 2**13
+_BYTES_PER_PORTION, _WORDS_AT_ONCE = 2**18, 2**13
 _PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _WIDE_PUNCTUATION = re.compile(rb"\xc2[\xa0\xa1\xab\xbb\xbf]|\xe2\x80[\x80-\xbf]")
 
@@ -53,12 +53,10 @@ class Matching:
 STANDARD_MATCHING = Matching()
 
 
-def plain_words(text: str) -> list[bytes]:
-    """The words in lower case, without punctuation."""
+def plain_text(text: str) -> bytes:
+    """The text in lower case, with spaces for its punctuation."""
     raw = text.lower().encode().translate(_PUNCTUATION)
-    if b"\xc2" in raw or b"\xe2" in raw:
-        raw = _WIDE_PUNCTUATION.sub(b" ", raw)
-    return raw.split()
+    return _WIDE_PUNCTUATION.sub(b" ", raw) if b"\xc2" in raw or b"\xe2" in raw else raw
 
 
 def window_similarities(
@@ -98,9 +96,10 @@ class _WindowIndex:
 
     def __init__(self, size: int, items: dict[int, Words], radius: int):
         offsets = [np.arange(len(words) - size + 1) for words in items.values()]
+        hashed = (hash_words([b" ".join(words)]) for words in items.values())
         fingerprints = [
-            WindowVotes(words).fingerprints(starts, size)
-            for words, starts in zip(items.values(), offsets)
+            WindowVotes(words.hashes, words.lengths).fingerprints(starts, size)
+            for words, starts in zip(hashed, offsets)
         ]
         self.size = size
         self.items = np.repeat(list(items), [len(starts) for starts in offsets])
@@ -118,17 +117,19 @@ class _Finder:
         self._items, self._matching, self._overlap = items, matching, max(by_size, default=0)
         self._indexes = [_WindowIndex(*sized, matching.radius) for sized in by_size.items()]
 
-    def passages(self, docs: list[list[bytes]]) -> dict[tuple[int, int], tuple[float, int]]:
+    def passages(self, docs: list[bytes]) -> dict[tuple[int, int], tuple[float, int]]:
         """For each (document, item) that match: the best similarity and its first start."""
         best: dict[tuple[int, int], tuple[float, int]] = {}
         width, least = self._matching.shingle_words, self._matching.similarity
-        for doc, item, starts in self._candidate_ranges(docs):
-            similarities = list(window_similarities(self._items[item], docs[doc], starts, width))
+        candidates = self._candidate_ranges(docs)
+        words = {doc: docs[doc].split() for doc in {doc for doc, _, _ in candidates}}
+        for doc, item, starts in candidates:
+            similarities = list(window_similarities(self._items[item], words[doc], starts, width))
             if (top := max(similarities)) >= least and top > best.get((doc, item), (0,))[0]:
                 best[doc, item] = top, max(starts[similarities.index(top)], 0)
         return best
 
-    def _candidate_ranges(self, docs: list[list[bytes]]) -> list[tuple[int, int, range]]:
+    def _candidate_ranges(self, docs: list[bytes]) -> list[tuple[int, int, range]]:
         """Overlapping candidates as one range of starts, so that no word is compared twice."""
         merged: list[tuple[int, int, range]] = []
         for doc, item, start in sorted(set(self._candidates(docs))):
@@ -137,17 +138,17 @@ class _Finder:
             merged.append((doc, item, range(merged.pop()[2][0] if overlaps else start, start + 1)))
         return merged
 
-    def _candidates(self, docs: list[list[bytes]]) -> Iterator[tuple[int, int, int]]:
+    def _candidates(self, docs: list[bytes]) -> Iterator[tuple[int, int, int]]:
         """Document, item and the word at which the item would start, for every near window."""
-        words = list(chain.from_iterable(docs))
-        lengths = np.array([len(doc) for doc in docs])
-        firsts = np.cumsum(lengths) - lengths
+        words = hash_words(docs)
+        firsts, lengths = words.bounds[:-1], np.diff(words.bounds)
         windows = []
         for index in self._indexes:
             counts = np.maximum((lengths - index.size) // _stride(index.size) + 1, 0)
             windows.append(ranges(firsts, counts, _stride(index.size)))
-        for low in range(0, len(words), _WORDS_AT_ONCE):
-            votes = WindowVotes(words[low : low + _WORDS_AT_ONCE + self._overlap])
+        for low in range(0, len(words.hashes), _WORDS_AT_ONCE):
+            some = slice(low, low + _WORDS_AT_ONCE + self._overlap)
+            votes = WindowVotes(words.hashes[some], words.lengths[some])
             for index, all_starts in zip(self._indexes, windows):
                 starts = all_starts[slice(*all_starts.searchsorted([low, low + _WORDS_AT_ONCE]))]
                 fingerprints = votes.fingerprints(starts - low, index.size)
@@ -166,7 +167,7 @@ def _blocks(benchmark: DataFrame, radius: int) -> Iterator[dict[Words, int | Non
         if keys >= KEYS_PER_BLOCK or size >= WORDS_PER_BLOCK:
             yield block
             block, keys, size = {}, 0, 0
-        if (words := tuple(plain_words(text))) and words not in block:
+        if (words := tuple(plain_text(text).split())) and words not in block:
             block[words] = item_id
             keys += keys_per_stretch * (len(words) - _window_size(words) + 1)
             size += len(words)
@@ -180,7 +181,7 @@ def _scan(texts: DataFrame, block: dict[Words, int | None], matching: Matching)
         finder, item_ids = _Finder(list(shared.value), matching), list(shared.value.values())
         for batch in batches:
             for rows in portions(batch["text"], _BYTES_PER_PORTION):
-                docs = [plain_words(text) for text in batch["text"][rows].to_pylist()]
+                docs = [plain_text(text) for text in batch["text"][rows].to_pylist()]
                 if found := finder.passages(docs):
                     similarities, starts = map(list, zip(*found.values()))
                     yield pa.record_batch(
@@ -206,14 +207,15 @@ def _document_key() -> Column:
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = STANDARD_MATCHING
 ) -> DataFrame:
-    """Add ``contaminated`` and ``n_items``, and the best match's ``item_id``, ``start_word`` and
-    ``similarity``, which are null for a clean document.
+    """Add whether each document is ``contaminated``, and how many items it holds, ``n_items``.
+
+    ``item_id``, ``start_word`` and ``similarity`` describe its best match, or are null.
 
     ``benchmark`` has an ``item_id`` and a ``text``. Case and punctuation are ignored. An item
     shorter than a shingle must occur word for word. Texts that are null or have no word match
     nothing, on either side. Repeated items count once, and ties go to the least id and the first
     place. Every row is kept, repeated or not, and judged by its own text. Either table may be
-    empty. The new columns replace any of their name. No clean text is shuffled.
+    empty. The new columns replace any of their name.
     """
     texts = spread_if_small(docs.select(_document_key(), whole_text()).toDF("document", "text"))
     passages = stack(_scan(texts, block, matching) for block in _blocks(benchmark, matching.radius))

@@ -1,13 +1,22 @@
 """64-bit hashes that are the same in every process."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import xxhash
 
+from cryoledger.llm.batches import ranges
+
+_IS_VISIBLE = bytes(not bytes([byte]).isspace() for byte in range(256))
 
-def word_hashes(words: Sequence[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+class HashedWords(NamedTuple):
+    """The words of several texts, end to end."""
+
+    hashes: np.ndarray
+    lengths: np.ndarray  # in bytes
+    bounds: np.ndarray  # the number of words before each text, and after the last
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -15,3 +24,23 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def hash_words(texts: Sequence[bytes]) -> HashedWords:
+    """Hash what ``bytes.split`` would give, eight bytes at a time, without making the words."""
+    joined = b" ".join([b"", *texts, b" " * 8])
+    visible = np.frombuffer(joined.translate(_IS_VISIBLE), bool)
+    edges = np.flatnonzero(visible[1:] != visible[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    counts = (ends - starts + 7) >> 3
+    places = ranges(starts, counts, 8)
+    remaining = (np.repeat(ends, counts) - places).astype(np.uint64)
+    eight_bytes_from = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
+    chunks = eight_bytes_from[places] << (64 - 8 * np.minimum(remaining, 8))
+    sums = np.cumsum(scramble(scramble(chunks) + remaining))[np.cumsum(counts) - 1]
+    bounds = starts.searchsorted(np.cumsum([0, *(len(text) + 1 for text in texts)]))
+    return HashedWords(np.diff(sums, prepend=np.uint64(0)), ends - starts, bounds)
+
+
+def word_hashes(words: Sequence[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

@@ -1,12 +1,11 @@
 """SimHash fingerprints of windows of words, and finding those within a Hamming radius."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 
 from cryoledger.llm.batches import ranges
-from cryoledger.llm.hashing import word_hashes
 
 # A word weighs as much as it is long, up to this; so the votes of any window fit in 16 bits.
 _HEAVIEST_WORD, LONGEST_WINDOW = 15, 4096
@@ -18,10 +17,10 @@ _COMPARISONS_AT_ONCE = 2**20
 class WindowVotes:
     """Running totals of the words' votes on each bit, from which any window is one subtraction."""
 
-    def __init__(self, words: Sequence[bytes]):
-        weights = np.minimum(np.fromiter(map(len, words), np.int64, len(words)), _HEAVIEST_WORD)
-        bits = np.unpackbits(word_hashes(words).view(np.uint8)).reshape(-1, 64)
-        votes = np.zeros((len(words) + 1, 64), np.uint16)
+    def __init__(self, hashes: np.ndarray, lengths: np.ndarray):
+        weights = np.minimum(lengths, _HEAVIEST_WORD)
+        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
+        votes = np.zeros((len(hashes) + 1, 64), np.uint16)
         votes[1:] = bits * weights.astype(np.uint8)[:, None]
         # Four counters are summed as one number. Carries between them cancel in a difference.
         self._votes = np.cumsum(votes.view(np.uint64), axis=0)

@@ -8,10 +8,9 @@ import pytest
 from cryoledger.llm.decontamination import (
     contamination_report,
     flag_contaminated,
-    plain_words,
     window_similarities,
 )
-from cryoledger.llm.hashing import word_hashes
+from cryoledger.llm.hashing import hash_words
 from cryoledger.llm.simhash import HammingIndex, WindowVotes
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashes
 from tests.support.tables import bag, frame
@@ -27,11 +26,12 @@ def weighted_similarity(item, passage, width):
 
 @pytest.mark.parametrize("size", [1, 12, 4096])
 def test_fingerprints_equal_a_plain_vote(size):
-    words = plain_words(prose(random.Random(1), 40_000))
+    text = prose(random.Random(1), 40_000).encode()
+    words, (hashes, lengths, _) = text.split(), hash_words([text])
     starts = np.array([0, 7, len(words) - size])
-    for start, fingerprint in zip(starts, WindowVotes(words).fingerprints(starts, size)):
+    for start, fingerprint in zip(starts, WindowVotes(hashes, lengths).fingerprints(starts, size)):
         window = words[start : start + size]
-        hashed = list(zip(word_hashes(window).tolist(), map(len, window)))
+        hashed = list(zip(hash_words(window).hashes.tolist(), map(len, window)))
         votes = [sum(n if value >> bit & 1 else -n for value, n in hashed) for bit in range(64)]
         assert int(fingerprint) == sum(1 << bit for bit in range(64) if votes[bit] > 0)
 
@@ -88,7 +88,7 @@ def test_edited_copies_are_mostly_found_and_nothing_below_the_threshold_is(spark
     texts = [f"{prose(rng, 9)} {edited(rng, item, rng.randint(1, 2))} end" for item in items]
 
     def similar(item, text):
-        item, words = plain_words(item), plain_words(text)
+        item, words = item.encode().split(), text.encode().split()
         return any(weighted_similarity(item, words[n:][: len(item)], 5) >= 0.8 for n in range(20))
 
     expected = {n for n, pair in enumerate(zip(items, texts)) if similar(*pair)}
