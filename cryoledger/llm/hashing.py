@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import xxhash
 
 from cryoledger.llm.batches import ranges
 
@@ -40,7 +39,3 @@ def hash_words(texts: Sequence[bytes]) -> HashedWords:
     sums = np.cumsum(scramble(scramble(chunks) + remaining))[np.cumsum(counts) - 1]
     bounds = starts.searchsorted(np.cumsum([0, *(len(text) + 1 for text in texts)]))
     return HashedWords(np.diff(sums, prepend=np.uint64(0)), ends - starts, bounds)
-
-
-def word_hashes(words: Sequence[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

@@ -35,10 +35,15 @@ NEAR_COPIES = Likeness(shingle_words=5, percent=80)
 # whole. Before that last pass, a node tries only a few of its candidates.
 FIRST_DEPTH, DEPTH_GROWTH, EARLY_TRIES = 8, 512, 4
 
-_BYTES_PER_PORTION = 2**21
+_BYTES_PER_PORTION = 2**18
 
-# Every step is stored, so its shuffle files are of no further use.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    # Common passages and large groups of copies are hot keys, whose partitions must be split.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Every step is stored, so its shuffle files are of no further use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -67,8 +72,8 @@ def similar_components(docs: DataFrame, likeness: Likeness = NEAR_COPIES) -> Dat
 def drop_near_copies(docs: DataFrame, likeness: Likeness = NEAR_COPIES) -> DataFrame:
     """Keep one row of each of the ``similar_components``, that with the least ``doc_id``.
 
-    Of rows that tie on it, any one stays. Rows without words all stay, and so do all columns. Only
-    rows that may have to go are shuffled.
+    Of rows that tie on it, any one stays. Rows without words all stay, and so do all columns.
+    Rows that a ``KeyFilter`` can tell from those that have to go are not shuffled.
     """
     classes = _classify(docs, likeness)
     followers = classes.texts.where("NOT leads").select("digest")
@@ -98,19 +103,18 @@ def _first_of_each(docs: DataFrame, digests: DataFrame) -> tuple[DataFrame, Data
 def _classify(docs: DataFrame, likeness: Likeness) -> _Classes:
     docs = docs.select("doc_id", "text")
 
-    def index(text: bytes) -> tuple[int, list[dict], bool]:
-        tokens = likeness.tokens(text)
+    def index(tokens: np.ndarray) -> tuple[int, list[dict], bool]:
         bands = list(likeness.whole_segments(tokens))
         return len(tokens), bands, any(band["spare"] < 0 for band in bands)
 
-    with session_settings(docs.sparkSession, _FREE_SHUFFLES):
+    with session_settings(docs.sparkSession, _SETTINGS):
         rows = materialize(docs.select("doc_id", _digest().alias("digest")))
         copies = rows.where("digest IS NOT NULL").groupBy("digest").count()
         repeated = copies.where("count > 1").select("digest")
         firsts, others = _first_of_each(docs, repeated)
         distinct = others.unionByName(firsts).select("row.*", "digest").where(_has_words())
         columns = {"n_shingles": pa.int64(), "bands": pa.list_(BAND), "too_sparse": pa.bool_()}
-        sets = _derive(distinct, index, **columns)
+        sets = _derive(distinct, likeness, index, **columns)
         sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
         texts = _suspects(docs, sets)
@@ -132,8 +136,8 @@ def _classify(docs: DataFrame, likeness: Likeness) -> _Classes:
 def _suspects(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """The nodes that whole segments cannot clear, each with its ``leader`` and its ``text``."""
     screened = materialize(
-        sets.join(pigeonhole.screen(sets).withColumn("shares", F.lit(True)), "node", "left")
-        .where("shares OR too_sparse")
+        sets.join(pigeonhole.screen(sets), "node", "left")
+        .where("leader IS NOT NULL OR too_sparse")
         .select("node", "doc_id", "digest", "leader")
     )
     near = KeyFilter(screened.select("doc_id")).narrow(docs)
@@ -144,13 +148,13 @@ def _suspects(docs: DataFrame, sets: DataFrame) -> DataFrame:
 def _connect(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The components of the suspects, as ``merge_components`` gives them."""
 
-    def tokens(text: bytes) -> tuple[np.ndarray]:
-        return (likeness.tokens(text).view(np.int64),)
+    def signed(tokens: np.ndarray) -> tuple[np.ndarray]:
+        return (tokens.view(np.int64),)
 
-    likeliest = texts.where("leader IS NOT NULL").selectExpr("node AS a", "leader AS b")
+    likeliest = texts.where("leader <> node").selectExpr("node AS a", "leader AS b")
     components = merge_components(_verified(likeliest, texts, likeness))
     labelled = with_component(texts, components).select("node", "component", "text")
-    tokenised = _derive(labelled, tokens, tokens=pa.list_(pa.int64()))
+    tokenised = _derive(labelled, likeness, signed, tokens=pa.list_(pa.int64()))
     unsettled, found = materialize_measured(
         pigeonhole.describe(tokenised, likeness.percent).join(labelled, "node"),
         F.count("*").alias("nodes"),
@@ -161,20 +165,21 @@ def _connect(texts: DataFrame, likeness: Likeness) -> DataFrame:
 def _search(unsettled: DataFrame, components: DataFrame, likeness: Likeness) -> DataFrame:
     """Add every link between components, by the one-deletion neighbourhoods of these nodes."""
 
-    def neighbourhoods(text: bytes) -> tuple[list[dict]]:
-        return (list(likeness.neighbourhoods(likeness.tokens(text))),)
+    def neighbourhoods(tokens: np.ndarray) -> tuple[list[dict]]:
+        return (list(likeness.neighbourhoods(tokens)),)
 
     def candidates(members: DataFrame) -> DataFrame:
         traits = with_component(unsettled.drop("text", "component"), components)
         return pigeonhole.candidates(probes, members, materialize(traits), likeness.percent)
 
-    texts = unsettled.select("node", "component", "text")
-    indexed = _derive(texts, neighbourhoods, bands=pa.list_(NEIGHBOURHOOD))
+    may_be_smaller = F.expr("largest_partner >= size AS may_be_smaller")
+    texts = unsettled.select("node", "component", may_be_smaller, "text")
+    indexed = _derive(texts, likeness, neighbourhoods, bands=pa.list_(NEIGHBOURHOOD))
     entries = materialize(pigeonhole.shared_entries(indexed))
     probes, lists = materialize_measured(
         pigeonhole.choose_probes(entries), F.expr("coalesce(avg(length), 0) AS length")
     )
-    members, depth = pigeonhole.list_members(entries), FIRST_DEPTH
+    members, depth = pigeonhole.list_members(entries, probes), FIRST_DEPTH
     while EARLY_TRIES * depth < lists["length"]:
         pairs = candidates(members.where(F.col("position") < depth))
         tries = pairs.groupBy("a", F.pmod(F.xxhash64("b"), F.lit(EARLY_TRIES)))
@@ -185,14 +190,20 @@ def _search(unsettled: DataFrame, components: DataFrame, likeness: Likeness) ->
     return merge_components(_verified(remaining, texts, likeness), components)
 
 
-def _derive(texts: DataFrame, compute: Callable[[bytes], tuple], **types: pa.DataType) -> DataFrame:
-    """Replace ``text`` by the columns that ``compute`` makes of its bytes."""
+def _derive(
+    texts: DataFrame,
+    likeness: Likeness,
+    compute: Callable[[np.ndarray], tuple],
+    **types: pa.DataType,
+) -> DataFrame:
+    """Replace ``text`` by the columns that ``compute`` makes of its tokens."""
     kept, made = texts.drop("text").schema, pa.struct(types)
 
     def derive_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in portions(batch["text"], _BYTES_PER_PORTION):
-                values = pa.array([compute(text) for text in batch["text"][rows].to_pylist()], made)
+                token_sets = likeness.tokens(batch["text"][rows].to_pylist())
+                values = pa.array(list(map(compute, token_sets)), made)
                 columns = [*(batch[name][rows] for name in kept.names), *values.flatten()]
                 yield pa.record_batch(columns, [*kept.names, *types])
 

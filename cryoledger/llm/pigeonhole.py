@@ -38,7 +38,7 @@ def _allocate(lookups: DataFrame, price: Column, *ties: Column) -> DataFrame:
 def screen(sets: DataFrame) -> DataFrame:
     """Each ``node`` that must look up a shared whole segment, with its likeliest partner.
 
-    That ``leader`` heads most of its lists; it is null if the node heads them all itself.
+    That ``leader`` is the least node on most of its lists, or the node itself if it heads them all.
     """
     entries = sets.selectExpr("node", "posexplode_outer(bands) AS (band, content)").selectExpr(
         "node", "band", "content.spare", "explode(content.signatures) AS signature"
@@ -48,10 +48,9 @@ def screen(sets: DataFrame) -> DataFrame:
     )
     lookups = _join_lists(entries, lists.where("cost > 0"), "signature")
     probes = _allocate(lookups, F.col("cost"), F.col("signature"))
-    votes = probes.groupBy("node", F.nullif("leader", "node").alias("leader")).count()
-    return votes.groupBy("node").agg(
-        F.expr("max_by(leader, IF(leader IS NULL, 0, count)) AS leader")
-    )
+    votes = probes.groupBy("node", "leader").count()
+    favourite = F.expr("max_by(leader, IF(leader = node, 0, count)) AS leader")
+    return votes.groupBy("node").agg(favourite)
 
 
 def describe(sets: DataFrame, percent: int) -> DataFrame:
@@ -80,14 +79,18 @@ def describe(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def shared_entries(sets: DataFrame) -> DataFrame:
-    """The segments, whole or with a deletion, on lists that span more than one ``component``."""
+    """The segments, whole or with a deletion, on lists that span more than one ``component``.
+
+    One end of a link ``may_be_smaller`` than its partner, so a list needs such a member too.
+    """
     entries = (
-        sets.selectExpr("node", "component", "posexplode_outer(bands) AS (band, content)")
+        sets.selectExpr("*", "posexplode_outer(bands) AS (band, content)")
         .selectExpr("*", "content.spare", "size(content.deleted_from) AS first_whole")
         .selectExpr("*", "posexplode(arrays_zip(content.signatures, content.deleted_from))")
         .selectExpr(
             "node",
             "component",
+            "may_be_smaller",
             "band",
             "spare",
             "coalesce(col.deleted_from, pos - first_whole) AS segment",
@@ -98,7 +101,7 @@ def shared_entries(sets: DataFrame) -> DataFrame:
     lists = entries.groupBy("signature").agg(
         F.expr("count_if(NOT deleted) AS wholes"),
         F.expr("count_if(deleted) AS deletions"),
-        F.expr("min(component) < max(component) AS mixed"),
+        F.expr("min(component) < max(component) AND bool_or(may_be_smaller) AS mixed"),
     )
     return _join_lists(entries, lists.where("mixed AND wholes > 0").drop("mixed"), "signature")
 
@@ -125,35 +128,40 @@ def choose_probes(entries: DataFrame) -> DataFrame:
     return probes.select("node", "list", "length")
 
 
-def list_members(entries: DataFrame) -> DataFrame:
-    """Each ``node`` on each ``list``, at a pseudo-random ``position`` below the list's length."""
-    return entries.selectExpr(
+def list_members(entries: DataFrame, probes: DataFrame) -> DataFrame:
+    """Each ``node`` on each probed ``list``, at a pseudo-random ``position`` below its length."""
+    members = entries.selectExpr(
         "node",
         "xxhash64(signature, deleted) AS list",
         "pmod(xxhash64(signature, node), IF(deleted, deletions, wholes)) AS position",
     )
+    return materialize(narrow_to(members, probes.select("list")))
 
 
 def candidates(probes: DataFrame, members: DataFrame, traits: DataFrame, percent: int) -> DataFrame:
     """Nodes ``a`` and ``b`` of different components that may link, and their least ``distance``.
 
     ``traits`` is the result of ``describe`` with each node's ``component`` and ``kin``. Either end
-    of a link would find it, so only the one in the smaller component looks. Lists are cut into
-    shelves of equally large sets, and a probe skips every shelf that has no larger component or
-    the wrong size. The members of a large group of near copies therefore never meet each other.
+    of a link would find it, so only the one in the smaller component looks. A list has a section
+    for each set size, and a probe skips those that have the wrong size or no larger component. The
+    members of a large group of near copies therefore never meet each other. A long section lies on
+    many shelves, which go to different tasks.
     """
     others = traits.toDF(*(f"b_{name}" for name in traits.columns))
     shelf = f"position DIV {_MEMBERS_PER_SHELF} AS shelf"
     listed = members.selectExpr("node AS b_node", "list", shelf).join(others, "b_node")
-    shelves = listed.groupBy("list", "shelf", "b_size").agg(
+    sections = listed.groupBy("list", "b_size").agg(
         F.expr("max((b_kin AS kin, b_component AS component)) AS top"),
         F.expr("max(b_largest_partner) AS reach"),
+        F.expr("min(shelf) AS first_shelf"),
+        F.expr("max(shelf) AS last_shelf"),
     )
     differing = " + ".join(f"bit_count({name} ^ b_{name})" for name in _SKETCH)
     return (
         probes.join(traits, "node")
-        .join(materialize(shelves), "list")
+        .join(materialize(sections), "list")
         .where("(kin, component) < top AND b_size <= largest_partner AND size <= reach")
+        .withColumn("shelf", F.explode(F.sequence("first_shelf", "last_shelf")))
         .join(listed, ["list", "shelf", "b_size"])
         .withColumn("distance", F.expr(f"private + b_private + {differing}"))
         .where("kin < b_kin OR kin = b_kin AND component < b_component")

@@ -9,13 +9,14 @@ one deletion. See Deng et al., "An Efficient Partition Based Method for Exact Se
 
 import math
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from cryoledger.llm.hashing import scramble, word_hashes
+from cryoledger.llm.hashing import hash_words, scramble
 
 # The largest size in each band. Two sets meet in the band of the smaller one.
 _BAND_TOPS = sorted({math.floor(1.6**power) for power in range(48)})
@@ -54,15 +55,17 @@ class Likeness:
         words = text.lower().split()
         return set(zip(*(words[shift:] for shift in range(min(self.shingle_words, len(words))))))
 
-    def tokens(self, text: bytes) -> np.ndarray:
-        """The hashes of the distinct shingles of a text that has words."""
-        words = word_hashes(text.lower().split())
-        width = min(self.shingle_words, len(words))
-        shingles = words[: len(words) - width + 1]
-        for shift in range(1, width):
-            shingles = shingles * _WORD_FACTOR + words[shift : shift + len(shingles)]
-        ordered = np.sort(scramble(shingles))
-        return ordered[np.append(True, ordered[1:] != ordered[:-1])]
+    def tokens(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
+        """The hashes of the distinct shingles of each text, all of which have words."""
+        words, width = hash_words([text.lower() for text in texts]), self.shingle_words
+        shingles = _shingle_hashes(words.hashes, width)
+        for first, end in pairwise(words.bounds.tolist()):
+            if end - first < width:
+                yield _shingle_hashes(words.hashes[first:end], end - first)
+                continue
+            ordered = np.sort(shingles[first : end - width + 1])
+            repeats = np.flatnonzero(ordered[1:] == ordered[:-1])
+            yield np.delete(ordered, repeats) if len(repeats) else ordered
 
     def whole_segments(self, tokens: np.ndarray) -> Iterator[dict]:
         """Each ``BAND`` of a set, at one step a segment. Empty segments are too common to index."""
@@ -90,7 +93,7 @@ class Likeness:
             # A quarter more segments than any set of the band needs leaves all of them a choice.
             segments = self._steps_needed(top, top) * 5 // 4 + 1
             homes = (tokens % np.uint64(segments)).astype(np.int32)
-            wholes = scramble(np.arange(top << 32, (top << 32) + segments, dtype=np.uint64))
+            wholes = np.arange(top << 32, (top << 32) + segments, dtype=np.uint64)
             np.add.at(wholes, homes, tokens)
             yield self._steps_needed(len(tokens), top), homes, wholes
 
@@ -98,3 +101,10 @@ class Likeness:
         """One more than the tokens in which a set can differ from a partner met in this band."""
         largest_partner = 100 * size // self.percent if size <= top else top
         return (size + largest_partner) * (100 - self.percent) // (100 + self.percent) + 1
+
+
+def _shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    shingles = words[: max(len(words) - width + 1, 0)]
+    for shift in range(1, width):
+        shingles = shingles * _WORD_FACTOR + words[shift : shift + len(shingles)]
+    return scramble(shingles)

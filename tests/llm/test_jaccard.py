@@ -61,6 +61,14 @@ def test_components_equal_brute_force(spark, width, percent):
     assert bag(found) == bag(brute_force(rows, width, percent))
 
 
+def test_tokens_stand_for_shingles_one_to_one():
+    texts = [text for _, text in hard_corpus(0) if split_words(text)]
+    sets = [shingles(text, 5) for text in texts]
+    tokens = [hashes.tolist() for hashes in Likeness().tokens([text.encode() for text in texts])]
+    assert list(map(len, tokens)) == list(map(len, sets))
+    assert len(set().union(*tokens)) == len(set().union(*sets))
+
+
 def test_the_sample_corpus_equals_brute_force(spark, data_root):
     table = pq.read_table(data_root / "sf0.001" / "documents.parquet").to_pydict()
     expected = brute_force(list(zip(table["doc_id"], table["text"])))
@@ -90,7 +98,7 @@ def test_similar_sets_meet_in_more_steps_than_either_can_spare(percent):
         differing = len(union) * (100 - percent) // 100
         cut = rng.randint(0, differing)
         pair = (union[cut:], union[: len(union) - differing + cut])
-        small, large = sorted((likeness.tokens(b" ".join(words)) for words in pair), key=len)
+        small, large = sorted(likeness.tokens([b" ".join(words) for words in pair]), key=len)
         *_, own = likeness.whole_segments(small)
         assert any(
             len({*own["signatures"]} & {*other["signatures"]}) > max(own["spare"], other["spare"])
