@@ -17,8 +17,6 @@ from cryoledger.llm.tables import read_corpus_table, whole_text
 from cryoledger.operators.sizing import spread_if_small
 from cryoledger.workspace import materialize_measured
 
-_LENGTHS_PER_BLOCK = 4096
-
 
 def length_histogram(
     docs: DataFrame, vocabulary_path: str | None = None, special_as_text: bool = False
@@ -59,10 +57,11 @@ def length_histogram(
 def _with_suffix_sums(histogram: DataFrame) -> DataFrame:
     """Sum within blocks of lengths, then add the totals of the later blocks.
 
-    A text has under ``2**31`` bytes, which bounds the blocks that the second window sees.
+    Blocks end at the square numbers, so neither window sees more rows than about twice the square
+    root of the greatest length.
     """
     rows = histogram.selectExpr(
-        "*", "n_documents * n_tokens AS tokens", f"n_tokens DIV {_LENGTHS_PER_BLOCK} AS block"
+        "*", "n_documents * n_tokens AS tokens", "int(sqrt(n_tokens)) AS block"
     )
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     blocks = rows.groupBy("block").agg(
