@@ -107,6 +107,13 @@ def expand_replies(
     By the nature of the result, a conversation must fit in one row. Its examples grow with the
     square of its length, so those of a long one are made by many tasks.
     """
+    return stack(_examples_by_length(turns, template, keep_unanswered))
+
+
+def _examples_by_length(
+    turns: DataFrame, template: ChatTemplate, keep_unanswered: bool
+) -> list[DataFrame]:
+    """The examples of short conversations, still partitioned by ``conv_id``, and of long ones."""
     transcripts = _transcripts(turns, template, keep_unanswered)
     characters = F.size("examples").cast("bigint") * F.length("transcript")
     partitions = shuffle_partitions(turns.sparkSession)
@@ -119,12 +126,12 @@ def expand_replies(
         .withColumn("examples", F.expr("filter(examples, (example, n) -> n % shares = share)"))
         .repartition(partitions, "conv_id", "share")
     )
-    return (
-        stack([transcripts.where("shares <= 1"), shared_out])
-        .select("conv_id", "transcript", F.inline("examples"))
+    return [
+        part.select("conv_id", "transcript", F.inline("examples"))
         .withColumn("text", F.expr("left(transcript, end)"))
         .select("conv_id", "n_turns", "text", "loss_start", "loss_end", "is_whole")
-    )
+        for part in (transcripts.where("shares <= 1"), shared_out)
+    ]
 
 
 def _transcripts(turns: DataFrame, template: ChatTemplate, keep_unanswered: bool) -> DataFrame:
@@ -196,6 +203,16 @@ def digest_examples(examples: DataFrame, template: ChatTemplate = TEMPLATE) -> D
     )
 
 
+def round_trip_digests(turns: DataFrame, template: ChatTemplate = TEMPLATE) -> DataFrame:
+    """Expand all turns as ``expand_replies`` does, unanswered ones too, and digest the examples.
+
+    Examples are read back in the task that made them. Only the replies of a conversation that
+    several tasks expanded are shuffled a second time.
+    """
+    parts = _examples_by_length(turns, template, keep_unanswered=True)
+    return stack(digest_examples(part, template) for part in parts)
+
+
 def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training examples of all conversations."""
     return expand_replies(read_corpus_table(spark, data_dir, "conversations"))

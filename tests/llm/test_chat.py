@@ -6,8 +6,15 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cryoledger.llm.chat import TEMPLATE, ChatTemplate, digest_examples, expand_replies
+from cryoledger.llm.chat import (
+    TEMPLATE,
+    ChatTemplate,
+    digest_examples,
+    expand_replies,
+    round_trip_digests,
+)
 from tests.llm.corpus import ODD_TEXTS, with_clashes
+from tests.support.plans import rows_through
 from tests.support.tables import bag, frame
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -76,6 +83,21 @@ def test_a_long_conversation_is_expanded_by_many_tasks(spark, as_if_large, monke
     assert tuple(digest_examples(examples).first())[:5] == digests(1, turns)
 
 
+def test_the_round_trip_covers_short_and_long_conversations(spark, monkeypatch):
+    monkeypatch.setattr("cryoledger.llm.chat.CHARACTERS_PER_TASK", 2_000)
+    turns = [(("user", "assistant")[n % 2], f"turn {n} </s>") for n in range(60)]
+    conversations = {length or None: turns[: length + 1] for length in range(60)}
+    read_back = round_trip_digests(table(spark, conversations))
+    assert bag(read_back.drop("formatted_chars", "n_examples")) == bag(
+        digests(*conversation) for conversation in conversations.items()
+    )
+
+
+def test_the_round_trip_shuffles_short_conversations_once(spark):
+    turns = table(spark, dict.fromkeys(range(50), [("user", "a"), ("assistant", "b")]))
+    assert rows_through(round_trip_digests(turns), "Exchange", "shuffleRecordsWritten") == 100
+
+
 @pytest.mark.parametrize("opening", ["<", "<u<", "<s>u", "<\\u"])
 def test_ambiguous_control_strings_are_refused(opening):
     with pytest.raises(ValueError):
