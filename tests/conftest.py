@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from cryoledger.session import open_session
 from cryoledger.workspace import session_settings
+from tests.support.jobs import run_job
 from tests.support.odd_bank import odd_tables
 from tests.support.tables import write_bank
 
@@ -43,6 +44,16 @@ def empty_bank(tmp_path_factory) -> str:
     return write_bank(tmp_path_factory.mktemp("empty_bank"))
 
 
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """Runs a job by name on a new bank that has only the given rows."""
+
+    def run_on(name: str, **tables: list[dict]) -> DataFrame:
+        return run_job(name, spark, write_bank(tmp_path_factory.mktemp("bank"), **tables))
+
+    return run_on
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Treat small tables like large ones: no broadcasts, no merged partitions, hot keys salted."""

@@ -2,29 +2,13 @@
 
 from datetime import date, datetime
 
-import pytest
+from tests.support.cases import ASK_AGAIN, NO, YES, entries
+from tests.support.tables import bag, records
 
-from tests.support.jobs import run_job
-from tests.support.tables import bag, records, write_bank
-
-NO, YES, ASK_AGAIN = "0", "1", "2"
 WINTER, SPRING = datetime(2024, 1, 1), datetime(2024, 4, 1, 15)
 CLINIC_DAY = date(2024, 7, 2)
 
 
-def entries(*rows):
-    """Entries of ``(pid, visit, storage consent, blood consent)``; patient 1 is named ``P 1``."""
-    return [
-        row | {"sheet": "Clinic A", "first_name": "P", "last_name": str(row["pid"])}
-        for row in records("pid initial_visit consent_to_biorepository consent_to_blood", *rows)
-    ]
-
-
-@pytest.fixture
-def run(spark, tmp_path):
-    return lambda name, **tables: run_job(name, spark, write_bank(tmp_path, **tables))
-
-
 def test_worklist_follows_the_consent_in_force_on_the_clinic_day(run):
     log = entries(
         *[(1, WINTER, NO, NO), (1, datetime(2025, 1, 1), YES, YES)],
@@ -188,3 +172,30 @@ def test_a_control_is_used_once_and_only_if_eligible(run):
     ).collect()
     assert sorted(pair[:3] for pair in pairs) == [(1, "M", 1950), (2, "M", 1950)]
     assert {pair.control_pid for pair in pairs} == {3, None}
+
+
+def test_consent_periods_merge_equal_answers_and_a_tie_is_no_yes(run):
+    march, next_year = datetime(2024, 3, 1), datetime(2025, 1, 1)
+    log = entries(
+        *[(1, WINTER, YES, None), (1, datetime(2024, 2, 1), YES, None)],
+        *[(1, march, YES, None), (1, march, NO, None), (1, SPRING, None, YES)],
+        *[(1, datetime(2024, 5, 1), NO, None), (1, next_year, YES, None), (2, None, YES, None)],
+    )
+    assert bag(run("consent_history", consent_log=log)) == bag(
+        [(1, WINTER, march, "Yes"), (1, march, next_year, "No"), (1, next_year, None, "Yes")]
+    )
+
+
+def test_consent_rates_count_patients_and_a_later_yes_ends_the_reapproach(run):
+    log = entries(
+        *[(1, datetime(2023, 12, 31, 23), ASK_AGAIN, None), (1, WINTER, YES, None)],
+        *[(2, WINTER, NO, None)] * 2,
+        *[(3, None, YES, None), (4, SPRING, ASK_AGAIN, None)],
+    )
+    assert bag(run("consent_rates", consent_log=log)) == bag(
+        [
+            ("clinic", "ClinicA", 2023, 1, 0, 1, 0.0),
+            ("clinic", "ClinicA", 2024, 3, 1, 1, 1 / 3),
+            ("clinic", "ClinicA", None, 3, 1, 1, 1 / 3),
+        ]
+    )
