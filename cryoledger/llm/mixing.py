@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from cryoledger.functions.codes import literal
 from cryoledger.llm.tables import pack, read_corpus_table, unpack, whole_text
 from cryoledger.operators.joins import balanced_join
-from cryoledger.operators.numbering import number_all
+from cryoledger.operators.numbering import number_all, number_within
+from cryoledger.operators.projection import stack
 from cryoledger.workspace import materialize, materialize_measured
 
 # Takes one row per ``source``, with its ``source_size``, and adds its ``weight``.
@@ -66,10 +67,10 @@ def mix_sources(
     ``preference``, such as a quality score. The default is the logarithm of the size, which makes
     fragments rarer.
 
-    Ranks depend only on ``doc_id``, ``text`` and ``seed``, so reruns agree. Repeated rows tie, and
-    tied rows are all drawn or all left. Null is a source of its own. A null or empty text has
-    size 0 and gets only the certain copies. A null preference ranks last. An empty table stays
-    empty, and the new columns replace any of their name.
+    Ranks depend only on ``doc_id``, ``text`` and ``seed``, so reruns agree. Repeated rows tie; if a
+    sample ends among them, it takes as many as it still needs. Null is a source of its own. A null
+    or empty text has size 0 and gets only the certain copies. A null preference ranks last. An
+    empty table stays empty, and the new columns replace any of their name.
     """
     size = F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint")
     favour = F.log1p(size) if preference is None else preference.cast("double")
@@ -96,9 +97,8 @@ def mix_sources(
         "target - certain * source_size AS wanted",
         "coalesce(try_divide(wanted, preferred_size), 0) AS chance_per_preference",
     )
-    planned = balanced_join(sized, _with_cutoffs(plan, units), ["stratum"], few_on_right=True)
-    drawn = (F.col("size") > 0) & (_pareto_rank() <= F.col("cutoff"))
-    mixed = planned.withColumn("copies", F.col("certain") + drawn.cast("int"))
+    mixed = _draw(sized, _with_cutoffs(plan, units))
+    mixed = mixed.withColumn("copies", F.col("certain") + F.col("drawn").cast("int"))
     mixed = mixed.withColumn("taken", F.col("copies") * F.col("size"))
     return unpack(mixed, "size", "source_size", "target", "taken", "copies")
 
@@ -131,7 +131,7 @@ def _pareto_rank() -> Column:
 
 
 def _with_cutoffs(plan: DataFrame, units: DataFrame) -> DataFrame:
-    """Add each source's ``cutoff``, the last rank that its sample takes.
+    """Add the last rank that a sample takes whole, ``cutoff``, and its ``rows_of_next`` rank.
 
     No source is sorted. Each pass sums words by the next digit of the rank and goes on within the
     digit where the wanted words run out, so a window holds at most one row per digit.
@@ -151,6 +151,7 @@ def _with_cutoffs(plan: DataFrame, units: DataFrame) -> DataFrame:
             .groupBy("stratum", "wanted", F.shiftright("rank", shift).alias("digit"))
             .agg(
                 F.sum("size").alias("words"),
+                F.count("*").alias("units"),
                 F.min("rank").alias("low"),
                 F.max("rank").alias("high"),
             )
@@ -158,13 +159,39 @@ def _with_cutoffs(plan: DataFrame, units: DataFrame) -> DataFrame:
         edges, found = materialize_measured(
             digits.withColumns({"wanted": still_wanted, "is_last": is_last})
             .where("wanted >= 0 AND (wanted < words OR is_last)")
-            .select("stratum", "wanted", "words", "low", "high"),
+            .select("stratum", "wanted", "words", "units", "low", "high"),
             F.expr("count_if(low < high) AS undecided"),
         )
         if not found["undecided"]:
             break
-    cutoffs = edges.selectExpr("stratum", "IF(2 * wanted >= words, high, low - 1) AS cutoff")
-    return materialize(plan.join(cutoffs, "stratum", "left"))
+    cutoffs = edges.withColumn("needed", F.expr("floor(wanted / words * units + 0.5)")).selectExpr(
+        "stratum",
+        "IF(needed < units, low - 1, high) AS cutoff",
+        "IF(needed < units, needed, 0) AS rows_of_next",
+    )
+    return plan.join(cutoffs, "stratum", "left")
+
+
+def _draw(sized: DataFrame, plan: DataFrame) -> DataFrame:
+    """Join each row to its source's plan, and add whether it is ``drawn``.
+
+    Rows that tie at the end of a sample are numbered, by many tasks if they are many. Their other
+    columns order them, so only rows that are alike throughout can trade places in a rerun.
+    """
+    plan, found = materialize_measured(plan, F.expr("count_if(rows_of_next > 0) AS ties"))
+    planned = (
+        balanced_join(sized, plan, ["stratum"], few_on_right=True)
+        .withColumn("rank", F.when(F.col("size") > 0, _pareto_rank()))
+        .withColumn("drawn", F.expr("(rank <= cutoff) IS TRUE"))
+    )
+    if not found["ties"]:
+        return planned
+    is_tied = F.expr("(rows_of_next > 0 AND rank = cutoff + 1) IS TRUE")
+    order = {"content": F.expr("xxhash64(string(row))"), "serial": F.monotonically_increasing_id()}
+    tied = materialize(planned.where(is_tied).withColumns(order))
+    placed = number_within(tied, group=["stratum"], order=list(order), name="place")
+    settled = placed.withColumn("drawn", F.expr("place <= rows_of_next"))
+    return stack([planned.where(~is_tied), settled.select(planned.columns)])
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:

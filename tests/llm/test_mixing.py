@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cryoledger.llm.mixing import mix_sources, repeat_copies, weights_by_name
 from tests.llm.corpus import ODD_TEXTS, documents, split_words, with_clashes
-from tests.support.tables import bag
+from tests.support.tables import bag, frame
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +68,7 @@ def test_chances_follow_the_preference(spark):
     assert [drawn[0], drawn[1], drawn[2]] == pytest.approx([0, 900, 1800], rel=0.08)
 
 
-def test_repeated_rows_tie_and_unnamed_sources_give_nothing(spark):
+def test_repeated_rows_all_count_and_unnamed_sources_give_nothing(spark):
     rows = [(1, "a b", "x")] * 3 + [(2, "a b c d", "y"), (3, "a", None)]
     docs = with_clashes(documents(spark, rows), "size", "lot", "stratum", "weight", "copy", "rank")
     mixed = mix_sources(docs, weights_by_name({"x": 1}), share=1.0)
@@ -78,6 +78,26 @@ def test_repeated_rows_tie_and_unnamed_sources_give_nothing(spark):
     assert repeat_copies(mixed).select("doc_id", "copy").collect() == [(1, "mine")] * 6
 
 
+@pytest.mark.parametrize("share", [0.5, 1.37])
+def test_a_very_frequent_row_is_drawn_only_as_often_as_the_target_needs(spark, share):
+    rows = [(n, "a b c", source) for source in "xyz" for n in range(100)]
+    rows += [(7, "a b c d", "x"), (None, "a b c d", "y")] * 600
+    rows += [(n, "a b c d", "z") for n in range(100, 700)]
+    schema = "doc_id bigint, text string, source string, note int"
+    noted = [(*row, n % 7) for n, row in enumerate(rows)]
+
+    def mix(rows):
+        docs = with_clashes(frame(spark, schema, rows), "drawn", "place", "serial")
+        return mix_sources(docs, weights_by_name({"x": 1}, default=1.0), share)
+
+    mixed = mix(noted).collect()
+    assert len(mixed) == len(rows)
+    for source in "xyz":
+        taken = sum(doc.taken for doc in mixed if doc.source == source)
+        assert taken == pytest.approx(share * 2700, abs=2)
+    assert bag(mix(noted[::-1])) == bag(mixed)
+
+
 def test_no_source_exceeds_its_epochs_even_if_the_share_is_not_reached(spark):
     mixed = mix_sources(documents(spark, [(1, "a b", "x"), (2, "a", "y")]), share=5.0)
     assert sorted(mixed.select("target", "taken").collect()) == [(2.0, 2), (4.0, 4)]
