@@ -194,6 +194,24 @@ def test_linkage_scores_a_misspelt_name_with_a_missing_or_slipped_birth_date(spa
     )
 
 
+def test_linkage_pairs_equal_names_that_differ_in_sex_or_by_a_slip(spark, as_if_large, tmp_path):
+    # These people are made up for the test.
+    patients = records(
+        "pid registry first_name last_name birth_date sex",
+        (1, "p", "Kim", "Oakes", date(1950, 3, 2), "F"),
+        (2, "p", "Kim", "Oakes", date(1950, 3, 2), "M"),
+        (3, "p", "Lou", "Pryor", date(1961, 7, 9), None),
+        (4, "p", "Lou", "Pryor", date(1961, 7, 9), None),
+        (5, "p", "Lou", "Pryor", date(1962, 7, 9), "M"),
+        (6, "p", "Lou", "Pryor", date(1980, 1, 1), "M"),
+    )
+    pairs = probabilistic_patient_linkage(spark, write_bank(tmp_path, registry_patients=patients))
+    columns = ("pid", "other_pid", "same_birth_date", "same_sex", "lookalike_group")
+    assert bag(pairs.select(*columns)) == bag(
+        [(1, 2, True, False, None), (3, 4, True, None, 3), (3, 5, False, None, None)]
+    )
+
+
 def test_the_use_model_can_take_every_tube_and_age_as_it_is(spark, tmp_path):
     slots = records(
         "pid box disease_db processing_type collection_date availability_note",

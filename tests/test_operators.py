@@ -177,6 +177,40 @@ def test_near_pairs_in_small_and_crowded_groups(spark):
     assert bag((row[0], *sorted(row[1:3]), row.edits) for row in found) == bag(expected)
 
 
+@pytest.mark.parametrize("gathered", [0, 100, 20_000])
+def test_near_pairs_are_the_same_gathered_or_joined(spark, as_if_large, monkeypatch, gathered):
+    monkeypatch.setattr(similarity, "GATHERED_GROUP", gathered)
+    rng, alphabet = random.Random(4), ascii_lowercase + "é \U0001f9ea"
+
+    def edited(text: str) -> str:
+        for _ in range(rng.randint(0, 2)):
+            at, letter = rng.randint(0, len(text)), rng.choice(alphabet)
+            text = text[:at] + rng.choice(["", letter]) + text[at + rng.randint(0, 1) :]
+        return text
+
+    def family(*lengths: int) -> list[str]:
+        return [edited(text) for text in ["".join(rng.choices(alphabet, k=n)) for n in lengths] * 6]
+
+    groups = [family(0, 1, 2, 9, 16), family(*range(24)), family(205)[:3]]
+    rows = [(block, text) for block, texts in enumerate(groups) for text in [*texts, None]]
+    found = near_pairs(frame(spark, "block int, text string", rows), "text", same=["block"])
+    assert bag(found) == bag(
+        (block, probe, target, edits)
+        for block, texts in enumerate(groups)
+        for target, probe in combinations(sorted(set(texts), key=lambda t: (len(t), t)), 2)
+        if (edits := edit_distance(probe, target)) <= 2
+    )
+
+
+@pytest.mark.parametrize("size", [50, 2000])
+def test_near_pairs_shuffle_a_text_once_as_its_group_grows(spark, size):
+    rng = random.Random(size)
+    rows = [(n % 2, "".join(rng.choices(ascii_lowercase, k=15))) for n in range(2 * size)]
+    texts = materialize(frame(spark, "block int, text string", rows))
+    found = near_pairs(texts, "text", same=["block"])
+    assert rows_through(found, "Exchange", "shuffleRecordsWritten") == len(rows)
+
+
 def test_near_matches_compare_long_texts_to_their_end(spark):
     text = "".join(random.Random(0).choices("abcdef", k=340_000))
     probes = [text + "x", "x" + text[:-1], text + "xyz", f"x{text[:9000]}y{text[9000:]}z"]
