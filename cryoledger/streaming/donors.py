Eight-week volume: shuffle the weeks, not the windows

Symptom: stream_eight_week_volume shuffled 57 MB to read 0.02 GB of draws.
Evidence: Reading the result copied each of 487,646 stored weeks into eight windows before grouping, which sent 3,644,916 rows (50 MB) through a shuffle.
Fix: Shuffle the weeks once by patient and sum each window, with a range frame, at its first week with a draw; the stream, its state and its table are unchanged, so existing checkpoints resume.
Effect: at 1 GB of input CPU 442 -> 445 s, shuffle 0.60 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 369 -> 137 MB; at 6 GB of input CPU 1481 -> 1120 s, shuffle 3.40 -> 0.89 GB, spill 1.93 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 50 -> 27 s, peak JVM execution memory of a task 839 -> 201 MB; with hot keys, at 1 GB of input CPU 477 -> 460 s, shuffle 0.57 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 336 -> 137 MB.

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cryoledger.operators.periods import merge_spans
@@ -58,11 +58,28 @@ def start_draw_status(
 
 
 def _eight_week_windows(weeks: DataFrame) -> DataFrame:
-    """Add each week into the eight windows that contain it."""
+    """Add each week into the eight windows that contain it.
+
+    A window is summed up at its first week with a draw, so only the weeks are shuffled. The
+    calendar bounds how many of these one patient can have.
+    """
+    by_date = Window.partitionBy("pid").orderBy("day")
+
+    def window(days_back: int) -> Column:
+        to_its_end = by_date.rangeBetween(0, DONATION_WINDOW_DAYS - 1 - days_back)
+        return F.struct(
+            F.date_sub("monday", days_back).alias("window_start"),
+            F.sum("draws").over(to_its_end).alias("draws"),
+            F.sum("volume_drawn").over(to_its_end).alias("volume_drawn"),
+        )
+
+    windows = F.array(*map(window, range(0, DONATION_WINDOW_DAYS, 7)))
     return (
-        weeks.selectExpr("*", f"explode(sequence(0, {DONATION_WINDOW_DAYS - 1}, 7)) AS days_back")
-        .groupBy("pid", F.date_sub("monday", "days_back").alias("window_start"))
-        .agg(F.sum("draws").alias("draws"), F.sum("volume_drawn").alias("volume_drawn"))
+        weeks.withColumn("day", F.unix_date("monday"))
+        .select("pid", F.lag("monday").over(by_date).alias("previous"), windows.alias("windows"))
+        .select("pid", "previous", F.inline("windows"))
+        .where("previous IS NULL OR previous < window_start")
+        .drop("previous")
     )
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -13,10 +14,11 @@ from cryoledger.streaming.intake import start_ingest
 from cryoledger.streaming.storage import within_reach
 from cryoledger.streaming.tables import AppendTable, KeyedTable
 from cryoledger.workspace import materialize, session_settings
+from tests.support.cases import draws
 from tests.support.jobs import run_job
 from tests.support.odd_bank import odd_tables
 from tests.support.plans import rows_through
-from tests.support.tables import assert_same_table, bag, frame, run_sql, write_rows
+from tests.support.tables import assert_same_table, bag, frame, run_sql, write_bank, write_rows
 
 # Per job: the tables that it reads as streams, and the definition of its result.
 STREAMS = {
@@ -81,6 +83,24 @@ def test_a_running_stream_picks_up_an_old_file_and_quarantines_bad_dates(spark,
     assert not spark.streams.active
 
 
+def test_eight_week_volume_shuffles_weeks_and_not_windows(run):
+    days = [date(2020, 1, 6) + timedelta(weeks=10 * n) for n in range(20)]
+    drawn = draws(*((1, str(day), "Plasma") for day in days))
+    windows = run("stream_eight_week_volume", blood_draws=drawn)
+    assert windows.count() == 8 * len(days)
+    assert rows_through(windows, "Exchange", "shuffleRecordsWritten") == len(days)
+
+
+def test_eight_week_volume_with_every_gap_nulls_and_repeats(spark, tmp_path):
+    sunday = date(1969, 12, 14)
+    pairs = [(gap, str(sunday + timedelta(n)), "Serum") for gap in range(66) for n in (0, gap)]
+    no_volume = [(100, "1/6/20", "Urine"), (100, "1/13/20", None), (100, "2/3/20", "PAX")]
+    unusable = [(None, "1/6/20", "PAX"), (101, None, "PAX"), (101, "", "PAX")]
+    bank = write_bank(tmp_path, blood_draws=draws(*pairs, *no_volume, *no_volume, *unusable))
+    name = "stream_eight_week_volume"
+    assert_same_table(run_job(name, spark, bank), run_sql(bank, sql_definition(name)))
+
+
 def test_keyed_table_through_compactions_and_repeated_batches(spark, tmp_path):
     schema, rng, expected = "key int, value int", random.Random(6), {}
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_every=2)
